@@ -4,6 +4,7 @@ import json
 import re
 from collections.abc import Iterable, Mapping
 from itertools import groupby
+from os.path import commonprefix
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -54,10 +55,12 @@ def to_integer(text: Column) -> Column:
 
 def first_phrase(text: Column, phrases: Mapping[str, str]) -> Column:
     """The value of the first of ``phrases`` that ``text`` contains, wherever it stands in the text."""
-    value = F.when(F.lit(False), F.lit(None).cast("string"))
-    for phrase, meaning in phrases.items():
-        value = value.when(text.contains(phrase), meaning)
-    return value
+    # A constant array keeps the generated code short. With a CASE per phrase, cleaning outgrows the
+    # size of method that the JVM compiles.
+    table = nested_literal(list(phrases.items()), "array<array<string>>")
+    value = F.get(F.filter(table, lambda entry: F.contains(text, F.get(entry, 0))), 0)[1]
+    stem = commonprefix(list(phrases))
+    return F.when(text.contains(stem), value) if stem else value
 
 
 def any_word(words: Iterable[str]) -> str:

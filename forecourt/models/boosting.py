@@ -35,6 +35,7 @@ from forecourt.runtime import checkpoint, materialize, ship_package
 # A block has about this many rows at most, and fewer if its scores, one per class, would exceed the second bound.
 BLOCK_ROWS = 1 << 16
 BLOCK_SCORES = 1 << 24
+TASKS_PER_CORE = 2
 # The number of jobs after which the trees that they added are folded into the checkpointed scores.
 CHECKPOINT_INTERVAL = 12
 
@@ -102,13 +103,13 @@ def _pack_blocks(
         for number, fit in fits.items():
             held_out = np.zeros(len(rows)) if fit.fold is None else per_fold[:, fit.fold]
             inputs = np.stack([bins[name] for name in predictors[fit.target]])
-            block = Block(keys, inputs, bins[fit.target] - 1, weights - held_out, held_out)
+            block = Block(keys, inputs, bins[fit.target] - 1, weights - held_out, held_out, fit.grower.classes)
             task = number * tasks_per_fit + share[0].as_py() % tasks_per_fit
             yield _message(number, block).append_column("task", pa.array([task], pa.int32()))
 
     # A task adds up the sums of its blocks, so a pass shuffles no more for more data, only for more cores.
     cores = patterns.sparkSession.sparkContext.defaultParallelism
-    tasks_per_fit = min(count, math.ceil(2 * cores / len(fits)))
+    tasks_per_fit = min(count, math.ceil(TASKS_PER_CORE * cores / len(fits)))
     return (
         patterns.withColumn("key", F.xxhash64(*vocabulary.values))
         .withColumn("share", F.pmod("key", F.lit(count)))
@@ -137,14 +138,14 @@ def _one_pass(blocks: DataFrame, fits: Broadcast) -> DataFrame:
     return blocks.mapInArrow(measure, _MESSAGES).groupBy("fit").applyInArrow(advance, _MESSAGES)
 
 
-def _fused_passes(blocks: DataFrame, fits: Broadcast, passes: int) -> DataFrame:
+def _fused_passes(blocks: DataFrame, fits: Broadcast, passes: Mapping[str, int]) -> DataFrame:
     """The same progress for fits of a single block. With no sums to exchange, one job runs several passes."""
 
     def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, block in _opened(batches):
             block.catch_up(fits.value[number].trees)
             fit = fits.value[number].without_history()
-            for _ in range(passes):
+            for _ in range(passes[fit.target]):
                 fit = fit.advanced(fit.measure(block))
             yield _message(number, fit)
 
@@ -204,10 +205,12 @@ class _Training:
                 self.trees[fit.target] += news.trees
         fits.destroy()
 
-    def _passes_due(self) -> int:
-        """How many more passes the slowest target needs at least, and a few to spare."""
-        curves = [self.curves[fit.target] for fit in self._fits.values()]
-        return max(last_round(curve, self._settings) - len(curve) for curve in curves) + self._settings.depth + 1
+    def _passes_due(self) -> dict[str, int]:
+        """Per target, the passes that it needs at least, and some to spare if it has been running long."""
+        return {
+            target: last_round(curve, self._settings) - len(curve) + max(self._settings.depth + 1, len(curve) // 6)
+            for target, curve in self.curves.items()
+        }
 
     def _retire_stopped(self) -> None:
         for target in {fit.target for fit in self._fits.values()}:
@@ -228,12 +231,13 @@ class _Training:
 
 
 def train_boosted(cases: DataFrame, predictors: Predictors, settings: Boosting = Boosting()) -> Models:
-    """Train a model per target of ``predictors`` on all ``cases``, which have a ``row_id`` and no null target.
+    """Train a model per target of ``predictors`` on all ``cases``.
 
+    These have a ``row_id`` and otherwise only categories, as text or integers, and no null target.
     A target with fewer than two classes gets a model without trees.
     """
     ship_package(cases.sparkSession)
-    columns = sorted({name for target, inputs in predictors.items() for name in (target, *inputs)})
+    columns = cases.drop("row_id").columns
     patterns = materialize(_count_patterns(cases, columns, settings))
     vocabulary = learn_vocabulary(patterns, columns, predictors)
 

@@ -5,7 +5,10 @@ projection of the gradients (Iosipoi and Vakhrushev, "SketchBoost", 2022), so th
 that Spark shuffles are no larger for a thousand classes than for five.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property, lru_cache
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +20,8 @@ _SKETCH_WIDTH = 5
 _L2_PENALTY = _MIN_CHILD_CURVATURE = 1.0
 _CATEGORY_SMOOTHING = 10.0
 _MAX_STEP = 10.0
+_MIN_GAIN = 1e-6
+_CACHED_SCORES = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -77,14 +82,26 @@ class Block:
     labels: np.ndarray
     weights: np.ndarray
     held_out: np.ndarray
-    scores: np.ndarray | float = 0.0
+    classes: int
     rounds: int = 0
 
+    @cached_property
+    def scores(self) -> np.ndarray:
+        """A score per row and class. They are made on first use, so a new block travels without them."""
+        return np.zeros((len(self.labels), self.classes), np.float32)
+
+    def chunks(self) -> Iterator[slice]:
+        """The rows, as many at a time as keep their scores in the processor's cache."""
+        step = max(64, _CACHED_SCORES // max(self.classes, 16))
+        return (slice(start, start + step) for start in range(0, len(self.labels), step))
+
     def catch_up(self, trees: list[Tree]) -> None:
         """Add the scores of those ``trees`` that are not counted yet."""
         for tree in trees:
             if tree.number == self.rounds:
-                self.scores = self.scores + tree.leaves[tree.route(self.bins)]
+                leaves = tree.route(self.bins)
+                for rows in self.chunks():
+                    self.scores[rows] += tree.leaves.take(leaves[rows], axis=0)
                 self.rounds += 1
 
 
@@ -106,59 +123,39 @@ class Grower:
         """The tree of a round before its first split."""
         return Tree(number, np.empty(0, np.intp), np.empty((0, -(-max(self.bin_counts) // 8)), np.uint8))
 
-    def _draw(self, tree: Tree, block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """A tree's sampled row weights, sampled predictors and projection. Every task draws the same."""
-        random = np.random.default_rng([self.settings.seed, tree.number])
-        chance = (block.keys * (random.integers(2**64, dtype=np.uint64) | np.uint64(1))) / 2.0**64
-        count = len(self.bin_counts)
-        predictors = random.permutation(count)[: max(1, int(count * self.settings.predictor_share))]
-        few = self.classes <= _SKETCH_WIDTH
-        sketch = np.eye(self.classes) if few else random.choice([-1, 1], (_SKETCH_WIDTH, self.classes))
-        return np.floor(block.weights * self.settings.row_share + chance), predictors, sketch.astype(np.float32)
-
     def measure(self, block: Block, growing: list[Tree]) -> Sums:
         """The sums of one block under the softmax loss."""
-        rows = np.arange(len(block.labels))
-        scores = np.broadcast_to(np.float32(block.scores), (len(rows), self.classes))
-        chances = np.exp(scores - scores.max(axis=1, keepdims=True))
-        chances /= chances.sum(axis=1, keepdims=True)
-        losses = np.rint(-np.log(np.maximum(chances[rows, block.labels], 1e-15)) * _UNIT)
-        curvature = np.rint(chances * (1 - chances) * _UNIT)
-        gradient = np.rint(chances * _UNIT)
-        gradient[rows, block.labels] -= _UNIT
-        row_curvature = curvature.sum(axis=1)
-
-        leaf_count = 1 << self.settings.depth
-        offsets = np.cumsum([0, *self.bin_counts])
-        histograms = np.zeros((1 + min(self.classes, _SKETCH_WIDTH), leaf_count - 1, offsets[-1]))
-        leaves = np.zeros((2, leaf_count, self.classes))
-        for tree in growing:
-            weights, predictors, sketch = self._draw(tree, block)
-            node, width = tree.route(block.bins), len(tree.predictors) + 1
-            if width == leaf_count:
-                membership = np.zeros((leaf_count, len(rows)))
-                membership[node, rows] = weights
-                leaves = np.stack([membership @ gradient, membership @ curvature])
-                continue
-            channels = np.vstack([row_curvature, sketch @ gradient.T]) * weights
-            for predictor in predictors:
-                size = self.bin_counts[predictor]
-                cells = node * size + block.bins[predictor]
-                level = histograms[:, width - 1 : 2 * width - 1, offsets[predictor] : offsets[predictor + 1]]
-                for histogram, channel in zip(level, channels):
-                    histogram[:] = np.bincount(cells, channel, width * size).reshape(width, size)
-        return Sums(np.array([losses @ block.held_out / _UNIT, block.held_out.sum()]), histograms, leaves)
+        leaf_count, offsets = 1 << self.settings.depth, np.cumsum([0, *self.bin_counts])
+        draws = [_draw(self, tree.number) for tree in growing]
+        weights = [draw.sample(block, self.settings.row_share) for draw in draws]
+        nodes = [tree.route(block.bins) for tree in growing]
+        sketches = np.vstack([draw.sketch for draw in draws])
+
+        loss, leaves = 0.0, np.zeros((2, leaf_count, self.classes))
+        curvatures, sketched = np.empty(len(block.labels)), np.empty((len(sketches), len(block.labels)))
+        # Rows go in the order of the oldest tree's leaves, so that a chunk adds to only a few of them.
+        by_leaf = np.argsort(nodes[0].astype(np.uint16), kind="stable")
+        for rows in (by_leaf[chunk] for chunk in block.chunks()):
+            losses, gradient, curvature = _derivatives(block.scores.take(rows, axis=0), block.labels[rows])
+            loss += losses @ block.held_out[rows]
+            curvatures[rows], sketched[:, rows] = curvature.sum(axis=1), sketches @ gradient.T
+            reached = np.arange(nodes[0][rows[0]], nodes[0][rows[-1]] + 1)
+            membership = (reached[:, None] == nodes[0][rows]) * weights[0][rows]
+            leaves[:, reached] += membership @ gradient.astype(float), membership @ curvature.astype(float)
+
+        histograms = np.zeros((1 + len(draws[0].sketch), (leaf_count - 1) * offsets[-1]))
+        for tree, draw, weight, node, gradients in zip(growing, draws, weights, nodes, np.split(sketched, len(draws))):
+            if len(tree.predictors) < leaf_count - 1:
+                rows = np.flatnonzero(weight)
+                bins = block.bins[draw.predictors].take(rows, axis=1) + offsets[draw.predictors, None]
+                cells = (bins + (node[rows] + len(tree.predictors)) * offsets[-1]).ravel()
+                for histogram, channel in zip(histograms, [curvatures, *gradients]):
+                    np.add.at(histogram, cells, np.tile((channel * weight)[rows], len(bins)))
+        return Sums(np.array([loss / _UNIT, block.held_out.sum()]), histograms, leaves)
 
     def grow(self, growing: list[Tree], sums: Sums) -> list[Tree]:
         """The trees after a pass: one level deeper each, or with their leaves if they had their depth."""
-        histograms = np.split(sums.histograms / _UNIT, np.cumsum(self.bin_counts)[:-1], axis=2)
-        gains, sides = zip(*map(_best_splits, histograms, self.ordered))
-        predictors = np.where(np.max(gains, axis=0) > 1e-6, np.argmax(gains, axis=0), -1)
-        rights = np.zeros((len(predictors), max(self.bin_counts)), bool)
-        for predictor, side in enumerate(sides):
-            rights[predictors == predictor, : side.shape[1]] = side[predictors == predictor]
-        packed = np.packbits(rights, axis=1)
-
+        predictors, rights = self._best_splits(sums.histograms)
         gradient, curvature = sums.leaves / _UNIT
         # All classes step at once, which Friedman's factor (K - 1) / K makes up for.
         steps = -gradient / (curvature * self.classes / (self.classes - 1) + _L2_PENALTY)
@@ -168,31 +165,85 @@ class Grower:
             if len(tree.predictors) == len(predictors):
                 return tree._replace(leaves=leaves)
             level = slice(len(tree.predictors), 2 * len(tree.predictors) + 1)
-            return Tree(tree.number, np.r_[tree.predictors, predictors[level]], np.r_[tree.rights, packed[level]])
+            return Tree(
+                tree.number, np.hstack([tree.predictors, predictors[level]]), np.vstack([tree.rights, rights[level]])
+            )
 
         return [grown(tree) for tree in growing]
 
+    def _best_splits(self, histograms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``predictors`` and ``rights`` for every inner node. A *run* is one node's occupied bins of one predictor."""
+        node_count, offsets = (1 << self.settings.depth) - 1, np.cumsum([0, *self.bin_counts])
+        predictors, rights = np.full(node_count, -1), np.zeros((node_count, max(self.bin_counts)), bool)
+        cells = np.flatnonzero(histograms.any(axis=0))
+        sums = histograms.take(cells, axis=1) / _UNIT
+        node, column = np.divmod(cells, offsets[-1])
+        predictor = np.searchsorted(offsets, column, side="right") - 1
+        _, starts, run = np.unique(node * len(offsets) + predictor, return_index=True, return_inverse=True)
+        bins = column - offsets[predictor]
+
+        totals = np.add.reduceat(sums, starts, axis=1)
+        total = totals.take(run, axis=1)
+        keys = np.where(np.take(self.ordered, predictor), bins, _category_keys(sums, total, starts, run))
+        order = np.lexsort((keys, run))
+        keys, bins = keys[order], bins[order]
+        right = totals.cumsum(axis=1).take(run, axis=1) - sums.take(order, axis=1).cumsum(axis=1)
+        left = total - right
+        allowed = (np.minimum(left[0], right[0]) >= _MIN_CHILD_CURVATURE) & (keys < np.roll(keys, -1))
+        gains = (_merit(left) + _merit(right) - _merit(total)) * allowed
+
+        for number, (first, last) in enumerate(pairwise(np.searchsorted(node, range(node_count + 1)))):
+            if gains[first:last].max(initial=0) > _MIN_GAIN:
+                cut = first + gains[first:last].argmax()
+                predictors[number], threshold = predictor[cut], (keys[cut] + keys[cut + 1]) / 2
+                # A bin that the node has not seen goes by its number, or else with the average categories.
+                rights[number] = (np.arange(rights.shape[1]) if self.ordered[predictor[cut]] else 0) > threshold
+                seen = run == run[cut]
+                rights[number, bins[seen]] = keys[seen] > threshold
+        return predictors, np.packbits(rights, axis=1)
+
+
+class _Draw(NamedTuple):
+    """A tree's random choices, which every task makes alike."""
+
+    multiplier: np.uint64
+    predictors: np.ndarray
+    sketch: np.ndarray
+
+    def sample(self, block: Block, share: float) -> np.ndarray:
+        """How many of each pattern's rows the tree learns from. The pattern's hash rounds it up or down."""
+        return np.floor(block.weights * share + (block.keys * self.multiplier) / 2.0**64)
+
+
+@lru_cache(maxsize=64)
+def _draw(grower: Grower, number: int) -> _Draw:
+    random, count = np.random.default_rng([grower.settings.seed, number]), len(grower.bin_counts)
+    multiplier = random.integers(2**64, dtype=np.uint64) | np.uint64(1)
+    predictors = random.permutation(count)[: max(1, int(count * grower.settings.predictor_share))]
+    few = grower.classes <= _SKETCH_WIDTH
+    sketch = np.eye(grower.classes) if few else random.choice([-1, 1], (_SKETCH_WIDTH, grower.classes))
+    return _Draw(multiplier, predictors, sketch.astype(np.float32))
+
+
+def _derivatives(scores: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The loss per row, and the gradient and curvature per row and class, in multiples of ``1 / _UNIT``."""
+    chances = np.exp(scores - scores.max(axis=1, keepdims=True))
+    chances /= chances.sum(axis=1, keepdims=True)
+    truth = np.arange(len(labels)), labels
+    gradient = np.rint(chances * _UNIT)
+    curvature = np.rint(gradient * (1 - chances))
+    gradient[truth] -= _UNIT
+    return np.rint(-np.log(np.maximum(chances[truth], 1e-15)) * _UNIT), gradient, curvature
+
+
+def _category_keys(sums: np.ndarray, total: np.ndarray, starts: np.ndarray, run: np.ndarray) -> np.ndarray:
+    """Line up each run's categories along the direction in which their gradients differ most."""
+    residuals = sums[1:] - total[1:] * (sums[0] / (total[0] + _L2_PENALTY))
+    means = residuals / (sums[0] + _CATEGORY_SMOOTHING)
+    scatter = np.stack([np.add.reduceat(residuals * mean, starts, axis=1).T for mean in means], axis=1)
+    directions = np.linalg.eigh(scatter)[1][:, :, -1]
+    return np.einsum("cn,nc->n", means, directions.take(run, axis=0))
+
 
-def _best_splits(histogram: np.ndarray, ordered: bool) -> tuple[np.ndarray, np.ndarray]:
-    """For one predictor, each node's best gain and the bins that it sends right."""
-    total = histogram.sum(axis=2, keepdims=True)
-    keys = np.broadcast_to(np.arange(histogram.shape[2]), histogram.shape[1:])
-    if not ordered:
-        # Categories are lined up along the direction in which their gradients differ most. One
-        # that the node has not seen lands in the middle, with the average ones.
-        residuals = histogram[1:] - histogram[0] * (total[1:] / (total[0] + _L2_PENALTY))
-        means = residuals / (histogram[0] + _CATEGORY_SMOOTHING)
-        direction = np.linalg.eigh(means.transpose(1, 0, 2) @ residuals.transpose(1, 2, 0))[1][:, :, -1]
-        keys = np.einsum("cnb,nc->nb", means, direction)
-    nodes, order = np.arange(len(keys)), np.argsort(keys, axis=1, kind="stable")
-    left = histogram.reshape(len(histogram), -1).take(order + nodes[:, None] * keys.shape[1], axis=1).cumsum(axis=2)
-    right = total - left
-
-    def merit(side: np.ndarray) -> np.ndarray:
-        return np.einsum("cnb,cnb->nb", side[1:], side[1:]) / (side[0] + _L2_PENALTY)
-
-    gains = (merit(left) + merit(right) - merit(total)) * (np.minimum(left[0], right[0]) >= _MIN_CHILD_CURVATURE)
-    cuts = gains.argmax(axis=1)
-    rights = np.empty(keys.shape, bool)
-    np.put_along_axis(rights, order, np.arange(keys.shape[1]) > cuts[:, None], axis=1)
-    return gains[nodes, cuts], rights
+def _merit(side: np.ndarray) -> np.ndarray:
+    return np.einsum("cn,cn->n", side[1:], side[1:]) / (side[0] + _L2_PENALTY)

@@ -1,33 +1,73 @@
-"""Walk chains of links of any length in a logarithmic number of joins."""
+"""Walk chains of next links, however long they are."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.runtime import materialize
 
+# A site with at most this many pages is walked inside one row. Larger ones are walked by joins.
+SMALL_SITE_PAGES = 200
 
-def steps_from_start(links: DataFrame) -> DataFrame:
-    """The ``node`` and ``steps`` of everything that can be reached from a start.
 
-    ``links`` has one row per ``node``, with its ``next`` node or null and the flag ``is_start``. A
-    chain ends where ``next`` is null or no node, or where it comes back to a node it has passed.
+def walk_sites(pages: DataFrame) -> DataFrame:
+    """The ``pages`` that their site's chain leads through, with their ``page_no`` on it from 1.
 
-    This is pointer doubling. Once all nodes fewer than ``stride`` steps from a start are known and
-    ``next`` points ``stride`` steps ahead, one self-join doubles both. No task ever holds a chain.
+    There is one row per ``url``, with the ``seed_url`` at which its site's chain starts and a
+    ``next_url`` on the same site. A chain ends where that is null or no page, or was visited before.
     """
-    nodes = materialize(
-        links.select("node", "next", F.when(F.col("is_start"), F.lit(0).cast("bigint")).alias("steps"))
+    place = F.row_number().over(Window.partitionBy("seed_url").orderBy("url"))
+    # One page beyond the limit is enough to tell that a site is large, so no group is unbounded.
+    sites = materialize(
+        pages.where(F.col("seed_url").isNotNull())
+        .select("seed_url", F.struct(*pages.columns).alias("page"), place.alias("place"))
+        .where(F.col("place") <= SMALL_SITE_PAGES + 1)
+        .groupBy("seed_url")
+        .agg(F.collect_list("page").alias("pages"), (F.count("*") > SMALL_SITE_PAGES).alias("is_large"))
     )
+    chains = _walk_in_rows(sites.where(~F.col("is_large")))
+    large_sites = sites.where("is_large")
+    if large_sites.isEmpty():
+        return chains
+    return chains.unionByName(_walk_by_doubling(pages.join(large_sites, "seed_url", "left_semi")))
+
+
+def _walk_in_rows(sites: DataFrame) -> DataFrame:
+    def place_of(url: Column) -> Column:
+        return F.array_position("urls", url).cast("int")
+
+    def extend(path: Column, _: Column) -> Column:
+        ahead = F.get("links", F.element_at(path, -1) - 1)
+        return F.when((ahead > 0) & ~F.array_contains(path, ahead), F.array_append(path, ahead)).otherwise(path)
+
+    path = F.aggregate("urls", F.array(place_of(F.col("seed_url"))), extend)
+    return (
+        sites.withColumn("urls", F.col("pages.url"))
+        .withColumn("links", F.transform("pages.next_url", place_of))
+        .select("pages", F.posexplode(F.array_remove(path, 0)).alias("steps", "place"))
+        .select(F.element_at("pages", F.col("place")).alias("page"), (F.col("steps") + 1).alias("page_no"))
+        .select("page.*", "page_no")
+    )
+
+
+def _walk_by_doubling(pages: DataFrame) -> DataFrame:
+    """Pointer doubling, in which no task holds a chain and a million pages take twenty joins.
+
+    While the first ``stride`` pages of every chain are numbered and ``next_url`` points ``stride``
+    pages ahead, one self-join doubles both.
+    """
+    first = F.when(F.col("url") == F.col("seed_url"), 1)
+    links = materialize(pages.select("url", "next_url", first.alias("page_no")))
     stride = 1
-    while not nodes.where(F.col("steps") == stride - 1).isEmpty():
-        jumps = nodes.alias("here").join(nodes.alias("ahead"), F.col("here.next") == F.col("ahead.node"))
-        skip = F.struct("here.node", "ahead.next", F.lit(None).alias("steps"))
-        arrive = F.struct("ahead.node", F.lit(None).alias("next"), (F.col("here.steps") + stride).alias("steps"))
-        nodes = materialize(
+    while not links.where(F.col("page_no") == stride).isEmpty():
+        jumps = links.alias("here").join(links.alias("ahead"), F.col("here.next_url") == F.col("ahead.url"))
+        skip = F.struct("here.url", "ahead.next_url", F.lit(None).alias("page_no"))
+        number = (F.col("here.page_no") + stride).alias("page_no")
+        arrive = F.struct("ahead.url", F.lit(None).alias("next_url"), number)
+        links = materialize(
             jumps.select(F.inline(F.array(skip, arrive)))
-            .unionByName(nodes.where(F.col("steps").isNotNull()).drop("next"), allowMissingColumns=True)
-            .groupBy("node")
-            .agg(F.max("next").alias("next"), F.min("steps").alias("steps"))
+            .unionByName(links.drop("next_url").dropna(), allowMissingColumns=True)
+            .groupBy("url")
+            .agg(F.max("next_url").alias("next_url"), F.min("page_no").alias("page_no"))
         )
         stride *= 2
-    return nodes.where(F.col("steps").isNotNull()).drop("next")
+    return pages.join(links.drop("next_url").dropna(), "url")

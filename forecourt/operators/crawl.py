@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.text import captured
-from forecourt.operators.chains import steps_from_start
+from forecourt.operators.chains import walk_sites
 from forecourt.operators.joins import salted_join
 from forecourt.operators.ordering import with_running_total
 from forecourt.operators.page_records import DETAILS, accepted, current_pages, html_tables, listing_cards
@@ -59,16 +59,7 @@ def site_chains(results: DataFrame) -> DataFrame:
         }
     )
     urls = {"seed_url": site, "next_url": F.concat(site, "next_href")}
-    pages = materialize(current_pages(counted.drop("cards")).withColumns(urls))
-    links = pages.select(
-        F.col("url").alias("node"),
-        F.col("next_url").alias("next"),
-        (F.col("url") == F.col("seed_url")).alias("is_start"),
-    )
-    numbers = steps_from_start(links).select(
-        F.col("node").alias("url"), (F.col("steps") + 1).cast("int").alias("page_no")
-    )
-    return materialize(pages.join(numbers, "url"))
+    return materialize(walk_sites(materialize(current_pages(counted.drop("cards")).withColumns(urls))))
 
 
 def _visits(seeds: DataFrame, results: DataFrame) -> DataFrame:

@@ -103,7 +103,8 @@ def final_listings(filled: DataFrame, mean_odometer: float | None) -> DataFrame:
 def evaluate_condition(filled: DataFrame, settings: Boosting = Boosting()) -> DataFrame:
     """One row on how well ``condition`` can be learned from the ads that are complete once ``filled``."""
     cases = materialize(filled.where(all_present(FEATURES)).select("row_id", *FEATURES, "filled_column"))
-    scores = accuracy(outcomes(cases, train_boosted(cases, CONDITION_MODEL, settings)))
+    training = cases.select("row_id", "condition", *CONDITION_MODEL["condition"])
+    scores = accuracy(outcomes(cases, train_boosted(training, CONDITION_MODEL, settings)))
     added = cases.agg(F.count("filled_column").alias("added_rows"))
     return scores.unionByName(added, allowMissingColumns=True).agg(
         *[F.zeroifnull(F.max(name)).alias(name) for name in ("train_rows", "added_rows", "classes")],

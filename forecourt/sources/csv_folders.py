@@ -10,10 +10,12 @@ from forecourt.sources.files import require_replaceable
 # Text that spans lines makes a file unsplittable, so files are kept small enough for one task each.
 RECORDS_PER_FILE = 200_000
 
+# Quotes are doubled. The second option defaults to NUL, which the parser would then drop from text.
+QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 # Without a fixed line separator, the reader would turn a CRLF inside a text into LF.
 _DIALECT = {
+    **QUOTING,
     "header": True,
-    "escape": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

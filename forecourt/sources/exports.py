@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.text import to_decimal, to_integer
 from forecourt.operators.joins import salted_join
-from forecourt.runtime import materialize
+from forecourt.runtime import local_table, materialize
 from forecourt.schemas import FUEL_ECONOMY, RAW_ADS, Schema, ddl
-from forecourt.sources.csv_folders import read_csv, write_csv
+from forecourt.sources.csv_folders import QUOTING, read_csv, write_csv
+from forecourt.sources.files import children
 
 # Field values that stand for a missing value.
 NULL_TOKENS = ("", "N/A", "n/a", "NA", "NULL", "null", "NaN", "nan")
@@ -97,7 +98,11 @@ def land_exports(exports: DataFrame, layout: ExportLayout, landing: str) -> None
 
 def read_landing(spark: SparkSession, layout: ExportLayout, landing: str) -> DataFrame:
     """One row of ``file_id``, ``kind`` and ``content`` per file of a landing folder."""
-    contents = spark.read.schema("content string, file_id bigint").text(landing, wholetext=True)
+    schema = "content string, file_id bigint"
+    if any(name.startswith("file_id=") for name in children(spark, landing)):
+        contents = spark.read.schema(schema).text(landing, wholetext=True)
+    else:
+        contents = local_table(spark, [], schema)
     return contents.select("file_id", F.lit(layout.kind).alias("kind"), "content")
 
 
@@ -138,7 +143,7 @@ def good_records(checked: DataFrame, layout: ExportLayout, keep: Sequence[str] =
     These may be columns of the file, or ``record_pos``, the record's place in it.
     """
     records = _numbered_records(checked.where(F.col("kind") == layout.kind)).where("record.good")
-    parsed = F.from_csv("record.text", ddl(layout.positional_schema), {"escape": '"'})
+    parsed = F.from_csv("record.text", ddl(layout.positional_schema), QUOTING)
     positional = records.select(*keep, parsed.alias("fields")).select(*keep, "fields.*")
     return layout.cast_columns(layout.name_columns(positional))
 
@@ -147,7 +152,7 @@ def bad_records(checked: DataFrame) -> DataFrame:
     """What is to be quarantined: ``file_id``, ``record_pos`` (-1 for a whole file), ``reason`` and ``text``."""
     return (
         _numbered_records(checked)
-        .where(~F.col("record.good").eqNullSafe(True))
+        .where((F.col("status") != "ok") | ~F.col("record.good"))
         .select(
             "file_id",
             F.coalesce("record_pos", F.lit(-1)).alias("record_pos"),

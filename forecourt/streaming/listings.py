@@ -12,7 +12,7 @@ from forecourt.plans.clean import read_catalog
 from forecourt.plans.impute import load_imputers, saved_imputers, train_imputers
 from forecourt.plans.incremental import CleanedAds
 from forecourt.rules import ORIGINAL, CleaningRules
-from forecourt.runtime import spread
+from forecourt.runtime import materialize, spread
 from forecourt.schemas import FINAL_ADS
 from forecourt.sources.stored_table import StoredTable
 from forecourt.sources.tables import stream_table
@@ -49,7 +49,8 @@ def stream_daily_quality(
     # Counts only grow, so a group's latest update is the one with the most ads.
     latest = partial(last_per_key, keys=["load_day", "state"], order=["ads"])
     table = StoredTable(spark, f"{folder}/table", dict(counts.dtypes), latest)
-    drain(counts, table.apply, folder, "update")
+    # Even a batch that the table has already must be computed, for the counters to take it in.
+    drain(counts, lambda updates, batch: table.apply(materialize(updates), batch), folder, "update")
     return table.read()
 
 
