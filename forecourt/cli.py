@@ -23,8 +23,8 @@ JOBS = {
     "impute": impute.impute_listings,
     "train": impute.train_imputers,
     "score": impute.score_new_listings,
-    "backfill-ads": incremental.backfill_cleaned_ads,
-    "backfill-texts": incremental.backfill_ad_texts,
+    "update-ads": incremental.update_cleaned_ads,
+    "update-texts": incremental.update_ad_texts,
     "stream-exports": stream_csv_ingest,
     "stream-details": stream_ad_details,
     "stream-clean": stream_clean_listings,

@@ -35,7 +35,7 @@ from forecourt.runtime import checkpoint, materialize, ship_package
 # A block has about this many rows at most, and fewer if its scores, one per class, would exceed the second bound.
 BLOCK_ROWS = 1 << 16
 BLOCK_SCORES = 1 << 24
-TASKS_PER_CORE = 2
+TASKS_PER_CORE = 1
 # The number of jobs after which the trees that they added are folded into the checkpointed scores.
 CHECKPOINT_INTERVAL = 12
 
@@ -94,6 +94,11 @@ def _pack_blocks(
     patterns: DataFrame, predictors: Predictors, vocabulary: Vocabulary, fits: Mapping[int, _Fit], count: int
 ) -> DataFrame:
     """A ``Block`` for each fit and each of ``count`` shares of the patterns, laid out for the passes."""
+    # The fits of one target fill the cluster, since targets stop at different times. A task adds up
+    # the sums of its blocks, so a pass shuffles no more for more data, only for more cores.
+    tasks_per_target = TASKS_PER_CORE * patterns.sparkSession.sparkContext.defaultParallelism
+    fits_per_target = len({fit.fold for fit in fits.values()})
+    tasks_per_fit = min(count, math.ceil(tasks_per_target / fits_per_target))
 
     def pack(share: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(batches)
@@ -107,9 +112,6 @@ def _pack_blocks(
             task = number * tasks_per_fit + share[0].as_py() % tasks_per_fit
             yield _message(number, block).append_column("task", pa.array([task], pa.int32()))
 
-    # A task adds up the sums of its blocks, so a pass shuffles no more for more data, only for more cores.
-    cores = patterns.sparkSession.sparkContext.defaultParallelism
-    tasks_per_fit = min(count, math.ceil(TASKS_PER_CORE * cores / len(fits)))
     return (
         patterns.withColumn("key", F.xxhash64(*vocabulary.values))
         .withColumn("share", F.pmod("key", F.lit(count)))

@@ -5,10 +5,10 @@ from functools import reduce
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.features import FEATURES, Predictors, features_except
+from forecourt.features import FEATURES, IMPUTERS, Predictors, features_except
 from forecourt.models.boosted_model import BoostedModel
 from forecourt.models.boosting import train_boosted
 from forecourt.models.linear_svm import LinearModel, train_linear_svm
@@ -20,6 +20,7 @@ from forecourt.runtime import materialize, ship_package
 
 # Models that are fitted for comparison may run longer than the imputers.
 COMPARISON = Boosting(max_rounds=1000)
+HOLDOUT_INTERVAL = 5
 
 
 class CodedCases(NamedTuple):
@@ -37,11 +38,19 @@ class CodedCases(NamedTuple):
         return decode_labels(predictions, for_both, list(columns), columns)
 
 
-def code_cases(ads: DataFrame) -> CodedCases:
-    """Prepare the complete cases for the classifiers that work on distances and linear functions."""
+def code_cases(ads: DataFrame, training: Column | None = None) -> CodedCases:
+    """Prepare the complete cases for the classifiers that work on distances and linear functions.
+
+    The scales come from the ``training`` cases, by default from all.
+    """
     dictionary = value_dictionary(ads)
     rows = materialize(encode_labels(complete_cases(ads), dictionary))
-    return CodedCases(rows, dictionary, measure_scales(rows))
+    return CodedCases(rows, dictionary, measure_scales(rows if training is None else rows.where(training)))
+
+
+def is_held_out() -> Column:
+    """Whether a complete case is one of those that models are tested on; all others train them."""
+    return F.col("row_id") % HOLDOUT_INTERVAL == 0
 
 
 def predict_rows(rows: DataFrame, models: Mapping[str, BoostedModel | LinearModel], keep: str) -> DataFrame:
@@ -113,15 +122,31 @@ def linear_svm_classifier(ads: DataFrame, target: str) -> DataFrame:
     return cases.decoded(predict_rows(cases.rows, models, "row_id"), target)
 
 
-def compare_models(ads: DataFrame, targets: Sequence[str] = FEATURES, settings: Boosting = COMPARISON) -> DataFrame:
-    """The training ``accuracy`` of each ``classifier`` on each of the ``targets``."""
-    predictors, cases, coded = _from_the_rest(*targets), complete_cases(ads), code_cases(ads)
+def _compare(ads: DataFrame, predictors: Predictors, settings: Boosting, held_out: Column, scored: Column) -> DataFrame:
+    """Each classifier's ``accuracy`` on the ``scored`` complete cases, after training on all not ``held_out``."""
+    cases, coded = complete_cases(ads), code_cases(ads, ~held_out)
+    boosted = train_boosted(cases.where(~held_out), predictors, settings)
+    linear = train_linear_svm(coded.rows.where(~held_out), coded.scales, predictors)
+    marked, tested = coded.rows.withColumn("held_out", held_out), coded.rows.where(scored)
     results = {
-        "boosted_trees": outcomes(cases, train_boosted(cases, predictors, settings)),
-        "knn": knn_outcomes(coded.rows, coded.scales, predictors),
-        "linear_svm": outcomes(coded.rows, train_linear_svm(coded.rows, coded.scales, predictors)),
+        "boosted_trees": outcomes(cases.where(scored), boosted),
+        "knn": knn_outcomes(marked, tested, coded.scales, predictors),
+        "linear_svm": outcomes(tested, linear),
     }
     scores = [accuracy(result).withColumn("classifier", F.lit(name)) for name, result in results.items()]
     return reduce(DataFrame.unionByName, scores).select(
         "target", "classifier", "train_rows", "classes", "majority_share", "accuracy"
     )
+
+
+def compare_models(ads: DataFrame, targets: Sequence[str] = FEATURES, settings: Boosting = COMPARISON) -> DataFrame:
+    """The training ``accuracy`` of each ``classifier`` on each of the ``targets``."""
+    return _compare(ads, _from_the_rest(*targets), settings, held_out=F.lit(False), scored=F.lit(True))
+
+
+def compare_models_held_out(
+    ads: DataFrame, targets: Sequence[str] = tuple(IMPUTERS), settings: Boosting = COMPARISON
+) -> DataFrame:
+    """The same comparison on cases that no classifier has seen, where memorizing rows earns nothing."""
+    scores = _compare(ads, _from_the_rest(*targets), settings, held_out=is_held_out(), scored=is_held_out())
+    return scores.withColumnRenamed("train_rows", "held_out_rows")

@@ -13,8 +13,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-# Gradients are whole multiples of 1 / _UNIT. Their sums are then exact, and the trees do not depend
-# on how the rows are partitioned or in which order partial sums arrive.
+# Gradients are whole multiples of 1 / _UNIT. Their sums are then exact over billions of rows, and the
+# trees do not depend on how the rows are partitioned or in which order partial sums arrive.
 _UNIT = float(1 << 20)
 _SKETCH_WIDTH = 5
 _L2_PENALTY = _MIN_CHILD_CURVATURE = 1.0

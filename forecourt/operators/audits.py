@@ -15,6 +15,7 @@ from forecourt.operators.catalog import Catalog
 from forecourt.operators.profiling import all_present
 from forecourt.operators.reports import labelled_rows, summarize
 from forecourt.operators.reposts import FINGERPRINT, first_of_reposts, with_fingerprint
+from forecourt.operators.vehicles import match_vehicle, validate_vehicle, with_vehicle
 from forecourt.rules import CORRECTED, ORIGINAL, CleaningRules
 
 CORRECTED_COLUMNS = ("price", "date", "odometer", "make", "model", "size", "condition")
@@ -124,3 +125,37 @@ def rule_correction_impact(
     kinds = ("unchanged", "changed", "gained", "lost")
     counts = {name: {kind: F.count_if(F.col(name) == kind) for kind in kinds} for name in columns}
     return summarize(first_of_reposts(outcomes), "column_name", counts)
+
+
+def vehicle_match_losses(ads: DataFrame, catalog: Catalog, rules: CleaningRules = ORIGINAL) -> DataFrame:
+    """The cleaned ads that end without a vehicle, counted by what was matched and the ``reason`` it was dropped.
+
+    Large counts show which nickname or catalog entry is worth adding.
+    """
+    matched = match_vehicle(with_fingerprint(cleaning.drop_unknown_year(ads, rules)), catalog, rules)
+    reason = (
+        F.when(F.col("matched_make").isNull(), "no_make")
+        .when(F.col("matched_model").isNull(), "no_model")
+        .otherwise("pair_rejected")
+    )
+    return (
+        validate_vehicle(matched, catalog, rules)
+        # Filtering on an aggregate keeps Spark from matching every ad a second time inside the filter.
+        .groupBy(FINGERPRINT, "matched_make", "matched_model")
+        .agg(F.count("make").alias("validated"))
+        .where(F.col("validated") == 0)
+        .groupBy("matched_make", "matched_model", reason.alias("reason"))
+        .agg(F.count("*").alias("ads"))
+    )
+
+
+def catalog_update_impact(ads: DataFrame, old: Catalog, new: Catalog, rules: CleaningRules = ORIGINAL) -> DataFrame:
+    """The cleaned ads whose vehicle would change with a new catalog, counted by the old and the new vehicle."""
+    postings = with_fingerprint(cleaning.drop_unknown_year(ads, rules))
+    for edition, catalog in {"old": old, "new": new}.items():
+        names = {name: f"{edition}_{name}" for name in ("make", "model")}
+        postings = with_vehicle(postings, catalog, rules).withColumnsRenamed(names)
+    vehicles = ["old_make", "old_model", "new_make", "new_model"]
+    is_same = F.equal_null("old_make", "new_make") & F.equal_null("old_model", "new_model")
+    counts = postings.select(FINGERPRINT, *vehicles).distinct().groupBy(*vehicles)
+    return counts.agg(F.count_if(~is_same).alias("ads")).where(F.col("ads") > 0)

@@ -14,7 +14,7 @@ from forecourt.functions.fields import hour_and_minute
 from forecourt.functions.text import nested_literal
 from forecourt.models.boosted_model import Models
 from forecourt.models.boosting import train_boosted
-from forecourt.models.classifiers import accuracy, outcomes, predict_rows
+from forecourt.models.classifiers import accuracy, is_held_out, outcomes, predict_rows
 from forecourt.models.trees import Boosting
 from forecourt.operators.odometer import impute_odometer
 from forecourt.operators.profiling import all_present, complete_cases, imputable_gap
@@ -22,8 +22,6 @@ from forecourt.runtime import materialize, ship_package
 from forecourt.schemas import FINAL_ADS
 
 MAX_CHAINED_PASSES = 5
-# One complete case in this many is held out for the backtest.
-HOLDOUT_INTERVAL = 5
 
 _IMPUTED = [name for name in FEATURES if name in IMPUTERS]
 
@@ -128,10 +126,10 @@ def backtest(ads: DataFrame, settings: Boosting = Boosting()) -> DataFrame:
 
     The imputers and the baseline, which is the commonest class, come from all other complete cases.
     """
-    cases, is_held_out = complete_cases(ads), F.col("row_id") % HOLDOUT_INTERVAL == 0
-    training = cases.where(~is_held_out)
+    cases = complete_cases(ads)
+    training = cases.where(~is_held_out())
     baselines = nested_literal(dict(commonest_classes(training).collect()), "map<string, string>")
-    return predict_rows(cases.where(is_held_out), train_imputers(training, settings), "row_id").select(
+    return predict_rows(cases.where(is_held_out()), train_imputers(training, settings), "row_id").select(
         "row_id", "target", F.col("label").alias("actual"), baselines[F.col("target")].alias("baseline"), "predicted"
     )
 
@@ -149,6 +147,24 @@ def backtest_accuracy(results: DataFrame) -> DataFrame:
     )
 
 
+def backtest_by_class(results: DataFrame) -> DataFrame:
+    """Per target and class of a ``backtest``: how often it was true, predicted and both, its precision and recall."""
+    is_actual = F.col("role") == "actual"
+    return (
+        results.withColumn("hit", F.col("actual") == F.col("predicted"))
+        .unpivot(["target", "hit"], ["actual", "predicted"], "role", "value")
+        .where(F.col("value").isNotNull())
+        .groupBy("target", "value")
+        .agg(
+            F.count_if(is_actual).alias("actual_ads"),
+            F.count_if(~is_actual).alias("predicted_ads"),
+            F.count_if(is_actual & F.col("hit")).alias("correct"),
+        )
+        .withColumn("precision", F.try_divide("correct", "predicted_ads"))
+        .withColumn("recall", F.try_divide("correct", "actual_ads"))
+    )
+
+
 def impute_chained(ads: DataFrame, models: Models, max_passes: int = MAX_CHAINED_PASSES) -> DataFrame:
     """Fill the ads that miss several imputed columns, by predicting each gap from the others in turn.
 

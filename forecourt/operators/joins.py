@@ -35,7 +35,8 @@ def salted_join(
 
     Adaptive execution alone would not do: it splits no join that follows an aggregation on its keys.
     """
-    key_hash = F.xxhash64(*keys)
+    # The hash depends on the type, and both sides must agree on which keys are hot.
+    key_hash = F.xxhash64(*[F.col(key).try_cast(dict(facts.dtypes)[key]) for key in keys])
     hot_keys = (
         facts.groupBy(key_hash.alias("_hot_key"))
         .agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
@@ -54,8 +55,10 @@ def salted_join(
     return left.join(right, [*keys, "_salt"], how).drop("_salt")
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], identity: Sequence[str]) -> DataFrame:
-    """Left-join ``dimension`` to ``facts``: broadcast if it measures small, by ``salted_join`` if not."""
+def lookup(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], identity: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join ``dimension`` to ``facts``: by broadcast if it measures small, by ``salted_join`` if not."""
     if fits_broadcast(dimension):
-        return facts.join(F.broadcast(dimension), list(keys), "left")
-    return salted_join(facts, dimension, keys, identity)
+        return facts.join(F.broadcast(dimension), list(keys), how)
+    return salted_join(facts, dimension, keys, identity, how)

@@ -64,7 +64,9 @@ def posting_activity(ads: DataFrame) -> DataFrame:
 
 def approx_price_quantiles(ads: DataFrame) -> DataFrame:
     """A price guide: per make and model, the approximate quartiles of the prices above 0."""
-    quartiles = [F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank)).alias(name) for name, rank in _QUARTILES.items()]
+    quartiles = [
+        F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank)).alias(name) for name, rank in _QUARTILES.items()
+    ]
     return (
         ads.where(F.col("make").isNotNull() & F.col("model").isNotNull() & (F.col("price") > 0))
         .groupBy("make", "model")

@@ -40,7 +40,7 @@ def _sliced(
     """``rows`` with their slice and with the ``carried`` windows over their group's slice summaries.
 
     Only a group that ends a slice can go on in another, so only those are summarized: at most two
-    rows per slice. All other groups get nulls in the ``carried`` columns.
+    rows per slice, and none if there is just one. All other groups get nulls in the ``carried`` columns.
     """
     group = F.struct(*groups) if groups else F.lit(0)
     ranged = rows.repartitionByRange(*groups, *order)
@@ -54,6 +54,8 @@ def _sliced(
         .withColumns(carried)
         .drop(_SUMMARY)
     )
+    if len(sliced.inputFiles()) == 1:
+        summaries = summaries.where(F.lit(False))
     return sliced.join(F.broadcast(summaries), list(_IN_SLICE), "left")
 
 

@@ -30,7 +30,7 @@ def impute_ads(ads: DataFrame, output: str, settings: Boosting = Boosting()) ->
         "loss_curves": loss_curves(spark, models),
         "training_accuracy": accuracy(outcomes(complete_cases(ads), models)),
         "feature_importance": feature_importance(spark, models),
-        "condition_model": imputation.evaluate_condition(filled, settings),
+        "condition_model": imputation.evaluate_condition(imputation.fill_gaps(ads, models), settings),
     }
     for name, report in reports.items():
         write_report(report, output, name)

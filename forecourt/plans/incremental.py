@@ -4,10 +4,9 @@ Each table's rule for rows of the same key picks the same winner in whatever ord
 rows, repeated rows and batch boundaries never change what the table holds.
 """
 
-from collections.abc import Iterator
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.operators.catalog import Catalog
@@ -18,11 +17,12 @@ from forecourt.operators.page_records import FETCH_ORDER, parse_ad_pages
 from forecourt.operators.reposts import FINGERPRINT, first_of_reposts
 from forecourt.plans.clean import read_catalog
 from forecourt.rules import ORIGINAL, CleaningRules
+from forecourt.runtime import local_table
 from forecourt.schemas import CLEANED_ADS
 from forecourt.sources.stored_table import StoredTable
 from forecourt.sources.tables import read_spread
 
-BACKFILL_BATCHES = 3
+BATCHES_PER_RUN = 3
 
 
 class CleanedAds:
@@ -94,38 +94,41 @@ class ImputedAds:
         return self.table.read().drop("batch")
 
 
-def backfill_batches(history: DataFrame, order: str, folder: str, count: int) -> Iterator[DataFrame]:
-    """Cut ``history`` into ``count`` batches of about equal size, ascending in the column ``order``.
+def _catch_up(target: CleanedAds | AdTexts, history: DataFrame, order: str, folder: str, count: int) -> None:
+    """Upsert the rows of ``history`` that lie beyond the last run's highest ``order``, in ``count`` batches.
 
-    The cuts are kept in ``folder``, so that a backfill that is resumed sees the same batches.
+    Each batch's upper bound is stored in ``folder`` first, so a run that was stopped resumes with the same ones.
     """
-    kind = history.schema[order].dataType.simpleString()
-    cuts = StoredTable(history.sparkSession, folder, {"cuts": "array<string>"})
+    spark, kind = history.sparkSession, history.schema[order].dataType
+    plan = StoredTable(spark, folder, {"batch": "int", "bound": "string"})
+    bounds = dict(plan.read().collect())
+
+    def rows_from(batch: int) -> DataFrame:
+        return history.where(F.col(order) > F.lit(bounds[batch - 1]).cast(kind)) if batch else history
+
     shares = [number / count for number in range(count)]
-    cuts.apply(history.agg(F.percentile_approx(order, shares).alias("cuts")), 0)
-    rest = history
-    for cut in (cuts.read().first().cuts or [])[1:]:
-        is_due = F.col(order) <= F.lit(cut).cast(kind)
-        yield rest.where(is_due)
-        rest = history.where(~is_due)
-    yield rest
+    cuts = F.array_append(F.percentile_approx(order, shares), F.max(order)).cast("array<string>")
+    if found := rows_from(len(bounds)).agg(cuts).first()[0]:
+        new_bounds = list(enumerate(found[1:], start=len(bounds)))
+        plan.apply(local_table(spark, new_bounds, "batch int, bound string"), len(bounds))
+        bounds.update(new_bounds)
+    for batch in sorted(bounds.keys() - target.table.batches()):
+        target.upsert(rows_from(batch).where(F.col(order) <= F.lit(bounds[batch]).cast(kind)), batch)
 
 
-def backfill_cleaned_ads(
-    spark: SparkSession, source: str, output: str, rules: CleaningRules = ORIGINAL, batches: int = BACKFILL_BATCHES
+def update_cleaned_ads(
+    spark: SparkSession, source: str, output: str, rules: CleaningRules = ORIGINAL, batches: int = BATCHES_PER_RUN
 ) -> DataFrame:
-    """Feed the ``raw_ads`` table into stored cleaned ads in order of arrival, resuming where it stopped."""
-    ads = CleanedAds(spark, f"{output}/stored_ads", read_catalog(spark, source), rules)
-    history = read_spread(spark, source, "raw_ads")
-    for number, rows in enumerate(backfill_batches(history, "loaded_at", f"{output}/stored_ads_cuts", batches)):
-        ads.upsert(rows, number)
+    """Clean the ``raw_ads`` that were loaded since the last run into a stored table of cleaned ads."""
+    folder = f"{output}/stored_ads"
+    ads = CleanedAds(spark, f"{folder}/table", read_catalog(spark, source), rules)
+    _catch_up(ads, read_spread(spark, source, "raw_ads"), "loaded_at", f"{folder}/batches", batches)
     return ads.read()
 
 
-def backfill_ad_texts(spark: SparkSession, source: str, output: str, batches: int = BACKFILL_BATCHES) -> DataFrame:
-    """Feed the ``ad_pages`` table into stored ad texts in order of id, resuming where it stopped."""
-    texts = AdTexts(spark, f"{output}/ad_texts")
-    history = read_spread(spark, source, "ad_pages")
-    for number, rows in enumerate(backfill_batches(history, "page_id", f"{output}/ad_texts_cuts", batches)):
-        texts.upsert(rows, number)
+def update_ad_texts(spark: SparkSession, source: str, output: str, batches: int = BATCHES_PER_RUN) -> DataFrame:
+    """Apply the ``ad_pages`` with higher ids than the last run saw to a stored table of ad texts."""
+    folder = f"{output}/ad_texts"
+    texts = AdTexts(spark, f"{folder}/table")
+    _catch_up(texts, read_spread(spark, source, "ad_pages"), "page_id", f"{folder}/batches", batches)
     return texts.read()

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.plans.outputs import write_quarantine
+from forecourt.plans.outputs import write_quarantine, write_report
 from forecourt.runtime import scratch_folder
 from forecourt.sources import exports
 from forecourt.sources.exports import ExportLayout
@@ -15,7 +15,7 @@ def validate_exports(spark: SparkSession, source: str, output: str) -> DataFrame
     """Check every file in the ``csv_exports`` table, quarantine what is bad, and report per file."""
     deliveries = read_spread(spark, source, "csv_exports")
     write_quarantine(exports.bad_records(exports.check_files(deliveries)), output, "exports")
-    return exports.validation_report(deliveries)
+    return write_report(exports.validation_report(deliveries), output, "exports")
 
 
 def land_exports(spark: SparkSession, source: str, layout: ExportLayout) -> str:

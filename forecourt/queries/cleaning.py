@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 
 from forecourt.functions import fields
 from forecourt.operators import audits, cleaning, reposts, vehicles
+from forecourt.operators.catalog import prepare_catalog
+from forecourt.operators.fuel_economy import make_model_catalog
 from forecourt.plans import clean, incremental
 from forecourt.plans.clean import read_catalog
+from forecourt.plans.extract import parsed_pages
 from forecourt.rules import CORRECTED
 from forecourt.runtime import scratch_folder
 from forecourt.schemas import RAW_ADS
@@ -29,7 +32,7 @@ def clean_listings_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_listings_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed the raw ads in batches into a stored table of cleaned ads, and return that table."""
-    return incremental.backfill_cleaned_ads(spark, data_dir, scratch_folder(spark, "output"))
+    return incremental.update_cleaned_ads(spark, data_dir, scratch_folder(spark, "output"))
 
 
 def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,3 +143,15 @@ def rule_correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many cleaned values would change on switching to the corrected rules."""
     ads = read_spread(spark, data_dir, "raw_ads")
     return audits.rule_correction_impact(ads, read_catalog(spark, data_dir))
+
+
+def vehicle_match_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why cleaned ads end without a vehicle, per matched make and model."""
+    return audits.vehicle_match_losses(read_spread(spark, data_dir, "raw_ads"), read_catalog(spark, data_dir))
+
+
+def catalog_update_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ads that would gain, lose or change their vehicle if the stored menus became the catalog."""
+    menus = prepare_catalog(make_model_catalog(parsed_pages(spark, data_dir, "menu_pages")))
+    ads = read_spread(spark, data_dir, "raw_ads")
+    return audits.catalog_update_impact(ads, read_catalog(spark, data_dir), menus)

@@ -69,7 +69,7 @@ def join_ad_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_ad_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed the ad pages in batches into a stored table of each ad's newest text, and return that table."""
-    return incremental.backfill_ad_texts(spark, data_dir, scratch_folder(spark, "output"))
+    return incremental.update_ad_texts(spark, data_dir, scratch_folder(spark, "output"))
 
 
 def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

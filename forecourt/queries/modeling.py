@@ -82,6 +82,11 @@ def imputation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return results
 
 
+def imputation_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The imputers' held-out precision and recall per class, which shows the rare classes that they miss."""
+    return imputation.backtest_by_class(imputation.backtest(_archive(spark, data_dir)))
+
+
 def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of the training rows that each imputer gets right, beside its commonest class's share."""
     ads = _archive(spark, data_dir)
@@ -128,6 +133,11 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return classifiers.compare_models(_archive(spark, data_dir))
 
 
+def compare_models_held_out(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accuracy of the three classifiers on held-out ads, for each of the four imputed attributes."""
+    return classifiers.compare_models_held_out(_archive(spark, data_dir))
+
+
 def approx_nearest_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training ad's three nearest other ads by all features but its type, found approximately."""
     cases = classifiers.code_cases(_archive(spark, data_dir))

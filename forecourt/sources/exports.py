@@ -4,7 +4,7 @@ Delivered files may be cut off or mix line endings, and Spark's CSV reader would
 silently. They are therefore split into records and checked here, and only sound records are parsed.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +20,9 @@ from forecourt.sources.files import children
 # Field values that stand for a missing value.
 NULL_TOKENS = ("", "N/A", "n/a", "NA", "NULL", "null", "NaN", "nan")
 
+# The records of a larger file are shared among all tasks before they are parsed.
+LARGE_FILE_BYTES = 16 << 20
+
 # A quote opens only at the start of a field. All quantifiers are possessive, so that matching
 # takes linear time and no stack however long a text is.
 _PLAIN = r"(?:[^,\r\n]++|\r(?!\n))*+"
@@ -97,16 +100,16 @@ def land_exports(exports: DataFrame, layout: ExportLayout, landing: str) -> None
 
 
 def read_landing(spark: SparkSession, layout: ExportLayout, landing: str) -> DataFrame:
-    """One row of ``file_id``, ``kind`` and ``content`` per file of a landing folder."""
+    """One row of ``file_id``, ``content``, ``file_size`` and ``kind`` per file of a landing folder."""
     schema = "content string, file_id bigint"
     if any(name.startswith("file_id=") for name in children(spark, landing)):
-        contents = spark.read.schema(schema).text(landing, wholetext=True)
+        contents = spark.read.schema(schema).text(landing, wholetext=True).select("*", "_metadata.file_size")
     else:
-        contents = local_table(spark, [], schema)
-    return contents.select("file_id", F.lit(layout.kind).alias("kind"), "content")
+        contents = local_table(spark, [], f"{schema}, file_size bigint")
+    return contents.withColumn("kind", F.lit(layout.kind))
 
 
-def _by_kind(test, record: Column) -> Column:
+def _by_kind(test: Callable[[ExportLayout, Column], Column], record: Column) -> Column:
     return F.coalesce(*[F.when(F.col("kind") == layout.kind, test(layout, record)) for layout in _LAYOUTS])
 
 
@@ -140,9 +143,12 @@ def _numbered_records(checked: DataFrame) -> DataFrame:
 def good_records(checked: DataFrame, layout: ExportLayout, keep: Sequence[str] = ("file_id",)) -> DataFrame:
     """The good records of checked files as typed columns, after the columns to ``keep``.
 
-    These may be columns of the file, or ``record_pos``, the record's place in it.
+    These may be columns of the file, or ``record_pos``, the record's place in it. Files need a ``file_size``.
     """
     records = _numbered_records(checked.where(F.col("kind") == layout.kind)).where("record.good")
+    is_large = F.col("file_size") > LARGE_FILE_BYTES
+    if not checked.where(is_large).isEmpty():
+        records = records.where(~is_large).unionByName(records.where(is_large).repartition("file_id", "record_pos"))
     parsed = F.from_csv("record.text", ddl(layout.positional_schema), QUOTING)
     positional = records.select(*keep, parsed.alias("fields")).select(*keep, "fields.*")
     return layout.cast_columns(layout.name_columns(positional))

@@ -1,6 +1,7 @@
 """Small file operations through Hadoop's file system, so that any URI that Spark reads will do."""
 
 import re
+import time
 
 from pyspark.sql import SparkSession
 
@@ -26,11 +27,20 @@ def completed_at(spark: SparkSession, folder: str) -> int | None:
     return system.getFileStatus(marker).getModificationTime() if system.exists(marker) else None
 
 
-def require_replaceable(spark: SparkSession, folder: str) -> None:
-    """Refuse a folder that holds anything but Spark's own output, so that a mistyped path destroys nothing."""
+def vacate(spark: SparkSession, folder: str) -> None:
+    """Make way for new output by moving an earlier run's to ``_replaced`` beside it. Nothing is deleted.
+
+    A folder that holds anything but Spark's own files is refused, as its path is probably a mistake.
+    """
     for name in children(spark, folder):
         if not _SPARK_OUTPUT.match(name):
             raise FileExistsError(f"{folder} is not the output of an earlier run: it holds {name}")
+    system, location = _locate(spark, folder)
+    if system.exists(location):
+        parent = system.makeQualified(location).getParent().toString()
+        _, kept = _locate(spark, f"{parent}/_replaced/{location.getName()}-{time.time_ns()}")
+        if not (system.mkdirs(kept.getParent()) and system.rename(location, kept)):
+            raise OSError(f"cannot move the earlier output in {folder} aside")
 
 
 def create(spark: SparkSession, path: str, content: bytes = b"") -> None:

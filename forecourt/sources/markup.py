@@ -5,15 +5,16 @@ comments, scripts and styles. It only locates elements; what they mean is decide
 """
 
 import re
-from bisect import bisect_right
-from collections import Counter, defaultdict
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
+from collections.abc import Container
 from functools import lru_cache
 from html import unescape
 from html.entities import html5
 
 _ATTRIBUTE_TEXT = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+"""
 _MARKUP = re.compile(
-    rf"""<(?: (script|style|title|textarea|iframe|noscript)(?=[\s/>]) .*? (?:</\1(?=[\s/>])[^>]*+>?|\Z)
+    rf"""<(?: (script|style|title|textarea)(?=[\s/>]) {_ATTRIBUTE_TEXT} >? (.*?) (?:</\1(?=[\s/>])[^>]*+>?|\Z)
             | (/?[a-z][^\s/>]*+) ({_ATTRIBUTE_TEXT}) >
             | /?[a-z] .*
             | !-- (?:-?>|.*?(?:--!?>|\Z))
@@ -25,8 +26,7 @@ _ENTITY = re.compile(r"&(#?[0-9A-Za-z]+[;=]?)")
 _SELECTOR_PART = re.compile(r"\.([\w-]+)|#([\w-]+)|\[class\*='([^']*)'\]")
 
 # Element categories of the HTML standard's tree construction.
-_VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_FRAME = frozenset("html head body".split())
+_UNTRACKED = frozenset("html head body area base br col embed img input link meta source track wbr".split())
 _TABLE_PARTS = frozenset("caption thead tbody tfoot tr td th".split())
 _SCOPES = frozenset("table caption td th template object".split())
 _BLOCKS = frozenset(
@@ -55,6 +55,8 @@ _END_SHIELDS = {
     **dict.fromkeys(_TABLE_PARTS | {"table"}, {"table"}),
     "li": _SCOPES | {"ul", "ol"},
 }
+# As in browsers, an element nested deeper than this becomes a sibling. Its text is kept.
+_MAX_DEPTH = 512
 
 
 @lru_cache(maxsize=4096)
@@ -78,71 +80,77 @@ def _matches(source: str, selector: str) -> bool:
 
 
 class Page:
-    """The elements of a page, numbered in the order in which they open. Number 0 is the page itself."""
+    """The elements of a page.
+
+    The element that the n-th tag opens has the number ``2n + 1``, a row that this tag implies has
+    ``2n``, and the page itself has 0. Text number ``n`` follows the n-th tag.
+    """
 
     def __init__(self, html: str):
         pieces = _MARKUP.split(html.replace("\r\n", "\n").replace("\r", "\n"))
-        self._texts = pieces[::4]
-        # Per element: its tag, its attribute text, and the range of the texts inside it.
-        self._tags, self._sources, self._starts, self._ends = [""], [""], [0], [len(self._texts)]
-        self._by_tag = defaultdict(list)
-        self._open, self._open_counts = [], Counter()
-        for position, (tag, source) in enumerate(zip(pieces[2::4], pieces[3::4]), start=1):
-            if tag is None:
-                continue
-            if tag[0] == "/":
-                tag = tag[1:].lower()
-                self._end(tag, _END_SHIELDS.get(tag, _STRUCTURE), position)
-            else:
-                self._start(tag.lower(), source, position)
-
-    def _depth(self, tag: str, shields) -> int:
-        """How many open elements the nearest ``tag`` lies back; 0 if it is shielded or not open."""
-        if self._open_counts.get(tag):
-            for depth, element in enumerate(reversed(self._open), start=1):
-                if self._tags[element] == tag:
-                    return depth
-                if self._tags[element] in shields:
-                    break
+        self._texts, self._sources = pieces[::5], pieces[4::5]
+        self._by_tag, self._ends = defaultdict(list), {}
+        self._open, self._open_tags = [0], [""]
+        for position, written in enumerate(pieces[3::5], start=1):
+            if written is None:
+                container, content = pieces[5 * position - 4 : 5 * position - 2]
+                if container and container.lower() in ("title", "textarea"):
+                    self._texts[position] = content + self._texts[position]
+            elif written[0] != "/":
+                if (tag := written.lower()) not in _UNTRACKED:
+                    self._start(tag, 2 * position + 1)
+            elif (tag := written[1:].lower()) == self._open_tags[-1]:
+                self._open_tags.pop()
+                self._ends[self._open.pop()] = position
+            elif tag in self._open_tags:
+                self._close(self._depth(tag, _END_SHIELDS.get(tag, _STRUCTURE)), position)
+
+    def _depth(self, tag: str, shields: Container[str]) -> int:
+        """How many open elements back the nearest ``tag`` lies; 0 if it is shielded or not open."""
+        for depth, ancestor in enumerate(reversed(self._open_tags), start=1):
+            if ancestor == tag:
+                return depth
+            if ancestor in shields:
+                break
         return 0
 
-    def _end(self, tag: str, shields, position: int) -> None:
-        for _ in range(self._depth(tag, shields)):
-            element = self._open.pop()
-            self._ends[element] = position
-            self._open_counts[self._tags[element]] -= 1
-
-    def _start(self, tag: str, source: str, position: int) -> None:
-        if tag in _FRAME or (tag in _TABLE_PARTS and not self._open_counts.get("table")):
-            return
-        for ended, shields in _IMPLIED_ENDS.get(tag, ()):
-            if self._open_counts.get(ended):
-                self._end(ended, shields, position)
-        if tag in ("td", "th") and not self._depth("tr", ("table",)):
-            self._start("tr", "", position)
-        if tag not in _VOID:
-            self._by_tag[tag].append(len(self._tags))
-            self._open.append(len(self._tags))
-            self._open_counts[tag] += 1
-            self._tags.append(tag)
-            self._sources.append(source)
-            self._starts.append(position)
-            self._ends.append(len(self._texts))
+    def _close(self, count: int, position: int) -> None:
+        for _ in range(count):
+            self._open_tags.pop()
+            self._ends[self._open.pop()] = position
+
+    def _start(self, tag: str, element: int) -> None:
+        if tag in _IMPLIED_ENDS:
+            if tag in _TABLE_PARTS and "table" not in self._open_tags:
+                return
+            for ended, shields in _IMPLIED_ENDS[tag]:
+                if ended in self._open_tags:
+                    self._close(self._depth(ended, shields), element // 2)
+            if tag == "hr":
+                return
+            if tag in ("td", "th") and not self._depth("tr", ("table",)):
+                self._start("tr", element - 1)
+        if len(self._open) > _MAX_DEPTH:
+            self._close(1, element // 2)
+        self._by_tag[tag].append(element)
+        self._open.append(element)
+        self._open_tags.append(tag)
+
+    def _source(self, element: int) -> str:
+        return self._sources[element // 2 - 1] if element % 2 else ""
 
     def select(self, parent: int, tag: str, selector: str) -> list[int]:
         """The ``tag`` elements inside ``parent`` that fit a run of ``.class``, ``#id`` and ``[class*='']``."""
-        elements = self._by_tag[tag]
-        first = bisect_right(elements, parent)
-        last = bisect_right(elements, self._ends[parent] - 1, first, key=self._starts.__getitem__)
-        inside = elements[first:last]
-        return [found for found in inside if _matches(self._sources[found], selector)] if selector else inside
+        elements, end = self._by_tag[tag], self._ends.get(parent, len(self._texts))
+        inside = elements[bisect_right(elements, parent) : bisect_left(elements, 2 * end)]
+        return [found for found in inside if _matches(self._source(found), selector)] if selector else inside
 
     def attribute(self, element: int, name: str) -> str | None:
         """An attribute's decoded value; None if the element does not have it."""
-        return _attributes(self._sources[element]).get(name)
+        return _attributes(self._source(element)).get(name)
 
     def text(self, element: int) -> str:
         """All text inside an element, decoded and joined with nothing between."""
-        pieces = self._texts[self._starts[element] : self._ends[element]]
+        pieces = self._texts[element // 2 : self._ends.get(element)]
         text = "".join(pieces)
         return "".join(map(unescape, pieces)) if "&" in text else text

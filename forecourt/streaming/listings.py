@@ -3,7 +3,6 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from forecourt.operators.audits import daily_quality
 from forecourt.operators.imputation import fill_gaps, final_listings

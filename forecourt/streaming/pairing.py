@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.operators.crawl import CARD_KEY, PAIRED_CARD, current_details, join_ad_details
-from forecourt.operators.joins import salted_join
+from forecourt.operators.joins import lookup
 from forecourt.operators.ordering import last_per_key
 from forecourt.operators.page_records import DETAILS, listing_cards, parse_ad_pages, parse_result_pages
 from forecourt.runtime import spread
@@ -41,11 +41,12 @@ def stream_ad_details(
         pages = spread(pages)
         cards.apply(listing_cards(parse_result_pages(pages.where("is_result"))), batch)
         details.apply(current_details(parse_ad_pages(pages.where("not is_result"))), batch)
-        # New cards meet all details, and all cards meet the new details. A late, older fetch is
-        # paired too, and then loses to the row that the table already has.
-        new_cards = join_ad_details(cards.read_batches([batch]), details.read())
-        refreshed = salted_join(cards.read_batches(range(batch)), details.read_batches([batch]), ["ad_url"], CARD_KEY, "inner")
-        paired.apply(new_cards.unionByName(refreshed), batch)
+        # Stored rows are scanned, but only those that share a URL with this batch go any further.
+        new_cards, new_details = cards.read_batches([batch]), details.read_batches([batch])
+        linked = details.read().join(new_cards.select("ad_url").distinct(), "ad_url", "left_semi")
+        # An older fetch that comes late is paired too, and then loses to the row that the table has.
+        refreshed = lookup(cards.read_batches(range(batch)), new_details, ["ad_url"], CARD_KEY, "inner")
+        paired.apply(join_ad_details(new_cards, linked).unionByName(refreshed), batch)
 
     results, ads = (
         stream_table(spark, source, table, files_per_batch).withColumn("is_result", F.lit(table == "result_pages"))

@@ -45,7 +45,8 @@ def check(file):
     records, names = split_records(file["content"]), _FIELDS.get(file["kind"], [])
     has_header = names and records[:1] == [["", *map(str, range(len(names) - 1))]]
     body = records[1:] if has_header else []
-    good = [fields for fields in body if fields and len(fields) == len(names) and re.fullmatch("[0-9]{1,18}", fields[0])]
+    whole = [fields for fields in body if fields and len(fields) == len(names)]
+    good = [fields for fields in whole if re.fullmatch("[0-9]{1,18}", fields[0])]
     return file | {
         "status": "ok" if has_header else "bad_header" if records else "empty",
         "good_records": len(good),

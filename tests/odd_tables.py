@@ -114,7 +114,8 @@ def _archived_ads(pick):
 def _fuel_ratings(pick):
     return [
         {"row_id": row_id, "make": vehicle["make"], "model": pick.choice([None, vehicle["model"]])}
-        | {"year": pick.choice([None, 2012]), "config": pick.choice([None, "2 L"]), "mpg": pick.choice([None, 0, 20, 25])}
+        | {"year": pick.choice([None, 2012]), "config": pick.choice([None, "2 L"])}
+        | {"mpg": pick.choice([None, 0, 20, 25])}
         for row_id, vehicle in enumerate(pick.choices(catalog_rows(), k=400))
     ]
 
@@ -154,7 +155,8 @@ def _fetches(pick, pages):
 def _directory_pages(pick):
     cities = ["St. Elm[1]", "St Elm", "Oak \n", "Ash", "Fir", "Yew", " Oak", "", "Nowhere", "A[1] b[2] c", "[]"]
     rows = "".join(f"<tr><td>{pick.choice(_STATES[1:])}<td>26 km<sup>2</sup><TD><a>{city}</a>" for city in cities)
-    table = f"<table class='x wikitable sortable'><tr><th>State[a]<th>City<th>City{rows}<tr><tr><td>1<td>2<td>3<td>4</table>"
+    rows += "<tr><tr><td>1<td>2<td>3<td>4"
+    table = f"<table class='x wikitable sortable'><tr><th>State[a]<th>City<th>City{rows}</table>"
     other = "<table class='wikitable sortable'><tr><th>Town<tr><td>Oak</table>"
     pages = [("a", table + other), ("a", None), ("b", other + table), ("c", "<table class='sortable wikitable'>")]
     return _fetches(pick, pages + [("d", table), ("d", table), ("e", ""), ("f", "<table class='wikitable sortable'>")])
@@ -162,18 +164,21 @@ def _directory_pages(pick):
 
 def _result_pages(pick):
     def card():
-        time = pick.choice(["", "<time class=result-date></time>"] + 6 * ["<time class='result-date' datetime='2020-02-04 14:16'></time>"])
+        stamped = "<time class='result-date' datetime='2020-02-04 14:16'></time>"
+        time = pick.choice(["", "<time class=result-date></time>"] + 6 * [stamped])
         href = pick.choice(["", "href=''", "href=hot", "href=hot", *(f'href="ad?id={n}&amp;x"' for n in range(9))])
         title = pick.choice(["", "2012 Honda <b>Civic</b>", "98 Ford Focus &amp; more", "N/A"])
         link = pick.choice([""] + 6 * [f"<A {href} class='hdrlnk result-title'>{title}</A>"])
-        price = pick.choice(["", "<span class='result-price'>$</span>", f"<span class='old result-price'>${pick.randrange(999)}</span>"])
+        amount = f"<span class='old result-price'>${pick.randrange(999)}</span>"
+        price = pick.choice(["", "<span class='result-price'>$</span>", amount])
         return f"<li><p>{time}{link}{price}{pick.choice(['', '<span class=result-hood> (east (2))</span>'])}"
 
     def page(next_href):
         decoy = "<ul class='rows'><li></ul><a class='button next' href='?decoy'></a>"
         link = "" if next_href is None else f"<a class='button next' href='{next_href}'>next</a>"
         cards = "".join(card() for _ in range(pick.randrange(7)))
-        return f"<script>'{decoy}'</script><!-- {decoy} -->{link}<ul class='rows'>{cards}</ul><ul class=rows>{card()}</ul>"
+        lists = f"<ul class='rows'>{cards}</ul><ul class=rows>{card()}</ul>"
+        return f"<script>'{decoy}'</script><!-- {decoy} -->{link}{lists}"
 
     chains = {
         "StElm": {f"?s={n}" if n else "": f"?s={n + 1}" for n in range(12)},
@@ -197,7 +202,8 @@ def _ad_pages(pick):
 
     def page():
         facts = "".join(f"<SPAN>{span}</SPAN>" for span in pick.choices(spans, k=4))
-        body = pick.choice(["", "&nbsp;\n 120k, &quot;as is&quot;<br>\n<style>p {}</style>back\\ ", "a < b &lt;span&gt;"])
+        styled = "&nbsp;\n 120k, &quot;as is&quot;<br>\n<style>p {}</style>back\\ "
+        body = pick.choice(["", styled, "a < b &lt;span&gt;"])
         section = f"<section id=postingbody><p>QR Code Link to This Post</p>{body}"
         return pick.choice([None, "<div class=removed>gone</div>", facts + section, f"{section}</section>{facts}"])
 
@@ -207,11 +213,12 @@ def _ad_pages(pick):
 
 def _menu_pages(pick):
     def page(makes, chosen, models):
-        options = "".join(f"<option{' selected' if place in chosen else ''}> {make}\n" for place, make in enumerate(makes))
+        options = "".join(f"<option{' selected' if n in chosen else ''}> {make}\n" for n, make in enumerate(makes))
         return f"<select id=mnuMake>{options}</select><select id='mnuModel'><option>Model{models}</select>"
 
     makes = ["Make", "Ford", "Oxford &amp; Co.", "Honda", "Mazda"]
-    pages = [page(makes, [1], "<option>Focus ST<option><option>F150<option>F150"), page(makes[::-1], [3], "<option>F150")]
+    pages = [page(makes, [1], "<option>Focus ST<option><option>F150<option>F150")]
+    pages += [page(makes[::-1], [3], "<option>F150")]
     pages += [page(makes, [2, 3], "<option>Qz+ %s"), page(makes, [0, 3], "<option>Civic"), page(makes, [], "<option>X")]
     pages += [page(makes, [4], ""), page(["Make", "Honda"], [1], "<OPTION>Civic</OPTION>"), None, ""]
     return _fetches(pick, [("menu", html) for html in pages])
@@ -228,8 +235,9 @@ def _fuel_pages(pick):
         legend = "<table class=cars><tr><td class=mpg-comb>99</table>"
         return f"{legend}<table class='cars display responsive stickyHeader'>{''.join(row() for _ in range(8))}</table>"
 
-    searches = [("Ford", "F150", 1), ("Ford", "Focus%20ST", 1), ("Oxford%20&%20Co.", "Qz+%20%s", 1), ("Honda", "Civic", 2)]
-    urls = ["https://fuel.example/search?year1=1984&year2=2021&make={}&baseModel={}&pageno={}".format(*s) for s in searches]
+    search = "https://fuel.example/search?year1=1984&year2=2021&make={}&baseModel={}&pageno={}".format
+    urls = [search("Ford", "F150", 1), search("Ford", "Focus%20ST", 1), search("Oxford%20&%20Co.", "Qz+%20%s", 1)]
+    urls += [search("Honda", "Civic", 2)]
     return _fetches(pick, [(url, html) for url in urls for html in (page(), page(), None)] + [("blocked", "<p>no")])
 
 

@@ -25,9 +25,13 @@ def all_squared_distances(scores, target):
     return np.stack([((points - point) ** 2).sum(axis=1) for point in points])
 
 
+def votes(distances, labels):
+    nearest = np.argsort(distances.round(9), axis=1, kind="stable")[:, :3]
+    return np.array([Counter(sorted(ballot)).most_common(1)[0][0] for ballot in labels.to_numpy()[nearest]])
+
+
 def brute_force_votes(scores, labels, target):
-    nearest = np.argsort(all_squared_distances(scores, target).round(9), axis=1, kind="stable")[:, :3]
-    return np.array([Counter(sorted(votes)).most_common(1)[0][0] for votes in labels.to_numpy()[nearest]])
+    return votes(all_squared_distances(scores, target), labels)
 
 
 @pytest.fixture(scope="module")
@@ -122,3 +126,18 @@ def test_the_comparison_covers_every_feature_and_classifier(spark, odd_dir):
             assert row.accuracy > row.majority_share
         if row.classes == 1:
             assert row.accuracy == 1
+
+
+def test_held_out_cases_are_predicted_from_the_others_only(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(spatial_search, "CELL_SIZE", 16)
+    codes = by_id(sample_dir, "encode_labels").dropna()
+    held_out = codes.index % 5 == 0
+    distances = all_squared_distances(codes / codes[~held_out].std(ddof=0), "drive")[held_out][:, ~held_out]
+    knn_hits = votes(distances, codes["drive"][~held_out]) == codes["drive"][held_out]
+
+    ads = read_table(spark, sample_dir, "archived_ads")
+    report = {row.classifier: row for row in classifiers.compare_models_held_out(ads, ["drive"]).collect()}
+
+    assert [row.held_out_rows for row in report.values()] == [held_out.sum()] * 3
+    assert report["knn"].accuracy == pytest.approx(knn_hits.mean())
+    assert all(row.accuracy > row.majority_share for row in report.values())

@@ -5,6 +5,7 @@ import math
 import pytest
 from hypothesis import HealthCheck, Phase, example, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from forecourt.plans import ingest
 from forecourt.queries import exports as queries
@@ -42,6 +43,14 @@ def test_scan_matches_brute_force(spark, data_dir, query, kind):
     assert_rows(query(spark, data_dir), exports.scan(stored(data_dir, "csv_exports"), kind))
 
 
+def test_the_records_of_a_large_file_are_spread_over_tasks(spark, odd_dir, scattered, monkeypatch):
+    monkeypatch.setattr("forecourt.sources.exports.LARGE_FILE_BYTES", 1000)
+    ads = queries.csv_scan_ads(spark, odd_dir)
+    assert_rows(ads, exports.scan(stored(odd_dir, "csv_exports"), "ads"))
+    tasks = ads.withColumn("task", F.spark_partition_id()).groupBy("file_id").agg(F.count_distinct("task"))
+    assert min(count for _, count in tasks.collect()) > 1
+
+
 def test_exports_are_cleaned_together_in_file_order(spark, data_dir, tmp_path):
     ads = sorted(exports.scan(stored(data_dir, "csv_exports"), "ads"), key=lambda ad: (ad["file_id"], ad["row_id"]))
     deliver(tmp_path, "raw_ads", [ad | {"row_id": place} for place, ad in enumerate(ads)])
@@ -87,9 +96,10 @@ def test_any_quoted_text_is_read_from_an_export(spark, texts):
     assert_rows(read.select("make", "config"), expected)
 
 
-def test_a_second_write_replaces_the_first(spark, tmp_path):
-    write_csv(spark.range(0, 10, numPartitions=3), str(tmp_path))
-    assert_rows(publish_csv(spark.range(20, 22), str(tmp_path)), [{"id": 20}, {"id": 21}])
+def test_a_second_write_replaces_the_first_without_deleting_it(spark, tmp_path):
+    write_csv(spark.range(0, 10, numPartitions=3), f"{tmp_path}/ads")
+    assert_rows(publish_csv(spark.range(20, 22), f"{tmp_path}/ads"), [{"id": 20}, {"id": 21}])
+    assert len(list(tmp_path.glob("_replaced/ads-*/*.csv"))) == 3
 
 
 def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path):

@@ -13,6 +13,7 @@ from forecourt.operators import imputation
 from forecourt.plans import impute
 from forecourt.queries import modeling
 from forecourt.queries.sql import statement
+from forecourt.runtime import local_table
 from forecourt.sources.tables import read_table
 from forecourt.streaming.listings import stream_impute_listings
 from tests.support import assert_rows, deliver, records, run_sql, stored
@@ -136,6 +137,16 @@ def test_the_imputers_beat_the_baseline_on_held_out_ads(spark, sample_dir, cases
         assert (rows["predicted"] == rows["actual"]).mean() > (rows["baseline"] == rows["actual"]).mean() + 0.2
 
 
+def test_the_class_report_counts_both_kinds_of_error(spark):
+    pairs = [("van", "van"), ("van", "van"), ("bus", "van"), ("van", "suv"), ("bus", None)]
+    results = local_table(spark, [("type", *pair) for pair in pairs], "target string, actual string, predicted string")
+    assert sorted(imputation.backtest_by_class(results).collect()) == [
+        ("type", "bus", 2, 0, 0, None, 0.0),
+        ("type", "suv", 0, 1, 0, 0.0, None),
+        ("type", "van", 3, 3, 2, 2 / 3, 2 / 3),
+    ]
+
+
 def test_the_chosen_loss_is_below_the_entropy_of_the_classes(spark, sample_dir, cases):
     curve = sorted(modeling.select_boosting_rounds(spark, sample_dir).collect())
     [chosen] = [row for row in curve if row.chosen]

@@ -20,6 +20,7 @@ from forecourt.streaming.listings import stream_clean_listings, stream_daily_qua
 from forecourt.streaming.pairing import stream_ad_details
 from tests.brute_force import exports
 from tests.brute_force.crawl import Crawl
+from tests.odd_tables import moment
 from tests.support import assert_rows, deliver, frame, run_sql, stored
 
 
@@ -78,11 +79,19 @@ class TestStoredTable:
             table.apply(rows(a=1), 4)
 
 
-def test_a_backfill_resumes_inside_a_batch(spark, odd_dir, tmp_path):
-    backfill = partial(incremental.backfill_cleaned_ads, spark, odd_dir, str(tmp_path))
+def test_an_update_resumes_inside_a_batch_and_takes_in_later_arrivals(spark, odd_dir, tmp_path):
+    source, output, ads = tmp_path / "source", tmp_path / "output", stored(odd_dir, "raw_ads")
+    update = partial(incremental.update_cleaned_ads, spark, str(source), str(output))
+    deliver(source, "vehicle_catalog", stored(odd_dir, "vehicle_catalog"))
+    deliver(source, "raw_ads", [ad for ad in ads if ad["loaded_at"] <= moment(26)])
     with stop_at_write(3, recorded=False):
-        backfill(batches=3)
-    assert_rows(backfill(batches=5), run_sql(odd_dir, statement("clean_listings")))
+        update(batches=2)
+    deliver(source, "raw_ads", [ad for ad in ads if ad["loaded_at"] > moment(26)])
+    update(batches=1)
+    written = sorted(output.rglob("*"))
+
+    assert_rows(update(), run_sql(odd_dir, statement("clean_listings")))
+    assert sorted(output.rglob("*")) == written
 
 
 def test_predictions_are_merged_only_into_their_cohort_and_only_once(spark, tmp_path):

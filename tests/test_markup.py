@@ -1,4 +1,7 @@
-"""The HTML reader builds the elements that a browser would. All markup here is made up, and most is broken on purpose."""
+"""The HTML reader builds the elements that a browser would.
+
+All markup here is made up for the tests, and most of it is broken on purpose.
+"""
 
 import time
 
@@ -31,6 +34,8 @@ def read(reader, html):
         ("span", "<span/>a<br>b<img src=x>c</body></html>d", ["abcd"]),
         ("span", "<script>'<span>a</span>'</script><!-- <span>b</span> --><span>c</span>", ["c"]),
         ("span", "<span>a<STYLE>b</Style >c<!---->d<!-->e<?pi?>f</span>", ["acdef"]),
+        ("span", "<span>a<textarea rows=2><span>&lt;</textarea>b</span>", ["a<span><b"]),
+        ("section", "<section>" + "<b>a" * 600 + "</section>b", ["a" * 600]),
         ("span", "<span>a<!-- never closed <span>b", ["a"]),
         ("span", "<span>a<script>never closed <span>b", ["a"]),
         ("span", "<span>a<b title='cut > off", ["a"]),

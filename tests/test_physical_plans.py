@@ -53,7 +53,9 @@ def test_the_filter_for_complete_cases_reaches_the_scan(spark, tiny_dir):
     assert pushed.count("IsNotNull") == 11
 
 
-@pytest.mark.parametrize("query", [profiling.encode_labels, profiling.impute_odometer, market_queries.listings_with_mpg])
+@pytest.mark.parametrize(
+    "query", [profiling.encode_labels, profiling.impute_odometer, market_queries.listings_with_mpg]
+)
 def test_lookups_do_not_shuffle_the_ads(spark, tiny_dir, query):
     result = query(spark, tiny_dir)
     assert shuffles(result) == []

@@ -3,8 +3,6 @@
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 
-from pyspark.sql import functions as F
-
 from forecourt.operators import market, reposts
 from forecourt.queries.sql import statement
 from forecourt.sources.tables import read_table
@@ -13,7 +11,7 @@ from tests.support import records, run_sql
 
 def test_distinct_ads_are_estimated_within_five_percent(spark, data_dir):
     exact = Counter(ad["state"] for ad in run_sql(data_dir, statement("dedup_keep_first"))) + Counter(Large=70_000)
-    large = spark.range(100_000).select(F.lit("Large").alias("state"), (F.col("id") % 70_000).cast("string").alias("title"))
+    large = spark.range(100_000).selectExpr("'Large' AS state", "string(id % 70000) AS title")
     ads = read_table(spark, data_dir, "raw_ads").unionByName(large, allowMissingColumns=True)
 
     estimates = reposts.approx_distinct_ads(ads).collect()
@@ -26,7 +24,7 @@ def test_distinct_ads_are_estimated_within_five_percent(spark, data_dir):
 
 
 def test_quartiles_are_prices_within_one_percent_of_their_rank(spark, data_dir):
-    large = spark.range(60_000).select(F.lit("A").alias("make"), F.lit("B").alias("model"), F.xxhash64("id").alias("price"))
+    large = spark.range(60_000).selectExpr("'A' AS make", "'B' AS model", "xxhash64(id) AS price")
     ads = read_table(spark, data_dir, "archived_ads").select(large.columns).unionByName(large)
     prices = defaultdict(list)
     for make, model, price in sorted(ads.dropna().where("price > 0").collect()):
@@ -34,9 +32,10 @@ def test_quartiles_are_prices_within_one_percent_of_their_rank(spark, data_dir):
 
     guide = records(market.approx_price_quantiles(ads))
 
-    assert {(row["make"], row["model"]): row["ads"] for row in guide} == {key: len(group) for key, group in prices.items()}
+    assert {(row["make"], row["model"]) for row in guide} == set(prices)
     for row in guide:
         group = prices[row["make"], row["model"]]
+        assert row["ads"] == len(group)
         for name, share in [("p25", 0.25), ("p50", 0.5), ("p75", 0.75)]:
             first, last = bisect_left(group, row[name]) + 1, bisect_right(group, row[name])
             allowed = 0.01 * len(group) + 1

@@ -67,7 +67,7 @@ def test_a_salted_join_spreads_the_hot_key_and_changes_no_row(spark, rows, monke
     joined = joins.salted_join(rows, names, ["key"], ["id"], how)
 
     assert_rows(joined, records(rows.join(names, "key", how)))
-    tasks = Counter(row.task for row in joined.select("key", F.spark_partition_id().alias("task")).collect() if row.key == "hot")
+    tasks = Counter(task for key, task in joined.select("key", F.spark_partition_id()).collect() if key == "hot")
     assert max(tasks.values()) < tasks.total() / 3
 
 

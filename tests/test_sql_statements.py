@@ -27,6 +27,7 @@ SAME_NAME = [
     cleaning.text_recovery_yield,
     cleaning.keyword_rule_accuracy,
     cleaning.rule_correction_impact,
+    cleaning.vehicle_match_losses,
     profiling.null_profile,
     profiling.complete_cases,
     profiling.imputation_cohorts,
