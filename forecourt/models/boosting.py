@@ -19,6 +19,7 @@ import pickle
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field, replace
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,10 +33,12 @@ from forecourt.models.trees import Block, Boosting, Grower, Sums, Tree
 from forecourt.models.vocabulary import Vocabulary, learn_vocabulary
 from forecourt.runtime import checkpoint, materialize, ship_package
 
-# A block has about this many rows at most, and fewer if its scores, one per class, would exceed the second bound.
-BLOCK_ROWS = 1 << 16
+# A block has about BLOCK_ROWS rows at most, and fewer where its scores, one per class, would exceed BLOCK_SCORES.
+BLOCK_ROWS = 1 << 17
 BLOCK_SCORES = 1 << 24
 TASKS_PER_CORE = 1
+# The partial sums of more tasks than this are added up in two steps.
+FAN_IN = 32
 # The number of jobs after which the trees that they added are folded into the checkpointed scores.
 CHECKPOINT_INTERVAL = 12
 
@@ -90,39 +93,51 @@ def _count_patterns(cases: DataFrame, columns: list[str], settings: Boosting) ->
     return cases.groupBy(*columns).agg(F.count("*").alias("weight"), per_fold.alias("per_fold"))
 
 
-def _pack_blocks(
-    patterns: DataFrame, predictors: Predictors, vocabulary: Vocabulary, fits: Mapping[int, _Fit], count: int
-) -> DataFrame:
-    """A ``Block`` for each fit and each of ``count`` shares of the patterns, laid out for the passes."""
+class _Layout(NamedTuple):
+    """Into how many blocks the patterns are cut, and among how many tasks each fit's blocks are shared."""
+
+    blocks: int
+    tasks: int
+
+
+def _choose_layout(patterns: DataFrame, fits: Mapping[int, _Fit]) -> _Layout:
+    most_classes = max(fit.grower.classes for fit in fits.values())
+    blocks = math.ceil(patterns.count() / min(BLOCK_ROWS, BLOCK_SCORES // most_classes))
     # The fits of one target fill the cluster, since targets stop at different times. A task adds up
     # the sums of its blocks, so a pass shuffles no more for more data, only for more cores.
     tasks_per_target = TASKS_PER_CORE * patterns.sparkSession.sparkContext.defaultParallelism
     fits_per_target = len({fit.fold for fit in fits.values()})
-    tasks_per_fit = min(count, math.ceil(tasks_per_target / fits_per_target))
+    return _Layout(blocks, min(blocks, math.ceil(tasks_per_target / fits_per_target)))
+
+
+def _pack_blocks(
+    patterns: DataFrame, predictors: Predictors, vocabulary: Vocabulary, fits: Mapping[int, _Fit], layout: _Layout
+) -> DataFrame:
+    """A ``Block`` for each fit and each share of the patterns, in the partitions that the passes run on."""
 
     def pack(share: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(batches)
-        keys, weights = np.asarray(rows["key"]).view(np.uint64), np.asarray(rows["weight"], dtype=float)
+        keys, weights = np.asarray(rows["key"]).astype(np.uint32), np.asarray(rows["weight"], dtype=float)
         per_fold = np.asarray(rows["per_fold"].combine_chunks().flatten(), dtype=float).reshape(len(rows), -1)
         bins = {name: vocabulary.bins(name, rows[name]).astype(np.int16) for name in vocabulary.values}
         for number, fit in fits.items():
             held_out = np.zeros(len(rows)) if fit.fold is None else per_fold[:, fit.fold]
             inputs = np.stack([bins[name] for name in predictors[fit.target]])
             block = Block(keys, inputs, bins[fit.target] - 1, weights - held_out, held_out, fit.grower.classes)
-            task = number * tasks_per_fit + share[0].as_py() % tasks_per_fit
+            task = number * layout.tasks + share[0].as_py() % layout.tasks
             yield _message(number, block).append_column("task", pa.array([task], pa.int32()))
 
     return (
         patterns.withColumn("key", F.xxhash64(*vocabulary.values))
-        .withColumn("share", F.pmod("key", F.lit(count)))
+        .withColumn("share", F.pmod("key", F.lit(layout.blocks)))
         .groupBy("share")
         .applyInArrow(pack, f"{_MESSAGES}, task int")
-        .repartitionById(len(fits) * tasks_per_fit, "task")
+        .repartitionById(len(fits) * layout.tasks, "task")
         .drop("task")
     )
 
 
-def _one_pass(blocks: DataFrame, fits: Broadcast) -> DataFrame:
+def _one_pass(blocks: DataFrame, fits: Broadcast, layout: _Layout) -> DataFrame:
     """The progress of each fit in a pass: partial sums per task, added up and turned into splits per fit."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,12 +147,21 @@ def _one_pass(blocks: DataFrame, fits: Broadcast) -> DataFrame:
             totals[number] = totals[number].plus(sums) if number in totals else sums
         return (_message(number, sums) for number, sums in totals.items())
 
+    def total(batches: Iterator[pa.RecordBatch]) -> Sums:
+        return reduce(Sums.plus, (sums for _, sums in _opened(batches)))
+
+    def combine(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _message(key[0].as_py(), total(batches))
+
     def advance(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = key[0].as_py()
-        total = reduce(Sums.plus, (sums for _, sums in _opened(batches)))
-        yield _message(number, fits.value[number].without_history().advanced(total))
+        yield _message(number, fits.value[number].without_history().advanced(total(batches)))
 
-    return blocks.mapInArrow(measure, _MESSAGES).groupBy("fit").applyInArrow(advance, _MESSAGES)
+    partial = blocks.mapInArrow(measure, _MESSAGES)
+    if layout.tasks > FAN_IN:
+        bundled = partial.withColumn("bundle", F.floor(F.spark_partition_id() / FAN_IN))
+        partial = bundled.groupBy("fit", "bundle").applyInArrow(combine, _MESSAGES)
+    return partial.groupBy("fit").applyInArrow(advance, _MESSAGES)
 
 
 def _fused_passes(blocks: DataFrame, fits: Broadcast, passes: Mapping[str, int]) -> DataFrame:
@@ -175,9 +199,9 @@ def last_round(losses: list[float], settings: Boosting) -> int:
 class _Training:
     """Runs passes until cross-validation has stopped every target."""
 
-    def __init__(self, blocks: DataFrame, fits: dict[int, _Fit], settings: Boosting, single_block: bool):
+    def __init__(self, blocks: DataFrame, fits: dict[int, _Fit], settings: Boosting, layout: _Layout):
         self._blocks, self._fits = checkpoint(blocks).persist(), fits
-        self._settings, self._single_block = settings, single_block
+        self._settings, self._layout = settings, layout
         self.trees = {fit.target: [] for fit in fits.values()}
         self.curves = {fit.target: [] for fit in fits.values()}
 
@@ -199,7 +223,10 @@ class _Training:
 
     def _advance(self) -> None:
         blocks, fits = self._active()
-        progress = _fused_passes(blocks, fits, self._passes_due()) if self._single_block else _one_pass(blocks, fits)
+        if self._layout.blocks == 1:
+            progress = _fused_passes(blocks, fits, self._passes_due())
+        else:
+            progress = _one_pass(blocks, fits, self._layout)
         for number, payload in progress.collect():
             fit, news = self._fits[number], pickle.loads(payload)
             self._fits[number] = replace(news, trees=fit.trees + news.trees, losses=fit.losses + news.losses)
@@ -253,9 +280,8 @@ def train_boosted(cases: DataFrame, predictors: Predictors, settings: Boosting =
 
     trees, curves = {}, {}
     if fits:
-        block_rows = min(BLOCK_ROWS, BLOCK_SCORES // max(fit.grower.classes for fit in fits.values()))
-        count = math.ceil(patterns.count() / block_rows)
-        training = _Training(_pack_blocks(patterns, predictors, vocabulary, fits, count), fits, settings, count == 1)
+        layout = _choose_layout(patterns, fits)
+        training = _Training(_pack_blocks(patterns, predictors, vocabulary, fits, layout), fits, settings, layout)
         training.run()
         trees, curves = training.trees, training.curves
     return {

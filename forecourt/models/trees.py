@@ -17,11 +17,15 @@ import numpy as np
 # trees do not depend on how the rows are partitioned or in which order partial sums arrive.
 _UNIT = float(1 << 20)
 _SKETCH_WIDTH = 5
-_L2_PENALTY = _MIN_CHILD_CURVATURE = 1.0
+_CACHED_SCORES = 1 << 15
+
+# Regularization. Smoothing keeps a category seen once or twice from being sorted to an extreme,
+# and the step limit keeps a very rare class from overshooting.
+_L2_PENALTY = 1.0
+_MIN_CHILD_CURVATURE = 1.0
+_MIN_GAIN = 1e-6
 _CATEGORY_SMOOTHING = 10.0
 _MAX_STEP = 10.0
-_MIN_GAIN = 1e-6
-_CACHED_SCORES = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -77,9 +81,11 @@ class Sums(NamedTuple):
 class Block:
     """Some distinct training rows of one model, with the scores that its first ``rounds`` trees give them."""
 
+    # Per pattern: its hash, the bin of each predictor, and its class.
     keys: np.ndarray
     bins: np.ndarray
     labels: np.ndarray
+    # Per pattern: how many of its ads train the model, and how many test it.
     weights: np.ndarray
     held_out: np.ndarray
     classes: int
@@ -127,30 +133,36 @@ class Grower:
         """The sums of one block under the softmax loss."""
         leaf_count, offsets = 1 << self.settings.depth, np.cumsum([0, *self.bin_counts])
         draws = [_draw(self, tree.number) for tree in growing]
-        weights = [draw.sample(block, self.settings.row_share) for draw in draws]
-        nodes = [tree.route(block.bins) for tree in growing]
         sketches = np.vstack([draw.sketch for draw in draws])
+        # Rows go in the order of the oldest tree's leaves, so that a chunk adds to only a few of them.
+        leaf = growing[0].route(block.bins).astype(np.uint16)
+        order = np.argsort(leaf, kind="stable")
+        leaf, bins = leaf[order], block.bins.take(order, axis=1)
+        keys, expected = block.keys[order], block.weights[order] * self.settings.row_share
+        samples = [draw.sample(keys, expected) for draw in draws]
 
         loss, leaves = 0.0, np.zeros((2, leaf_count, self.classes))
-        curvatures, sketched = np.empty(len(block.labels)), np.empty((len(sketches), len(block.labels)))
-        # Rows go in the order of the oldest tree's leaves, so that a chunk adds to only a few of them.
-        by_leaf = np.argsort(nodes[0].astype(np.uint16), kind="stable")
-        for rows in (by_leaf[chunk] for chunk in block.chunks()):
+        curvatures, sketched = np.empty(len(order), np.float32), np.empty((len(sketches), len(order)), np.float32)
+        for chunk in block.chunks():
+            rows = order[chunk]
             losses, gradient, curvature = _derivatives(block.scores.take(rows, axis=0), block.labels[rows])
             loss += losses @ block.held_out[rows]
-            curvatures[rows], sketched[:, rows] = curvature.sum(axis=1), sketches @ gradient.T
-            reached = np.arange(nodes[0][rows[0]], nodes[0][rows[-1]] + 1)
-            membership = (reached[:, None] == nodes[0][rows]) * weights[0][rows]
+            curvatures[chunk], sketched[:, chunk] = curvature.sum(axis=1), sketches @ gradient.T
+            reached = np.unique(leaf[chunk])
+            membership = (reached[:, None] == leaf[chunk]) * samples[0][chunk]
             leaves[:, reached] += membership @ gradient.astype(float), membership @ curvature.astype(float)
 
         histograms = np.zeros((1 + len(draws[0].sketch), (leaf_count - 1) * offsets[-1]))
-        for tree, draw, weight, node, gradients in zip(growing, draws, weights, nodes, np.split(sketched, len(draws))):
+        for tree, draw, sample, gradients in zip(growing, draws, samples, np.split(sketched, len(draws))):
             if len(tree.predictors) < leaf_count - 1:
-                rows = np.flatnonzero(weight)
-                bins = block.bins[draw.predictors].take(rows, axis=1) + offsets[draw.predictors, None]
-                cells = (bins + (node[rows] + len(tree.predictors)) * offsets[-1]).ravel()
-                for histogram, channel in zip(histograms, [curvatures, *gradients]):
-                    np.add.at(histogram, cells, np.tile((channel * weight)[rows], len(bins)))
+                rows = np.flatnonzero(sample > 0)
+                sampled_bins = bins.take(rows, axis=1)
+                channels = np.vstack([curvatures.take(rows), gradients.take(rows, axis=1)]) * sample.take(rows)
+                node_starts = (tree.route(sampled_bins) + len(tree.predictors)) * offsets[-1]
+                for predictor in draw.predictors:
+                    cells = node_starts + sampled_bins[predictor]
+                    for histogram, channel in zip(histograms[:, offsets[predictor] :], channels):
+                        np.add.at(histogram, cells, channel)
         return Sums(np.array([loss / _UNIT, block.held_out.sum()]), histograms, leaves)
 
     def grow(self, growing: list[Tree], sums: Sums) -> list[Tree]:
@@ -206,19 +218,19 @@ class Grower:
 class _Draw(NamedTuple):
     """A tree's random choices, which every task makes alike."""
 
-    multiplier: np.uint64
+    multiplier: np.uint32
     predictors: np.ndarray
     sketch: np.ndarray
 
-    def sample(self, block: Block, share: float) -> np.ndarray:
-        """How many of each pattern's rows the tree learns from. The pattern's hash rounds it up or down."""
-        return np.floor(block.weights * share + (block.keys * self.multiplier) / 2.0**64)
+    def sample(self, keys: np.ndarray, expected: np.ndarray) -> np.ndarray:
+        """How many of each pattern's rows the tree learns from: ``expected``, rounded up or down by its hash."""
+        return np.floor(expected + (keys * self.multiplier) * 2.0**-32)
 
 
 @lru_cache(maxsize=64)
 def _draw(grower: Grower, number: int) -> _Draw:
     random, count = np.random.default_rng([grower.settings.seed, number]), len(grower.bin_counts)
-    multiplier = random.integers(2**64, dtype=np.uint64) | np.uint64(1)
+    multiplier = random.integers(2**32, dtype=np.uint32) | np.uint32(1)
     predictors = random.permutation(count)[: max(1, int(count * grower.settings.predictor_share))]
     few = grower.classes <= _SKETCH_WIDTH
     sketch = np.eye(grower.classes) if few else random.choice([-1, 1], (_SKETCH_WIDTH, grower.classes))
@@ -227,8 +239,10 @@ def _draw(grower: Grower, number: int) -> _Draw:
 
 def _derivatives(scores: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The loss per row, and the gradient and curvature per row and class, in multiples of ``1 / _UNIT``."""
+    # NumPy reduces fastest along the axis that is not contiguous, unless the other one is long.
+    scores = np.asarray(scores, order="F" if scores.shape[1] < 128 else "C")
     chances = np.exp(scores - scores.max(axis=1, keepdims=True))
-    chances /= chances.sum(axis=1, keepdims=True)
+    chances /= chances.sum(axis=1, keepdims=True, dtype=float).astype(np.float32)
     truth = np.arange(len(labels)), labels
     gradient = np.rint(chances * _UNIT)
     curvature = np.rint(gradient * (1 - chances))

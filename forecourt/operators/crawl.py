@@ -63,6 +63,7 @@ def site_chains(results: DataFrame) -> DataFrame:
 
 
 def _visits(seeds: DataFrame, results: DataFrame) -> DataFrame:
+    """Seeds with their pages. A site with many pages is salted; adaptive execution splits one with many seeds."""
     return salted_join(site_chains(results), seeds, ["seed_url"], ["page_id"], "inner")
 
 

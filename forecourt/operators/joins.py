@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 32 << 20
-ROWS_PER_SALT = 200_000
+ROWS_PER_SALT = 2_000
+MAX_SALTS = 100_000
 MAX_SALTED_KEYS = 10_000
 
 
@@ -29,7 +30,8 @@ def salted_join(
 ) -> DataFrame:
     """Left- or inner-join ``dimension`` to ``facts``, sharing each hot key's facts among several tasks.
 
-    A key gets one salt per ``ROWS_PER_SALT`` facts, and its dimension row is copied once per salt.
+    Each of the hottest keys gets one salt per ``ROWS_PER_SALT`` facts, and its dimension row is copied
+    once per salt. All other keys are joined as they are.
     ``identity`` names columns that tell the facts of one key apart. They choose the salt, so a
     retried task sends every row where it went before. The key columns of ``facts`` are read twice.
 
@@ -39,7 +41,7 @@ def salted_join(
     key_hash = F.xxhash64(*[F.col(key).try_cast(dict(facts.dtypes)[key]) for key in keys])
     hot_keys = (
         facts.groupBy(key_hash.alias("_hot_key"))
-        .agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
+        .agg(F.least(F.ceil(F.count("*") / ROWS_PER_SALT), F.lit(MAX_SALTS)).alias("_salts"))
         .where(F.col("_salts") > 1)
         .orderBy(F.desc("_salts"), "_hot_key")
         .limit(MAX_SALTED_KEYS)

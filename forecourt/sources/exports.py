@@ -21,7 +21,7 @@ from forecourt.sources.files import children
 NULL_TOKENS = ("", "N/A", "n/a", "NA", "NULL", "null", "NaN", "nan")
 
 # The records of a larger file are shared among all tasks before they are parsed.
-LARGE_FILE_BYTES = 16 << 20
+LARGE_FILE_BYTES = 4 << 20
 
 # A quote opens only at the start of a field. All quantifiers are possessive, so that matching
 # takes linear time and no stack however long a text is.
@@ -117,7 +117,10 @@ def check_files(exports: DataFrame) -> DataFrame:
     """Replace ``content`` by the file's ``status`` and its ``records``, each a ``text`` that is ``good`` or not.
 
     ``status`` is ``ok``, ``empty`` or ``bad_header``. Only a file that is ``ok`` has records.
+    A ``file_size`` is added unless the file system has supplied one.
     """
+    if "file_size" not in exports.columns:
+        exports = exports.withColumn("file_size", F.octet_length("content"))
     texts = F.array_remove(F.regexp_extract_all("content", F.lit(_RECORD)), "")
     header = F.get("records", 0)
     status = (
@@ -143,7 +146,7 @@ def _numbered_records(checked: DataFrame) -> DataFrame:
 def good_records(checked: DataFrame, layout: ExportLayout, keep: Sequence[str] = ("file_id",)) -> DataFrame:
     """The good records of checked files as typed columns, after the columns to ``keep``.
 
-    These may be columns of the file, or ``record_pos``, the record's place in it. Files need a ``file_size``.
+    These may be columns of the file, or ``record_pos``, the record's place in it.
     """
     records = _numbered_records(checked.where(F.col("kind") == layout.kind)).where("record.good")
     is_large = F.col("file_size") > LARGE_FILE_BYTES

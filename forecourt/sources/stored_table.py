@@ -74,7 +74,7 @@ class StoredTable:
             self._write(f"snapshot-{live[-1].batch}", self.read())
 
     def unused_folders(self) -> list[str]:
-        """The folders that a snapshot has replaced or that were never finished, for a retention job."""
+        """The folders that a snapshot has replaced or that were never finished. They can go after a complete run."""
         used = {"_done", *(part.name for part in self._live_parts())}
         return [f"{self._folder}/{name}" for name in files.children(self._spark, self._folder) if name not in used]
 

@@ -29,8 +29,7 @@ def stream_csv_ingest(
     def ingest(deliveries: DataFrame, batch: int) -> None:
         firsts = deliveries.groupBy(delivery_key()).agg(F.min("file_id").alias("file_id"))
         ledger.apply(firsts.join(ledger.read(), "delivery", "left_anti"), batch)
-        admitted = spread(deliveries).join(ledger.read_batches([batch]), "file_id", "left_semi")
-        checked = check_files(admitted.withColumn("file_size", F.octet_length("content")))
+        checked = check_files(spread(deliveries).join(ledger.read_batches([batch]), "file_id", "left_semi"))
         quarantine.apply(bad_records(checked), batch)
         ads.apply(good_records(checked, AD_EXPORT, ["file_name"]), batch)
 

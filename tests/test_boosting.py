@@ -87,6 +87,7 @@ def test_many_blocks_and_lost_caches_give_the_same_trees_as_one_block(spark, cas
     monkeypatch.setattr(boosting, "BLOCK_ROWS", 300)
     monkeypatch.setattr(boosting, "CHECKPOINT_INTERVAL", 3)
     monkeypatch.setattr(boosting, "TASKS_PER_CORE", 7)
+    monkeypatch.setattr(boosting, "FAN_IN", 2)
     monkeypatch.setattr(boosting, "_one_pass", after_losing_the_cache)
     divided = train_boosted(cases.repartition(5), TASKS, settings)
 
