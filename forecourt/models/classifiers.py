@@ -16,7 +16,7 @@ from forecourt.models.neighbors import knn_outcomes, knn_predictions
 from forecourt.models.trees import Boosting
 from forecourt.operators.encoding import Scale, decode_labels, encode_labels, measure_scales, value_dictionary
 from forecourt.operators.profiling import complete_cases
-from forecourt.runtime import materialize, ship_package
+from forecourt.runtime import materialize, run_together, ship_package
 
 # Models that are fitted for comparison may run longer than the imputers.
 COMPARISON = Boosting(max_rounds=1000)
@@ -125,15 +125,15 @@ def linear_svm_classifier(ads: DataFrame, target: str) -> DataFrame:
 def _compare(ads: DataFrame, predictors: Predictors, settings: Boosting, held_out: Column, scored: Column) -> DataFrame:
     """Each classifier's ``accuracy`` on the ``scored`` complete cases, after training on all not ``held_out``."""
     cases, coded = complete_cases(ads), code_cases(ads, ~held_out)
-    boosted = train_boosted(cases.where(~held_out), predictors, settings)
-    linear = train_linear_svm(coded.rows.where(~held_out), coded.scales, predictors)
     marked, tested = coded.rows.withColumn("held_out", held_out), coded.rows.where(scored)
-    results = {
-        "boosted_trees": outcomes(cases.where(scored), boosted),
-        "knn": knn_outcomes(marked, tested, coded.scales, predictors),
-        "linear_svm": outcomes(tested, linear),
+    training, coded_training = cases.where(~held_out), coded.rows.where(~held_out)
+    trials = {
+        "boosted_trees": lambda: outcomes(cases.where(scored), train_boosted(training, predictors, settings)),
+        "knn": lambda: knn_outcomes(marked, tested, coded.scales, predictors),
+        "linear_svm": lambda: outcomes(tested, train_linear_svm(coded_training, coded.scales, predictors)),
     }
-    scores = [accuracy(result).withColumn("classifier", F.lit(name)) for name, result in results.items()]
+    results = run_together(ads.sparkSession, *trials.values())
+    scores = [accuracy(result).withColumn("classifier", F.lit(name)) for name, result in zip(trials, results)]
     return reduce(DataFrame.unionByName, scores).select(
         "target", "classifier", "train_rows", "classes", "majority_share", "accuracy"
     )

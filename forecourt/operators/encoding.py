@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -34,20 +34,24 @@ def _translate(
     table: DataFrame, dictionary: DataFrame, source: str, result: str, result_types: Mapping[str, str]
 ) -> DataFrame:
     """Replace each column of ``result_types``, which holds the dictionary's ``source``, by its ``result``."""
-    is_small = broadcastable_groups(dictionary, "column_name")
+    large = [name for name, fits in broadcastable_groups(dictionary, "column_name").items() if not fits]
+
+    def key(column_name: Column, held: str) -> Column:
+        return F.concat(column_name, F.lit(":"), F.col(held).cast("string")).alias("_key")
+
+    # With the column's name in the key, all small columns share one broadcast.
+    entries = dictionary.select("column_name", key(F.col("column_name"), source), F.col(result).alias("_result"))
+    shared = F.broadcast(entries.where(~F.col("column_name").isin(large)).drop("column_name"))
     translated = table
     for name, kind in result_types.items():
-        entries = dictionary.where(F.col("column_name") == name).select(
-            F.col(source).try_cast(table.schema[name].dataType).alias(name),
-            F.col(result).try_cast(kind).alias(f"_new_{name}"),
-        )
-        if is_small.get(name, True):
-            translated = translated.join(F.broadcast(entries), name, "left")
+        keyed = translated.select("*", key(F.lit(name), name))
+        if name in large:
+            own = entries.where(F.col("column_name") == name).drop("column_name")
+            joined = salted_join(materialize(keyed), own, ["_key"], ["row_id"])
         else:
-            translated = salted_join(materialize(translated), entries, [name], ["row_id"])
-    return translated.select(
-        *[F.col(f"_new_{name}").alias(name) if name in result_types else name for name in table.columns]
-    )
+            joined = keyed.join(shared, "_key", "left")
+        translated = joined.withColumn(name, F.col("_result").try_cast(kind)).drop("_key", "_result")
+    return translated
 
 
 def encode_labels(table: DataFrame, dictionary: DataFrame, columns: Sequence[str] = FEATURES) -> DataFrame:

@@ -8,7 +8,7 @@ from forecourt.operators import page_records
 from forecourt.operators.crawl import assemble_ads, city_urls
 from forecourt.operators.fuel_economy import assemble_fuel_economy, make_model_catalog
 from forecourt.plans.outputs import FUEL_ECONOMY_CSV, RAW_ADS_CSV, write_quarantine
-from forecourt.runtime import materialize
+from forecourt.runtime import materialize, run_together
 from forecourt.sources.exports import AD_EXPORT, FUEL_EXPORT, publish_export
 from forecourt.sources.tables import read_spread, read_table
 
@@ -35,10 +35,16 @@ def _rejects(**parsed: DataFrame) -> DataFrame:
 
 def extract_listings(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Write the raw ads of a stored crawl as an ad export, and quarantine its bad cards and city rows."""
-    directories = materialize(parsed_pages(spark, source, "directory_pages"))
-    results = materialize(parsed_pages(spark, source, "result_pages"))
-    write_quarantine(_rejects(directory_pages=directories, result_pages=results), output, RAW_ADS_CSV)
-    ads = assemble_ads(materialize(city_urls(directories)), results, parsed_pages(spark, source, "ad_pages"))
+    directories, results = run_together(
+        spark,
+        lambda: materialize(parsed_pages(spark, source, "directory_pages")),
+        lambda: materialize(parsed_pages(spark, source, "result_pages")),
+    )
+    ads, _ = run_together(
+        spark,
+        lambda: assemble_ads(city_urls(directories), results, parsed_pages(spark, source, "ad_pages")),
+        lambda: write_quarantine(_rejects(directory_pages=directories, result_pages=results), output, RAW_ADS_CSV),
+    )
     return publish_export(ads, AD_EXPORT, f"{output}/{RAW_ADS_CSV}")
 
 

@@ -1,5 +1,6 @@
 """The imputation jobs: train and fill in one run, or train once and score new ads later."""
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from forecourt.operators.profiling import cohort_sizes, complete_cases, null_pro
 from forecourt.plans.clean import cleaned_ads
 from forecourt.plans.outputs import FINAL_ADS_CSV, publish_table, write_report
 from forecourt.rules import ORIGINAL, CleaningRules
+from forecourt.runtime import run_together
 from forecourt.sources import files
 from forecourt.sources.csv_folders import publish_csv
 from forecourt.sources.tables import read_table
@@ -22,19 +24,27 @@ def impute_ads(ads: DataFrame, output: str, settings: Boosting = Boosting()) ->
     """Write the final ads CSV for cleaned ``ads``, with the predictions and the reports behind it."""
     spark = ads.sparkSession
     models = imputation.train_imputers(ads, settings)
-    predictions = publish_table(imputation.predict_gaps(ads, models), f"{output}/predictions")
-    filled = imputation.merge_predictions(ads, predictions)
     reports = {
-        "null_profile": null_profile(ads),
-        "cohort_sizes": cohort_sizes(ads),
-        "loss_curves": loss_curves(spark, models),
-        "training_accuracy": accuracy(outcomes(complete_cases(ads), models)),
-        "feature_importance": feature_importance(spark, models),
-        "condition_model": imputation.evaluate_condition(imputation.fill_gaps(ads, models), settings),
+        "null_profile": lambda: null_profile(ads),
+        "cohort_sizes": lambda: cohort_sizes(ads),
+        "loss_curves": lambda: loss_curves(spark, models),
+        "training_accuracy": lambda: accuracy(outcomes(complete_cases(ads), models)),
+        "feature_importance": lambda: feature_importance(spark, models),
+        "condition_model": lambda: imputation.evaluate_condition(imputation.fill_gaps(ads, models), settings),
     }
-    for name, report in reports.items():
-        write_report(report, output, name)
-    return publish_csv(imputation.final_listings(filled, mean_odometer(ads)), f"{output}/{FINAL_ADS_CSV}")
+
+    def report(name: str) -> None:
+        write_report(reports[name](), output, name)
+
+    predictions, mean, *_ = run_together(
+        spark,
+        lambda: publish_table(imputation.predict_gaps(ads, models), f"{output}/predictions"),
+        lambda: mean_odometer(ads),
+        *[partial(report, name) for name in reports],
+    )
+    # The CSV comes last, because a restart takes it as the sign that the whole job has finished.
+    final = imputation.final_listings(imputation.merge_predictions(ads, predictions), mean)
+    return publish_csv(final, f"{output}/{FINAL_ADS_CSV}")
 
 
 def impute_listings(spark: SparkSession, source: str, output: str) -> DataFrame:

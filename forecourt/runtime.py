@@ -2,14 +2,17 @@
 
 import io
 import tempfile
+import threading
 import uuid
 import zipfile
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from importlib import resources
+from typing import Any
 from weakref import WeakKeyDictionary, WeakSet
 
 import pyarrow as pa
-from pyspark import SparkContext
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
@@ -18,6 +21,7 @@ from forecourt.sources import files
 
 _scratch_roots: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
 _shipped: WeakSet[SparkContext] = WeakSet()
+_setup_lock = threading.RLock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,9 +41,10 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder, kept until the application ends."""
     context = spark.sparkContext
-    if context not in _scratch_roots:
-        root = f"{shared_folder(spark)}/forecourt-{uuid.uuid4().hex}"
-        _scratch_roots[context] = files.make_transient_folder(spark, root)
+    with _setup_lock:
+        if context not in _scratch_roots:
+            root = f"{shared_folder(spark)}/forecourt-{uuid.uuid4().hex}"
+            _scratch_roots[context] = files.make_transient_folder(spark, root)
     return f"{_scratch_roots[context]}/{purpose}-{uuid.uuid4().hex}"
 
 
@@ -79,11 +84,14 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers on which it is not installed."""
-    context = spark.sparkContext
-    if context in _shipped:
-        return
+def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
+    """Run independent jobs at once, so that one that cannot fill the cluster does not leave it idle."""
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        return [future.result() for future in futures]
+
+
+def _zipped_package() -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         pending = [(resources.files(__package__), __package__)]
@@ -93,7 +101,15 @@ def ship_package(spark: SparkSession) -> None:
                 pending += [(child, f"{name}/{child.name}") for child in entry.iterdir()]
             elif name.endswith(".py"):
                 archive.writestr(name, entry.read_bytes())
-    path = f"{scratch_folder(spark, __package__)}.zip"
-    files.create(spark, path, content.getvalue())
-    context.addPyFile(path)
-    _shipped.add(context)
+    return content.getvalue()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers on which it is not installed."""
+    context = spark.sparkContext
+    with _setup_lock:
+        if context not in _shipped:
+            path = f"{scratch_folder(spark, __package__)}.zip"
+            files.create(spark, path, _zipped_package())
+            context.addPyFile(path)
+            _shipped.add(context)

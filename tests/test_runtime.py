@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from forecourt.runtime import materialize, shared_folder, spread
+from forecourt.runtime import materialize, run_together, shared_folder, spread
 
 
 def session_on(master, **settings):
@@ -34,3 +34,9 @@ def test_only_a_scan_with_too_few_partitions_is_shuffled(spark):
     wide = spark.range(100, numPartitions=cores + 1)
     assert spread(wide) is wide
     assert spread(spark.range(100, numPartitions=1)).rdd.getNumPartitions() == cores
+
+
+def test_jobs_that_run_together_keep_their_order_and_their_errors(spark):
+    assert run_together(spark, spark.range(3).count, spark.range(1).count) == [3, 1]
+    with pytest.raises(ZeroDivisionError):
+        run_together(spark, spark.range(3).count, lambda: 1 / 0)
