@@ -20,6 +20,7 @@ from forecourt.schemas import EXTRACTED_ADS
 
 # A city's search URL is its name, without spaces and dots, between these two.
 SITE_SCHEME, SITE_SEARCH = "https://", ".ads.example/search/cars"
+STRETCH_PAGES = 200
 
 CARD_KEY = ("page_id", "card_pos")
 PAIRED_CARD = (*CARD_KEY, "ad_url", "title", "detail_page_id", *DETAILS)
@@ -63,8 +64,16 @@ def site_chains(results: DataFrame) -> DataFrame:
 
 
 def _visits(seeds: DataFrame, results: DataFrame) -> DataFrame:
-    """Seeds with their pages. A site with many pages is salted; adaptive execution splits one with many seeds."""
-    return salted_join(site_chains(results), seeds, ["seed_url"], ["page_id"], "inner")
+    """Each seed with the pages of its site.
+
+    A site may have very many pages or very many seeds. Its chain is therefore cut into stretches,
+    which spreads the pages, and the seeds of a stretch are salted.
+    """
+    pages = site_chains(results).withColumn("stretch", F.floor(F.col("page_no") / STRETCH_PAGES))
+    lengths = pages.groupBy("seed_url").agg(F.max("stretch").alias("stretch"))
+    started = salted_join(seeds, lengths, ["seed_url"], _SEED, "inner")
+    stretches = started.withColumn("stretch", F.explode(F.sequence(F.lit(0), "stretch")))
+    return salted_join(materialize(stretches), pages, ["seed_url", "stretch"], _SEED, "inner")
 
 
 def follow_page_links(seeds: DataFrame, results: DataFrame) -> DataFrame:
@@ -96,9 +105,9 @@ def assemble_ads(seeds: DataFrame, results: DataFrame, ad_pages: DataFrame) -> D
     Only the pages are sorted. An ad's number is the count of cards on earlier pages plus its own place.
     """
     visits = _visits(seeds, results).select(*_SEED, "page_no", "city", "state", "page_id", "accepted_cards")
+    numbered = materialize(with_running_total(visits, [], [*_SEED, "page_no"], F.col("accepted_cards")))
     cards = (
-        with_running_total(visits, [], [*_SEED, "page_no"], F.col("accepted_cards"))
-        .join(results.select("page_id", "cards"), "page_id")
+        salted_join(numbered, results.select("page_id", "cards"), ["page_id"], _SEED, "inner")
         .select("city", "state", "before", F.posexplode(accepted("cards")).alias("place", "card"))
         .select((F.col("before") + F.col("place")).alias("row_id"), "city", "state", "card.*")
     )

@@ -42,7 +42,7 @@ def extract_listings(spark: SparkSession, source: str, output: str) -> DataFrame
     )
     ads, _ = run_together(
         spark,
-        lambda: assemble_ads(city_urls(directories), results, parsed_pages(spark, source, "ad_pages")),
+        lambda: assemble_ads(materialize(city_urls(directories)), results, parsed_pages(spark, source, "ad_pages")),
         lambda: write_quarantine(_rejects(directory_pages=directories, result_pages=results), output, RAW_ADS_CSV),
     )
     return publish_export(ads, AD_EXPORT, f"{output}/{RAW_ADS_CSV}")

@@ -43,6 +43,7 @@ def test_job_writes_a_readable_export_and_a_quarantine_when_planned_for_scale(
     spark, odd_dir, tmp_path, scattered, monkeypatch
 ):
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 3)
+    monkeypatch.setattr("forecourt.operators.crawl.STRETCH_PAGES", 5)
     monkeypatch.setattr(chains, "SMALL_SITE_PAGES", 4)
     crawl = Crawl(odd_dir)
 
