@@ -1,20 +1,22 @@
 """Pick elements out of one page of real-world HTML, which Spark's XPath functions reject.
 
-Like a browser, the reader supplies omitted end tags, ignores stray ones, and sees no markup inside
-comments, scripts and styles. It only locates elements; what they mean is decided in Spark.
+Like a browser, the reader supplies omitted end tags, ignores stray ones, moves what strays into a
+table in front of it, and sees no markup inside comments, scripts, frames and templates. It only
+locates elements, at any depth and in linear time; what they mean is decided in Spark.
 """
 
 import re
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
-from collections.abc import Container
+from collections.abc import Iterable
 from functools import lru_cache
 from html import unescape
 from html.entities import html5
 
 _ATTRIBUTE_TEXT = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+"""
 _MARKUP = re.compile(
-    rf"""<(?: (script|style|title|textarea)(?=[\s/>]) {_ATTRIBUTE_TEXT} >? (.*?) (?:</\1(?=[\s/>])[^>]*+>?|\Z)
+    rf"""<(?: (script|style|title|textarea|iframe|noembed|noframes|xmp)(?=[\s/>]) {_ATTRIBUTE_TEXT} >?
+              (.*?) (?:</\1(?=[\s/>])[^>]*+>?|\Z)
             | (/?[a-z][^\s/>]*+) ({_ATTRIBUTE_TEXT}) >
             | /?[a-z] .*
             | !-- (?:-?>|.*?(?:--!?>|\Z))
@@ -28,7 +30,10 @@ _SELECTOR_PART = re.compile(r"\.([\w-]+)|#([\w-]+)|\[class\*='([^']*)'\]")
 # Element categories of the HTML standard's tree construction.
 _UNTRACKED = frozenset("html head body area base br col embed img input link meta source track wbr".split())
 _TABLE_PARTS = frozenset("caption thead tbody tfoot tr td th".split())
-_SCOPES = frozenset("table caption td th template object".split())
+_TABLE = _TABLE_PARTS | {"table"}
+_CELLS = frozenset("caption td th".split())
+_SCOPES = _CELLS | {"table", "object"}
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BLOCKS = frozenset(
     "address article aside blockquote center dd details div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hr li main menu nav ol p pre section summary table ul".split()
@@ -52,11 +57,9 @@ _IMPLIED_ENDS = {
 # For an end tag, the ancestors that shield an open element from it; by default, all structure.
 _END_SHIELDS = {
     **dict.fromkeys(_STRUCTURE | {"a"}, _SCOPES),
-    **dict.fromkeys(_TABLE_PARTS | {"table"}, {"table"}),
+    **dict.fromkeys(_TABLE, {"table"}),
     "li": _SCOPES | {"ul", "ol"},
 }
-# As in browsers, an element nested deeper than this becomes a sibling. Its text is kept.
-_MAX_DEPTH = 512
 
 
 @lru_cache(maxsize=4096)
@@ -79,6 +82,13 @@ def _matches(source: str, selector: str) -> bool:
     )
 
 
+def _enclosed_text(container: str, content: str) -> str:
+    """What an element without inner markup adds to the page's text, with its entities yet to be decoded."""
+    if container in ("script", "style"):
+        return ""
+    return content if container in ("title", "textarea") else content.replace("&", "&amp;")
+
+
 class Page:
     """The elements of a page.
 
@@ -88,56 +98,96 @@ class Page:
 
     def __init__(self, html: str):
         pieces = _MARKUP.split(html.replace("\r\n", "\n").replace("\r", "\n"))
-        self._texts, self._sources = pieces[::5], pieces[4::5]
+        self._texts, self._sources = pieces[::5], ["", *pieces[4::5]]
         self._by_tag, self._ends = defaultdict(list), {}
-        self._open, self._open_tags = [0], [""]
+        # An open element is its tag, its number and its host: the position of the table, if it is in one
+        # but in none of its cells. Its depth is kept per tag too, so that no step searches the stack.
+        self._open, self._depths = [("", 0, 0)], defaultdict(list)
+        strays, templates = defaultdict(list), 0
         for position, written in enumerate(pieces[3::5], start=1):
-            if written is None:
+            tag = written and written.lower()
+            if templates or tag == "template":
+                templates += (tag == "template") - (tag == "/template")
+                if templates:
+                    self._texts[position] = ""
+            elif tag is None:
                 container, content = pieces[5 * position - 4 : 5 * position - 2]
-                if container and container.lower() in ("title", "textarea"):
-                    self._texts[position] = content + self._texts[position]
-            elif written[0] != "/":
-                if (tag := written.lower()) not in _UNTRACKED:
-                    self._start(tag, 2 * position + 1)
-            elif (tag := written[1:].lower()) == self._open_tags[-1]:
-                self._open_tags.pop()
-                self._ends[self._open.pop()] = position
-            elif tag in self._open_tags:
-                self._close(self._depth(tag, _END_SHIELDS.get(tag, _STRUCTURE)), position)
-
-    def _depth(self, tag: str, shields: Container[str]) -> int:
-        """How many open elements back the nearest ``tag`` lies; 0 if it is shielded or not open."""
-        for depth, ancestor in enumerate(reversed(self._open_tags), start=1):
-            if ancestor == tag:
-                return depth
-            if ancestor in shields:
-                break
-        return 0
-
-    def _close(self, count: int, position: int) -> None:
-        for _ in range(count):
-            self._open_tags.pop()
-            self._ends[self._open.pop()] = position
+                if container:
+                    self._texts[position] = _enclosed_text(container.lower(), content) + self._texts[position]
+            elif tag[0] == "/":
+                self._end(tag[1:], position)
+            elif tag not in _UNTRACKED:
+                self._start(tag, 2 * position + 1)
+            parent, _, host = self._open[-1]
+            if host and (parent not in _TABLE or self._texts[position].strip(" \t\n\f")):
+                strays[host].append(position)
+        if strays:
+            self._move_before_tables(strays)
+
+    def _nearest(self, tags: Iterable[str]) -> int:
+        """The depth of the innermost open element with one of ``tags``; 0 if there is none."""
+        return max([depths[-1] for depths in map(self._depths.get, tags) if depths], default=0)
+
+    def _close_from(self, depth: int, position: int) -> None:
+        while len(self._open) > depth:
+            tag, element, _ = self._open.pop()
+            self._depths[tag].pop()
+            self._ends[element] = position
+
+    def _close(self, tags: Iterable[str], shields: Iterable[str], position: int) -> None:
+        """Close the nearest of ``tags`` with all that is open inside it, unless one of those is among ``shields``."""
+        depth = self._nearest(tags)
+        if depth and (depth == len(self._open) - 1 or depth >= self._nearest(shields)):
+            self._close_from(depth, position)
+
+    def _end(self, tag: str, position: int) -> None:
+        if tag == self._open[-1][0]:
+            self._close_from(len(self._open) - 1, position)
+        else:
+            self._close(_HEADINGS if tag in _HEADINGS else [tag], _END_SHIELDS.get(tag, _STRUCTURE), position)
 
     def _start(self, tag: str, element: int) -> None:
+        position, (parent, _, host) = element // 2, self._open[-1]
         if tag in _IMPLIED_ENDS:
-            if tag in _TABLE_PARTS and "table" not in self._open_tags:
+            if tag in _TABLE_PARTS and not self._depths["table"]:
                 return
+            if host and tag in _TABLE:
+                self._close_from(self._nearest(["table"]) if tag == "table" else self._nearest(_TABLE) + 1, position)
+            if tag in _HEADINGS and parent in _HEADINGS:
+                self._end(parent, position)
             for ended, shields in _IMPLIED_ENDS[tag]:
-                if ended in self._open_tags:
-                    self._close(self._depth(ended, shields), element // 2)
+                if self._depths[ended]:
+                    self._close([ended], shields, position)
             if tag == "hr":
                 return
-            if tag in ("td", "th") and not self._depth("tr", ("table",)):
+            if tag in ("td", "th") and self._open[-1][0] != "tr":
                 self._start("tr", element - 1)
-        if len(self._open) > _MAX_DEPTH:
-            self._close(1, element // 2)
+            host = position if tag == "table" else 0 if tag in _CELLS else self._open[-1][2]
         self._by_tag[tag].append(element)
-        self._open.append(element)
-        self._open_tags.append(tag)
+        self._depths[tag].append(len(self._open))
+        self._open.append((tag, element, host))
+
+    def _move_before_tables(self, strays: dict[int, list[int]]) -> None:
+        """Number everything anew, with the tags and texts at the ``strays``' positions in front of their hosts."""
+        texts, sources, stayed, moved, ends = [], [], {}, {}, {}
+        for position, (text, source) in enumerate(zip(self._texts, self._sources)):
+            for stray in strays.get(position, ()):
+                moved[stray] = len(texts)
+                texts.append(self._texts[stray])
+                sources.append(self._sources[stray])
+            stayed[position] = len(texts)
+            texts.append("" if position in moved else text)
+            sources.append(source)
+        for tag, elements in self._by_tag.items():
+            for index, element in enumerate(elements):
+                places = moved if element // 2 in moved and tag not in _TABLE else stayed
+                elements[index] = 2 * places[element // 2] + element % 2
+                ends[elements[index]] = places[self._ends.get(element, len(self._texts)) - 1] + 1
+            elements.sort()
+        self._texts, self._sources, self._ends = texts, sources, ends
 
     def _source(self, element: int) -> str:
-        return self._sources[element // 2 - 1] if element % 2 else ""
+        return self._sources[element // 2] if element % 2 else ""
 
     def select(self, parent: int, tag: str, selector: str) -> list[int]:
         """The ``tag`` elements inside ``parent`` that fit a run of ``.class``, ``#id`` and ``[class*='']``."""

@@ -5,7 +5,7 @@ A *layout* says what to take from a page, and the column types follow from it::
     {"links": Every("a.button", {"label": Text(), "target": Attribute("href")})}
 
 gives a column ``links array<struct<label string, target string>>``. This is the only step of the
-extraction that runs in Python, and the HTML goes no further, so it is never shuffled.
+extraction that runs in Python, and the HTML goes no further.
 """
 
 import re

@@ -43,6 +43,21 @@ def read(reader, html):
         ("span", "<span>&lt;b&gt;&amp;amp;&#x27;&nbsp;&am<b></b>p;</span>", ["<b>&amp;'\xa0&amp;"]),
         ("span", "<span>a\r\nb\rc</span>", ["a\nb\nc"]),
         ("a.x.y", "<a class='y  z\nx'>a</a><a class=x>b</a><a class='xy'>c</a><a CLASS='X y'>d</a>", ["a"]),
+        ("section", "<font>" * 1000 + "<section>one <b>two</b> three</section>", ["one two three"]),
+        ("span", "<div><font>" * 1000 + "<span>fuel: <b>gas</b></span>x", ["fuel: gas"]),
+        *[
+            ("span", f"<span>fuel: gas</span><{tag}><span>fuel: diesel</span></{tag}><span>b", ["fuel: gas", "b"])
+            for tag in ("iframe", "noembed", "noframes", "xmp", "template")
+        ],
+        ("p", "<p>a<xmp><b>&lt;</xmp>b<template><div>c<template></template>d</p></template>e</p>f", ["a<b>&lt;be"]),
+        ("span", "<h2><span>fuel: gas</h3>rest of page", ["fuel: gas"]),
+        ("h2", "<h2>a<h3>b</h2>c", ["a"]),
+        ("span", "<table><tr><td><span>a</span></td><span>b<i>c</i></span></tr></table><span>d", ["bc", "a", "d"]),
+        ("div", "<div>a<table> <tr>b<td>d</td><p>c<tr><td>e</table>f</div>", ["abc def"]),
+        ("table", "<table><tr><td>a</td>b<span>c<td>d</td><table><td>e</table>f", ["ad", "e"]),
+        ("td", "<table><td>a<table><td>c</td><b>b</table>d</td>e<td>f", ["abcd", "c", "f"]),
+        ("p", "<p>a</p><table>b<td>c", ["a"]),
+        ("a.x", "<table><td><a class=x>b</a></td><a class=x>a</a><a>c</a></table>", ["a", "b"]),
         ("a#k", "<a id=k>a</a><a id=kk>b</a><a title='id=k'>c</a><b id=k>d</b>", ["a"]),
         ("a[class*='x y']", "<a class='ax yb'>a</a><a class='y x'>b</a>", ["a"]),
     ],
@@ -74,7 +89,10 @@ def test_nested_readers_look_only_inside_their_element():
     ]
 
 
-@pytest.mark.parametrize("piece", ["<", "<a ", "<a b='", "<!--", "<script>", "<div>", "</b>", "<b><i></u>", "&"])
+@pytest.mark.parametrize(
+    "piece",
+    ["<", "<a ", "<a b='", "<!--", "<script>", "<div>", "</b>", "<b><i></u>", "&", "<b><div></b>", "<table>a<td>"],
+)
 def test_hostile_pages_take_linear_time(piece):
     started = time.process_time()
     Page(piece * 100_000)
