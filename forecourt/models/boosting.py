@@ -1,190 +1,140 @@
-"""Train multiclass gradient-boosted trees on Spark, many models in the same passes over the data.
+"""Train multiclass gradient-boosted trees on Spark, with their cross-validation in the same passes.
 
 MLlib boosts two classes only, cannot report a multiclass loss and cannot resume, so one model per
-class, fold and target would take hundreds of thousands of jobs here. This trainer works as follows:
+class, fold and target would take hundreds of thousands of jobs here. This trainer works as follows,
+in the same way for a table of any size:
 
 1. Equal training rows collapse into one weighted *pattern*. The features are categories, so this
    table stays far smaller than the ads, and a hot vehicle is one row.
-2. Patterns are hashed into *blocks* of bounded size. Every *fit*, which is a target with one fold
-   held out or with none, gets its own copy of each block to keep running scores in.
-3. In a pass, tasks sum gradient histograms over their blocks, a shuffle adds them up per fit, and
-   the reducers choose the splits. Only the new trees are collected.
+2. Patterns are hashed into *blocks* of bounded size, two at least. A block holds its rows once, and
+   the running scores of every *fit*: the model itself, and one for each fold that is held out.
+3. In a pass, tasks sum gradient histograms over their blocks. The sums are added up in a tree of
+   shuffles, and their size depends on the model alone. Each pass finishes one tree per fit.
 4. The running scores are checkpointed every few trees, which bounds what a lost executor costs.
-5. A target stops when the mean loss of its folds has not improved for a while. Its model is the
-   fit that held nothing out, cut at the best number of trees.
+5. Training stops when the mean loss of the folds has not improved for a while. The model is cut at
+   the best number of trees.
+
+Targets are independent of each other, and are trained at the same time.
 """
 
 import math
 import pickle
-from collections.abc import Iterator, Mapping
-from dataclasses import dataclass, field, replace
-from functools import reduce
-from typing import NamedTuple
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from forecourt.features import Predictors
 from forecourt.models.boosted_model import BoostedModel, Models
 from forecourt.models.trees import Block, Boosting, Grower, Sums, Tree
 from forecourt.models.vocabulary import Vocabulary, learn_vocabulary
-from forecourt.runtime import checkpoint, materialize, ship_package
+from forecourt.runtime import checkpoint, materialize, run_together, ship_package
 
-# A block has about BLOCK_ROWS rows at most, and fewer where its scores, one per class, would exceed BLOCK_SCORES.
-BLOCK_ROWS = 1 << 17
-BLOCK_SCORES = 1 << 24
-TASKS_PER_CORE = 1
-# The partial sums of more tasks than this are added up in two steps.
+# A block has about BLOCK_ROWS rows at most, and fewer where its scores, per fit and class, would exceed BLOCK_SCORES.
+BLOCK_ROWS = 1 << 12
+BLOCK_SCORES = 1 << 22
+MIN_TASKS = 2
+# A shuffle adds up the sums of FAN_IN tasks each, until no more than MAX_COLLECTED_SUMS are left.
 FAN_IN = 32
-# The number of jobs after which the trees that they added are folded into the checkpointed scores.
-CHECKPOINT_INTERVAL = 12
+MAX_COLLECTED_SUMS = 8
+# The number of trees after which the checkpointed scores are brought up to date.
+CHECKPOINT_INTERVAL = 16
 
-_MESSAGES = "fit int, payload binary"
+_BLOCKS = StructType([StructField(name, BinaryType()) for name in Block._fields])
+_SUMS = StructType([StructField("sums", BinaryType())])
 
 
-@dataclass
+@dataclass(frozen=True)
 class _Fit:
-    """One model in training. ``trees`` are the finished ones that the stored scores do not count yet."""
-
-    target: str
-    fold: int | None
-    grower: Grower
-    growing: list[Tree]
-    trees: list[Tree] = field(default_factory=list)
-    losses: list[float] = field(default_factory=list)
-
-    def measure(self, block: Block) -> Sums:
-        block.catch_up(self.trees)
-        return self.grower.measure(block, self.growing)
-
-    def advanced(self, sums: Sums) -> "_Fit":
-        """The fit after a pass over all of its rows."""
-        loss, rows = sums.loss
-        has_trees = self.growing[0].number > 0
-        grown = self.grower.grow(self.growing, sums)
-        return replace(
-            self,
-            growing=[tree for tree in grown if tree.leaves is None] + [self.grower.seedling(grown[-1].number + 1)],
-            trees=self.trees + [tree for tree in grown if tree.leaves is not None],
-            losses=self.losses + [float(loss / rows)] if has_trees and rows else self.losses,
-        )
-
-    def without_history(self) -> "_Fit":
-        """A starting point from which ``advanced`` accumulates only what is new."""
-        return replace(self, trees=[], losses=[])
+    """One model in training. ``finished`` are the trees that the stored scores do not count yet."""
 
+    growing: Sequence[Tree]
+    finished: Sequence[Tree] = ()
 
-def _message(fit: int, payload: object) -> pa.RecordBatch:
-    return pa.record_batch({"fit": pa.array([fit], pa.int32()), "payload": [pickle.dumps(payload)]})
-
-
-def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
-        for fit, payload in zip(batch["fit"], batch["payload"]):
-            yield fit.as_py(), pickle.loads(payload.as_buffer())
+    def advanced(self, grower: Grower, sums: Sums) -> "_Fit":
+        grown = grower.grow(self.growing, sums)
+        return _Fit(
+            [*(tree for tree in grown if tree.leaves is None), grower.seedling(grown[-1].number + 1)],
+            [*self.finished, *(tree for tree in grown if tree.leaves is not None)],
+        )
 
 
-def _count_patterns(cases: DataFrame, columns: list[str], settings: Boosting) -> DataFrame:
+def count_patterns(cases: DataFrame, settings: Boosting = Boosting()) -> DataFrame:
+    """The distinct ``cases`` without their ``row_id``, each with its ``weight`` and its count ``per_fold``."""
     fold = F.pmod(F.xxhash64("row_id", F.lit(settings.seed)), F.lit(settings.folds))
     per_fold = F.array(*[F.count_if(fold == number) for number in range(settings.folds)])
-    return cases.groupBy(*columns).agg(F.count("*").alias("weight"), per_fold.alias("per_fold"))
-
+    patterns = cases.groupBy(*cases.drop("row_id").columns)
+    return materialize(patterns.agg(F.count("*").alias("weight"), per_fold.alias("per_fold")))
 
-class _Layout(NamedTuple):
-    """Into how many blocks the patterns are cut, and among how many tasks each fit's blocks are shared."""
 
-    blocks: int
-    tasks: int
+def _stored(block: Block) -> pa.RecordBatch:
+    return pa.record_batch({name: [array.tobytes()] for name, array in block._asdict().items()})
 
 
-def _choose_layout(patterns: DataFrame, fits: Mapping[int, _Fit]) -> _Layout:
-    most_classes = max(fit.grower.classes for fit in fits.values())
-    blocks = math.ceil(patterns.count() / min(BLOCK_ROWS, BLOCK_SCORES // most_classes))
-    # The fits of one target fill the cluster, since targets stop at different times. A task adds up
-    # the sums of its blocks, so a pass shuffles no more for more data, only for more cores.
-    tasks_per_target = TASKS_PER_CORE * patterns.sparkSession.sparkContext.defaultParallelism
-    fits_per_target = len({fit.fold for fit in fits.values()})
-    return _Layout(blocks, min(blocks, math.ceil(tasks_per_target / fits_per_target)))
+def _up_to_date(batches: Iterable[pa.RecordBatch], grower: Grower, fits: Sequence[_Fit]) -> Iterator[Block]:
+    for batch in batches:
+        for row in zip(*batch.columns):
+            yield grower.load_block([value.as_buffer() for value in row], [fit.finished for fit in fits])
 
 
 def _pack_blocks(
-    patterns: DataFrame, predictors: Predictors, vocabulary: Vocabulary, fits: Mapping[int, _Fit], layout: _Layout
-) -> DataFrame:
-    """A ``Block`` for each fit and each share of the patterns, in the partitions that the passes run on."""
-
-    def pack(share: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = pa.Table.from_batches(batches)
-        keys, weights = np.asarray(rows["key"]).astype(np.uint32), np.asarray(rows["weight"], dtype=float)
-        per_fold = np.asarray(rows["per_fold"].combine_chunks().flatten(), dtype=float).reshape(len(rows), -1)
-        bins = {name: vocabulary.bins(name, rows[name]).astype(np.int16) for name in vocabulary.values}
-        for number, fit in fits.items():
-            held_out = np.zeros(len(rows)) if fit.fold is None else per_fold[:, fit.fold]
-            inputs = np.stack([bins[name] for name in predictors[fit.target]])
-            block = Block(keys, inputs, bins[fit.target] - 1, weights - held_out, held_out, fit.grower.classes)
-            task = number * layout.tasks + share[0].as_py() % layout.tasks
-            yield _message(number, block).append_column("task", pa.array([task], pa.int32()))
-
-    return (
-        patterns.withColumn("key", F.xxhash64(*vocabulary.values))
-        .withColumn("share", F.pmod("key", F.lit(layout.blocks)))
+    patterns: DataFrame, target: str, inputs: Sequence[str], vocabulary: Vocabulary, grower: Grower
+) -> tuple[DataFrame, int]:
+    """The blocks, in the partitions that the passes run on, and the number of those."""
+    most_rows = min(BLOCK_ROWS, BLOCK_SCORES // (grower.fits * grower.classes) + 1)
+    blocks = max(math.ceil(patterns.count() / most_rows), MIN_TASKS)
+    # A task adds up the sums of its blocks, so a pass sends no more for more data, only for more cores.
+    tasks = min(blocks, max(patterns.sparkSession.sparkContext.defaultParallelism, MIN_TASKS))
+
+    def pack(share: tuple, rows: pa.Table) -> pa.Table:
+        bins = np.stack([vocabulary.bins(name, rows[name]) for name in inputs])
+        labels, per_fold = vocabulary.bins(target, rows[target]) - 1, rows["per_fold"].combine_chunks().flatten()
+        block = grower.new_block(np.asarray(rows["key"]), bins, labels, np.asarray(per_fold))
+        return pa.table(_stored(block)).append_column("task", pa.array([share[0].as_py() % tasks], pa.int32()))
+
+    packed = (
+        patterns.select(F.xxhash64(*vocabulary.values).alias("key"), target, *inputs, "per_fold")
+        .withColumn("share", F.pmod("key", F.lit(tasks * math.ceil(blocks / tasks))))
         .groupBy("share")
-        .applyInArrow(pack, f"{_MESSAGES}, task int")
-        .repartitionById(len(fits) * layout.tasks, "task")
-        .drop("task")
+        .applyInArrow(pack, StructType(list(_BLOCKS)).add("task", "integer"))
     )
+    return packed.repartitionById(tasks, "task").drop("task"), tasks
 
 
-def _one_pass(blocks: DataFrame, fits: Broadcast, layout: _Layout) -> DataFrame:
-    """The progress of each fit in a pass: partial sums per task, added up and turned into splits per fit."""
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = {}
-        for number, block in _opened(batches):
-            sums = fits.value[number].measure(block)
-            totals[number] = totals[number].plus(sums) if number in totals else sums
-        return (_message(number, sums) for number, sums in totals.items())
-
-    def total(batches: Iterator[pa.RecordBatch]) -> Sums:
-        return reduce(Sums.plus, (sums for _, sums in _opened(batches)))
+def _added(partials: Iterable[Sequence[Sums]]) -> list[Sums]:
+    """Per fit, the total of several tasks' or blocks' sums."""
+    return [Sums.total(of_one_fit) for of_one_fit in zip(*partials)]
 
-    def combine(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _message(key[0].as_py(), total(batches))
 
-    def advance(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = key[0].as_py()
-        yield _message(number, fits.value[number].without_history().advanced(total(batches)))
+def _one_pass(blocks: DataFrame, tasks: int, grower: Grower, fits: Sequence[_Fit]) -> list[Sums]:
+    """Each fit's sums over all rows."""
 
-    partial = blocks.mapInArrow(measure, _MESSAGES)
-    if layout.tasks > FAN_IN:
-        bundled = partial.withColumn("bundle", F.floor(F.spark_partition_id() / FAN_IN))
-        partial = bundled.groupBy("fit", "bundle").applyInArrow(combine, _MESSAGES)
-    return partial.groupBy("fit").applyInArrow(advance, _MESSAGES)
-
-
-def _fused_passes(blocks: DataFrame, fits: Broadcast, passes: Mapping[str, int]) -> DataFrame:
-    """The same progress for fits of a single block. With no sums to exchange, one job runs several passes."""
-
-    def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, block in _opened(batches):
-            block.catch_up(fits.value[number].trees)
-            fit = fits.value[number].without_history()
-            for _ in range(passes[fit.target]):
-                fit = fit.advanced(fit.measure(block))
-            yield _message(number, fit)
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        measured = (
+            [grower.measure(block, number, fit.growing) for number, fit in enumerate(fits)]
+            for block in _up_to_date(batches, grower, fits)
+        )
+        if total := reduce(lambda *both: _added(both), measured, next(measured, None)):
+            yield pa.record_batch({"sums": [pickle.dumps(total)]})
 
-    return blocks.mapInArrow(advance, _MESSAGES)
+    def combine(partials: pa.Table) -> pa.Table:
+        return pa.table({"sums": [pickle.dumps(_added(map(pickle.loads, partials["sums"].to_pylist())))]})
 
+    sums = blocks.mapInArrow(measure, _SUMS)
+    while tasks > MAX_COLLECTED_SUMS:
+        tasks = math.ceil(tasks / FAN_IN)
+        bundled = sums.withColumn("bundle", F.pmod(F.xxhash64("sums"), F.lit(tasks)))
+        sums = bundled.groupBy("bundle").applyInArrow(combine, _SUMS)
+    return _added(pickle.loads(row.sums) for row in sums.collect())
 
-def _caught_up(blocks: DataFrame, fits: Broadcast) -> DataFrame:
-    def catch_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, block in _opened(batches):
-            block.catch_up(fits.value[number].trees)
-            yield _message(number, block)
 
-    return blocks.mapInArrow(catch_up, _MESSAGES)
+def _with_stored_scores(blocks: DataFrame, grower: Grower, fits: Sequence[_Fit]) -> DataFrame:
+    return checkpoint(blocks.mapInArrow(lambda batches: map(_stored, _up_to_date(batches, grower, fits)), _BLOCKS))
 
 
 def last_round(losses: list[float], settings: Boosting) -> int:
@@ -196,67 +146,40 @@ def last_round(losses: list[float], settings: Boosting) -> int:
     return min(best + settings.patience, settings.max_rounds)
 
 
-class _Training:
-    """Runs passes until cross-validation has stopped every target."""
-
-    def __init__(self, blocks: DataFrame, fits: dict[int, _Fit], settings: Boosting, layout: _Layout):
-        self._blocks, self._fits = checkpoint(blocks).persist(), fits
-        self._settings, self._layout = settings, layout
-        self.trees = {fit.target: [] for fit in fits.values()}
-        self.curves = {fit.target: [] for fit in fits.values()}
-
-    def run(self) -> None:
-        try:
-            jobs = 0
-            while self._fits:
-                if jobs and jobs % CHECKPOINT_INTERVAL == 0:
-                    self._store_scores()
-                self._advance()
-                self._retire_stopped()
-                jobs += 1
-        finally:
-            self._blocks.unpersist()
-
-    def _active(self) -> tuple[DataFrame, Broadcast]:
-        context = self._blocks.sparkSession.sparkContext
-        return self._blocks.where(F.col("fit").isin(*self._fits)), context.broadcast(self._fits)
-
-    def _advance(self) -> None:
-        blocks, fits = self._active()
-        if self._layout.blocks == 1:
-            progress = _fused_passes(blocks, fits, self._passes_due())
-        else:
-            progress = _one_pass(blocks, fits, self._layout)
-        for number, payload in progress.collect():
-            fit, news = self._fits[number], pickle.loads(payload)
-            self._fits[number] = replace(news, trees=fit.trees + news.trees, losses=fit.losses + news.losses)
-            if fit.fold is None:
-                self.trees[fit.target] += news.trees
-        fits.destroy()
-
-    def _passes_due(self) -> dict[str, int]:
-        """Per target, the passes that it needs at least, and some to spare if it has been running long."""
-        return {
-            target: last_round(curve, self._settings) - len(curve) + max(self._settings.depth + 1, len(curve) // 6)
-            for target, curve in self.curves.items()
-        }
-
-    def _retire_stopped(self) -> None:
-        for target in {fit.target for fit in self._fits.values()}:
-            folds = [fit.losses for fit in self._fits.values() if fit.target == target and fit.losses]
-            curve = np.mean(folds, axis=0).tolist() if folds else []
-            end = last_round(curve, self._settings)
-            self.curves[target] = curve[:end]
-            if len(curve) >= end:
-                self.trees[target] = self.trees[target][: np.argmin(curve[:end]) + 1]
-                self._fits = {number: fit for number, fit in self._fits.items() if fit.target != target}
-
-    def _store_scores(self) -> None:
-        blocks, fits = self._active()
-        stale, self._blocks = self._blocks, checkpoint(_caught_up(blocks, fits)).persist()
-        stale.unpersist()
-        fits.unpersist()
-        self._fits = {number: replace(fit, trees=[]) for number, fit in self._fits.items()}
+def _boost(blocks: DataFrame, tasks: int, grower: Grower) -> tuple[list[Tree], list[float]]:
+    """The best number of trees of the fit that holds nothing out, and the folds' mean loss after each tree."""
+    blocks, fits, trees, losses = checkpoint(blocks).persist(), [_Fit([grower.seedling(0)])] * grower.fits, [], []
+    try:
+        while len(losses) < last_round(losses, grower.settings):
+            if len(fits[0].finished) == CHECKPOINT_INTERVAL:
+                stale, blocks = blocks, _with_stored_scores(blocks, grower, fits).persist()
+                stale.unpersist()
+                fits = [_Fit(fit.growing) for fit in fits]
+            sums = _one_pass(blocks, tasks, grower, fits)
+            if trees:
+                losses.append(float(np.mean([loss / rows for (loss, rows), *_ in sums if rows])))
+            fits = [fit.advanced(grower, of_fit) for fit, of_fit in zip(fits, sums)]
+            trees += [tree for tree in fits[0].finished if tree.number == len(trees)]
+    finally:
+        blocks.unpersist()
+    return trees[: np.argmin(losses) + 1], losses
+
+
+def train_on_patterns(patterns: DataFrame, predictors: Predictors, settings: Boosting = Boosting()) -> Models:
+    """``train_boosted`` for cases that ``count_patterns`` has counted with the same ``settings``."""
+    ship_package(patterns.sparkSession)
+    vocabulary = learn_vocabulary(patterns, patterns.drop("weight", "per_fold").columns)
+
+    def train(target: str) -> BoostedModel:
+        inputs = predictors[target]
+        bin_counts = tuple(len(vocabulary.values[name]) + 1 for name in inputs)
+        grower = Grower(settings, len(vocabulary.values[target]), bin_counts, tuple(map(vocabulary.is_ordered, inputs)))
+        if grower.classes < 2:
+            return BoostedModel(target, inputs, vocabulary, [], [])
+        blocks, tasks = _pack_blocks(patterns, target, inputs, vocabulary, grower)
+        return BoostedModel(target, inputs, vocabulary, *_boost(blocks, tasks, grower))
+
+    return dict(zip(predictors, run_together(patterns.sparkSession, *[partial(train, name) for name in predictors])))
 
 
 def train_boosted(cases: DataFrame, predictors: Predictors, settings: Boosting = Boosting()) -> Models:
@@ -265,26 +188,4 @@ def train_boosted(cases: DataFrame, predictors: Predictors, settings: Boosting =
     These have a ``row_id`` and otherwise only categories, as text or integers, and no null target.
     A target with fewer than two classes gets a model without trees.
     """
-    ship_package(cases.sparkSession)
-    columns = cases.drop("row_id").columns
-    patterns = materialize(_count_patterns(cases, columns, settings))
-    vocabulary = learn_vocabulary(patterns, columns, predictors)
-
-    fits = {}
-    for target, inputs in predictors.items():
-        bin_counts = tuple(len(vocabulary.values[name]) + 1 for name in inputs)
-        grower = Grower(settings, len(vocabulary.values[target]), bin_counts, tuple(map(vocabulary.is_ordered, inputs)))
-        if grower.classes > 1:
-            for fold in (None, *range(settings.folds)):
-                fits[len(fits)] = _Fit(target, fold, grower, [grower.seedling(0)])
-
-    trees, curves = {}, {}
-    if fits:
-        layout = _choose_layout(patterns, fits)
-        training = _Training(_pack_blocks(patterns, predictors, vocabulary, fits, layout), fits, settings, layout)
-        training.run()
-        trees, curves = training.trees, training.curves
-    return {
-        target: BoostedModel(target, inputs, vocabulary, trees.get(target, []), curves.get(target, []))
-        for target, inputs in predictors.items()
-    }
+    return train_on_patterns(count_patterns(cases, settings), predictors, settings)

@@ -5,18 +5,18 @@ projection of the gradients (Iosipoi and Vakhrushev, "SketchBoost", 2022), so th
 that Spark shuffles are no larger for a thousand classes than for five.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property, lru_cache
+from functools import lru_cache
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-# Gradients are whole multiples of 1 / _UNIT. Their sums are then exact over billions of rows, and the
+# Gradients are whole multiples of 1 / _UNIT. Their sums are then exact over a billion rows, and the
 # trees do not depend on how the rows are partitioned or in which order partial sums arrive.
 _UNIT = float(1 << 20)
-_SKETCH_WIDTH = 5
 _CACHED_SCORES = 1 << 15
 
 # Regularization. Smoothing keeps a category seen once or twice from being sorted to an extreme,
@@ -30,7 +30,10 @@ _MAX_STEP = 10.0
 
 @dataclass(frozen=True)
 class Boosting:
-    """The settings of a boosted model and of the cross-validation that chooses its number of trees."""
+    """The settings of a boosted model and of the cross-validation that chooses its number of trees.
+
+    Whatever the number of classes, a tree's splits are judged on ``sketch_width`` random mixtures of them.
+    """
 
     max_rounds: int = 670
     learning_rate: float = 0.1
@@ -40,6 +43,7 @@ class Boosting:
     seed: int = 7
     folds: int = 5
     patience: int = 50
+    sketch_width: int = 5
 
 
 class Tree(NamedTuple):
@@ -68,52 +72,41 @@ class Sums(NamedTuple):
 
     # Held-out log loss and held-out rows.
     loss: np.ndarray
-    # Curvature and sketched gradients, per inner node and per bin of every predictor.
+    # The cells that hold a row, in ascending order: a cell is one inner node's bin of one predictor.
+    cells: np.ndarray
+    # Curvature and sketched gradients, per cell.
     histograms: np.ndarray
     # Gradient and curvature, per leaf and class of the tree that has reached its depth.
     leaves: np.ndarray
 
-    def plus(self, other: "Sums") -> "Sums":
-        return Sums(*map(np.add, self, other))
+    @classmethod
+    def total(cls, parts: Sequence["Sums"]) -> "Sums":
+        losses, cells, histograms, leaves = zip(*parts)
+        cells, places = np.unique(np.concatenate(cells), return_inverse=True)
+        added = np.stack([np.bincount(places, channel) for channel in np.hstack(histograms)])
+        return cls(sum(losses), cells, added, sum(leaves))
 
 
-@dataclass
-class Block:
-    """Some distinct training rows of one model, with the scores that its first ``rounds`` trees give them."""
+class Block(NamedTuple):
+    """Some distinct training rows of one target. Its size does not depend on the values that only others have."""
 
-    # Per pattern: its hash, the bin of each predictor, and its class.
+    # Per pattern: its hash, its class, and how many of its ads each fold has.
     keys: np.ndarray
-    bins: np.ndarray
     labels: np.ndarray
-    # Per pattern: how many of its ads train the model, and how many test it.
-    weights: np.ndarray
-    held_out: np.ndarray
-    classes: int
-    rounds: int = 0
+    per_fold: np.ndarray
+    # The bins that occur here, numbered through all predictors; per predictor and pattern, its place among them.
+    columns: np.ndarray
+    places: np.ndarray
+    # Per fit, pattern and class.
+    scores: np.ndarray
 
-    @cached_property
-    def scores(self) -> np.ndarray:
-        """A score per row and class. They are made on first use, so a new block travels without them."""
-        return np.zeros((len(self.labels), self.classes), np.float32)
 
-    def chunks(self) -> Iterator[slice]:
-        """The rows, as many at a time as keep their scores in the processor's cache."""
-        step = max(64, _CACHED_SCORES // max(self.classes, 16))
-        return (slice(start, start + step) for start in range(0, len(self.labels), step))
-
-    def catch_up(self, trees: list[Tree]) -> None:
-        """Add the scores of those ``trees`` that are not counted yet."""
-        for tree in trees:
-            if tree.number == self.rounds:
-                leaves = tree.route(self.bins)
-                for rows in self.chunks():
-                    self.scores[rows] += tree.leaves.take(leaves[rows], axis=0)
-                self.rounds += 1
+_BLOCK_TYPES = Block(np.uint64, np.int32, np.float64, np.int64, np.int32, np.float32)
 
 
 @dataclass(frozen=True)
 class Grower:
-    """Grows the trees of one model.
+    """Grows the trees of one target. Fit 0 learns from all rows, and fit n from all but those of fold n - 1.
 
     A tree needs a pass per level and one for its leaves. Several trees are therefore in flight at
     once, each a level deeper than the next, and a pass finishes one of them: a round costs one pass
@@ -125,49 +118,80 @@ class Grower:
     bin_counts: tuple[int, ...]
     ordered: tuple[bool, ...]
 
+    @property
+    def fits(self) -> int:
+        return self.settings.folds + 1
+
+    @property
+    def _offsets(self) -> np.ndarray:
+        return np.cumsum([0, *self.bin_counts])
+
+    def new_block(self, keys: np.ndarray, bins: np.ndarray, labels: np.ndarray, per_fold: np.ndarray) -> Block:
+        """A block before its first tree; ``bins`` has a line per predictor."""
+        columns, places = np.unique(bins + self._offsets[:-1, None], return_inverse=True)
+        scores = np.zeros((self.fits, len(keys), self.classes), np.float32)
+        return Block(*map(np.ndarray.astype, (keys, labels, per_fold, columns, places, scores), _BLOCK_TYPES))
+
+    def load_block(self, buffers: Sequence, new_trees: Sequence[Sequence[Tree]]) -> Block:
+        """A block from its arrays' bytes, with each fit's ``new_trees`` added to its scores."""
+        block = Block(*map(np.frombuffer, buffers, _BLOCK_TYPES))
+        rows = len(block.keys)
+        block = block._replace(
+            per_fold=block.per_fold.reshape(rows, -1),
+            places=block.places.reshape(-1, rows),
+            scores=block.scores.reshape(self.fits, rows, -1).copy(),
+        )
+        bins = self._bins(block)
+        for scores, trees in zip(block.scores, new_trees):
+            for tree in trees:
+                scores += tree.leaves.take(tree.route(bins), axis=0)
+        return block
+
+    def _bins(self, block: Block) -> np.ndarray:
+        return block.columns.take(block.places) - self._offsets[:-1, None]
+
     def seedling(self, number: int) -> Tree:
         """The tree of a round before its first split."""
         return Tree(number, np.empty(0, np.intp), np.empty((0, -(-max(self.bin_counts) // 8)), np.uint8))
 
-    def measure(self, block: Block, growing: list[Tree]) -> Sums:
-        """The sums of one block under the softmax loss."""
-        leaf_count, offsets = 1 << self.settings.depth, np.cumsum([0, *self.bin_counts])
+    def measure(self, block: Block, fit: int, growing: Sequence[Tree]) -> Sums:
+        """The sums of one block for one fit, under the softmax loss."""
+        leaf_count, bins = 1 << self.settings.depth, self._bins(block)
+        held_out = block.per_fold[:, fit - 1] * (fit > 0)
         draws = [_draw(self, tree.number) for tree in growing]
         sketches = np.vstack([draw.sketch for draw in draws])
+        samples = sample_rows(
+            block.keys, block.per_fold.sum(axis=1) - held_out, self.settings.row_share, [draw.salt for draw in draws]
+        )
         # Rows go in the order of the oldest tree's leaves, so that a chunk adds to only a few of them.
-        leaf = growing[0].route(block.bins).astype(np.uint16)
-        order = np.argsort(leaf, kind="stable")
-        leaf, bins = leaf[order], block.bins.take(order, axis=1)
-        keys, expected = block.keys[order], block.weights[order] * self.settings.row_share
-        samples = [draw.sample(keys, expected) for draw in draws]
+        leaf = growing[0].route(bins).astype(np.uint16)
+        order, step = np.argsort(leaf, kind="stable"), max(64, _CACHED_SCORES // max(self.classes, 16))
 
         loss, leaves = 0.0, np.zeros((2, leaf_count, self.classes))
         curvatures, sketched = np.empty(len(order), np.float32), np.empty((len(sketches), len(order)), np.float32)
-        for chunk in block.chunks():
-            rows = order[chunk]
-            losses, gradient, curvature = _derivatives(block.scores.take(rows, axis=0), block.labels[rows])
-            loss += losses @ block.held_out[rows]
-            curvatures[chunk], sketched[:, chunk] = curvature.sum(axis=1), sketches @ gradient.T
-            reached = np.unique(leaf[chunk])
-            membership = (reached[:, None] == leaf[chunk]) * samples[0][chunk]
+        for rows in np.split(order, range(step, len(order), step)):
+            losses, gradient, curvature = _derivatives(block.scores[fit].take(rows, axis=0), block.labels[rows])
+            loss += losses @ held_out[rows]
+            curvatures[rows], sketched[:, rows] = curvature.sum(axis=1), sketches @ gradient.T
+            reached = np.unique(leaf[rows])
+            membership = (reached[:, None] == leaf[rows]) * samples[0][rows]
             leaves[:, reached] += membership @ gradient.astype(float), membership @ curvature.astype(float)
 
-        histograms = np.zeros((1 + len(draws[0].sketch), (leaf_count - 1) * offsets[-1]))
+        cells, histograms = [], []
         for tree, draw, sample, gradients in zip(growing, draws, samples, np.split(sketched, len(draws))):
             if len(tree.predictors) < leaf_count - 1:
-                rows = np.flatnonzero(sample > 0)
-                sampled_bins = bins.take(rows, axis=1)
-                channels = np.vstack([curvatures.take(rows), gradients.take(rows, axis=1)]) * sample.take(rows)
-                node_starts = (tree.route(sampled_bins) + len(tree.predictors)) * offsets[-1]
-                for predictor in draw.predictors:
-                    cells = node_starts + sampled_bins[predictor]
-                    for histogram, channel in zip(histograms[:, offsets[predictor] :], channels):
-                        np.add.at(histogram, cells, channel)
-        return Sums(np.array([loss / _UNIT, block.held_out.sum()]), histograms, leaves)
-
-    def grow(self, growing: list[Tree], sums: Sums) -> list[Tree]:
+                here = tree.route(bins) * len(block.columns) + block.places[draw.predictors]
+                occupied = np.flatnonzero(np.bincount(here[:, sample > 0].ravel()))
+                channels = np.tile(np.vstack([curvatures, gradients]) * sample, len(draw.predictors))
+                histograms.append([np.bincount(here.ravel(), channel).take(occupied) for channel in channels])
+                node, place = np.divmod(occupied, len(block.columns))
+                cells.append((node + len(tree.predictors)) * self._offsets[-1] + block.columns[place])
+        held_out_loss = np.array([loss / _UNIT, held_out.sum()])
+        return Sums(held_out_loss, np.hstack(cells[::-1]), np.hstack(histograms[::-1]), leaves)
+
+    def grow(self, growing: Sequence[Tree], sums: Sums) -> list[Tree]:
         """The trees after a pass: one level deeper each, or with their leaves if they had their depth."""
-        predictors, rights = self._best_splits(sums.histograms)
+        predictors, rights = self._best_splits(sums.cells, sums.histograms / _UNIT)
         gradient, curvature = sums.leaves / _UNIT
         # All classes step at once, which Friedman's factor (K - 1) / K makes up for.
         steps = -gradient / (curvature * self.classes / (self.classes - 1) + _L2_PENALTY)
@@ -183,12 +207,10 @@ class Grower:
 
         return [grown(tree) for tree in growing]
 
-    def _best_splits(self, histograms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _best_splits(self, cells: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """``predictors`` and ``rights`` for every inner node. A *run* is one node's occupied bins of one predictor."""
-        node_count, offsets = (1 << self.settings.depth) - 1, np.cumsum([0, *self.bin_counts])
+        node_count, offsets = (1 << self.settings.depth) - 1, self._offsets
         predictors, rights = np.full(node_count, -1), np.zeros((node_count, max(self.bin_counts)), bool)
-        cells = np.flatnonzero(histograms.any(axis=0))
-        sums = histograms.take(cells, axis=1) / _UNIT
         node, column = np.divmod(cells, offsets[-1])
         predictor = np.searchsorted(offsets, column, side="right") - 1
         _, starts, run = np.unique(node * len(offsets) + predictor, return_index=True, return_inverse=True)
@@ -218,23 +240,46 @@ class Grower:
 class _Draw(NamedTuple):
     """A tree's random choices, which every task makes alike."""
 
-    multiplier: np.uint32
+    salt: np.uint64
     predictors: np.ndarray
     sketch: np.ndarray
 
-    def sample(self, keys: np.ndarray, expected: np.ndarray) -> np.ndarray:
-        """How many of each pattern's rows the tree learns from: ``expected``, rounded up or down by its hash."""
-        return np.floor(expected + (keys * self.multiplier) * 2.0**-32)
-
 
-@lru_cache(maxsize=64)
+@lru_cache(maxsize=256)
 def _draw(grower: Grower, number: int) -> _Draw:
     random, count = np.random.default_rng([grower.settings.seed, number]), len(grower.bin_counts)
-    multiplier = random.integers(2**32, dtype=np.uint32) | np.uint32(1)
+    salt = random.integers(2**64, dtype=np.uint64)
     predictors = random.permutation(count)[: max(1, int(count * grower.settings.predictor_share))]
-    few = grower.classes <= _SKETCH_WIDTH
-    sketch = np.eye(grower.classes) if few else random.choice([-1, 1], (_SKETCH_WIDTH, grower.classes))
-    return _Draw(multiplier, predictors, sketch.astype(np.float32))
+    # Small whole weights keep a row's sketched gradient exact in single precision.
+    sketch = random.integers(-4, 5, (grower.classes, grower.settings.sketch_width)).T
+    return _Draw(salt, predictors, sketch.astype(np.float32))
+
+
+@lru_cache(maxsize=4096)
+def _binomial_steps(trials: int, chance: float) -> tuple[int, np.ndarray]:
+    """The least count that a 32-bit draw can give, and the draws at which the count goes up by one."""
+    mean, reach = trials * chance, 8 * math.sqrt(trials * chance * (1 - chance)) + 16
+    counts = np.arange(max(0, int(mean - reach)), min(trials, int(mean + reach)) + 1)
+    logs = np.cumsum(np.log([1, *((trials - counts[:-1]) / counts[1:] * chance / (1 - chance))]))
+    cumulative = np.cumsum(np.exp(logs - logs.max()))
+    return counts[0], np.rint(cumulative[:-1] / cumulative[-1] * 2**32).astype(np.int64)
+
+
+def sample_rows(keys: np.ndarray, weights: np.ndarray, share: float, salts: Sequence[np.uint64]) -> np.ndarray:
+    """Per salt and pattern, how many of its ``weights`` rows a tree learns from, each with the chance ``share``.
+
+    The count is binomial, and is drawn by the pattern's hash, so it is the same in whichever block the pattern lies.
+    """
+    if share >= 1:
+        return np.tile(weights, (len(salts), 1))
+    distinct, kinds = np.unique(weights, return_inverse=True)
+    least, steps = zip(*(_binomial_steps(int(weight), share) for weight in distinct))
+    # The steps of all weights stand in one table, each weight's in a range of its own.
+    lengths = np.array(list(map(len, steps)))
+    table = np.concatenate(steps) + np.repeat(np.arange(len(steps)) << 33, lengths)
+    uniform = ((np.array(salts)[:, None] | 1) * keys >> 32).astype(np.int64)
+    origins = np.array(least) - (np.cumsum(lengths) - lengths)
+    return (origins[kinds] + np.searchsorted(table, (kinds << 33) + uniform, "right")).astype(float)
 
 
 def _derivatives(scores: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

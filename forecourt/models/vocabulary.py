@@ -1,6 +1,6 @@
 """The values that a model knows, per column. They travel with the model, so scoring needs no join."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,8 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-MAX_VALUES = 20_000
-
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -35,23 +33,16 @@ class Vocabulary:
         return np.asarray(places.fill_null(-1), dtype=np.intp) + 1
 
 
-def learn_vocabulary(patterns: DataFrame, columns: Sequence[str], targets: Iterable[str]) -> Vocabulary:
-    """The values of ``columns`` in a table whose rows each stand for ``weight`` ads.
-
-    At most ``MAX_VALUES`` are kept. Every class of the ``targets`` must be among them; if predictors
-    have more values than that, their rarest ones share the bin for unknown values.
-    """
-    counts = (
-        patterns.unpivot("weight", [F.col(name).cast("string").alias(name) for name in columns], "name", "value")
+def learn_vocabulary(patterns: DataFrame, columns: Sequence[str]) -> Vocabulary:
+    """Every value of the category ``columns``, however rare. They are part of the model: a split has a bit for each."""
+    distinct = (
+        patterns.unpivot([], [F.col(name).cast("string").alias(name) for name in columns], "name", "value")
         .where(F.col("value").isNotNull())
-        .groupBy("name", "value", F.col("name").isin(*targets).alias("is_class"))
-        .agg(F.sum("weight").alias("weight"))
+        .distinct()
+        .toArrow()
     )
-    rows = counts.orderBy(F.desc("is_class"), F.desc("weight"), "name", "value").take(MAX_VALUES + 1)
-    if len(rows) > MAX_VALUES and rows.pop().is_class:
-        raise ValueError(f"the targets have more than {MAX_VALUES} classes, which is free text and no category")
     values = {}
     for name in columns:
         parse = int if isinstance(patterns.schema[name].dataType, IntegralType) else str
-        values[name] = sorted(parse(row.value) for row in rows if row.name == name)
+        values[name] = sorted(map(parse, distinct.filter(pc.field("name") == name)["value"].to_pylist()))
     return Vocabulary(values)

@@ -7,10 +7,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from forecourt.models import boosting, vocabulary
+from forecourt.models import boosting, trees
 from forecourt.models.boosted_model import feature_importance, load_models, save_models
 from forecourt.models.boosting import last_round, train_boosted
-from forecourt.models.trees import Boosting
+from forecourt.models.trees import Boosting, Grower, sample_rows
 from forecourt.runtime import local_table
 
 SCHEMA = "row_id bigint, model string, year int, noise string, shape string, age string"
@@ -75,9 +75,7 @@ def test_the_first_tree_has_the_newton_step_in_its_leaves(spark):
     np.testing.assert_allclose(model.scores(batch([rows[0], rows[-1]])), expected, rtol=1e-6)
 
 
-def test_many_blocks_and_lost_caches_give_the_same_trees_as_one_block(spark, cases, scattered, monkeypatch):
-    settings = Boosting(max_rounds=6, depth=3)
-    whole = train_boosted(cases, TASKS, settings)
+def test_many_blocks_and_lost_caches_give_the_same_trees(spark, cases, models, scattered, monkeypatch):
     one_pass = boosting._one_pass
 
     def after_losing_the_cache(*arguments):
@@ -85,15 +83,45 @@ def test_many_blocks_and_lost_caches_give_the_same_trees_as_one_block(spark, cas
         return one_pass(*arguments)
 
     monkeypatch.setattr(boosting, "BLOCK_ROWS", 300)
-    monkeypatch.setattr(boosting, "CHECKPOINT_INTERVAL", 3)
-    monkeypatch.setattr(boosting, "TASKS_PER_CORE", 7)
+    monkeypatch.setattr(boosting, "CHECKPOINT_INTERVAL", 7)
+    monkeypatch.setattr(boosting, "MIN_TASKS", 4)
     monkeypatch.setattr(boosting, "FAN_IN", 2)
+    monkeypatch.setattr(boosting, "MAX_COLLECTED_SUMS", 2)
     monkeypatch.setattr(boosting, "_one_pass", after_losing_the_cache)
-    divided = train_boosted(cases.repartition(5), TASKS, settings)
+    divided = train_boosted(cases.repartition(5), TASKS, Boosting(max_rounds=24))
 
-    for target in TASKS:
-        assert divided[target].losses == whole[target].losses
-        np.testing.assert_equal(divided[target].trees, whole[target].trees)
+    for target, model in divided.items():
+        assert model.losses == models[target].losses[:24]
+        np.testing.assert_equal(model.trees, models[target].trees[: len(model.trees)])
+
+
+def test_no_task_holds_the_whole_training_table(cases, monkeypatch):
+    shares, one_pass = {}, boosting._one_pass
+
+    def recording(blocks, *arguments):
+        sizes = blocks.selectExpr("spark_partition_id() AS task", "length(keys) AS size").groupBy("task").sum("size")
+        shares.update(map(tuple, sizes.collect()))
+        return one_pass(blocks, *arguments)
+
+    monkeypatch.setattr(boosting, "_one_pass", recording)
+    train_boosted(cases, {"age": TASKS["age"]}, Boosting(max_rounds=1, depth=1))
+    assert max(shares.values()) < 0.6 * sum(shares.values())
+
+
+@pytest.mark.parametrize("weight", [0, 1, 7, 1000, 10**9])
+def test_a_pattern_is_sampled_binomially_from_tree_to_tree(weight):
+    salts = np.random.default_rng(1).integers(2**64, size=4000, dtype=np.uint64)
+    keys = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B8], np.uint64)
+    counts = sample_rows(keys, np.array([weight, 3.0]), 0.8, salts)[:, 0]
+    assert abs(counts.mean() - 0.8 * weight) <= 0.03 * math.sqrt(weight)
+    assert counts.var() == pytest.approx(0.16 * weight, rel=0.1)
+    assert 0 <= counts.min() and counts.max() <= weight
+    assert (sample_rows(keys[:1], np.array([weight]), 0.8, salts)[:, 0] == counts).all()
+
+
+def test_splits_are_judged_alike_for_any_number_of_classes():
+    five, six = (trees._draw(Grower(Boosting(), classes, (3, 3), (False, False)), 0).sketch for classes in (5, 6))
+    np.testing.assert_array_equal(five, six[:, :5])
 
 
 def test_unknown_and_missing_values_are_scored(models):
@@ -130,11 +158,10 @@ def test_hardly_any_rows_still_give_a_model(spark, count):
     assert not rows or set(model.predict(batch(rows)).to_pylist()) <= set(model.classes)
 
 
-def test_the_vocabulary_bound_spares_classes_or_fails(cases, monkeypatch):
-    settings = Boosting(max_rounds=2)
-    monkeypatch.setattr(vocabulary, "MAX_VALUES", 14)
-    known = train_boosted(cases, TASKS, settings)["shape"].vocabulary.values
-    assert (len(known["shape"]), known["model"], known["year"]) == (9, ["model 0"], [])
-    monkeypatch.setattr(vocabulary, "MAX_VALUES", 10)
-    with pytest.raises(ValueError, match="more than 10 classes"):
-        train_boosted(cases, TASKS, settings)
+def test_a_signal_in_the_rarest_of_fifty_thousand_values_is_learned(spark):
+    common = spark.range(49_000 * 6).selectExpr("id row_id", "concat('common ', id % 49000) model", "'x' shape")
+    rare = spark.range(1_000 * 4).selectExpr("-1 - id", "concat('rare ', id % 1000)", "if(id % 2 = 0, 'y', 'z')")
+    model = train_boosted(common.union(rare), {"shape": ("model",)}, Boosting(max_rounds=3, depth=2))["shape"]
+    assert len(model.vocabulary.values["model"]) == 50_000
+    names = pa.record_batch({"model": [f"rare {number}" for number in range(1000)] + ["common 7"]})
+    assert model.predict(names).to_pylist() == ["y", "z"] * 500 + ["x"]
