@@ -97,10 +97,10 @@ class _JoinedCatalog:
         def substrings(size: int) -> Column:
             return F.transform(starts, lambda start: F.substr("_text", start, F.lit(size)))
 
-        prefixes = F.array_distinct(F.concat(*map(substrings, _PREFIX_LENGTHS)))
+        prefixes = F.explode(F.array_distinct(F.concat(*map(substrings, _PREFIX_LENGTHS)))).alias("prefix")
+        # Nearly every text has the commonest letters and pairs of letters.
         found = (
-            texts.select("_text_id", F.explode(prefixes).alias("prefix"))
-            .join(self._by_prefix, "prefix")
+            salted_join(texts.select("_text_id", prefixes), self._by_prefix, ["prefix"], ["_text_id"], "inner")
             .join(texts, "_text_id")
             .where(F.contains("_text", "mention.name"))
             .groupBy("_text_id")

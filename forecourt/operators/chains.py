@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from forecourt.operators.joins import lookup, salted_join
 from forecourt.runtime import materialize
 
 # A site with at most this many pages is walked inside one row. Larger ones are walked by joins.
@@ -25,10 +26,10 @@ def walk_sites(pages: DataFrame) -> DataFrame:
         .agg(F.collect_list("page").alias("pages"), (F.count("*") > SMALL_SITE_PAGES).alias("is_large"))
     )
     chains = _walk_in_rows(sites.where(~F.col("is_large")))
-    large_sites = sites.where("is_large")
+    large_sites = sites.where("is_large").select("seed_url")
     if large_sites.isEmpty():
         return chains
-    return chains.unionByName(_walk_by_doubling(pages.join(large_sites, "seed_url", "left_semi")))
+    return chains.unionByName(_walk_by_doubling(lookup(pages, large_sites, ["seed_url"], ["url"], "inner")))
 
 
 def _walk_in_rows(sites: DataFrame) -> DataFrame:
@@ -53,16 +54,17 @@ def _walk_by_doubling(pages: DataFrame) -> DataFrame:
     """Pointer doubling, in which no task holds a chain and a million pages take twenty joins.
 
     While the first ``stride`` pages of every chain are numbered and ``next_url`` points ``stride``
-    pages ahead, one self-join doubles both.
+    pages ahead, one self-join doubles both. It is salted, as any number of pages may lead to one.
     """
     first = F.when(F.col("url") == F.col("seed_url"), 1)
     links = materialize(pages.select("url", "next_url", first.alias("page_no")))
     stride = 1
     while not links.where(F.col("page_no") == stride).isEmpty():
-        jumps = links.alias("here").join(links.alias("ahead"), F.col("here.next_url") == F.col("ahead.url"))
-        skip = F.struct("here.url", "ahead.next_url", F.lit(None).alias("page_no"))
-        number = (F.col("here.page_no") + stride).alias("page_no")
-        arrive = F.struct("ahead.url", F.lit(None).alias("next_url"), number)
+        ahead = links.select(F.col("url").alias("next_url"), F.col("next_url").alias("beyond"))
+        jumps = salted_join(links, ahead, ["next_url"], ["url"], "inner")
+        skip = F.struct("url", F.col("beyond").alias("next_url"), F.lit(None).alias("page_no"))
+        number = (F.col("page_no") + stride).alias("page_no")
+        arrive = F.struct(F.col("next_url").alias("url"), F.lit(None).alias("next_url"), number)
         links = materialize(
             jumps.select(F.inline(F.array(skip, arrive)))
             .unionByName(links.drop("next_url").dropna(), allowMissingColumns=True)
