@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.plans.outputs import write_quarantine, write_report
-from forecourt.runtime import scratch_folder
+from forecourt.runtime import materialize, scratch_folder
 from forecourt.sources import exports
 from forecourt.sources.exports import ExportLayout
 from forecourt.sources.tables import read_spread
@@ -13,9 +13,9 @@ from forecourt.sources.tables import read_spread
 
 def validate_exports(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Check every file in the ``csv_exports`` table, quarantine what is bad, and report per file."""
-    deliveries = read_spread(spark, source, "csv_exports")
-    write_quarantine(exports.bad_records(exports.check_files(deliveries)), output, "exports")
-    return write_report(exports.validation_report(deliveries), output, "exports")
+    checked = materialize(exports.check_deliveries(read_spread(spark, source, "csv_exports")))
+    write_quarantine(exports.bad_records(checked), output, "exports")
+    return write_report(exports.validation_report(checked), output, "exports")
 
 
 def land_exports(spark: SparkSession, source: str, layout: ExportLayout) -> str:
@@ -29,6 +29,6 @@ def scan_landing(
     spark: SparkSession, landing: str, output: str, layout: ExportLayout, keep: Sequence[str] = ("file_id",)
 ) -> DataFrame:
     """The good records of a landing folder as typed columns; the rest goes to the quarantine."""
-    checked = exports.check_files(exports.read_landing(spark, layout, landing))
+    checked = materialize(exports.check_files(exports.read_landing(spark, layout, landing)))
     write_quarantine(exports.bad_records(checked), output, f"{layout.kind}_exports")
     return exports.good_records(checked, layout, keep)

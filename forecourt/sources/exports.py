@@ -12,16 +12,15 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.text import to_decimal, to_integer
 from forecourt.operators.joins import salted_join
-from forecourt.runtime import local_table, materialize
 from forecourt.schemas import FUEL_ECONOMY, RAW_ADS, Schema, ddl
 from forecourt.sources.csv_folders import QUOTING, read_csv, write_csv
-from forecourt.sources.files import children
 
 # Field values that stand for a missing value.
 NULL_TOKENS = ("", "N/A", "n/a", "NA", "NULL", "null", "NaN", "nan")
 
 # The records of a larger file are shared among all tasks before they are parsed.
 LARGE_FILE_BYTES = 4 << 20
+LANDING_FOLDERS = 32
 
 # A quote opens only at the start of a field. All quantifiers are possessive, so that matching
 # takes linear time and no stack however long a text is.
@@ -93,20 +92,31 @@ def read_export(spark: SparkSession, layout: ExportLayout, folder: str) -> DataF
 
 
 def land_exports(exports: DataFrame, layout: ExportLayout, landing: str) -> None:
-    """Lay out the stored exports of one kind as files, ``<landing>/file_id=<id>/<file>``, in a new folder."""
-    contents = exports.where(F.col("kind") == layout.kind).select("file_id", "content")
+    """Lay out the stored exports of one kind as a file each, in ``LANDING_FOLDERS`` folders under the new ``landing``.
+
+    Spark chooses the files' names, so each file states its id in a first line of its own.
+    """
+    contents = exports.where(F.col("kind") == layout.kind).select(
+        F.pmod(F.xxhash64("file_id"), F.lit(LANDING_FOLDERS)).alias("shelf"),
+        F.concat_ws("\n", F.format_string("#file_id=%d", "file_id"), "content"),
+    )
     # The writer ends every row with a separator. CRLF is the one that changes no record.
-    contents.write.partitionBy("file_id").text(landing, lineSep="\r\n")
+    contents.write.option("maxRecordsPerFile", 1).partitionBy("shelf").text(landing, lineSep="\r\n")
 
 
 def read_landing(spark: SparkSession, layout: ExportLayout, landing: str) -> DataFrame:
-    """One row of ``file_id``, ``content``, ``file_size`` and ``kind`` per file of a landing folder."""
-    schema = "content string, file_id bigint"
-    if any(name.startswith("file_id=") for name in children(spark, landing)):
-        contents = spark.read.schema(schema).text(landing, wholetext=True).select("*", "_metadata.file_size")
-    else:
-        contents = local_table(spark, [], f"{schema}, file_size bigint")
-    return contents.withColumn("kind", F.lit(layout.kind))
+    """One row of ``file_id``, ``content``, ``file_size`` and ``kind`` per file anywhere under ``landing``.
+
+    A file's id is in a first line ``#file_id=<id>``, or else in its path as ``file_id=<id>``.
+    """
+    label = r"\A#file_id=(-?[0-9]+)\r?\n"
+    ids = [F.regexp_extract("value", label, 1), F.regexp_extract("_metadata.file_path", r".*file_id=(-?[0-9]+)", 1)]
+    return spark.read.text(landing, wholetext=True, recursiveFileLookup=True).select(
+        F.coalesce(*[found.try_cast("bigint") for found in ids]).alias("file_id"),
+        F.regexp_replace("value", label, "").alias("content"),
+        "_metadata.file_size",
+        F.lit(layout.kind).alias("kind"),
+    )
 
 
 def _by_kind(test: Callable[[ExportLayout, Column], Column], record: Column) -> Column:
@@ -176,19 +186,21 @@ def delivery_key() -> Column:
     return F.unhex(F.sha2(F.concat_ws(":", F.sha2("file_name", 256), "content"), 256)).alias("delivery")
 
 
-def validation_report(exports: DataFrame) -> DataFrame:
-    """Per file, its status, its counts of good and bad records, and whether it repeats an earlier file."""
-    good = F.size(F.array_remove("records.good", False)).cast("bigint")
-    deliveries = exports.select("*", delivery_key(), F.col("content").isNotNull().alias("has_content"))
-    report = materialize(
-        check_files(deliveries).select(
-            "file_id",
-            "status",
-            good.alias("good_records"),
-            (F.size("records") - good).alias("bad_records"),
-            "delivery",
-            "has_content",
-        )
+def check_deliveries(exports: DataFrame) -> DataFrame:
+    """``check_files``, keeping what ``validation_report`` needs to know about the content."""
+    return check_files(exports.select("*", delivery_key(), F.col("content").isNotNull().alias("has_content")))
+
+
+def validation_report(checked: DataFrame) -> DataFrame:
+    """Per checked delivery, its status, its counts of good and bad records, and whether it repeats an earlier file."""
+    verdicts = F.col("records.good")
+    report = checked.select(
+        "file_id",
+        "status",
+        F.size(F.array_remove(verdicts, False)).cast("bigint").alias("good_records"),
+        F.size(F.array_remove(verdicts, True)).cast("bigint").alias("bad_records"),
+        "delivery",
+        "has_content",
     )
     firsts = report.groupBy("delivery").agg(F.min("file_id").alias("first_file_id"))
     redelivered = F.col("has_content") & (F.col("first_file_id") < F.col("file_id"))
