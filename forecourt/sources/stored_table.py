@@ -23,12 +23,19 @@ class _Part(NamedTuple):
     is_snapshot: bool
     name: str
 
+    @classmethod
+    def named(cls, name: str) -> "_Part":
+        return cls(int(name.split("-")[1]), name.startswith("snapshot"), name)
+
 
 class StoredTable:
     """A table in ``folder`` with one writer, which applies batches in ascending order of their numbers.
 
     ``merge`` reduces any set of rows to one per key, and must give the same rows however they are
     grouped or repeated. It runs on each batch and again on reading. Without it, batches are appended.
+
+    A table that is merged, or that has a ``sort_key`` to look rows up by, is compacted every so many batches.
+    Its snapshots are sorted by that key, so that ``read_around`` can skip most of their files.
     """
 
     def __init__(
@@ -38,9 +45,11 @@ class StoredTable:
         schema: Schema,
         merge: Callable[[DataFrame], DataFrame] | None = None,
         compact_every: int = 64,
+        sort_key: str | None = None,
     ):
         self._spark, self._folder, self._schema = spark, folder, schema
-        self._merge, self._compact_every = merge, compact_every
+        self._merge, self._compact_every, self._sort_key = merge, compact_every, sort_key
+        self._listed: list[_Part] | None = None
 
     def batches(self) -> list[int]:
         """The numbers of the batches that are done."""
@@ -55,7 +64,7 @@ class StoredTable:
             raise ValueError(f"batch {batch} cannot follow batch {done[-1]} in {self._folder}")
         typed = rows.select(*[F.col(name).cast(kind) for name, kind in self._schema.items()])
         self._write(f"batch-{batch}", self._merged(typed))
-        if self._merge and len(self._live_parts()) > self._compact_every:
+        if (self._merge or self._sort_key) and len(self._live_parts()) > self._compact_every:
             self.compact()
 
     def read(self) -> DataFrame:
@@ -63,6 +72,11 @@ class StoredTable:
         live = self._live_parts()
         return self._merged(self._scan(live)) if len(live) > 1 else self._scan(live)
 
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The part of the table whose sort keys lie between the lowest and the highest that ``rows`` have."""
+        lowest, highest = rows.agg(F.min(self._sort_key), F.max(self._sort_key)).first()
+        return self.read().where(F.col(self._sort_key).between(F.lit(lowest), F.lit(highest)))
+
     def read_batches(self, batches: Container[int]) -> DataFrame:
         """The rows that some of the batches brought, as they were written."""
         return self._scan([part for part in self._parts() if part.batch in batches and not part.is_snapshot])
@@ -71,7 +85,8 @@ class StoredTable:
         """Write the table as one snapshot, which readers then use in place of the batches before it."""
         live = self._live_parts()
         if len(live) > 1:
-            self._write(f"snapshot-{live[-1].batch}", self.read())
+            rows = self.read().orderBy(self._sort_key) if self._sort_key else self.read()
+            self._write(f"snapshot-{live[-1].batch}", rows)
 
     def unused_folders(self) -> list[str]:
         """The folders that a snapshot has replaced or that were never finished. They can go after a complete run."""
@@ -88,11 +103,16 @@ class StoredTable:
     def _write(self, label: str, rows: DataFrame) -> None:
         name = f"{label}-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self._folder}/{name}")
+        # If recording fails, nobody knows whether it took effect, and the folder has to be listed again.
+        earlier, self._listed = self._parts(), None
         files.create(self._spark, f"{self._folder}/_done/{name}")
+        self._listed = [*earlier, _Part.named(name)]
 
     def _parts(self) -> list[_Part]:
-        names = files.children(self._spark, f"{self._folder}/_done")
-        return sorted(_Part(int(name.split("-")[1]), name.startswith("snapshot"), name) for name in names)
+        """The finished folders. They are listed once, since every later one is written through this object."""
+        if self._listed is None:
+            self._listed = sorted(map(_Part.named, files.children(self._spark, f"{self._folder}/_done")))
+        return self._listed
 
     def _live_parts(self) -> list[_Part]:
         parts = self._parts()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.runtime import spread
+from forecourt.runtime import materialize, spread
 from forecourt.schemas import RAW_ADS
 from forecourt.sources.exports import AD_EXPORT, bad_records, check_files, delivery_key, good_records
 from forecourt.sources.stored_table import StoredTable
@@ -22,14 +22,15 @@ def stream_csv_ingest(
     A ledger of digests recognizes a file that is delivered again, however much later.
     """
     folder = f"{output}/ingested_ads"
-    ledger = StoredTable(spark, f"{folder}/ledger", _LEDGER)
+    ledger = StoredTable(spark, f"{folder}/ledger", _LEDGER, sort_key="delivery")
     quarantine = StoredTable(spark, f"{folder}/quarantine", _QUARANTINE)
     ads = StoredTable(spark, f"{folder}/table", {"file_name": "string", **RAW_ADS})
 
     def ingest(deliveries: DataFrame, batch: int) -> None:
         firsts = deliveries.groupBy(delivery_key()).agg(F.min("file_id").alias("file_id"))
         ledger.apply(firsts.join(ledger.read(), "delivery", "left_anti"), batch)
-        checked = check_files(spread(deliveries).join(ledger.read_batches([batch]), "file_id", "left_semi"))
+        new_files = spread(deliveries).join(ledger.read_batches([batch]), "file_id", "left_semi")
+        checked = materialize(check_files(new_files))
         quarantine.apply(bad_records(checked), batch)
         ads.apply(good_records(checked, AD_EXPORT, ["file_name"]), batch)
 

@@ -33,19 +33,19 @@ def stream_ad_details(
 ) -> DataFrame:
     """Keep a stored table of every usable card with the details on its ad's current page."""
     folder = f"{output}/paired_cards"
-    cards = StoredTable(spark, f"{folder}/cards", _CARDS)
-    details = StoredTable(spark, f"{folder}/details", _DETAILS, partial(_newest, keys=["ad_url"]))
+    cards = StoredTable(spark, f"{folder}/cards", _CARDS, sort_key="ad_url")
+    details = StoredTable(spark, f"{folder}/details", _DETAILS, partial(_newest, keys=["ad_url"]), sort_key="ad_url")
     paired = StoredTable(spark, f"{folder}/table", _CARDS | _DETAILS, partial(_newest, keys=CARD_KEY))
 
     def pair(pages: DataFrame, batch: int) -> None:
         pages = spread(pages)
         cards.apply(listing_cards(parse_result_pages(pages.where("is_result"))), batch)
         details.apply(current_details(parse_ad_pages(pages.where("not is_result"))), batch)
-        # Stored rows are scanned, but only those that share a URL with this batch go any further.
+        # Only stored files with URLs in this batch's range are read, and only rows with its URLs go any further.
         new_cards, new_details = cards.read_batches([batch]), details.read_batches([batch])
-        linked = details.read().join(new_cards.select("ad_url").distinct(), "ad_url", "left_semi")
+        linked = details.read_around(new_cards).join(new_cards.select("ad_url").distinct(), "ad_url", "left_semi")
         # An older fetch that comes late is paired too, and then loses to the row that the table has.
-        refreshed = lookup(cards.read_batches(range(batch)), new_details, ["ad_url"], CARD_KEY, "inner")
+        refreshed = lookup(cards.read_around(new_details), new_details, ["ad_url"], CARD_KEY, "inner")
         paired.apply(join_ad_details(new_cards, linked).unionByName(refreshed), batch)
 
     results, ads = (
