@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.features import FEATURES, IMPUTERS, Predictors, features_except
-from forecourt.models.boosted_model import BoostedModel
+from forecourt.models.boosted_model import BoostedModel, feature_importance
 from forecourt.models.boosting import train_boosted
 from forecourt.models.linear_svm import LinearModel, train_linear_svm
 from forecourt.models.neighbors import knn_outcomes, knn_predictions
@@ -122,24 +122,38 @@ def linear_svm_classifier(ads: DataFrame, target: str) -> DataFrame:
     return cases.decoded(predict_rows(cases.rows, models, "row_id"), target)
 
 
-def _compare(ads: DataFrame, predictors: Predictors, settings: Boosting, held_out: Column, scored: Column) -> DataFrame:
+class Evaluation(NamedTuple):
+    """The ``scores`` of some models, and the ``importance`` of the predictors in the boosted ones."""
+
+    scores: DataFrame
+    importance: DataFrame
+
+
+def _compare(
+    ads: DataFrame, predictors: Predictors, settings: Boosting, held_out: Column, scored: Column
+) -> Evaluation:
     """Each classifier's ``accuracy`` on the ``scored`` complete cases, after training on all not ``held_out``."""
     cases, coded = complete_cases(ads), code_cases(ads, ~held_out)
     marked, tested = coded.rows.withColumn("held_out", held_out), coded.rows.where(scored)
-    training, coded_training = cases.where(~held_out), coded.rows.where(~held_out)
+    boosted, votes, linear = run_together(
+        ads.sparkSession,
+        lambda: train_boosted(cases.where(~held_out), predictors, settings),
+        lambda: materialize(knn_outcomes(marked, tested, coded.scales, predictors)),
+        lambda: train_linear_svm(coded.rows.where(~held_out), coded.scales, predictors),
+    )
     trials = {
-        "boosted_trees": lambda: outcomes(cases.where(scored), train_boosted(training, predictors, settings)),
-        "knn": lambda: knn_outcomes(marked, tested, coded.scales, predictors),
-        "linear_svm": lambda: outcomes(tested, train_linear_svm(coded_training, coded.scales, predictors)),
+        "boosted_trees": outcomes(cases.where(scored), boosted),
+        "knn": votes,
+        "linear_svm": outcomes(tested, linear),
     }
-    results = run_together(ads.sparkSession, *trials.values())
-    scores = [accuracy(result).withColumn("classifier", F.lit(name)) for name, result in zip(trials, results)]
-    return reduce(DataFrame.unionByName, scores).select(
+    scores = [accuracy(result).withColumn("classifier", F.lit(name)) for name, result in trials.items()]
+    report = reduce(DataFrame.unionByName, scores).select(
         "target", "classifier", "train_rows", "classes", "majority_share", "accuracy"
     )
+    return Evaluation(report, feature_importance(ads.sparkSession, boosted))
 
 
-def compare_models(ads: DataFrame, targets: Sequence[str] = FEATURES, settings: Boosting = COMPARISON) -> DataFrame:
+def compare_models(ads: DataFrame, targets: Sequence[str] = FEATURES, settings: Boosting = COMPARISON) -> Evaluation:
     """The training ``accuracy`` of each ``classifier`` on each of the ``targets``."""
     return _compare(ads, _from_the_rest(*targets), settings, held_out=F.lit(False), scored=F.lit(True))
 
@@ -147,6 +161,6 @@ def compare_models(ads: DataFrame, targets: Sequence[str] = FEATURES, settings:
 def compare_models_held_out(
     ads: DataFrame, targets: Sequence[str] = tuple(IMPUTERS), settings: Boosting = COMPARISON
 ) -> DataFrame:
-    """The same comparison on cases that no classifier has seen, where memorizing rows earns nothing."""
-    scores = _compare(ads, _from_the_rest(*targets), settings, held_out=is_held_out(), scored=is_held_out())
-    return scores.withColumnRenamed("train_rows", "held_out_rows")
+    """The same scores on cases that no classifier has seen, where memorizing rows earns nothing."""
+    comparison = _compare(ads, _from_the_rest(*targets), settings, held_out=is_held_out(), scored=is_held_out())
+    return comparison.scores.withColumnRenamed("train_rows", "held_out_rows")

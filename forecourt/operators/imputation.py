@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from forecourt.features import CONDITION_MODEL, FEATURES, IMPUTERS, features_except
 from forecourt.functions.fields import hour_and_minute
 from forecourt.functions.text import nested_literal
-from forecourt.models.boosted_model import Models
+from forecourt.models.boosted_model import Models, feature_importance
 from forecourt.models.boosting import train_boosted
-from forecourt.models.classifiers import accuracy, is_held_out, outcomes, predict_rows
+from forecourt.models.classifiers import Evaluation, accuracy, is_held_out, outcomes, predict_rows
 from forecourt.models.trees import Boosting
 from forecourt.operators.odometer import impute_odometer
 from forecourt.operators.profiling import all_present, complete_cases, imputable_gap
@@ -98,16 +98,17 @@ def final_listings(filled: DataFrame, mean_odometer: float | None) -> DataFrame:
     return impute_odometer(filled, mean_odometer).withColumns(hour_and_minute(F.col("time"))).select(*FINAL_ADS)
 
 
-def evaluate_condition(filled: DataFrame, settings: Boosting = Boosting()) -> DataFrame:
+def evaluate_condition(filled: DataFrame, settings: Boosting = Boosting()) -> Evaluation:
     """One row on how well ``condition`` can be learned from the ads that are complete once ``filled``."""
     cases = materialize(filled.where(all_present(FEATURES)).select("row_id", *FEATURES, "filled_column"))
     training = cases.select("row_id", "condition", *CONDITION_MODEL["condition"])
-    scores = accuracy(outcomes(cases, train_boosted(training, CONDITION_MODEL, settings)))
+    models = train_boosted(training, CONDITION_MODEL, settings)
     added = cases.agg(F.count("filled_column").alias("added_rows"))
-    return scores.unionByName(added, allowMissingColumns=True).agg(
+    scores = accuracy(outcomes(cases, models)).unionByName(added, allowMissingColumns=True).agg(
         *[F.zeroifnull(F.max(name)).alias(name) for name in ("train_rows", "added_rows", "classes")],
         *[F.max(name).alias(name) for name in ("majority_share", "accuracy")],
     )
+    return Evaluation(scores, feature_importance(filled.sparkSession, models))
 
 
 def commonest_classes(cases: DataFrame, *groups: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Replace missing and absurd mileage by the mean of the plausible readings."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.fields import nan_to_null
@@ -8,10 +8,15 @@ from forecourt.functions.fields import nan_to_null
 MAX_ODOMETER = 500_000
 
 
+def plausible_reading(limit: float = MAX_ODOMETER) -> Column:
+    """An ad's odometer if it is strictly below ``limit``, and else null."""
+    return F.when(F.col("odometer") < limit, F.col("odometer"))
+
+
 def bounded_mean(ads: DataFrame, limit: float = MAX_ODOMETER) -> DataFrame:
     """One row: the ``mean_odometer`` of the ``readings`` strictly below ``limit``."""
-    plausible = ads.where(F.col("odometer") < limit)
-    return plausible.agg(F.avg("odometer").alias("mean_odometer"), F.count("*").alias("readings"))
+    reading = plausible_reading(limit)
+    return ads.agg(F.avg(reading).alias("mean_odometer"), F.count(reading).alias("readings"))
 
 
 def mean_odometer(ads: DataFrame, limit: float = MAX_ODOMETER) -> float | None:

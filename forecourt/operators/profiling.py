@@ -3,13 +3,16 @@
 import operator
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.features import COHORTS, CORRECTED_COHORTS, FEATURES, IMPUTERS, Cohorts
 from forecourt.functions.fields import nan_to_null
-from forecourt.operators.reports import summarize
+from forecourt.operators.odometer import plausible_reading
+from forecourt.operators.reports import ReportRows, labelled_rows, summarize
+from forecourt.runtime import materialize
 
 
 def all_present(columns: Iterable[str]) -> Column:
@@ -32,12 +35,15 @@ def complete_cases(ads: DataFrame) -> DataFrame:
     return ads.where(all_present(FEATURES)).select("row_id", *FEATURES)
 
 
-def null_profile(table: DataFrame) -> DataFrame:
-    """Per column, how many of the rows miss it. NaN counts as missing."""
+def _null_counts(table: DataFrame) -> ReportRows:
     rows = F.count("*")
     values = {name: nan_to_null(F.col(name)) if kind == "double" else F.col(name) for name, kind in table.dtypes}
-    counts = {name: {"null_count": rows - F.count(value), "total_rows": rows} for name, value in values.items()}
-    return summarize(table, "column_name", counts)
+    return {name: {"null_count": rows - F.count(value), "total_rows": rows} for name, value in values.items()}
+
+
+def null_profile(table: DataFrame) -> DataFrame:
+    """Per column, how many of the rows miss it. NaN counts as missing."""
+    return summarize(table, "column_name", _null_counts(table))
 
 
 def imputation_cohorts(ads: DataFrame, cohorts: Cohorts = COHORTS) -> DataFrame:
@@ -46,9 +52,8 @@ def imputation_cohorts(ads: DataFrame, cohorts: Cohorts = COHORTS) -> DataFrame:
     return ads.select("row_id", F.explode(targets).alias("target")).where(F.col("target").isNotNull())
 
 
-def cohort_sizes(ads: DataFrame) -> DataFrame:
-    """Per target, how many ads miss it and how many of them its cohort holds, as is and corrected."""
-    counts = {
+def _cohort_counts() -> ReportRows:
+    return {
         target: {
             "missing": F.count_if(F.isnull(target)),
             "cohort": F.count_if(in_cohort(target)),
@@ -56,7 +61,31 @@ def cohort_sizes(ads: DataFrame) -> DataFrame:
         }
         for target in COHORTS
     }
-    return summarize(ads, "target", counts)
+
+
+def cohort_sizes(ads: DataFrame) -> DataFrame:
+    """Per target, how many ads miss it and how many of them its cohort holds, as is and corrected."""
+    return summarize(ads, "target", _cohort_counts())
+
+
+class Profile(NamedTuple):
+    """What imputation needs to know, and reports, about all ads."""
+
+    null_profile: DataFrame
+    cohort_sizes: DataFrame
+    mean_odometer: float | None
+
+
+def profile_ads(ads: DataFrame) -> Profile:
+    """The whole ``Profile`` from one pass over ``ads``."""
+    totals = materialize(
+        ads.agg(
+            labelled_rows("column_name", _null_counts(ads)).alias("nulls"),
+            labelled_rows("target", _cohort_counts()).alias("cohorts"),
+            F.avg(plausible_reading()).alias("mean"),
+        )
+    )
+    return Profile(totals.select(F.inline("nulls")), totals.select(F.inline("cohorts")), totals.first()["mean"])
 
 
 def class_counts(ads: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:

@@ -5,8 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The aggregates of a report: for each row's name, its columns.
+ReportRows = Mapping[str, Mapping[str, Column]]
 
-def labelled_rows(label: str, rows: Mapping[str, Mapping[str, Column]]) -> Column:
+
+def labelled_rows(label: str, rows: ReportRows) -> Column:
     """An array with a struct per entry of ``rows``: its name under ``label``, then its columns."""
     return F.array(
         *[
@@ -16,6 +19,6 @@ def labelled_rows(label: str, rows: Mapping[str, Mapping[str, Column]]) -> Colum
     )
 
 
-def summarize(table: DataFrame, label: str, rows: Mapping[str, Mapping[str, Column]]) -> DataFrame:
+def summarize(table: DataFrame, label: str, rows: ReportRows) -> DataFrame:
     """One row of aggregates per entry of ``rows``, from one pass over ``table`` and even if it is empty."""
     return table.agg(labelled_rows(label, rows).alias("rows")).select(F.inline_outer("rows"))

@@ -1,50 +1,55 @@
 """The imputation jobs: train and fill in one run, or train once and score new ads later."""
 
+from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forecourt.features import FEATURES, IMPUTERS
+from forecourt.models import classifiers
 from forecourt.models.boosted_model import Models, feature_importance, load_models, loss_curves, save_models
-from forecourt.models.classifiers import accuracy, outcomes
+from forecourt.models.boosting import count_patterns, train_on_patterns
 from forecourt.models.trees import Boosting
 from forecourt.operators import imputation
-from forecourt.operators.odometer import bounded_mean, mean_odometer
-from forecourt.operators.profiling import cohort_sizes, complete_cases, null_profile
+from forecourt.operators.odometer import bounded_mean
+from forecourt.operators.profiling import complete_cases, profile_ads
 from forecourt.plans.clean import cleaned_ads
 from forecourt.plans.outputs import FINAL_ADS_CSV, publish_table, write_report
 from forecourt.rules import ORIGINAL, CleaningRules
-from forecourt.runtime import run_together
+from forecourt.runtime import materialize, run_together
 from forecourt.sources import files
 from forecourt.sources.csv_folders import publish_csv
 from forecourt.sources.tables import read_table
 
 
 def impute_ads(ads: DataFrame, output: str, settings: Boosting = Boosting()) -> DataFrame:
-    """Write the final ads CSV for cleaned ``ads``, with the predictions and the reports behind it."""
+    """Write the final ads CSV for cleaned ``ads``, with the predictions and the reports behind it.
+
+    The ads are read four times: to count the training rows, to profile them, to score the cohorts and to fill them.
+    """
     spark = ads.sparkSession
-    models = imputation.train_imputers(ads, settings)
+    patterns = count_patterns(complete_cases(ads), settings)
+    models, profile = run_together(
+        spark, lambda: train_on_patterns(patterns, IMPUTERS, settings), lambda: profile_ads(ads)
+    )
+    predictions = publish_table(imputation.predict_gaps(ads, models), f"{output}/predictions")
+    filled = materialize(imputation.merge_predictions(ads.drop("title", "body", "alt_loc"), predictions))
     reports = {
-        "null_profile": lambda: null_profile(ads),
-        "cohort_sizes": lambda: cohort_sizes(ads),
-        "loss_curves": lambda: loss_curves(spark, models),
-        "training_accuracy": lambda: accuracy(outcomes(complete_cases(ads), models)),
-        "feature_importance": lambda: feature_importance(spark, models),
-        "condition_model": lambda: imputation.evaluate_condition(imputation.fill_gaps(ads, models), settings),
+        "null_profile": profile.null_profile,
+        "cohort_sizes": profile.cohort_sizes,
+        "loss_curves": loss_curves(spark, models),
+        "training_accuracy": classifiers.accuracy(classifiers.predict_rows(patterns, models, "weight")),
+        "feature_importance": feature_importance(spark, models),
     }
 
-    def report(name: str) -> None:
-        write_report(reports[name](), output, name)
+    def report_condition() -> None:
+        condition = imputation.evaluate_condition(filled, settings)
+        write_report(condition.scores, output, "condition_model")
+        write_report(condition.importance, output, "condition_importance")
 
-    predictions, mean, *_ = run_together(
-        spark,
-        lambda: publish_table(imputation.predict_gaps(ads, models), f"{output}/predictions"),
-        lambda: mean_odometer(ads),
-        *[partial(report, name) for name in reports],
-    )
-    # The CSV comes last, because a restart takes it as the sign that the whole job has finished.
-    final = imputation.final_listings(imputation.merge_predictions(ads, predictions), mean)
-    return publish_csv(final, f"{output}/{FINAL_ADS_CSV}")
+    run_together(spark, report_condition, *[partial(write_report, reports[name], output, name) for name in reports])
+    return publish_csv(imputation.final_listings(filled, profile.mean_odometer), f"{output}/{FINAL_ADS_CSV}")
 
 
 def impute_listings(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -52,6 +57,19 @@ def impute_listings(spark: SparkSession, source: str, output: str) -> DataFrame:
     return impute_ads(read_table(spark, source, "archived_ads"), output)
 
 
+def compare_models(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    targets: Sequence[str] = FEATURES,
+    settings: Boosting = classifiers.COMPARISON,
+) -> DataFrame:
+    """Compare three classifiers on the features of ``archived_ads``, and report their scores and importances."""
+    comparison = classifiers.compare_models(read_table(spark, source, "archived_ads"), targets, settings)
+    write_report(comparison.importance, output, "comparison_importance")
+    return write_report(comparison.scores, output, "model_comparison")
+
+
 class Imputers(NamedTuple):
     """All that is needed to fill an ad's gaps."""
 
@@ -65,7 +83,7 @@ def _versions(spark: SparkSession, output: str) -> list[str]:
 
 def saved_imputers(spark: SparkSession, output: str) -> str | None:
     """The folder of the newest imputers that were saved completely; None if there are none."""
-    finished = (folder for folder in _versions(spark, output) if files.completed_at(spark, f"{folder}/odometer"))
+    finished = (folder for folder in _versions(spark, output) if files.is_complete(spark, f"{folder}/odometer"))
     return max(finished, default=None)
 
 

@@ -71,7 +71,7 @@ def impute_chained(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_condition(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score of a condition model on the larger training set that imputation yields."""
     ads = _archive(spark, data_dir)
-    return imputation.evaluate_condition(imputation.fill_gaps(ads, imputation.train_imputers(ads)))
+    return imputation.evaluate_condition(imputation.fill_gaps(ads, imputation.train_imputers(ads))).scores
 
 
 def imputation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +130,7 @@ def linear_svm_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training accuracy of boosted trees, nearest neighbors and a linear classifier on each feature."""
-    return classifiers.compare_models(_archive(spark, data_dir))
+    return impute.compare_models(spark, data_dir, scratch_folder(spark, "output"))
 
 
 def compare_models_held_out(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from forecourt.features import FEATURES, features_except
+from forecourt import cli
+from forecourt.features import FEATURES, IMPUTERS, features_except
 from forecourt.models import classifiers, neighbors, spatial_search
 from forecourt.models.linear_svm import train_linear_svm
 from forecourt.models.trees import Boosting
+from forecourt.plans import impute
 from forecourt.queries import modeling
 from forecourt.queries.sql import statement
 from forecourt.sources.tables import read_table
@@ -99,21 +101,27 @@ def test_linear_weights_minimize_the_squared_hinge_objective(cases, scores, scat
 @pytest.mark.parametrize(
     ("query", "target"), [(modeling.boosted_classifier, "type"), (modeling.linear_svm_classifier, "drive")]
 )
-def test_a_classifier_beats_the_commonest_class(spark, sample_dir, query, target):
+def test_a_classifier_beats_the_commonest_class(spark, sample_dir, tmp_path, monkeypatch, query, target):
+    monkeypatch.setattr(modeling, "scratch_folder", lambda *_: str(tmp_path))
     truth = by_id(sample_dir, "complete_cases")
     result = query(spark, sample_dir).toPandas().set_index("row_id").sort_index()
     assert result["label"].to_dict() == truth[target].to_dict()
     assert result["predicted"].isin(truth[target]).all()
     assert truth.join(result).groupby(list(features_except(target)))["predicted"].nunique().max() == 1
     assert (result["predicted"] == result["label"]).mean() > truth[target].value_counts(normalize=True).max()
+    [reported] = pd.read_parquet(tmp_path / "reports" / "training_accuracy").itertuples()
+    assert (reported.target, reported.train_rows) == (target, len(truth))
+    assert reported.accuracy == pytest.approx((result["predicted"] == result["label"]).mean())
 
 
-def test_the_comparison_covers_every_feature_and_classifier(spark, odd_dir):
+def test_the_comparison_covers_every_feature_and_classifier(spark, odd_dir, tmp_path):
     truth, scores = by_id(odd_dir, "complete_cases"), by_id(odd_dir, "standardize")
-    ads = read_table(spark, odd_dir, "archived_ads")
 
-    report = classifiers.compare_models(ads, settings=Boosting(max_rounds=20)).collect()
+    report = impute.compare_models(spark, odd_dir, str(tmp_path), settings=Boosting(max_rounds=20)).collect()
 
+    importance = pd.read_parquet(tmp_path / "reports" / "comparison_importance")
+    assert importance.groupby("target")["predictor"].nunique().to_dict() == dict.fromkeys(FEATURES, 10)
+    assert len(pd.read_parquet(tmp_path / "reports" / "model_comparison")) == 33
     kinds = ("boosted_trees", "knn", "linear_svm")
     assert sorted(row[:2] for row in report) == sorted((name, kind) for name in FEATURES for kind in kinds)
     for row in report:
@@ -128,6 +136,13 @@ def test_the_comparison_covers_every_feature_and_classifier(spark, odd_dir):
             assert row.accuracy == 1
 
 
+def test_the_command_line_compares_at_full_settings(spark, sample_dir, tmp_path):
+    cli.main(["compare", sample_dir, str(tmp_path), "--targets", *IMPUTERS])
+    report = pd.read_parquet(tmp_path / "reports" / "model_comparison").query("classifier != 'linear_svm'")
+    assert sorted(report["target"]) == sorted([*IMPUTERS] * 2)
+    assert (report["accuracy"] > report["majority_share"]).all()
+
+
 def test_held_out_cases_are_predicted_from_the_others_only(spark, sample_dir, monkeypatch):
     monkeypatch.setattr(spatial_search, "CELL_SIZE", 16)
     codes = by_id(sample_dir, "encode_labels").dropna()

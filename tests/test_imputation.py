@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from forecourt.features import FEATURES, IMPUTERS, features_except
+from forecourt.models.trees import Boosting
 from forecourt.operators import imputation
 from forecourt.plans import impute
 from forecourt.queries import modeling
@@ -33,6 +34,20 @@ def filled(models, ad):
     return ad | {target: predict(models, target, ad)} if target else ad
 
 
+def training_accuracy(models, cases):
+    rows = pa.RecordBatch.from_pandas(cases)
+    return [
+        {
+            "target": target,
+            "train_rows": len(cases),
+            "classes": cases[target].nunique(),
+            "majority_share": float(cases[target].value_counts(normalize=True).max()),
+            "accuracy": float((np.asarray(model.predict(rows)) == cases[target]).mean()),
+        }
+        for target, model in models.items()
+    ]
+
+
 @pytest.fixture(scope="module")
 def trained(spark, sample_dir, tmp_path_factory):
     """An output location with imputers that were trained on the sample."""
@@ -85,9 +100,13 @@ def test_the_job_writes_final_ads_and_its_reports(spark, sample_dir, models, cas
         expected.append(filled(models, ad) | miles[ad["row_id"]] | clock)
     assert_rows(final, expected)
 
-    reports = {path.name: pd.read_parquet(path) for path in (tmp_path / "reports").iterdir()}
+    reports = {path.name: pd.read_parquet(path) for path in (tmp_path / "reports").glob("[!_]*")}
     sizes = {"null_profile": 22, "cohort_sizes": 9, "training_accuracy": 4, "feature_importance": 39}
     assert {name: len(reports[name]) for name in sizes} == sizes
+    assert len(reports["condition_importance"]) == 9 and reports["condition_importance"]["splits"].sum() > 0
+    for name in ("null_profile", "cohort_sizes"):
+        assert_rows(spark.read.parquet(f"{tmp_path}/reports/{name}"), run_sql(sample_dir, statement(name)))
+    assert_rows(spark.read.parquet(f"{tmp_path}/reports/training_accuracy"), training_accuracy(models, cases))
     assert reports["loss_curves"]["chosen"].sum() == 4
     condition, added = reports["condition_model"].iloc[0], sum(bool(only_gap(ad) and ad["condition"]) for ad in archive)
     assert (condition["train_rows"], condition["added_rows"]) == (len(cases) + added, added)
@@ -111,6 +130,42 @@ def test_one_imputer_alone_predicts_as_it_does_among_the_four(spark, sample_dir,
     assert_rows(modeling.impute_size(spark, sample_dir), expected)
 
 
+@pytest.fixture
+def already_trained(models, cases, monkeypatch):
+    """Answer a request to train on the sample's complete cases with the models that were trained on them."""
+
+    def recall(rows, predictors, settings):
+        assert (rows.count(), settings) == (len(cases), Boosting())
+        assert all(models[target].predictors == inputs for target, inputs in predictors.items())
+        return {target: models[target] for target in predictors}
+
+    monkeypatch.setattr(imputation, "train_boosted", recall)
+
+
+@pytest.mark.parametrize("target", ["type", "drive", "cylinders"])
+def test_each_imputing_query_fills_its_own_column(spark, sample_dir, models, already_trained, target):
+    expected = [filled(models, ad) | {"imputed": only_gap(ad) == target} for ad in stored(sample_dir, "archived_ads")]
+    result = getattr(modeling, f"impute_{target}")(spark, sample_dir)
+    assert result.columns == ["row_id", target, "imputed"]
+    assert_rows(result, expected)
+
+
+def test_the_accuracy_query_scores_each_imputer_on_its_training_rows(spark, sample_dir, models, cases, already_trained):
+    assert_rows(modeling.accuracy(spark, sample_dir), training_accuracy(models, cases))
+
+
+def test_the_job_reads_the_ads_four_times(spark, tiny_dir, tmp_path):
+    archive, rows_read = read_table(spark, tiny_dir, "archived_ads"), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    impute.impute_ads(archive.mapInArrow(counted, archive.schema), str(tmp_path), Boosting(max_rounds=1, depth=1))
+    assert rows_read.value == 4 * archive.count()
+
+
 def test_chained_imputation_matches_going_ad_by_ad(ads, sample_dir, models, cases):
     expected = []
     for ad in stored(sample_dir, "archived_ads"):
@@ -127,14 +182,23 @@ def test_chained_imputation_matches_going_ad_by_ad(ads, sample_dir, models, case
     assert_rows(imputation.impute_chained(ads, models), expected)
 
 
-def test_the_imputers_beat_the_baseline_on_held_out_ads(spark, sample_dir, cases):
-    results = modeling.imputation_backtest(spark, sample_dir).toPandas().set_index("row_id")
+def test_the_imputers_beat_the_baseline_on_held_out_ads(spark, sample_dir, cases, tmp_path, monkeypatch):
+    monkeypatch.setattr(modeling, "scratch_folder", lambda *_: str(tmp_path))
+    backtest = modeling.imputation_backtest(spark, sample_dir)
+    monkeypatch.setattr(imputation, "backtest", lambda ads: backtest)
+    by_class = modeling.imputation_class_report(spark, sample_dir).toPandas().query("actual_ads > 0")
+    report = pd.read_parquet(tmp_path / "reports" / "backtest_accuracy").set_index("target")
+    results = backtest.toPandas().set_index("row_id")
     held_out, training = cases[cases["row_id"] % 5 == 0].set_index("row_id"), cases[cases["row_id"] % 5 != 0]
     for target in IMPUTERS:
         rows = results[results["target"] == target]
         assert rows["actual"].to_dict() == held_out[target].to_dict()
         assert set(rows["baseline"]) == {training[target].mode()[0]}
         assert (rows["predicted"] == rows["actual"]).mean() > (rows["baseline"] == rows["actual"]).mean() + 0.2
+        hits = rows["predicted"] == rows["actual"]
+        assert report.loc[target, "accuracy"] == pytest.approx(hits.mean())
+        recalls = by_class[by_class["target"] == target].set_index("value")["recall"]
+        assert recalls.to_dict() == pytest.approx(hits.groupby(rows["actual"]).mean().to_dict())
 
 
 def test_the_class_report_counts_both_kinds_of_error(spark):
