@@ -6,8 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from forecourt.features import FEATURES
 from forecourt.plans import clean, end_to_end, extract, impute, incremental, ingest
 from forecourt.rules import RULE_SETS
+from forecourt.sites import Sites
 from forecourt.streaming.ingest import stream_csv_ingest
 from forecourt.streaming.listings import stream_clean_listings, stream_daily_quality, stream_impute_listings
 from forecourt.streaming.pairing import stream_ad_details
@@ -16,11 +18,13 @@ JOBS = {
     "run": end_to_end.pages_to_final_listings,
     "extract": extract.extract_listings,
     "extract-fuel": extract.extract_fuel_economy,
+    "extract-catalog": extract.extract_catalog,
     "quarantine": extract.split_bad_records,
     "validate-exports": ingest.validate_exports,
     "clean": clean.clean_listings,
     "clean-exports": clean.clean_exports,
     "impute": impute.impute_listings,
+    "compare": impute.compare_models,
     "train": impute.train_imputers,
     "score": impute.score_new_listings,
     "update-ads": incremental.update_cleaned_ads,
@@ -36,10 +40,18 @@ JOBS = {
 _OPTIONS = {
     "rules": {"choices": RULE_SETS, "help": "the cleaning rules; original by default"},
     "stage": {"choices": end_to_end.STAGES, "help": "run only this stage, even if it has finished before"},
-    "landing": {"help": "a folder of delivered files, laid out as file_id=<id>/<file>"},
+    "landing": {"help": "a folder of delivered files, each with file_id=<id> in its path"},
+    "menus": {"action": "store_true", "help": "take the makes and models from menu_pages, not vehicle_catalog"},
+    "targets": {"nargs": "+", "choices": FEATURES, "metavar": "FEATURE", "help": "what to predict; all by default"},
     "batches": {"type": int, "help": "the number of batches to cut the table into"},
     "files_per_batch": {"type": int, "help": "the most input files to take into one batch"},
 }
+# A job that takes ``sites`` offers these of their fields.
+_SITE_OPTIONS = {
+    "ads_url": {"help": "a city's search URL, with {city} for its name"},
+    "fuel_url": {"help": "a model's fuel-economy URL, with {make}, {model} and {page}"},
+    "fuel_pages": {"type": int, "help": "how many fuel-economy pages to read per model"},
+}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -50,8 +62,10 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("source", help="the folder that holds the input tables")
         command.add_argument("output", help="the folder that the job writes into")
-        for option in filter(_OPTIONS.get, inspect.signature(job).parameters):
-            command.add_argument(f"--{option.replace('_', '-')}", default=argparse.SUPPRESS, **_OPTIONS[option])
+        parameters = inspect.signature(job).parameters
+        options = {option: _OPTIONS[option] for option in filter(_OPTIONS.get, parameters)}
+        for option, settings in (options | _SITE_OPTIONS if "sites" in parameters else options).items():
+            command.add_argument(f"--{option.replace('_', '-')}", default=argparse.SUPPRESS, **settings)
     return parser
 
 
@@ -61,4 +75,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     job = arguments.pop("job")
     if "rules" in arguments:
         arguments["rules"] = RULE_SETS[arguments["rules"]]
-    JOBS[job](SparkSession.builder.appName(f"forecourt {job}").getOrCreate(), **arguments)
+    if site_fields := {name: arguments.pop(name) for name in _SITE_OPTIONS if name in arguments}:
+        arguments["sites"] = Sites(**site_fields)
+    session = SparkSession.builder.appName(f"forecourt {job}")
+    JOBS[job](session.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true").getOrCreate(), **arguments)

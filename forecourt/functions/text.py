@@ -33,9 +33,15 @@ def strip_end(text: Column) -> Column:
     return F.rtrim(text, F.lit(WHITE_SPACE))
 
 
-def without_footnotes(text: Column) -> Column:
-    """A table cell without trailing white space and without each line's stretch from ``[`` to ``]``."""
-    return F.regexp_replace(strip_end(text), r"\[[^\n]+\]", "")
+def without_footnotes(text: Column, footnote: str) -> Column:
+    """A table cell without trailing white space and without the matches of the pattern ``footnote``."""
+    return F.regexp_replace(strip_end(text), footnote, "")
+
+
+def filled_in(template: str, **values: Column) -> Column:
+    """``template`` with each of the ``values`` in the place of its ``{name}``."""
+    pieces = re.split(rf"\{{({'|'.join(values)})\}}", template)
+    return F.concat(*[values[piece] if place % 2 else F.lit(piece) for place, piece in enumerate(pieces)])
 
 
 def captured(text: Column, pattern: str, group: int = 1) -> Column:

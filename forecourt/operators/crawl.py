@@ -4,22 +4,20 @@ The functions take parsed pages (see ``page_records``). Most read them more than
 materialized tables.
 """
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.text import captured
+from forecourt.functions.text import captured, filled_in
 from forecourt.operators.chains import walk_sites
-from forecourt.operators.joins import salted_join
+from forecourt.operators.joins import lookup, salted_join
 from forecourt.operators.ordering import with_running_total
 from forecourt.operators.page_records import DETAILS, accepted, current_pages, html_tables, listing_cards
 from forecourt.runtime import materialize
 from forecourt.schemas import EXTRACTED_ADS
+from forecourt.sites import Sites
 
-# A city's search URL is its name, without spaces and dots, between these two.
-SITE_SCHEME, SITE_SEARCH = "https://", ".ads.example/search/cars"
 STRETCH_PAGES = 200
 
 CARD_KEY = ("page_id", "card_pos")
@@ -38,20 +36,20 @@ def first_table(directories: DataFrame, columns: dict[str, str]) -> DataFrame:
     return rows.select("page_id", "row_pos", *[under(header).alias(name) for header, name in columns.items()])
 
 
-def city_urls(directories: DataFrame) -> DataFrame:
+def city_urls(directories: DataFrame, sites: Sites = Sites()) -> DataFrame:
     """The crawl's seeds: the cities on the current directory pages, each with its search URL."""
     cities = first_table(current_pages(directories), {"City": "city", "State": "state"})
-    url = F.concat(F.lit(SITE_SCHEME), F.translate("city", " .", ""), F.lit(SITE_SEARCH))
+    url = filled_in(sites.ads_url, city=F.translate("city", " .", ""))
     return cities.toDF(*_SEED, "city", "state").where(F.col("city") != "").withColumn("seed_url", url)
 
 
-def site_chains(results: DataFrame) -> DataFrame:
+def site_chains(results: DataFrame, sites: Sites = Sites()) -> DataFrame:
     """Each site's current result pages as its next links lead through them, with ``page_no`` from 1.
 
     A next link is relative to the site's search URL. A city's name has no dots there, so a page's
     own URL tells its site, and a site is walked once however many seeds share it.
     """
-    site = captured(F.col("url"), rf"\A{re.escape(SITE_SCHEME)}[^.]*{re.escape(SITE_SEARCH)}", 0)
+    site = captured(F.col("url"), sites.ads_url_pattern, 0)
     usable = F.size(accepted("cards"))
     counted = results.withColumns(
         {
@@ -63,22 +61,22 @@ def site_chains(results: DataFrame) -> DataFrame:
     return materialize(walk_sites(materialize(current_pages(counted.drop("cards")).withColumns(urls))))
 
 
-def _visits(seeds: DataFrame, results: DataFrame) -> DataFrame:
+def _visits(seeds: DataFrame, results: DataFrame, sites: Sites) -> DataFrame:
     """Each seed with the pages of its site.
 
     A site may have very many pages or very many seeds. Its chain is therefore cut into stretches,
     which spreads the pages, and the seeds of a stretch are salted.
     """
-    pages = site_chains(results).withColumn("stretch", F.floor(F.col("page_no") / STRETCH_PAGES))
+    pages = site_chains(results, sites).withColumn("stretch", F.floor(F.col("page_no") / STRETCH_PAGES))
     lengths = pages.groupBy("seed_url").agg(F.max("stretch").alias("stretch"))
-    started = salted_join(seeds, lengths, ["seed_url"], _SEED, "inner")
+    started = lookup(seeds, lengths, ["seed_url"], _SEED, "inner")
     stretches = started.withColumn("stretch", F.explode(F.sequence(F.lit(0), "stretch")))
-    return salted_join(materialize(stretches), pages, ["seed_url", "stretch"], _SEED, "inner")
+    return salted_join(stretches, pages, ["seed_url", "stretch"], _SEED, "inner")
 
 
-def follow_page_links(seeds: DataFrame, results: DataFrame) -> DataFrame:
+def follow_page_links(seeds: DataFrame, results: DataFrame, sites: Sites = Sites()) -> DataFrame:
     """One row per seed and result page on its chain. Seeds that share a URL each get the whole chain."""
-    return _visits(seeds, results).select(*_SEED, "page_no", "city", "state", "page_id", "url")
+    return _visits(seeds, results, sites).select(*_SEED, "page_no", "city", "state", "page_id", "url")
 
 
 def current_details(ad_pages: DataFrame) -> DataFrame:
@@ -99,14 +97,14 @@ def join_ad_details(cards: DataFrame, details: DataFrame, identity: Sequence[str
     return salted_join(cards, details, ["ad_url"], identity)
 
 
-def assemble_ads(seeds: DataFrame, results: DataFrame, ad_pages: DataFrame) -> DataFrame:
+def assemble_ads(seeds: DataFrame, results: DataFrame, ad_pages: DataFrame, sites: Sites = Sites()) -> DataFrame:
     """The raw ads: each usable card of each visited page with its details, numbered in crawl order from 0.
 
     Only the pages are sorted. An ad's number is the count of cards on earlier pages plus its own place.
     """
-    visits = _visits(seeds, results).select(*_SEED, "page_no", "city", "state", "page_id", "accepted_cards")
+    visits = _visits(seeds, results, sites).select(*_SEED, "page_no", "city", "state", "page_id", "accepted_cards")
     numbered = materialize(with_running_total(visits, [], [*_SEED, "page_no"], F.col("accepted_cards")))
-    cards = (
+    cards = materialize(
         salted_join(numbered, results.select("page_id", "cards"), ["page_id"], _SEED, "inner")
         .select("city", "state", "before", F.posexplode(accepted("cards")).alias("place", "card"))
         .select((F.col("before") + F.col("place")).alias("row_id"), "city", "state", "card.*")
@@ -114,20 +112,22 @@ def assemble_ads(seeds: DataFrame, results: DataFrame, ad_pages: DataFrame) -> D
     return join_ad_details(cards, current_details(ad_pages), ["row_id"]).select(*EXTRACTED_ADS)
 
 
-def crawl_coverage(seeds: DataFrame, results: DataFrame, stored_ad_pages: DataFrame) -> DataFrame:
+def crawl_coverage(
+    seeds: DataFrame, results: DataFrame, stored_ad_pages: DataFrame, sites: Sites = Sites()
+) -> DataFrame:
     """Per seed, how many pages and cards the crawl reached, what it lost, and its ``stop_reason``.
 
     ``stored_ad_pages`` is the unparsed table: it only matters which of its URLs were fetched.
     """
-    chains = site_chains(results)
-    sites = chains.groupBy("seed_url").agg(
+    chains = site_chains(results, sites)
+    totals = chains.groupBy("seed_url").agg(
         F.count("*").alias("pages"),
         F.sum("accepted_cards").alias("cards"),
         F.sum("rejected_cards").alias("rejected_cards"),
         F.max_by("next_url", "page_no").alias("url"),
     )
     # Had the last link led to a stored page that is not on the chain, the chain would have gone on.
-    ends = sites.join(chains.select("seed_url", "url", F.lit(True).alias("loops")), ["seed_url", "url"], "left")
+    ends = totals.join(chains.select("seed_url", "url", F.lit(True).alias("loops")), ["seed_url", "url"], "left")
 
     cards = chains.select("seed_url", "page_id").join(listing_cards(results), "page_id")
     fetched = stored_ad_pages.groupBy(F.col("url").alias("ad_url")).agg(F.count("html").alias("fetches"))

@@ -1,16 +1,15 @@
 """Fuel economy: the menus' catalog, each model's stored result page, and the figures on it."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.functions.text import filled_in
 from forecourt.operators.joins import lookup
 from forecourt.operators.ordering import last_per_key, with_running_total
 from forecourt.operators.page_records import FETCH_ORDER, accepted, current_pages
 from forecourt.runtime import materialize
 from forecourt.schemas import CATALOG, FUEL_ECONOMY
-
-# The first page of results for a make and a model.
-SEARCH_URL = "https://fuel.example/search?year1=1984&year2=2021&make=%s&baseModel=%s&pageno=1"
+from forecourt.sites import Sites
 
 
 def make_model_catalog(menus: DataFrame) -> DataFrame:
@@ -20,24 +19,25 @@ def make_model_catalog(menus: DataFrame) -> DataFrame:
     return options.where((F.col("model_pos") > 0) & (F.col("model") != ""))
 
 
-def _search_url() -> Column:
-    """The site escapes spaces and nothing else."""
-    return F.format_string(SEARCH_URL, *[F.replace(name, F.lit(" "), F.lit("%20")) for name in ("make", "model")])
+def _with_urls(catalog: DataFrame, sites: Sites) -> DataFrame:
+    """A row per model and ``page_no`` of its results, with that page's ``url``."""
+    names = {name: F.replace(name, F.lit(" "), F.lit("%20")) for name in ("make", "model")}
+    paged = catalog.withColumn("page_no", F.explode(F.sequence(F.lit(1), F.lit(sites.fuel_pages))))
+    return paged.withColumn("url", filled_in(sites.fuel_url, **names, page=F.col("page_no").cast("string")))
 
 
-def model_urls(catalog: DataFrame, stored_fuel_pages: DataFrame) -> DataFrame:
+def model_urls(catalog: DataFrame, stored_fuel_pages: DataFrame, sites: Sites = Sites()) -> DataFrame:
     """The catalog with each model's search ``url`` and the ``page_id`` of its current page, if any."""
     fetches = stored_fuel_pages.withColumn("fetched", F.col("html").isNotNull()).drop("html")
-    models = catalog.withColumn("url", _search_url())
-    return models.join(current_pages(fetches), "url", "left").select(*CATALOG, "url", "page_id")
+    return _with_urls(catalog, sites).join(current_pages(fetches), "url", "left").select(*CATALOG, "url", "page_id")
 
 
-def assemble_fuel_economy(catalog: DataFrame, fuel_pages: DataFrame) -> DataFrame:
-    """The vehicles on each catalog model's current parsed page, numbered in menu order from 1."""
+def assemble_fuel_economy(catalog: DataFrame, fuel_pages: DataFrame, sites: Sites = Sites()) -> DataFrame:
+    """The vehicles on each catalog model's current parsed pages, numbered in menu order from 1."""
     pages = current_pages(fuel_pages).select("url", accepted("vehicles").alias("vehicles"))
-    models = catalog.withColumn("url", _search_url()).join(pages, "url")
+    models = _with_urls(catalog, sites).join(pages, "url")
     return (
-        with_running_total(models, [], ["make_pos", "make", "model_pos"], F.size("vehicles"))
+        with_running_total(models, [], ["make_pos", "make", "model_pos", "page_no"], F.size("vehicles"))
         .select("make", "model", "before", F.posexplode("vehicles").alias("place", "vehicle"))
         .select((F.col("before") + F.col("place") + 1).alias("row_id"), "make", "model", "vehicle.*")
         .select(*FUEL_ECONOMY)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.text import captured, first_phrase, strip, strip_start, without_footnotes
 from forecourt.operators.ordering import last_per_key
+from forecourt.sites import Sites
 from forecourt.sources.pages import Attribute, Every, First, Text, scan_pages
 
 # The labels on an ad page and their columns. A span belongs to the first label that it contains.
@@ -28,8 +29,6 @@ ATTRIBUTE_LABELS = {
 ATTRIBUTES = tuple(ATTRIBUTE_LABELS.values())
 DETAILS = ("body", *ATTRIBUTES)
 BOILERPLATE = "QR Code Link to This Post"
-METRIC_UNIT = "km"
-UNKNOWN_MPG = 0
 
 _DIRECTORY_PAGE = {
     "tables": Every(
@@ -74,24 +73,26 @@ def accepted(records: str | Column) -> Column:
     return F.filter(records, lambda record: record["reason"].isNull())
 
 
-def parse_directory_pages(pages: DataFrame) -> DataFrame:
+def parse_directory_pages(pages: DataFrame, sites: Sites = Sites()) -> DataFrame:
     """``headers`` per sortable table, and the ``rows`` of all of them; null without such a table."""
 
+    def plain(text: Column) -> Column:
+        return without_footnotes(text, sites.footnote)
+
     def rows_of(table: Column, table_pos: Column) -> Column:
         def row(cells: Column, row_pos: Column) -> Column:
-            # Areas are given in two units under one header, so the metric cell has to go.
-            kept = F.filter(cells, lambda cell: ~cell.contains(METRIC_UNIT))
+            kept = F.filter(cells, lambda cell: ~cell.contains(sites.metric_unit)) if sites.metric_unit else cells
             return F.struct(
                 table_pos.alias("table_pos"),
                 row_pos.alias("pos"),
-                F.transform(kept, without_footnotes).alias("cells"),
+                F.transform(kept, plain).alias("cells"),
                 F.when(F.size(kept) > F.size(table["headers"]), "too_many_cells").alias("reason"),
             )
 
         return F.transform(F.slice(table["rows"], 2, F.size(table["rows"])), row)
 
     columns = {
-        "headers": F.transform("tables", lambda table: F.transform(table["headers"], without_footnotes)),
+        "headers": F.transform("tables", lambda table: F.transform(table["headers"], plain)),
         "rows": F.when(F.size("tables") > 0, F.flatten(F.transform("tables", rows_of))),
     }
     return scan_pages(pages, _DIRECTORY_PAGE).withColumns(columns).drop("tables")
@@ -183,14 +184,14 @@ def parse_menu_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def pair_by_position(figures: Column, pos: Column) -> Column:
+def pair_by_position(figures: Column, pos: Column, unknown_mpg: int | None) -> Column:
     """The mileage of a page's vehicle number ``pos``. Figures stand in rows of their own, in the same order."""
     figure = F.get(figures, pos)
     number = captured(strip(figure), r"\A[0-9]{1,9}\z", 0).cast("int")
-    return F.when(figure.isNull(), UNKNOWN_MPG).otherwise(number)
+    return F.when(figure.isNull(), unknown_mpg).otherwise(number)
 
 
-def parse_fuel_pages(pages: DataFrame) -> DataFrame:
+def parse_fuel_pages(pages: DataFrame, sites: Sites = Sites()) -> DataFrame:
     """The ``vehicles`` of a fuel-economy page; null without the result table."""
 
     def vehicle(row: Column, pos: Column) -> Column:
@@ -198,7 +199,7 @@ def parse_fuel_pages(pages: DataFrame) -> DataFrame:
             pos.alias("pos"),
             captured(row["link"], r"\A[0-9]{4}", 0).cast("int").alias("year"),
             row["config"].alias("config"),
-            pair_by_position(F.col("table.figures"), pos).alias("mpg"),
+            pair_by_position(F.col("table.figures"), pos, sites.unknown_mpg).alias("mpg"),
             F.when(row["link"].isNull(), "no_link").when(row["config"].isNull(), "no_config").alias("reason"),
         )
 

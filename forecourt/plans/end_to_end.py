@@ -1,7 +1,11 @@
 """Extract, clean and impute in one run that can be restarted. Each stage reads the CSV of the one before."""
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from forecourt.models.trees import Boosting
 from forecourt.operators.cleaning import clean_listings
 from forecourt.plans.clean import read_catalog
 from forecourt.plans.extract import extract_listings
@@ -10,47 +14,76 @@ from forecourt.plans.outputs import CLEANED_ADS_CSV, FINAL_ADS_CSV, RAW_ADS_CSV
 from forecourt.rules import ORIGINAL, CleaningRules
 from forecourt.runtime import materialize, spread
 from forecourt.schemas import CLEANED_ADS, FINAL_ADS
+from forecourt.sites import Sites
+from forecourt.sources import files
 from forecourt.sources.csv_folders import publish_csv, read_csv
 from forecourt.sources.exports import AD_EXPORT, read_export
-from forecourt.sources.files import completed_at
+from forecourt.sources.tables import table_path
 
 # The stages in order, each with the folder that it writes last.
 STAGES = {"extract": RAW_ADS_CSV, "clean": CLEANED_ADS_CSV, "impute": FINAL_ADS_CSV}
 
+Settings = Sites | CleaningRules | Boosting
+
 
 def _finished_folder(spark: SparkSession, output: str, stage: str) -> str:
     folder = f"{output}/{STAGES[stage]}"
-    if completed_at(spark, folder) is None:
+    if not files.is_complete(spark, folder):
         raise FileNotFoundError(f"the {stage} stage has not finished {folder}")
     return folder
 
 
-def run_stage(spark: SparkSession, source: str, output: str, stage: str, rules: CleaningRules = ORIGINAL) -> DataFrame:
-    """Run one of the ``STAGES``, even if it has run before. The stage before it must have finished."""
+def _inputs(spark: SparkSession, source: str, output: str, stage: str) -> list[str]:
     if stage == "extract":
-        return extract_listings(spark, source, output)
+        return [table_path(source, table) for table in ("directory_pages", "result_pages", "ad_pages")]
     if stage == "clean":
-        raw = spread(read_export(spark, AD_EXPORT, _finished_folder(spark, output, "extract")))
-        cleaned = clean_listings(AD_EXPORT.cast_columns(raw), read_catalog(spark, source), rules)
-        return publish_csv(cleaned, f"{output}/{CLEANED_ADS_CSV}")
-    if stage == "impute":
-        # Imputation reads a few columns many times, which CSV is not made for.
-        return impute_ads(materialize(read_csv(spark, _finished_folder(spark, output, "clean"), CLEANED_ADS)), output)
-    raise ValueError(f"unknown stage {stage!r}; choose from {', '.join(STAGES)}")
+        return [_finished_folder(spark, output, "extract"), table_path(source, "vehicle_catalog")]
+    return [_finished_folder(spark, output, "clean")]
+
+
+def _origin_mark(spark: SparkSession, source: str, output: str, stage: str, settings: Settings) -> str:
+    """The file in a stage's folder which says that it was made by these settings from the present input files."""
+    inputs = files.listing(spark, *_inputs(spark, source, output, stage))
+    origin = (settings, *inputs.agg(F.count("*"), F.bit_xor(F.xxhash64("*"))).first())
+    return f"{output}/{STAGES[stage]}/{files.ORIGIN_MARK}{hashlib.sha256(repr(origin).encode()).hexdigest()}"
+
+
+def run_stage(spark: SparkSession, source: str, output: str, stage: str, settings: Settings) -> DataFrame:
+    """Run one of the ``STAGES`` with its kind of ``settings``. The stage before it must have finished."""
+    mark = _origin_mark(spark, source, output, stage, settings)
+    if stage == "extract":
+        result = extract_listings(spark, source, output, settings)
+    elif stage == "clean":
+        raw = spread(read_export(spark, AD_EXPORT, f"{output}/{RAW_ADS_CSV}"))
+        cleaned = clean_listings(AD_EXPORT.cast_columns(raw), read_catalog(spark, source), settings)
+        result = publish_csv(cleaned, f"{output}/{CLEANED_ADS_CSV}")
+    else:
+        # Imputation reads a few columns several times, which CSV is not made for.
+        result = impute_ads(materialize(read_csv(spark, f"{output}/{CLEANED_ADS_CSV}", CLEANED_ADS)), output, settings)
+    files.create(spark, mark)
+    return result
 
 
 def pages_to_final_listings(
-    spark: SparkSession, source: str, output: str, rules: CleaningRules = ORIGINAL, stage: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str,
+    rules: CleaningRules = ORIGINAL,
+    stage: str | None = None,
+    sites: Sites = Sites(),
+    boosting: Boosting = Boosting(),
 ) -> DataFrame:
     """Take stored pages to the final ads CSV, or run only one ``stage``.
 
-    A stage is skipped if its CSV is complete and no older than the one that it was made from.
+    A stage is skipped if its CSV is complete and was made by the same settings from the same input files.
     """
+    settings = dict(zip(STAGES, (sites, rules, boosting)))
     if stage is not None:
-        return run_stage(spark, source, output, stage, rules)
-    input_time = 0
+        if stage not in STAGES:
+            raise ValueError(f"unknown stage {stage!r}; choose from {', '.join(STAGES)}")
+        return run_stage(spark, source, output, stage, settings[stage])
     for name, folder in STAGES.items():
-        if (completed_at(spark, f"{output}/{folder}") or -1) < input_time:
-            run_stage(spark, source, output, name, rules)
-        input_time = completed_at(spark, f"{output}/{folder}")
+        is_complete = files.is_complete(spark, f"{output}/{folder}")
+        if not (is_complete and files.exists(spark, _origin_mark(spark, source, output, name, settings[name]))):
+            run_stage(spark, source, output, name, settings[name])
     return read_csv(spark, f"{output}/{FINAL_ADS_CSV}", FINAL_ADS)

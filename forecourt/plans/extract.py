@@ -1,31 +1,42 @@
 """The extraction jobs: from stored pages to CSV exports. Each page is parsed once."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.operators import page_records
 from forecourt.operators.crawl import assemble_ads, city_urls
 from forecourt.operators.fuel_economy import assemble_fuel_economy, make_model_catalog
-from forecourt.plans.outputs import FUEL_ECONOMY_CSV, RAW_ADS_CSV, write_quarantine
+from forecourt.plans.outputs import FUEL_ECONOMY_CSV, RAW_ADS_CSV, publish_table, write_quarantine
 from forecourt.runtime import materialize, run_together
+from forecourt.sites import Sites
 from forecourt.sources.exports import AD_EXPORT, FUEL_EXPORT, publish_export
-from forecourt.sources.tables import read_spread, read_table
-
-_PARSERS = {
-    "directory_pages": page_records.parse_directory_pages,
-    "result_pages": page_records.parse_result_pages,
-    "ad_pages": page_records.parse_ad_pages,
-    "menu_pages": page_records.parse_menu_pages,
-    "fuel_pages": page_records.parse_fuel_pages,
-}
+from forecourt.sources.tables import read_spread, read_table, table_path
+
 # For the tables whose pages must hold a list, the parsed column with its records.
 _RECORDS = {"directory_pages": "rows", "result_pages": "cards", "fuel_pages": "vehicles"}
 
 
-def parsed_pages(spark: SparkSession, source: str, table: str) -> DataFrame:
+def parsed_pages(spark: SparkSession, source: str, table: str, sites: Sites = Sites()) -> DataFrame:
     """One of the five page tables, parsed as its kind of page."""
-    return _PARSERS[table](read_spread(spark, source, table))
+    parsers = {
+        "directory_pages": partial(page_records.parse_directory_pages, sites=sites),
+        "result_pages": page_records.parse_result_pages,
+        "ad_pages": page_records.parse_ad_pages,
+        "menu_pages": page_records.parse_menu_pages,
+        "fuel_pages": partial(page_records.parse_fuel_pages, sites=sites),
+    }
+    return parsers[table](read_spread(spark, source, table))
+
+
+def menu_catalog(spark: SparkSession, source: str) -> DataFrame:
+    """The makes and models of the stored menus, in the columns of ``vehicle_catalog``."""
+    return make_model_catalog(parsed_pages(spark, source, "menu_pages"))
+
+
+def extract_catalog(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Write the makes and models of the stored menus as a ``vehicle_catalog`` table."""
+    return publish_table(menu_catalog(spark, source), table_path(output, "vehicle_catalog"))
 
 
 def _rejects(**parsed: DataFrame) -> DataFrame:
@@ -33,31 +44,32 @@ def _rejects(**parsed: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
-def extract_listings(spark: SparkSession, source: str, output: str) -> DataFrame:
+def extract_listings(spark: SparkSession, source: str, output: str, sites: Sites = Sites()) -> DataFrame:
     """Write the raw ads of a stored crawl as an ad export, and quarantine its bad cards and city rows."""
     directories, results = run_together(
         spark,
-        lambda: materialize(parsed_pages(spark, source, "directory_pages")),
+        lambda: materialize(parsed_pages(spark, source, "directory_pages", sites)),
         lambda: materialize(parsed_pages(spark, source, "result_pages")),
     )
+    details = parsed_pages(spark, source, "ad_pages")
     ads, _ = run_together(
         spark,
-        lambda: assemble_ads(materialize(city_urls(directories)), results, parsed_pages(spark, source, "ad_pages")),
+        lambda: assemble_ads(materialize(city_urls(directories, sites)), results, details, sites),
         lambda: write_quarantine(_rejects(directory_pages=directories, result_pages=results), output, RAW_ADS_CSV),
     )
     return publish_export(ads, AD_EXPORT, f"{output}/{RAW_ADS_CSV}")
 
 
-def extract_fuel_economy(spark: SparkSession, source: str, output: str) -> DataFrame:
+def extract_fuel_economy(spark: SparkSession, source: str, output: str, sites: Sites = Sites()) -> DataFrame:
     """Write the vehicles of every model in the menus as a fuel export, and quarantine the bad rows."""
-    pages = materialize(parsed_pages(spark, source, "fuel_pages"))
+    pages = materialize(parsed_pages(spark, source, "fuel_pages", sites))
     write_quarantine(_rejects(fuel_pages=pages), output, FUEL_ECONOMY_CSV)
-    vehicles = assemble_fuel_economy(make_model_catalog(parsed_pages(spark, source, "menu_pages")), pages)
+    vehicles = assemble_fuel_economy(menu_catalog(spark, source), pages, sites)
     return publish_export(vehicles, FUEL_EXPORT, f"{output}/{FUEL_ECONOMY_CSV}")
 
 
-def split_bad_records(spark: SparkSession, source: str, output: str) -> DataFrame:
+def split_bad_records(spark: SparkSession, source: str, output: str, sites: Sites = Sites()) -> DataFrame:
     """Quarantine every unusable page and record of a crawl, over all of its fetches."""
-    records = _rejects(**{table: parsed_pages(spark, source, table) for table in _RECORDS})
+    records = _rejects(**{table: parsed_pages(spark, source, table, sites) for table in _RECORDS})
     fetches = page_records.failed_fetches(read_table(spark, source, "ad_pages"), "ad_pages")
     return write_quarantine(records.unionByName(fetches), output, "pages")

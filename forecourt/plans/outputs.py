@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from forecourt.sources.files import vacate
+from forecourt.sources.files import replace_output
 
 RAW_ADS_CSV = "raw_ads"
 FUEL_ECONOMY_CSV = "fuel_economy"
@@ -12,8 +12,7 @@ FINAL_ADS_CSV = "final_ads"
 
 def publish_table(rows: DataFrame, folder: str) -> DataFrame:
     """Write ``rows`` as Parquet in place of an earlier run's, and return them as read from there."""
-    vacate(rows.sparkSession, folder)
-    rows.write.parquet(folder)
+    replace_output(rows.sparkSession, folder, rows.write.parquet)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

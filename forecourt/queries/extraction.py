@@ -82,7 +82,7 @@ def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def make_model_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The makes and models of the stored dropdown menus, in their order."""
-    return fuel_economy.make_model_catalog(parsed_pages(spark, data_dir, "menu_pages"))
+    return extract.menu_catalog(spark, data_dir)
 
 
 def model_urls(spark: SparkSession, data_dir: str) -> DataFrame:

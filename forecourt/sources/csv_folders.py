@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.fields import nan_to_null
 from forecourt.schemas import Schema, ddl
-from forecourt.sources.files import vacate
+from forecourt.sources.files import replace_output
 
 # Text that spans lines makes a file unsplittable, so files are kept small enough for one task each.
 RECORDS_PER_FILE = 200_000
@@ -26,8 +26,7 @@ _NO_TEXT = chr(0xFDD0)
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Overwrite ``folder`` with ``rows`` and a header. Null is an empty, unquoted field."""
-    vacate(rows.sparkSession, folder)
-    rows.write.options(**_DIALECT, maxRecordsPerFile=RECORDS_PER_FILE).csv(folder)
+    replace_output(rows.sparkSession, folder, rows.write.options(**_DIALECT, maxRecordsPerFile=RECORDS_PER_FILE).csv)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: Schema) -> DataFrame:

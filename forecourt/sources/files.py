@@ -2,10 +2,12 @@
 
 import re
 import time
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-_SPARK_OUTPUT = re.compile(r"\.?(part-|_SUCCESS|_temporary|__magic|spark-staging-)")
+ORIGIN_MARK = "_MADE_FROM_"
+_JOB_OUTPUT = re.compile(rf"\.?(part-|_SUCCESS|_temporary|__magic|spark-staging-|{ORIGIN_MARK})")
 
 
 def _locate(spark: SparkSession, path: str):
@@ -21,26 +23,40 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def completed_at(spark: SparkSession, folder: str) -> int | None:
-    """When Spark finished writing ``folder``, in epoch milliseconds; None if it is missing or half written."""
-    system, marker = _locate(spark, f"{folder}/_SUCCESS")
-    return system.getFileStatus(marker).getModificationTime() if system.exists(marker) else None
+def listing(spark: SparkSession, *paths: str) -> DataFrame:
+    """The ``path``, ``length`` and time ``modified`` of the data files at ``paths``. None of them is opened."""
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    return found.selectExpr("path", "length", "unix_micros(modificationTime) AS modified")
 
 
-def vacate(spark: SparkSession, folder: str) -> None:
-    """Make way for new output by moving an earlier run's to ``_replaced`` beside it. Nothing is deleted.
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether Spark has finished writing ``folder``."""
+    return exists(spark, f"{folder}/_SUCCESS")
 
-    A folder that holds anything but Spark's own files is refused, as its path is probably a mistake.
+
+def replace_output(spark: SparkSession, folder: str, write: Callable[[str], None]) -> None:
+    """Let ``write`` fill a staging folder, and only then put that in the place of ``folder``.
+
+    An earlier run's output stays readable if the write fails, and otherwise moves to ``_replaced`` beside it.
+    Nothing is deleted. A folder that holds anything but a job's files is refused, as its path is probably a mistake.
     """
     for name in children(spark, folder):
-        if not _SPARK_OUTPUT.match(name):
+        if not _JOB_OUTPUT.match(name):
             raise FileExistsError(f"{folder} is not the output of an earlier run: it holds {name}")
     system, location = _locate(spark, folder)
-    if system.exists(location):
-        parent = system.makeQualified(location).getParent().toString()
-        _, kept = _locate(spark, f"{parent}/_replaced/{location.getName()}-{time.time_ns()}")
-        if not (system.mkdirs(kept.getParent()) and system.rename(location, kept)):
-            raise OSError(f"cannot move the earlier output in {folder} aside")
+    parent, version = system.makeQualified(location).getParent().toString(), f"{location.getName()}-{time.time_ns()}"
+    staged, kept = (_locate(spark, f"{parent}/{side}/{version}")[1] for side in ("_staging", "_replaced"))
+    write(staged.toString())
+    if system.exists(location) and not (system.mkdirs(kept.getParent()) and system.rename(location, kept)):
+        raise OSError(f"cannot move the earlier output in {folder} aside")
+    if not system.rename(staged, location):
+        raise OSError(f"cannot move the new output from {staged.toString()} to {folder}")
 
 
 def create(spark: SparkSession, path: str, content: bytes = b"") -> None:

@@ -1,14 +1,27 @@
 """The input tables: ``<folder>/<name>.parquet``, a file or a folder of files, with a declared schema."""
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.runtime import spread
 from forecourt.schemas import TABLES, ddl
 
 
+def table_path(folder: str, name: str) -> str:
+    """Where a table lies."""
+    return f"{folder}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the tables in ``schemas.TABLES``."""
-    return spark.read.schema(ddl(TABLES[name])).parquet(f"{folder}/{name}.parquet")
+    return spark.read.schema(ddl(TABLES[name])).parquet(table_path(folder, name))
+
+
+def read_files(spark: SparkSession, name: str, paths: Iterable[str]) -> DataFrame:
+    """The rows in some of a table's files. Spark takes paths for patterns, so their special characters are escaped."""
+    return spark.read.schema(ddl(TABLES[name])).parquet(*[re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths])
 
 
 def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -17,7 +30,7 @@ def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
-    """A table as a stream of the files that arrive in it."""
-    reader = spark.readStream.schema(ddl(TABLES[name])).option("maxFilesPerTrigger", files_per_batch)
+    """A table as a stream of the files that arrive in it, however old their modification times are."""
+    reader = spark.readStream.schema(ddl(TABLES[name])).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     # A file stream takes a folder or a glob, and only a glob also matches a single file.
     return reader.parquet(f"{folder}/{{{name}.parquet}}")

@@ -21,6 +21,7 @@ def spark():
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.ui.explainMode", "simple")
         .config("spark.buffer.pageSize", "1m")
+        .config("spark.python.unix.domain.socket.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
@@ -31,16 +32,22 @@ def spark():
     return session
 
 
+def _tables(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.001 and sf0.01", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """Tables of a few thousand ads."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def tiny_dir():
     """Tables of a few hundred ads."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _tables("sf0.001")
 
 
 @pytest.fixture(scope="session")

@@ -8,11 +8,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from forecourt.plans import ingest
+from forecourt.plans.outputs import publish_table
 from forecourt.queries import exports as queries
 from forecourt.queries.sql import statement
 from forecourt.runtime import local_table, scratch_folder
 from forecourt.sources.csv_folders import publish_csv, write_csv
-from forecourt.sources.exports import FUEL_EXPORT, check_files, good_records
+from forecourt.sources.exports import FUEL_EXPORT, check_files, good_records, land_exports
 from tests.brute_force import exports
 from tests.odd_tables import FUEL_HEADER, moment
 from tests.support import assert_rows, deliver, frame, records, run_sql, stored
@@ -102,6 +103,28 @@ def test_a_second_write_replaces_the_first_without_deleting_it(spark, tmp_path):
     assert len(list(tmp_path.glob("_replaced/ads-*/*.csv"))) == 3
 
 
+def test_a_write_that_fails_midway_leaves_the_earlier_output_readable(spark, tmp_path):
+    failing = spark.range(9, numPartitions=3).selectExpr("if(id < 8, id, raise_error('stopped by the test')) AS id")
+    for publish in (publish_csv, publish_table):
+        folder = f"{tmp_path}/{publish.__name__}"
+        earlier = publish(spark.range(2), folder)
+        with pytest.raises(Exception, match="stopped by the test"):
+            publish(failing, folder)
+        assert_rows(earlier, [{"id": 0}, {"id": 1}])
+
+
+def test_files_land_in_a_bounded_number_of_folders_beside_those_named_by_path(spark, tmp_path):
+    content = f"{FUEL_HEADER}\n1,a,b,2000,c,20"
+    files = [{"file_id": number, "kind": "fuel", "content": content} for number in range(-1, 99)]
+    land_exports(frame(spark, "csv_exports", files), FUEL_EXPORT, f"{tmp_path}/landing")
+    assert len(list(tmp_path.glob("landing/*/part-*"))) == 100 > 3 * len(list(tmp_path.glob("landing/shelf=*")))
+    (tmp_path / "landing" / "file_id=500").mkdir()
+    (tmp_path / "landing" / "file_id=500" / "export.csv").write_text(content)
+
+    scanned = ingest.scan_landing(spark, f"{tmp_path}/landing", f"{tmp_path}/output", FUEL_EXPORT)
+    assert sorted(scanned.select("file_id", "mpg").collect()) == [(number, 20) for number in [*range(-1, 99), 500]]
+
+
 def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep")
     with pytest.raises(FileExistsError, match="notes.txt"):

@@ -6,10 +6,14 @@ import pytest
 
 from forecourt import cli
 from forecourt.features import IMPUTERS
+from forecourt.models.trees import Boosting
 from forecourt.plans import end_to_end
+from forecourt.queries import cleaning
 from forecourt.queries.sql import statement
+from forecourt.rules import CORRECTED
 from forecourt.schemas import CLEANED_ADS, FINAL_ADS, RAW_ADS
 from forecourt.sources.csv_folders import read_csv
+from forecourt.sources.tables import read_table
 from tests.brute_force.crawl import Crawl
 from tests.brute_force.exports import typed
 from tests.support import assert_rows, deliver, records, run_sql, stored
@@ -70,6 +74,36 @@ def test_a_half_written_stage_is_redone_with_those_after_it(spark, tiny_dir, fin
     assert stages_run == ["clean", "impute"]
 
 
+def test_other_rules_or_inputs_redo_the_stages_that_they_affect(spark, tiny_dir, finished, stages_run, tmp_path):
+    def run(source, rules):
+        stages_run.clear()
+        boosting = Boosting(max_rounds=1, depth=1)
+        return end_to_end.pages_to_final_listings(spark, source, str(finished), rules, boosting=boosting)
+
+    dates = records(read_csv(spark, f"{finished}/final_ads", FINAL_ADS).select("row_id", "date").orderBy("row_id"))
+    assert records(run(tiny_dir, CORRECTED).select("row_id", "date").orderBy("row_id")) != dates
+    assert stages_run == ["clean", "impute"]
+
+    for table in ("directory_pages", "result_pages", "ad_pages", "vehicle_catalog"):
+        deliver(tmp_path, table, [])
+    assert run(str(tmp_path), CORRECTED).collect() == []
+    assert stages_run == ["extract", "clean", "impute"]
+
+
+def test_the_command_line_cleans_with_the_catalog_of_the_menus(spark, tiny_dir, tmp_path):
+    catalog, output = Crawl(tiny_dir).make_model_catalog(), tmp_path / "output"
+    deliver(tmp_path, "vehicle_catalog", catalog)
+    deliver(tmp_path, "raw_ads", stored(tiny_dir, "raw_ads"))
+
+    cli.main(["extract-catalog", tiny_dir, str(output)])
+    cli.main(["clean", tiny_dir, str(output), "--menus"])
+
+    assert_rows(read_table(spark, str(output), "vehicle_catalog"), catalog)
+    expected = run_sql(tmp_path, statement("clean_listings"))
+    assert_rows(read_csv(spark, f"{output}/cleaned_ads", CLEANED_ADS), expected)
+    assert_rows(cleaning.clean_listings_by_menus(spark, tiny_dir), expected)
+
+
 def test_a_single_stage_needs_the_one_before_it(spark, tiny_dir, tmp_path):
     with pytest.raises(FileNotFoundError, match="extract stage"):
         cli.main(["run", tiny_dir, str(tmp_path), "--stage", "clean"])

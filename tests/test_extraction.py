@@ -1,16 +1,22 @@
 """The extraction queries agree with plain loops over the same pages."""
 
 import random
+import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from forecourt import cli
 from forecourt.operators import chains, joins
 from forecourt.plans import extract
 from forecourt.queries import extraction
 from forecourt.runtime import local_table
+from forecourt.sites import Sites
+from forecourt.sources.exports import AD_EXPORT, read_export
 from tests.brute_force import exports
 from tests.brute_force.crawl import Crawl
-from tests.support import assert_rows, records
+from tests.support import assert_rows, deliver, records, stored
 
 QUERIES = [
     extraction.html_tables,
@@ -71,3 +77,43 @@ def test_chains_of_every_shape_are_walked_to_their_end(spark, monkeypatch, small
     walked = records(chains.walk_sites(local_table(spark, pages, "url string, seed_url string, next_url string")))
 
     assert sorted((page["url"], page["page_no"]) for page in walked) == sorted(expected.items())
+
+
+def test_a_page_that_a_whole_site_links_to_fills_no_task(spark, scattered, monkeypatch):
+    shares = []
+
+    def recording(*arguments):
+        joined = joins.salted_join(*arguments)
+        tasks = Counter(task for [task] in joined.select(F.spark_partition_id()).collect())
+        shares.append(max(tasks.values(), default=0) / 3000)
+        return joined
+
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 50)
+    monkeypatch.setattr(chains, "salted_join", recording)
+    pages = [("last", "0", None), *((str(number), "0", "last") for number in range(3000))]
+    walked = chains.walk_sites(local_table(spark, pages, "url string, seed_url string, next_url string"))
+    assert sorted(walked.select("url", "page_no").collect()) == [("0", 1), ("last", 2)]
+    assert 0 < max(shares) < 1 / 3
+
+
+def test_the_command_line_extracts_a_crawl_of_another_domain(spark, tiny_dir, tmp_path):
+    def moved(page):
+        return page | {"url": re.sub(r"//([^.]*)\.ads\.example/search/cars", r"//autos.test/\1/list", page["url"])}
+
+    for table in ("directory_pages", "result_pages", "ad_pages"):
+        deliver(tmp_path, table, map(moved, stored(tiny_dir, table)))
+    cli.main(["extract", str(tmp_path), f"{tmp_path}/output", "--ads-url", "https://autos.test/{city}/list"])
+    ads = read_export(spark, AD_EXPORT, f"{tmp_path}/output/raw_ads").withColumn("row_id", F.col("row_id").cast("long"))
+    assert_rows(ads, Crawl(tiny_dir).extract_listings())
+
+
+def test_fuel_economy_is_read_from_several_pages_of_another_site(spark, tmp_path):
+    # The markup is made up for the test.
+    menu = "<select id=mnuMake><option><option selected>A B</select><select id=mnuModel><option><option>C</select>"
+    table = "<table class='cars display responsive stickyHeader'><tr class=ymm-row><td><a>200{}</a><span class=config>"
+    pages = [{"page_id": 9 - n, "url": f"https://mpg.test/{n}/C/A%20B", "html": table.format(n)} for n in (1, 2, 3)]
+    deliver(tmp_path, "menu_pages", [{"page_id": 1, "url": "menu", "html": menu}])
+    deliver(tmp_path, "fuel_pages", pages)
+    sites = Sites(fuel_url="https://mpg.test/{page}/{model}/{make}", fuel_pages=2, unknown_mpg=None)
+    vehicles = extract.extract_fuel_economy(spark, str(tmp_path), f"{tmp_path}/output", sites)
+    assert sorted(vehicles.select("row_id", "year", "mpg").collect()) == [(1, 2001, None), (2, 2002, None)]
