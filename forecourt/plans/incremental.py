@@ -5,6 +5,7 @@ rows, repeated rows and batch boundaries never change what the table holds.
 """
 
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,13 +18,16 @@ from forecourt.operators.page_records import FETCH_ORDER, parse_ad_pages
 from forecourt.operators.reposts import FINGERPRINT, first_of_reposts
 from forecourt.plans.clean import read_catalog
 from forecourt.rules import ORIGINAL, CleaningRules
-from forecourt.runtime import local_table
+from forecourt.runtime import materialize, spread
 from forecourt.schemas import CLEANED_ADS
+from forecourt.sources import files
 from forecourt.sources.stored_table import StoredTable
-from forecourt.sources.tables import read_spread
+from forecourt.sources.tables import read_files, table_path
 
 BATCHES_PER_RUN = 3
 
+_FILE = {"path": "string", "length": "bigint", "modified": "bigint"}
+
 
 class CleanedAds:
     """The cleaned ads, one per group of reposts. A late ad with a lower ``row_id`` replaces the stored one."""
@@ -94,41 +98,56 @@ class ImputedAds:
         return self.table.read().drop("batch")
 
 
-def _catch_up(target: CleanedAds | AdTexts, history: DataFrame, order: str, folder: str, count: int) -> None:
-    """Upsert the rows of ``history`` that lie beyond the last run's highest ``order``, in ``count`` batches.
+def _upsert_in_batches(target: CleanedAds | AdTexts, rows: DataFrame, order: str, cuts: list[str], first: int) -> None:
+    """Upsert ``rows`` as the batches from ``first`` on, which end at the ``cuts`` in ``order``. Nulls go first."""
+    beyond = [F.coalesce(F.col(order) > F.lit(cut).cast(rows.schema[order].dataType), F.lit(False)) for cut in cuts]
+    for batch, (started, ended) in enumerate(pairwise([F.lit(True), *beyond, F.lit(False)]), start=first):
+        if batch not in target.table.batches():
+            target.upsert(rows.where(started & ~ended), batch)
+
 
-    Each batch's upper bound is stored in ``folder`` first, so a run that was stopped resumes with the same ones.
+def _catch_up(
+    spark: SparkSession, target: CleanedAds | AdTexts, source: str, table: str, order: str, folder: str, count: int
+) -> None:
+    """Upsert the files of ``table`` that no run has taken in yet, as ``count`` batches in the order of ``order``.
+
+    A ledger in ``folder`` records files and not values, so a row is never too late. A run enters its files and its
+    cuts there before it starts, and if it is stopped, the next run first finishes those same batches.
     """
-    spark, kind = history.sparkSession, history.schema[order].dataType
-    plan = StoredTable(spark, folder, {"batch": "int", "bound": "string"})
-    bounds = dict(plan.read().collect())
+    ledger = StoredTable(spark, folder, {**_FILE, "cuts": "array<string>"})
+    present = materialize(files.listing(spark, table_path(source, table)))
+
+    def rows_in(listed: DataFrame) -> DataFrame:
+        return read_files(spark, table, listed.select("path").toArrow()["path"].to_pylist())
 
-    def rows_from(batch: int) -> DataFrame:
-        return history.where(F.col(order) > F.lit(bounds[batch - 1]).cast(kind)) if batch else history
+    first = max(ledger.batches(), default=0)
+    last_run = ledger.read_batches([first]).first()
+    if last_run and first + len(last_run.cuts) not in target.table.batches():
+        unfinished = rows_in(present.join(ledger.read_batches([first]), "path", "left_semi"))
+        _upsert_in_batches(target, spread(unfinished), order, last_run.cuts, first)
 
-    shares = [number / count for number in range(count)]
-    cuts = F.array_append(F.percentile_approx(order, shares), F.max(order)).cast("array<string>")
-    if found := rows_from(len(bounds)).agg(cuts).first()[0]:
-        new_bounds = list(enumerate(found[1:], start=len(bounds)))
-        plan.apply(local_table(spark, new_bounds, "batch int, bound string"), len(bounds))
-        bounds.update(new_bounds)
-    for batch in sorted(bounds.keys() - target.table.batches()):
-        target.upsert(rows_from(batch).where(F.col(order) <= F.lit(bounds[batch]).cast(kind)), batch)
+    new_files = present.join(ledger.read(), list(_FILE), "left_anti")
+    if not new_files.isEmpty():
+        rows, shares = rows_in(new_files), [number / count for number in range(count)]
+        cuts = (rows.agg(F.percentile_approx(order, shares).cast("array<string>")).first()[0] or [])[1:]
+        first = max(target.table.batches(), default=-1) + 1
+        ledger.apply(new_files.withColumn("cuts", F.lit(cuts)), first)
+        _upsert_in_batches(target, spread(rows), order, cuts, first)
 
 
 def update_cleaned_ads(
     spark: SparkSession, source: str, output: str, rules: CleaningRules = ORIGINAL, batches: int = BATCHES_PER_RUN
 ) -> DataFrame:
-    """Clean the ``raw_ads`` that were loaded since the last run into a stored table of cleaned ads."""
+    """Clean the ``raw_ads`` that were delivered since the last run into a stored table of cleaned ads."""
     folder = f"{output}/stored_ads"
     ads = CleanedAds(spark, f"{folder}/table", read_catalog(spark, source), rules)
-    _catch_up(ads, read_spread(spark, source, "raw_ads"), "loaded_at", f"{folder}/batches", batches)
+    _catch_up(spark, ads, source, "raw_ads", "loaded_at", f"{folder}/ledger", batches)
     return ads.read()
 
 
 def update_ad_texts(spark: SparkSession, source: str, output: str, batches: int = BATCHES_PER_RUN) -> DataFrame:
-    """Apply the ``ad_pages`` with higher ids than the last run saw to a stored table of ad texts."""
+    """Apply the ``ad_pages`` that were delivered since the last run to a stored table of ad texts."""
     folder = f"{output}/ad_texts"
     texts = AdTexts(spark, f"{folder}/table")
-    _catch_up(texts, read_spread(spark, source, "ad_pages"), "page_id", f"{folder}/batches", batches)
+    _catch_up(spark, texts, source, "ad_pages", "page_id", f"{folder}/ledger", batches)
     return texts.read()

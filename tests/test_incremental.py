@@ -21,7 +21,7 @@ from forecourt.streaming.pairing import stream_ad_details
 from tests.brute_force import exports
 from tests.brute_force.crawl import Crawl
 from tests.odd_tables import moment
-from tests.support import assert_rows, deliver, frame, run_sql, stored
+from tests.support import assert_rows, deliver, frame, plan_of, run_sql, stored
 
 
 @contextmanager
@@ -73,6 +73,16 @@ class TestStoredTable:
         assert dict(earlier.collect()) == {"a": 5, "b": 1}
         assert [Path(folder).name[:7] for folder in table.unused_folders()] == ["batch-0", "batch-1", "batch-2"]
 
+    def test_an_appended_table_is_compacted_in_the_order_of_its_key(self, spark, tmp_path, rows, scattered):
+        table = StoredTable(spark, str(tmp_path), {"key": "string", "version": "int"}, compact_every=2, sort_key="key")
+        for batch in range(3):
+            table.apply(rows(**dict.fromkeys("abcdef", batch)), batch)
+        around = table.read_around(rows(b=0, c=0))
+        assert sorted(around.collect()) == [(key, batch) for key in "bc" for batch in range(3)]
+        assert around.select("_metadata.file_name").distinct().count() < len(around.inputFiles()) / 2
+        assert "GreaterThanOrEqual(key,b)" in plan_of(around)
+        assert table.read_around(rows()).collect() == []
+
     def test_batches_must_ascend(self, table, rows):
         table.apply(rows(a=1), 5)
         with pytest.raises(ValueError, match="cannot follow"):
@@ -94,6 +104,37 @@ def test_an_update_resumes_inside_a_batch_and_takes_in_later_arrivals(spark, odd
     assert sorted(output.rglob("*")) == written
 
 
+def test_ads_that_are_no_later_than_the_last_run_are_taken_in_alone(spark, odd_dir, tmp_path, monkeypatch):
+    source, ads = tmp_path / "source", sorted(stored(odd_dir, "raw_ads"), key=lambda ad: ad["loaded_at"], reverse=True)
+    late = ads[1::2]
+    late[:2] = late[0] | {"loaded_at": ads[0]["loaded_at"]}, late[1] | {"loaded_at": None}
+    update = partial(incremental.update_cleaned_ads, spark, str(source), str(tmp_path / "output"))
+    deliver(source, "vehicle_catalog", stored(odd_dir, "vehicle_catalog"))
+    deliver(source, "raw_ads", ads[::2])
+    update(batches=1)
+    deliver(source, "raw_ads", late)
+    sizes, clean = [], incremental.clean_postings
+
+    def counting(raw_ads, *arguments):
+        sizes.append(raw_ads.count())
+        return clean(raw_ads, *arguments)
+
+    monkeypatch.setattr(incremental, "clean_postings", counting)
+    assert_rows(update(batches=2), run_sql(odd_dir, statement("clean_listings")))
+    assert len(sizes) == 2 and sum(sizes) == len(late)
+
+
+def test_pages_with_lower_ids_than_the_last_run_saw_are_taken_in(spark, odd_dir, tmp_path):
+    source, pages = tmp_path / "source", sorted(stored(odd_dir, "ad_pages"), key=lambda page: page["page_id"])
+    update = partial(incremental.update_ad_texts, spark, str(source), str(tmp_path / "output"), batches=2)
+    deliver(source, "ad_pages", pages[len(pages) // 2 :])
+    [file] = (source / "ad_pages.parquet").iterdir()
+    file.rename(file.with_name("day [1] {a}.parquet"))
+    update()
+    deliver(source, "ad_pages", pages[: len(pages) // 2])
+    assert_rows(update(), Crawl(odd_dir).upsert_ad_details())
+
+
 def test_predictions_are_merged_only_into_their_cohort_and_only_once(spark, tmp_path):
     complete = {"year": 2012} | dict.fromkeys(
         "type size drive transmission fuel model make cylinders title_status condition".split(), "given"
