@@ -66,6 +66,15 @@ def _screened_cells(leaves: DataFrame, settings: ChosenPath) -> DataFrame:
     return ordered.mapInArrow(screen, "cell long, set_id long").distinct()
 
 
+def _with_shingles(batches: Iterator[pa.RecordBatch], settings: ChosenPath) -> Iterator[pa.RecordBatch]:
+    """The rows with their set of ``shingles`` in place of their ``text``."""
+    for chunk in chunks(batches):
+        sets = [shingles.view(np.int64) for shingles in shingle_sets(chunk["text"], settings.shingle_words)]
+        # A slice of the batch, unlike this copy, would keep all of its text in memory.
+        others = chunk.drop_columns("text").take(np.arange(len(chunk)))
+        yield others.append_column("shingles", pa.array(sets, pa.list_(pa.int64())))
+
+
 def _compare(cells: DataFrame, texts: DataFrame, settings: ChosenPath) -> DataFrame:
     """Compare the full sets within each ``cell``, in which the member marked ``is_hub``, if any, comes first.
 
@@ -73,14 +82,10 @@ def _compare(cells: DataFrame, texts: DataFrame, settings: ChosenPath) -> DataFr
     """
     threshold = settings.exact_threshold
 
-    def with_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            sets = pa.array(shingle_sets(chunk["text"], settings.shingle_words), pa.list_(pa.uint64()))
-            yield chunk.select(["cell", "set_id"]).take(np.arange(len(chunk))).append_column("shingles", sets)
-
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(with_shingles(batches), "cell"):
-            ids, sets = table["set_id"].to_numpy(), [shingles.values.to_numpy() for shingles in table["shingles"]]
+        for table in whole_groups(_with_shingles(batches, settings), "cell"):
+            ids = table["set_id"].to_numpy()
+            sets = [shingles.values.to_numpy().view(np.uint64) for shingles in table["shingles"]]
             linked, degrees = np.empty_like(ids), np.empty_like(ids)
             for start, stop in equal_runs(table["cell"].to_numpy()):
                 shared = intersection_sizes(sets[start:stop])
@@ -107,12 +112,38 @@ def _tiled(crowds: DataFrame, settings: ChosenPath) -> DataFrame:
     return lookup(crowds, materialize(counts), ["crowd"], ["set_id"]).withColumn("tile", _tile(F.col("tiles")))
 
 
+def _loners(members: DataFrame, texts: DataFrame, settings: ChosenPath) -> DataFrame:
+    """The ``members`` that provably have no link in their ``crowd``, such as pages that share only a template.
+
+    A set's overlap with another is at most its shingles that are not its *own*, unique in the crowd. The other
+    set adds to their union at least its own shingles, and at least what its size exceeds that overlap by.
+    """
+    rows = members.join(texts, "set_id").select("crowd", "set_id", F.xxhash64("set_id", "text").alias("holder"), "text")
+    schema = "crowd long, set_id long, holder long, shingles array<long>"
+    sets = materialize(rows.mapInArrow(lambda batches: _with_shingles(batches, settings), schema))
+    own_counts = (
+        sets.select("crowd", "holder", F.explode("shingles").alias("shingle"))
+        .groupBy("crowd", "shingle")
+        .agg(F.count("*").alias("holders"), F.min("holder").alias("holder"))
+        .where("holders = 1")
+        .groupBy("crowd", "holder")
+        .agg(F.count("*").alias("own"))
+    )
+    sized = sets.withColumn("size", F.size("shingles")).drop("shingles").join(own_counts, ["crowd", "holder"], "left")
+    sized = materialize(sized.withColumn("own", F.zeroifnull("own")))
+    least = sized.groupBy("crowd").agg(F.min("own").alias("least_own"), F.min("size").alias("least_size"))
+    overlap, threshold = F.col("size") - F.col("own"), settings.exact_threshold
+    union = F.col("size") + F.greatest("least_own", F.col("least_size") - overlap)
+    hopeless = F.bool_and(overlap * threshold.denominator < union * threshold.numerator).alias("hopeless")
+    return lookup(sized, least, ["crowd"], ["holder"]).groupBy("crowd", "set_id").agg(hopeless).where("hopeless")
+
+
 def _links_across_tiles(tiled: DataFrame, known: DataFrame, texts: DataFrame, settings: ChosenPath) -> DataFrame:
     """Finish the exhaustive comparison of crowds, given the links ``known`` from within their tiles.
 
     A crowd's best-linked set, its hub, visits every tile. Sets that reach it need no comparison with each
-    other, so a group of near copies costs time in proportion to its size. Those that do not are *loose*,
-    and each tile of loose sets meets every tile of the crowd.
+    other, so a group of near copies costs time in proportion to its size. Those that do not are *loose*.
+    Where they fill several tiles, the loners among them go first. Each tile of the rest meets every other tile.
     """
     degrees = known.groupBy("set_id").agg(F.max("degree").alias("degree"))
     rank = F.struct(F.zeroifnull("degree"), "set_id")
@@ -125,8 +156,14 @@ def _links_across_tiles(tiled: DataFrame, known: DataFrame, texts: DataFrame, se
     reached = to_hubs.select("set_id", F.col("linked").alias("hub"), F.lit(True).alias("reached")).distinct()
     members = lookup(tiled, hubs.drop("tiles"), ["crowd"], ["set_id"]).join(reached, ["set_id", "hub"], "left")
     members = materialize(members.select("crowd", "set_id", F.col("reached").isNull().alias("loose")))
-    if not members.agg(F.bool_or("loose")).first()[0]:
+    loose_counts = members.where("loose").groupBy("crowd").count()
+    most_loose = loose_counts.agg(F.max("count")).first()[0]
+    if not most_loose:
         return to_hubs
+    if most_loose > settings.node_size:
+        costly = loose_counts.where(F.col("count") > settings.node_size)
+        loners = _loners(lookup(members, costly, ["crowd"], ["set_id"], "inner"), texts, settings)
+        members = materialize(members.join(loners, ["crowd", "set_id"], "left_anti"))
 
     loose, loose_tiles, firm_tiles = F.col("loose"), F.col("loose_tiles"), F.col("firm_tiles")
     counts = members.groupBy("crowd").agg(

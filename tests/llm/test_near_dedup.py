@@ -75,7 +75,7 @@ def test_crowds_and_shared_passages_larger_than_a_node(spark):
     same_rows(near_duplicate_components(documents(spark, rows), ChosenPath(node_size=16)), brute_force(rows))
 
 
-def test_a_large_group_of_near_copies_is_compared_in_linear_work(spark, monkeypatch):
+def test_near_copies_and_pages_of_one_template_are_compared_in_linear_work(spark, monkeypatch):
     cell_sizes, compare = [], near_dedup._compare
 
     def recording(cells, *others):
@@ -83,10 +83,11 @@ def test_a_large_group_of_near_copies_is_compared_in_linear_work(spark, monkeypa
         return compare(cells, *others)
 
     monkeypatch.setattr(near_dedup, "_compare", recording)
-    original = words("popular", 200)
+    original, template = words("popular", 200), prose("template", 160)
     rows = [(n, substituted(original, {n % 200}, n)) for n in range(1500)]
+    rows += [(n, f"{template} {prose(n, 40)}") for n in range(1500, 3000)] + [(3000, f"{template} {prose(2999, 30)}")]
     result = near_duplicate_components(documents(spark, rows), ChosenPath(node_size=32))
-    same_rows(result.select("component_id").distinct(), [(0,)])
+    same_rows(result.select("doc_id", "component_id"), [(n, min(n, 2999) if n >= 1500 else 0) for n, _ in rows])
     assert max(cell_sizes) <= 64 and sum(cell_sizes) <= 6 * len(rows)
 
 
