@@ -156,4 +156,4 @@ def pii_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
     texts = _texts(spark, data_dir)
     digests = [F.bit_xor(F.xxhash64(F.lit(half), "doc_id", "text")) for half in range(2)]
     key = spark.conf.get(SURROGATE_KEY_SETTING, None) or str(tuple(texts.agg(*digests).first()))
-    return replace_personal_data(spread(texts), key.encode())
+    return replace_personal_data(texts, key.encode())

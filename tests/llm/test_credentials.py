@@ -77,7 +77,8 @@ def test_weak_parts_are_reported_only_with_their_complement(spark):
 
 def test_the_interval_join_equals_the_comparison_of_all_parts(spark, scattered):
     chance = random.Random(7)
-    bits = ["user=al", "pwd=made", "host=h.example", ACCESS, HEX * 3, RANDOM_TOKEN, "\n\n", *("x" * n for n in range(14))]
+    bits = ["user=al", "pwd=made", "host=h.example", ACCESS, HEX * 3, RANDOM_TOKEN, "\n\n"]
+    bits += ["x" * length for length in range(14)]
     texts = [" ".join(chance.choices(bits, k=n)) for n in range(150)]
     assert findings(spark, texts, reach=20) == [brute_force(text, 20) for text in texts]
 

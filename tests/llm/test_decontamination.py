@@ -11,7 +11,17 @@ from forecourt.llm import decontamination, queries
 from forecourt.llm.decontamination import SpacedSeeds, drop_contaminated, flag_contamination
 from forecourt.operators import joins
 from forecourt.runtime import local_table
-from tests.llm.corpus import awkward_rows, cluttered, documents, lines, prose, same_rows, sample_rows, substituted, words
+from tests.llm.corpus import (
+    awkward_rows,
+    cluttered,
+    documents,
+    lines,
+    prose,
+    same_rows,
+    sample_rows,
+    substituted,
+    words,
+)
 from tests.support import stored
 
 
@@ -29,8 +39,8 @@ def brute_force(rows, items):
     results = []
     for doc_id, text, *_ in rows:
         own, covered, found = plain_words(text), set(), set()
-        shifts = {(index, at - there) for at in range(len(own)) for index, there in places.get(tuple(own[at : at + 4]), [])}
-        for index, shift in shifts:
+        matches = [places.get(tuple(own[at : at + 4]), []) for at in range(len(own))]
+        for index, shift in {(index, at - there) for at, known in enumerate(matches) for index, there in known}:
             item_id, item = items[index]
             width = min(len(item), 13)
             for start in range(max(-shift, 0), min(len(item), len(own) - shift) - width + 1):
@@ -53,7 +63,7 @@ def flagged(spark, rows, items):
 def test_any_two_substitutions_are_seen_through_and_three_are_not(spark):
     item = words("item", 13)
     changes = [*combinations(range(13), 2), *combinations(range(13), 3)]
-    rows = [(n, f"{prose(n, n % 4)} {substituted(item, places, n)} {prose(-n, n % 3)}") for n, places in enumerate(changes)]
+    rows = [(n, f"{prose(n, n % 4)} {substituted(item, at, n)} {prose(-n, n % 3)}") for n, at in enumerate(changes)]
     expected = [(n, True, 13, [1]) if len(places) == 2 else (n, False, 0, []) for n, places in enumerate(changes)]
     same_rows(flagged(spark, rows, [(1, " ".join(item))]), expected)
 
@@ -61,7 +71,8 @@ def test_any_two_substitutions_are_seen_through_and_three_are_not(spark):
 def test_awkward_documents_and_items(spark):
     short, halves = words("short", 9), words("halves", 14)
     items = [(1, " ".join(lines("long", 3000)[-2:])), (2, None), (3, ""), (4, "word"), (None, prose("one text", 30))]
-    items += [(5, " ".join(short)), (6, " ".join(halves))] + [(item_id, " ".join(lines("copied", 2))) for item_id in (7, 7, 8)]
+    items += [(5, " ".join(short)), (6, " ".join(halves))]
+    items += [(item_id, " ".join(lines("copied", 2))) for item_id in (7, 7, 8)]
     rows = awkward_rows() + [
         (1, "“" + ",\n– ".join(short).upper() + "!”"),
         (2, substituted(short, {8}, 0)),

@@ -40,7 +40,8 @@ def test_awkward_rows_and_clashing_columns(spark, model):
     rows = [row for row in awkward_rows() if row[0] not in (9004, 9007)] + [(1, prose(1, 30, "ru").upper(), "de")]
     result = identify_languages(cluttered(documents(spark, rows)), model)
     languages = ["ru" if row[0] == 1 else "en" if any(map(str.isalpha, row[1] or "")) else "und" for row in rows]
-    same_rows(result.select("doc_id", "lang_pred", "guess"), [(row[0], lang, "extra") for row, lang in zip(rows, languages)])
+    expected = [(row[0], lang, "extra") for row, lang in zip(rows, languages)]
+    same_rows(result.select("doc_id", "lang_pred", "guess"), expected)
     assert all(row.score == 0 if row.lang_pred == "und" else 0.5 < row.score <= 1 for row in result.collect())
 
 

@@ -40,7 +40,7 @@ def test_neighbors_part_and_seeds_differ():
 
 def test_awkward_rows_get_the_same_places_however_they_are_partitioned(spark, scattered):
     rows = awkward_rows() + [(7, prose(number, 3)) for number in range(40)]
-    results = [assign_shards(cluttered(documents(spark, order, parts)), 5) for order, parts in [(rows, 1), (rows[::-1], 4)]]
+    results = [assign_shards(cluttered(documents(spark, *dealt)), 5) for dealt in [(rows, 1), (rows[::-1], 4)]]
     placed = results[0].select("doc_id", "text", "row_number", "shard", "slot")
     same_rows(results[1].select(*placed.columns), list(map(tuple, placed.collect())))
     same_rows(results[0].select("doc_id", "text", "row", "before"), [(*row, "extra", "extra") for row in rows])

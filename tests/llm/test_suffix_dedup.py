@@ -57,7 +57,8 @@ def test_the_sort_groups_exactly_the_suffixes_that_are_equal_to_its_depth(texts,
 def test_awkward_rows_and_the_edges_of_the_rule(spark):
     text, halves = prose("shared", 100), prose("halves", 20)
     texts = [text, f"<{text[:49]}>", f"<{text[100:150]}>", text[200:250] + text[300:350], halves[:40], halves[40:80]]
-    texts += [halves[:80], prose("self", 20) * 3, "é" * 30, "è" + "é" * 24 + "è!", "short", "short", lines("long", 3000)[-1]]
+    texts += [halves[:80], prose("self", 20) * 3, "é" * 30, "è" + "é" * 24 + "è!", "short", "short"]
+    texts += lines("long", 3000)[-1:]
     assert_exact(spark, awkward_rows() + list(enumerate(texts)))
 
 
