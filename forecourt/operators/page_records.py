@@ -214,16 +214,22 @@ def fuel_economy_rows(fuel_pages: DataFrame) -> DataFrame:
 
 
 def _whole_page(reason: Column) -> Column:
-    return F.array(F.struct(F.lit(-1).alias("pos"), reason.alias("reason")))
+    return F.array(F.struct(F.lit(-1).alias("table_pos"), F.lit(-1).alias("pos"), reason.alias("reason")))
 
 
 def rejects(parsed: DataFrame, source: str, records: str) -> DataFrame:
-    """The unusable pages and ``records`` of a parsed table: ``source``, ``page_id``, ``pos``, ``reason``.
+    """A parsed table's unusable pages and ``records``: ``source``, ``page_id``, ``table_pos``, ``pos``, ``reason``.
 
-    ``pos`` is -1 when the whole page is unusable.
+    ``pos`` is -1 when the whole page is unusable, and ``table_pos`` for all but the rows of a directory's tables.
     """
+    in_tables = "table_pos" in parsed.schema[records].dataType.elementType.names
+
+    def verdict(row: Column) -> Column:
+        table_pos = row["table_pos"] if in_tables else F.lit(-1)
+        return F.struct(table_pos.alias("table_pos"), row["pos"].alias("pos"), row["reason"].alias("reason"))
+
     bad_page = _whole_page(F.when(F.col("fetched"), "no_content").otherwise("fetch_failed"))
-    verdicts = F.transform(records, lambda row: F.struct(row["pos"].alias("pos"), row["reason"].alias("reason")))
+    verdicts = F.transform(records, verdict)
     rows = parsed.select(F.lit(source).alias("source"), "page_id", F.inline(F.coalesce(verdicts, bad_page)))
     return rows.where(F.col("reason").isNotNull())
 

@@ -184,7 +184,7 @@ class Crawl:
                 rows = read(page)
                 if page["html"] is None or rows is None:
                     rows = [page | {"pos": -1, "reason": "fetch_failed" if page["html"] is None else "no_content"}]
-                rejects += [row | {"source": f"{kind}_pages"} for row in rows if row["reason"]]
+                rejects += [{"table_pos": -1, "source": f"{kind}_pages"} | row for row in rows if row["reason"]]
         return rejects
 
     def make_model_catalog(self):
