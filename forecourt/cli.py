@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from forecourt.features import FEATURES
-from forecourt.plans import clean, end_to_end, extract, impute, incremental, ingest
+from forecourt.plans import clean, end_to_end, extract, impute, incremental, ingest, studies
 from forecourt.rules import RULE_SETS
 from forecourt.sites import Sites
 from forecourt.streaming.ingest import stream_csv_ingest
@@ -19,12 +19,16 @@ JOBS = {
     "extract": extract.extract_listings,
     "extract-fuel": extract.extract_fuel_economy,
     "extract-catalog": extract.extract_catalog,
+    "plan-crawl": extract.plan_crawl,
     "quarantine": extract.split_bad_records,
     "validate-exports": ingest.validate_exports,
     "clean": clean.clean_listings,
     "clean-exports": clean.clean_exports,
     "impute": impute.impute_listings,
-    "compare": impute.compare_models,
+    "compare": studies.compare_models,
+    "report-models": studies.report_models,
+    "estimate-prices": studies.estimate_prices,
+    "tune": studies.tune_imputers,
     "train": impute.train_imputers,
     "score": impute.score_new_listings,
     "update-ads": incremental.update_cleaned_ads,
@@ -42,6 +46,7 @@ _OPTIONS = {
     "stage": {"choices": end_to_end.STAGES, "help": "run only this stage, even if it has finished before"},
     "landing": {"help": "a folder of delivered files, each with file_id=<id> in its path"},
     "menus": {"action": "store_true", "help": "take the makes and models from menu_pages, not vehicle_catalog"},
+    "tuned": {"action": "store_true", "help": "use the settings that the tune job has stored in the output"},
     "targets": {"nargs": "+", "choices": FEATURES, "metavar": "FEATURE", "help": "what to predict; all by default"},
     "batches": {"type": int, "help": "the number of batches to cut the table into"},
     "files_per_batch": {"type": int, "help": "the most input files to take into one batch"},

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.features import FEATURES, IMPUTERS, Predictors, features_except
-from forecourt.models.boosted_model import BoostedModel, feature_importance
+from forecourt.models.boosted_model import BoostedModel, Models, feature_importance
 from forecourt.models.boosting import train_boosted
 from forecourt.models.linear_svm import LinearModel, train_linear_svm
 from forecourt.models.neighbors import knn_outcomes, knn_predictions
@@ -123,10 +123,16 @@ def linear_svm_classifier(ads: DataFrame, target: str) -> DataFrame:
 
 
 class Evaluation(NamedTuple):
-    """The ``scores`` of some models, and the ``importance`` of the predictors in the boosted ones."""
+    """The ``scores`` of some models and, of the boosted ones, their predictors' ``importance`` and ``rounds``."""
 
     scores: DataFrame
     importance: DataFrame
+    rounds: Mapping[str, int]
+
+    @classmethod
+    def of(cls, scores: DataFrame, boosted: Models) -> "Evaluation":
+        rounds = {target: len(model.trees) for target, model in boosted.items()}
+        return cls(scores, feature_importance(scores.sparkSession, boosted), rounds)
 
 
 def _compare(
@@ -150,7 +156,7 @@ def _compare(
     report = reduce(DataFrame.unionByName, scores).select(
         "target", "classifier", "train_rows", "classes", "majority_share", "accuracy"
     )
-    return Evaluation(report, feature_importance(ads.sparkSession, boosted))
+    return Evaluation.of(report, boosted)
 
 
 def compare_models(ads: DataFrame, targets: Sequence[str] = FEATURES, settings: Boosting = COMPARISON) -> Evaluation:

@@ -19,7 +19,14 @@ def make_model_catalog(menus: DataFrame) -> DataFrame:
     return options.where((F.col("model_pos") > 0) & (F.col("model") != ""))
 
 
-def _with_urls(catalog: DataFrame, sites: Sites) -> DataFrame:
+def numbered_makes(catalog: DataFrame) -> DataFrame:
+    """The catalog with its makes numbered from 1, since menus of different days may give two makes one position."""
+    makes = with_running_total(catalog.select("make_pos", "make").distinct(), [], ["make_pos", "make"], F.lit(1))
+    numbers = materialize(makes.select("make", (F.col("before") + 1).cast("int").alias("make_pos")))
+    return lookup(catalog.drop("make_pos"), numbers, ["make"], ["model_pos"]).select(*CATALOG)
+
+
+def with_search_urls(catalog: DataFrame, sites: Sites) -> DataFrame:
     """A row per model and ``page_no`` of its results, with that page's ``url``."""
     names = {name: F.replace(name, F.lit(" "), F.lit("%20")) for name in ("make", "model")}
     paged = catalog.withColumn("page_no", F.explode(F.sequence(F.lit(1), F.lit(sites.fuel_pages))))
@@ -29,13 +36,14 @@ def _with_urls(catalog: DataFrame, sites: Sites) -> DataFrame:
 def model_urls(catalog: DataFrame, stored_fuel_pages: DataFrame, sites: Sites = Sites()) -> DataFrame:
     """The catalog with each model's search ``url`` and the ``page_id`` of its current page, if any."""
     fetches = stored_fuel_pages.withColumn("fetched", F.col("html").isNotNull()).drop("html")
-    return _with_urls(catalog, sites).join(current_pages(fetches), "url", "left").select(*CATALOG, "url", "page_id")
+    models = with_search_urls(catalog, sites)
+    return models.join(current_pages(fetches), "url", "left").select(*CATALOG, "url", "page_id")
 
 
 def assemble_fuel_economy(catalog: DataFrame, fuel_pages: DataFrame, sites: Sites = Sites()) -> DataFrame:
     """The vehicles on each catalog model's current parsed pages, numbered in menu order from 1."""
     pages = current_pages(fuel_pages).select("url", accepted("vehicles").alias("vehicles"))
-    models = _with_urls(catalog, sites).join(pages, "url")
+    models = with_search_urls(catalog, sites).join(pages, "url")
     return (
         with_running_total(models, [], ["make_pos", "make", "model_pos", "page_no"], F.size("vehicles"))
         .select("make", "model", "before", F.posexplode("vehicles").alias("place", "vehicle"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from forecourt.features import CONDITION_MODEL, FEATURES, IMPUTERS, features_except
 from forecourt.functions.fields import hour_and_minute
 from forecourt.functions.text import nested_literal
-from forecourt.models.boosted_model import Models, feature_importance
+from forecourt.models.boosted_model import Models
 from forecourt.models.boosting import train_boosted
 from forecourt.models.classifiers import Evaluation, accuracy, is_held_out, outcomes, predict_rows
 from forecourt.models.trees import Boosting
@@ -108,7 +108,7 @@ def evaluate_condition(filled: DataFrame, settings: Boosting = Boosting()) -> Ev
         *[F.zeroifnull(F.max(name)).alias(name) for name in ("train_rows", "added_rows", "classes")],
         *[F.max(name).alias(name) for name in ("majority_share", "accuracy")],
     )
-    return Evaluation(scores, feature_importance(filled.sparkSession, models))
+    return Evaluation.of(scores, models)
 
 
 def commonest_classes(cases: DataFrame, *groups: str) -> DataFrame:

@@ -117,3 +117,28 @@ def missing_patterns(ads: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("ads"))
         .select("pattern", gaps.alias("gaps"), "ads", share.alias("share"), "imputable")
     )
+
+
+def feature_drift(training: DataFrame, new: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """Per feature, the ``new`` values that ``training`` lacks, and the total variation ``distance`` of their shares."""
+    texts = [F.col(name).cast("string").alias(name) for name in features]
+    both = training.select(F.lit(False).alias("is_new"), *texts).union(new.select(F.lit(True), *texts))
+    values = both.unpivot("is_new", list(features), "feature", "value").groupBy("feature", "value")
+    counts = materialize(values.agg(F.count_if(~F.col("is_new")).alias("old"), F.count_if("is_new").alias("new")))
+    counts = counts.where("value is not null")
+    totals = counts.groupBy("feature").agg(F.sum("old").alias("all_old"), F.sum("new").alias("all_new"))
+    gap, unseen = F.abs(F.try_divide("old", "all_old") - F.try_divide("new", "all_new")), F.col("old") == 0
+    terms = {
+        "train_rows": F.col("old"),
+        "new_rows": F.col("new"),
+        "unseen_values": unseen.cast("int"),
+        "unseen_rows": F.when(unseen, F.col("new")),
+    }
+
+    def sums(feature: str) -> dict[str, Column]:
+        is_own = F.col("feature") == feature
+        counted = {name: F.zeroifnull(F.sum(F.when(is_own, term))) for name, term in terms.items()}
+        return counted | {"distance": F.sum(F.when(is_own, gap)) / 2}
+
+    with_totals = counts.join(F.broadcast(totals), "feature")
+    return summarize(with_totals, "column_name", {name: sums(name) for name in features})

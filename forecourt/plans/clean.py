@@ -4,33 +4,35 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.operators import cleaning
 from forecourt.operators.catalog import Catalog, prepare_catalog
-from forecourt.plans.extract import menu_catalog
+from forecourt.plans.extract import extract_catalog
 from forecourt.plans.ingest import land_exports, scan_landing
 from forecourt.plans.outputs import CLEANED_ADS_CSV
 from forecourt.rules import ORIGINAL, CleaningRules
-from forecourt.runtime import materialize
 from forecourt.sources.csv_folders import publish_csv
 from forecourt.sources.exports import AD_EXPORT
 from forecourt.sources.tables import read_spread, read_table
 
 
-def read_catalog(spark: SparkSession, source: str, menus: bool = False) -> Catalog:
-    """The ``vehicle_catalog`` table, or the catalog that the stored ``menus`` show, prepared for searching."""
-    if menus:
-        return prepare_catalog(materialize(menu_catalog(spark, source)))
+def read_catalog(spark: SparkSession, source: str) -> Catalog:
+    """The ``vehicle_catalog`` table, prepared for searching."""
     return prepare_catalog(read_table(spark, source, "vehicle_catalog"))
 
 
-def cleaned_ads(spark: SparkSession, source: str, rules: CleaningRules = ORIGINAL, menus: bool = False) -> DataFrame:
+def cleaned_ads(spark: SparkSession, source: str, rules: CleaningRules = ORIGINAL) -> DataFrame:
     """The ``raw_ads`` table cleaned, as a plan that has not run yet."""
-    return cleaning.clean_listings(read_spread(spark, source, "raw_ads"), read_catalog(spark, source, menus), rules)
+    return cleaning.clean_listings(read_spread(spark, source, "raw_ads"), read_catalog(spark, source), rules)
 
 
 def clean_listings(
     spark: SparkSession, source: str, output: str, rules: CleaningRules = ORIGINAL, menus: bool = False
 ) -> DataFrame:
-    """Clean the ``raw_ads`` table into the cleaned ads CSV."""
-    return publish_csv(cleaned_ads(spark, source, rules, menus), f"{output}/{CLEANED_ADS_CSV}")
+    """Clean the ``raw_ads`` table into the cleaned ads CSV.
+
+    With ``menus``, the catalog is first built from the stored menus and written to the output.
+    """
+    catalog = prepare_catalog(extract_catalog(spark, source, output)) if menus else read_catalog(spark, source)
+    cleaned = cleaning.clean_listings(read_spread(spark, source, "raw_ads"), catalog, rules)
+    return publish_csv(cleaned, f"{output}/{CLEANED_ADS_CSV}")
 
 
 def clean_exports(

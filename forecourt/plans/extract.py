@@ -3,10 +3,12 @@
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forecourt.operators import page_records
 from forecourt.operators.crawl import assemble_ads, city_urls
-from forecourt.operators.fuel_economy import assemble_fuel_economy, make_model_catalog
+from forecourt.operators.frontier import needed_by_seeds, unusable_urls
+from forecourt.operators.fuel_economy import assemble_fuel_economy, make_model_catalog, numbered_makes, with_search_urls
 from forecourt.plans.outputs import FUEL_ECONOMY_CSV, RAW_ADS_CSV, publish_table, write_quarantine
 from forecourt.runtime import materialize, run_together
 from forecourt.sites import Sites
@@ -36,7 +38,8 @@ def menu_catalog(spark: SparkSession, source: str) -> DataFrame:
 
 def extract_catalog(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Write the makes and models of the stored menus as a ``vehicle_catalog`` table."""
-    return publish_table(menu_catalog(spark, source), table_path(output, "vehicle_catalog"))
+    catalog = numbered_makes(materialize(menu_catalog(spark, source)))
+    return publish_table(catalog, table_path(output, "vehicle_catalog"))
 
 
 def _rejects(**parsed: DataFrame) -> DataFrame:
@@ -73,3 +76,20 @@ def split_bad_records(spark: SparkSession, source: str, output: str, sites: Site
     records = _rejects(**{table: parsed_pages(spark, source, table, sites) for table in _RECORDS})
     fetches = page_records.failed_fetches(read_table(spark, source, "ad_pages"), "ad_pages")
     return write_quarantine(records.unionByName(fetches), output, "pages")
+
+
+def plan_crawl(spark: SparkSession, source: str, output: str, sites: Sites = Sites()) -> DataFrame:
+    """Write the result, ad and fuel-economy URLs that extraction needs and has no usable page for."""
+    results = materialize(parsed_pages(spark, source, "result_pages"))
+    seeds = city_urls(parsed_pages(spark, source, "directory_pages", sites), sites)
+    result_urls, ad_urls = needed_by_seeds(seeds, results, sites)
+    fuel_urls = with_search_urls(menu_catalog(spark, source), sites).withColumn("needed_by", F.lit(1))
+    ad_pages = read_table(spark, source, "ad_pages").withColumn("fetched", F.isnotnull("html"))
+    fuel_pages = parsed_pages(spark, source, "fuel_pages", sites)
+    lacking = {
+        "result_pages": unusable_urls(result_urls, results, F.isnotnull("cards")),
+        "ad_pages": unusable_urls(ad_urls, ad_pages, F.lit(True)),
+        "fuel_pages": unusable_urls(fuel_urls, fuel_pages, F.isnotnull("vehicles")),
+    }
+    frontier = [urls.select(F.lit(table).alias("source"), "*") for table, urls in lacking.items()]
+    return publish_table(reduce(DataFrame.unionByName, frontier), f"{output}/frontier")

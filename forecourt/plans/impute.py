@@ -1,12 +1,12 @@
 """The imputation jobs: train and fill in one run, or train once and score new ads later."""
 
-from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.features import FEATURES, IMPUTERS
+from forecourt.features import IMPUTERS
 from forecourt.models import classifiers
 from forecourt.models.boosted_model import Models, feature_importance, load_models, loss_curves, save_models
 from forecourt.models.boosting import count_patterns, train_on_patterns
@@ -15,7 +15,7 @@ from forecourt.operators import imputation
 from forecourt.operators.odometer import bounded_mean
 from forecourt.operators.profiling import complete_cases, profile_ads
 from forecourt.plans.clean import cleaned_ads
-from forecourt.plans.outputs import FINAL_ADS_CSV, publish_table, write_report
+from forecourt.plans.outputs import FINAL_ADS_CSV, IMPUTER_SETTINGS, publish_table, write_report
 from forecourt.rules import ORIGINAL, CleaningRules
 from forecourt.runtime import materialize, run_together
 from forecourt.sources import files
@@ -57,19 +57,6 @@ def impute_listings(spark: SparkSession, source: str, output: str) -> DataFrame:
     return impute_ads(read_table(spark, source, "archived_ads"), output)
 
 
-def compare_models(
-    spark: SparkSession,
-    source: str,
-    output: str,
-    targets: Sequence[str] = FEATURES,
-    settings: Boosting = classifiers.COMPARISON,
-) -> DataFrame:
-    """Compare three classifiers on the features of ``archived_ads``, and report their scores and importances."""
-    comparison = classifiers.compare_models(read_table(spark, source, "archived_ads"), targets, settings)
-    write_report(comparison.importance, output, "comparison_importance")
-    return write_report(comparison.scores, output, "model_comparison")
-
-
 class Imputers(NamedTuple):
     """All that is needed to fill an ad's gaps."""
 
@@ -87,12 +74,24 @@ def saved_imputers(spark: SparkSession, output: str) -> str | None:
     return max(finished, default=None)
 
 
-def train_imputers(spark: SparkSession, source: str, output: str, settings: Boosting = Boosting()) -> str:
+def _tuned_imputers(ads: DataFrame, output: str, settings: Boosting) -> Models:
+    """The imputers, each with the depth and learning rate that tuning has stored for it, if any."""
+    stored = ads.sparkSession.read.parquet(f"{output}/{IMPUTER_SETTINGS}").collect()
+    best = {row.target: replace(settings, depth=row.depth, learning_rate=row.learning_rate) for row in stored}
+    patterns = count_patterns(complete_cases(ads), settings)
+    jobs = [partial(train_on_patterns, patterns, {name: IMPUTERS[name]}, best.get(name, settings)) for name in IMPUTERS]
+    return {name: models[name] for name, models in zip(IMPUTERS, run_together(ads.sparkSession, *jobs))}
+
+
+def train_imputers(
+    spark: SparkSession, source: str, output: str, settings: Boosting = Boosting(), tuned: bool = False
+) -> str:
     """Train on the ``archived_ads`` table and save the imputers as a new version, whose folder is returned."""
     ads = read_table(spark, source, "archived_ads")
     numbers = [int(folder.rpartition("/v")[2]) for folder in _versions(spark, output)]
     folder = f"{output}/imputers/v{max(numbers, default=0) + 1:06d}"
-    save_models(spark, imputation.train_imputers(ads, settings), folder)
+    models = _tuned_imputers(ads, output, settings) if tuned else imputation.train_imputers(ads, settings)
+    save_models(spark, models, folder)
     bounded_mean(ads).write.parquet(f"{folder}/odometer")
     return folder
 

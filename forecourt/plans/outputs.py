@@ -8,6 +8,7 @@ RAW_ADS_CSV = "raw_ads"
 FUEL_ECONOMY_CSV = "fuel_economy"
 CLEANED_ADS_CSV = "cleaned_ads"
 FINAL_ADS_CSV = "final_ads"
+IMPUTER_SETTINGS = "imputer_settings"
 
 
 def publish_table(rows: DataFrame, folder: str) -> DataFrame:

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from forecourt.functions import fields
 from forecourt.operators import audits, cleaning, reposts, vehicles
+from forecourt.operators.catalog import prepare_catalog
 from forecourt.plans import clean, incremental
 from forecourt.plans.clean import read_catalog
+from forecourt.plans.extract import menu_catalog
 from forecourt.rules import CORRECTED
 from forecourt.runtime import scratch_folder
 from forecourt.schemas import RAW_ADS
@@ -27,7 +29,7 @@ def clean_listings_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.clean_listings(spark, data_dir, scratch_folder(spark, "output"), CORRECTED)
 
 
-def clean_listings_by_menus(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_with_menu_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the cleaning job with the makes and models that the stored menus show, in place of the catalog table."""
     return clean.clean_listings(spark, data_dir, scratch_folder(spark, "output"), menus=True)
 
@@ -154,6 +156,6 @@ def vehicle_match_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_update_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ads that would gain, lose or change their vehicle if the stored menus became the catalog."""
-    menus = read_catalog(spark, data_dir, menus=True)
+    menus = prepare_catalog(menu_catalog(spark, data_dir))
     ads = read_spread(spark, data_dir, "raw_ads")
     return audits.catalog_update_impact(ads, read_catalog(spark, data_dir), menus)

@@ -80,6 +80,11 @@ def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl.crawl_coverage(seeds, results, read_table(spark, data_dir, "ad_pages"))
 
 
+def crawl_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The URLs that the next crawl has to fetch, each with the reason and with how much depends on it."""
+    return extract.plan_crawl(spark, data_dir, scratch_folder(spark, "output"))
+
+
 def make_model_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The makes and models of the stored dropdown menus, in their order."""
     return extract.menu_catalog(spark, data_dir)

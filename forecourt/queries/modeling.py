@@ -8,7 +8,7 @@ from forecourt.models.boosting import train_boosted
 from forecourt.models.trees import Boosting
 from forecourt.operators import imputation
 from forecourt.operators.profiling import complete_cases
-from forecourt.plans import end_to_end, impute
+from forecourt.plans import end_to_end, impute, studies
 from forecourt.plans.outputs import publish_table, write_report
 from forecourt.runtime import scratch_folder
 from forecourt.sources.tables import read_table
@@ -130,7 +130,22 @@ def linear_svm_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training accuracy of boosted trees, nearest neighbors and a linear classifier on each feature."""
-    return impute.compare_models(spark, data_dir, scratch_folder(spark, "output"))
+    return studies.compare_models(spark, data_dir, scratch_folder(spark, "output"))
+
+
+def model_comparison_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scores and ranked predictors of the eleven compared models, and of the condition model after imputation."""
+    return studies.report_models(spark, data_dir, scratch_folder(spark, "output"))
+
+
+def tune_imputers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each imputer's cross-validated loss at three depths and two learning rates, and which is best."""
+    return studies.tune_imputers(spark, data_dir, scratch_folder(spark, "output"))
+
+
+def estimate_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ad's asking price, beside what such a vehicle is usually offered for."""
+    return studies.estimate_prices(spark, data_dir, scratch_folder(spark, "output"))
 
 
 def compare_models_held_out(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from forecourt.features import FEATURES
 from forecourt.models.classifiers import code_cases
 from forecourt.operators import encoding, odometer, profiling
+from forecourt.plans.clean import cleaned_ads
 from forecourt.sources.tables import read_table
 
 
@@ -69,3 +70,8 @@ def impute_odometer(spark: SparkSession, data_dir: str) -> DataFrame:
     ads = _archive(spark, data_dir)
     repaired = odometer.impute_odometer(ads, odometer.mean_odometer(ads))
     return repaired.select("row_id", "odometer", "imputed", "mean_odometer")
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature of the newly cleaned ads has moved from the imputers' training rows."""
+    return profiling.feature_drift(complete_cases(spark, data_dir), cleaned_ads(spark, data_dir))

@@ -92,16 +92,17 @@ def test_other_rules_or_inputs_redo_the_stages_that_they_affect(spark, tiny_dir,
 
 def test_the_command_line_cleans_with_the_catalog_of_the_menus(spark, tiny_dir, tmp_path):
     catalog, output = Crawl(tiny_dir).make_model_catalog(), tmp_path / "output"
+    makes = sorted({(row["make_pos"], row["make"]) for row in catalog})
+    catalog = [row | {"make_pos": makes.index((row["make_pos"], row["make"])) + 1} for row in catalog]
     deliver(tmp_path, "vehicle_catalog", catalog)
     deliver(tmp_path, "raw_ads", stored(tiny_dir, "raw_ads"))
 
-    cli.main(["extract-catalog", tiny_dir, str(output)])
     cli.main(["clean", tiny_dir, str(output), "--menus"])
 
     assert_rows(read_table(spark, str(output), "vehicle_catalog"), catalog)
     expected = run_sql(tmp_path, statement("clean_listings"))
     assert_rows(read_csv(spark, f"{output}/cleaned_ads", CLEANED_ADS), expected)
-    assert_rows(cleaning.clean_listings_by_menus(spark, tiny_dir), expected)
+    assert_rows(cleaning.clean_with_menu_catalog(spark, tiny_dir), expected)
 
 
 def test_a_single_stage_needs_the_one_before_it(spark, tiny_dir, tmp_path):
