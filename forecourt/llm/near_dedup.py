@@ -5,6 +5,7 @@ that may be linked are dealt into *cells* of bounded size. A task compares a cel
 and returns a link per set, never a row per pair.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -112,38 +113,75 @@ def _tiled(crowds: DataFrame, settings: ChosenPath) -> DataFrame:
     return lookup(crowds, materialize(counts), ["crowd"], ["set_id"]).withColumn("tile", _tile(F.col("tiles")))
 
 
-def _loners(members: DataFrame, texts: DataFrame, settings: ChosenPath) -> DataFrame:
-    """The ``members`` that provably have no link in their ``crowd``, such as pages that share only a template.
+def _with_leaders_linked(members: DataFrame, known: DataFrame, texts: DataFrame, settings: ChosenPath) -> DataFrame:
+    """The ``known`` links, and more that join up the groups of ``members`` which tiles have cut apart.
 
-    A set's overlap with another is at most its shingles that are not its *own*, unique in the crowd. The other
-    set adds to their union at least its own shingles, and at least what its size exceeds that overlap by.
+    Each piece of a group sends its first set, the leader, into new tiles, for as long as that halves the leaders.
     """
-    rows = members.join(texts, "set_id").select("crowd", "set_id", F.xxhash64("set_id", "text").alias("holder"), "text")
-    schema = "crowd long, set_id long, holder long, shingles array<long>"
+    leaders, latest, before = members.select("crowd", "set_id"), known, math.inf
+    while True:
+        leaders = materialize(leaders.join(latest.where("set_id = linked"), "set_id", "left_semi"))
+        count = leaders.count()
+        if not 2 <= count <= before / 2:
+            return known
+        latest, before = _compare(_cells(_tiled(leaders, settings), "tile"), texts, settings), count
+        known = known.union(latest)
+
+
+def _isolated(members: DataFrame, texts: DataFrame, settings: ChosenPath) -> DataFrame:
+    """The ``members`` that provably have no link to a member of another ``group`` of their ``crowd``.
+
+    A shingle is a set's *own* if no other group has it. The set's overlap with a set of another group is at most
+    the rest. That set adds to their union at least its own shingles, and at least what its size exceeds the overlap by.
+    """
+    rows = members.select("crowd", "group", "set_id").join(texts, "set_id")
+    rows = rows.select("crowd", "group", "set_id", F.xxhash64("set_id", "text").alias("holder"), "text")
+    schema = "crowd long, group long, set_id long, holder long, shingles array<long>"
     sets = materialize(rows.mapInArrow(lambda batches: _with_shingles(batches, settings), schema))
-    own_counts = (
-        sets.select("crowd", "holder", F.explode("shingles").alias("shingle"))
-        .groupBy("crowd", "shingle")
-        .agg(F.count("*").alias("holders"), F.min("holder").alias("holder"))
-        .where("holders = 1")
+    held = sets.select("crowd", "group", "holder", F.explode("shingles").alias("shingle"))
+    shared = held.groupBy("crowd", "shingle").agg((F.min("group") != F.max("group")).alias("shared")).where("shared")
+    overlaps = (
+        lookup(held, materialize(shared.drop("shared")), ["crowd", "shingle"], ["holder"], "inner")
         .groupBy("crowd", "holder")
-        .agg(F.count("*").alias("own"))
+        .agg(F.count("*").alias("overlap"))
     )
-    sized = sets.withColumn("size", F.size("shingles")).drop("shingles").join(own_counts, ["crowd", "holder"], "left")
-    sized = materialize(sized.withColumn("own", F.zeroifnull("own")))
-    least = sized.groupBy("crowd").agg(F.min("own").alias("least_own"), F.min("size").alias("least_size"))
-    overlap, threshold = F.col("size") - F.col("own"), settings.exact_threshold
-    union = F.col("size") + F.greatest("least_own", F.col("least_size") - overlap)
+    size, overlap, threshold = F.col("size"), F.zeroifnull("overlap"), settings.exact_threshold
+    sized = sets.withColumn("size", F.size("shingles")).drop("shingles").join(overlaps, ["crowd", "holder"], "left")
+    sized = materialize(sized)
+    least = sized.groupBy("crowd").agg(F.min(size - overlap).alias("least_own"), F.min(size).alias("least_size"))
+    union = size + F.greatest("least_own", F.col("least_size") - overlap)
     hopeless = F.bool_and(overlap * threshold.denominator < union * threshold.numerator).alias("hopeless")
-    return lookup(sized, least, ["crowd"], ["holder"]).groupBy("crowd", "set_id").agg(hopeless).where("hopeless")
+    judged = lookup(sized, least, ["crowd"], ["holder"]).groupBy("crowd", "set_id").agg(hopeless)
+    return judged.where("hopeless").drop("hopeless")
+
+
+def _undecided(members: DataFrame, links: DataFrame, texts: DataFrame, settings: ChosenPath) -> DataFrame:
+    """The ``members`` that may still link two of the groups that ``links`` connect, and which of them stay ``loose``.
+
+    Pages that share only a template go. So that a few strays between large groups do not make those meet in
+    full, a set in one of them is no longer loose if it has no link to another large group or to that of the hub.
+    """
+    components = connected_components(links.select("set_id", "linked")).withColumnRenamed("node", "set_id")
+    group = F.coalesce("component", "set_id").alias("group")
+    members = materialize(members.join(components, "set_id", "left").select("crowd", "set_id", "loose", group))
+    members = materialize(members.join(_isolated(members, texts, settings), ["crowd", "set_id"], "left_anti"))
+
+    groups = members.groupBy("crowd", "group").agg(F.count("*").alias("size"), F.bool_and("loose").alias("hubless"))
+    large = materialize(groups.where((F.col("size") > settings.node_size) | ~F.col("hubless")))
+    in_large = lookup(members, large, ["crowd", "group"], ["set_id"], "inner")
+    firm = in_large.where("not hubless").select("crowd", "set_id")
+    if not large.where("hubless").isEmpty():
+        firm = firm.union(_isolated(in_large, texts, settings)).distinct()
+    marked = members.join(firm.withColumn("firm", F.lit(True)), ["crowd", "set_id"], "left")
+    return marked.select("crowd", "set_id", F.col("firm").isNull().alias("loose"))
 
 
 def _links_across_tiles(tiled: DataFrame, known: DataFrame, texts: DataFrame, settings: ChosenPath) -> DataFrame:
-    """Finish the exhaustive comparison of crowds, given the links ``known`` from within their tiles.
+    """The links ``known`` from within the tiles of crowds, and those that finish their exhaustive comparison.
 
     A crowd's best-linked set, its hub, visits every tile. Sets that reach it need no comparison with each
     other, so a group of near copies costs time in proportion to its size. Those that do not are *loose*.
-    Where they fill several tiles, the loners among them go first. Each tile of the rest meets every other tile.
+    Where they fill several tiles, only the undecided stay. Each tile of loose sets then meets every other tile.
     """
     degrees = known.groupBy("set_id").agg(F.max("degree").alias("degree"))
     rank = F.struct(F.zeroifnull("degree"), "set_id")
@@ -158,12 +196,14 @@ def _links_across_tiles(tiled: DataFrame, known: DataFrame, texts: DataFrame, se
     members = materialize(members.select("crowd", "set_id", F.col("reached").isNull().alias("loose")))
     loose_counts = members.where("loose").groupBy("crowd").count()
     most_loose = loose_counts.agg(F.max("count")).first()[0]
+    links = known.union(to_hubs)
     if not most_loose:
-        return to_hubs
+        return links
     if most_loose > settings.node_size:
-        costly = loose_counts.where(F.col("count") > settings.node_size)
-        loners = _loners(lookup(members, costly, ["crowd"], ["set_id"], "inner"), texts, settings)
-        members = materialize(members.join(loners, ["crowd", "set_id"], "left_anti"))
+        counted = lookup(members, loose_counts.where(F.col("count") > settings.node_size), ["crowd"], ["set_id"])
+        costly, cheap = counted.where("count is not null"), counted.where("count is null").drop("count")
+        links = _with_leaders_linked(costly.where("loose"), links, texts, settings)
+        members = materialize(cheap.unionByName(_undecided(costly, links, texts, settings)))
 
     loose, loose_tiles, firm_tiles = F.col("loose"), F.col("loose_tiles"), F.col("firm_tiles")
     counts = members.groupBy("crowd").agg(
@@ -177,7 +217,7 @@ def _links_across_tiles(tiled: DataFrame, known: DataFrame, texts: DataFrame, se
         F.explode(F.sequence(F.lit(0), loose_tiles - 1 + F.when(loose, firm_tiles).otherwise(0))).alias("other"),
     )
     cells = _cells(meetings, F.least("tile", "other"), F.greatest("tile", "other"))
-    return to_hubs.union(_compare(cells, texts, settings))
+    return links.union(_compare(cells, texts, settings))
 
 
 def _links(sets: DataFrame, texts: DataFrame, settings: ChosenPath) -> DataFrame:
@@ -192,7 +232,7 @@ def _links(sets: DataFrame, texts: DataFrame, settings: ChosenPath) -> DataFrame
     texts = materialize(texts.withColumnRenamed("doc_id", "set_id").join(wanted, "set_id", "left_semi").distinct())
     links = _compare(cells, texts, settings)
     if tiled is not None:
-        links = links.union(_links_across_tiles(tiled, links, texts, settings))
+        links = _links_across_tiles(tiled, links, texts, settings)
     return links.select("set_id", "linked")
 
 

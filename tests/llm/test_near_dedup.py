@@ -75,14 +75,20 @@ def test_crowds_and_shared_passages_larger_than_a_node(spark):
     same_rows(near_duplicate_components(documents(spark, rows), ChosenPath(node_size=16)), brute_force(rows))
 
 
-def test_near_copies_and_pages_of_one_template_are_compared_in_linear_work(spark, monkeypatch):
-    cell_sizes, compare = [], near_dedup._compare
+@pytest.fixture
+def cell_sizes(monkeypatch):
+    """The number of sets in each cell that gets compared."""
+    sizes, compare = [], near_dedup._compare
 
     def recording(cells, *others):
-        cell_sizes.extend(row["count"] for row in cells.groupBy("cell").count().collect())
+        sizes.extend(row["count"] for row in cells.groupBy("cell").count().collect())
         return compare(cells, *others)
 
     monkeypatch.setattr(near_dedup, "_compare", recording)
+    return sizes
+
+
+def test_near_copies_and_pages_of_one_template_are_compared_in_linear_work(spark, cell_sizes):
     original, template = words("popular", 200), prose("template", 160)
     rows = [(n, substituted(original, {n % 200}, n)) for n in range(1500)]
     rows += [(n, f"{template} {prose(n, 40)}") for n in range(1500, 3000)] + [(3000, f"{template} {prose(2999, 30)}")]
@@ -91,6 +97,16 @@ def test_near_copies_and_pages_of_one_template_are_compared_in_linear_work(spark
     assert max(cell_sizes) <= 64 and sum(cell_sizes) <= 6 * len(rows)
 
 
+def test_large_groups_that_resemble_each_other_are_compared_in_linear_work(spark, cell_sizes):
+    editions = [words("common", 160) + words(f"edition {number}", 44) for number in range(3)]
+    rows = [(n, substituted(editions[n % 3], {n % 199}, n)) for n in range(1800)]
+    # Each stray holds most of an edition's shingles, and is linked with nothing.
+    rows += [(1800 + n, " ".join(edition[20:] + words(f"stray {n}", 55))) for n, edition in enumerate(editions)]
+    result = near_duplicate_components(documents(spark, rows), ChosenPath(node_size=32))
+    same_rows(result.select("doc_id", "component_id"), [(n, n % 3 if n < 1800 else n) for n, _ in rows])
+    assert max(cell_sizes) <= 96 and sum(cell_sizes) <= 8 * len(rows)
+
+
 def test_one_row_of_each_group_stays(spark):
     kept = drop_near_duplicates(cluttered(documents(spark, awkward_rows())))
     ids = [-(2**63), *range(9001, 9009), 9010, 9011, 2**63 - 2, None, None]
