@@ -8,10 +8,12 @@ read once and never shuffled, and no secret's value leaves the task that found i
 
 import re
 from bisect import bisect_right
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,12 +29,14 @@ IDENTIFIER, SECRET, BARE_TOKEN, ENDPOINT = "identifier", "secret", "bare token",
 class Detector:
     """Finds one ``kind`` of part: the last group of ``pattern``, if it has at least ``shortest`` characters.
 
-    The part is weak if it ``needs`` one of some roles nearby.
+    Every text with such a part must match ``cue``, a simpler pattern without look-around. Arrow searches a whole
+    batch for it in linear time, so few texts reach ``pattern``. The part is weak if it ``needs`` some role nearby.
     """
 
     kind: str
     role: str
     pattern: str
+    cue: str = ""
     shortest: int = 1
     needs: tuple[str, ...] = ()
 
@@ -42,31 +46,34 @@ class Detector:
         return (span for span in found if span[1] - span[0] >= self.shortest)
 
 
-def _assigned(names: str, value: str = "[A-Za-z0-9+/_.=-]+") -> str:
-    return rf"""(?i:{names})["']? *[:=] *["']?({value})"""
+def _assigned(names: str, value: str = "[A-Za-z0-9+/_.=-]+") -> tuple[str, str]:
+    """The pattern and the cue of a ``value`` that is assigned to one of ``names``."""
+    cue = f"""(?i:{names})["']? *[:=]"""
+    return f"""{cue} *["']?({value})""", cue
 
 
 _TOKEN_CHARACTER = "[A-Za-z0-9+/_-]"
 _MIXED_TOKEN = "".join(f"(?={_TOKEN_CHARACTER}*?{wanted})" for wanted in ["[0-9]", "[a-z]", "[A-Z]"])
+_URL_WITH_LOGIN = "://[^ /]*@"
 
 # The shapes of credentials. At one position, findings are listed in this order.
 DETECTORS = (
-    Detector("assign", SECRET, _assigned("password|passwd|secret|token|api_?key"), shortest=6),
-    Detector("access", IDENTIFIER, "AKIA[A-Z0-9]+", shortest=20),
-    Detector("hex", SECRET, "[0-9a-f]{24,}"),
+    Detector("assign", SECRET, *_assigned("password|passwd|secret|token|api_?key"), shortest=6),
+    Detector("access", IDENTIFIER, "AKIA[A-Z0-9]+", "AKIA", shortest=20),
+    Detector("hex", SECRET, "[0-9a-f]{24,}", "[0-9a-f]{24}"),
     Detector(
         "account",
         IDENTIFIER,
-        _assigned("user(?:_?name|_?id)?|login|(?:client|app|key)_?id|account(?:_?s?id)?", "[A-Za-z0-9@_.-]+"),
+        *_assigned("user(?:_?name|_?id)?|login|(?:client|app|key)_?id|account(?:_?s?id)?", "[A-Za-z0-9@_.-]+"),
         needs=(SECRET, BARE_TOKEN),
     ),
-    Detector("session_access", IDENTIFIER, "ASIA[A-Z0-9]+", shortest=20, needs=(SECRET, BARE_TOKEN)),
-    Detector("url_user", IDENTIFIER, r"://([^\s/:@]++)(?=:[^\s/@]++@)", needs=(SECRET,)),
-    Detector("url_password", SECRET, r"://[^\s/:@]*+:([^\s/@]++)@", needs=(ENDPOINT,)),
+    Detector("session_access", IDENTIFIER, "ASIA[A-Z0-9]+", "ASIA", shortest=20, needs=(SECRET, BARE_TOKEN)),
+    Detector("url_user", IDENTIFIER, r"://([^\s/:@]++)(?=:[^\s/@]++@)", _URL_WITH_LOGIN, needs=(SECRET,)),
+    Detector("url_password", SECRET, r"://[^\s/:@]*+:([^\s/@]++)@", _URL_WITH_LOGIN, needs=(ENDPOINT,)),
     Detector(
         "weak_assign",
         SECRET,
-        _assigned("pass(?:word|wd|phrase)?|pwd|secret|(?:access|private|secret)_?key|auth", r"""[^\s"',;]+"""),
+        *_assigned("pass(?:word|wd|phrase)?|pwd|secret|(?:access|private|secret)_?key|auth", r"""[^\s"',;]+"""),
         shortest=3,
         needs=(IDENTIFIER, ENDPOINT),
     ),
@@ -74,13 +81,16 @@ DETECTORS = (
         "random_token",
         BARE_TOKEN,
         f"(?<!{_TOKEN_CHARACTER})(?={_TOKEN_CHARACTER}{{20}}){_MIXED_TOKEN}{_TOKEN_CHARACTER}+=*",
+        f"{_TOKEN_CHARACTER}{{20}}",
         needs=(IDENTIFIER,),
     ),
-    Detector("url_host", ENDPOINT, r"://(?:[^\s/@]*+@)?([A-Za-z0-9.-]*[A-Za-z0-9](?::[0-9]+)?)", needs=(SECRET,)),
+    Detector(
+        "url_host", ENDPOINT, r"://(?:[^\s/@]*+@)?([A-Za-z0-9.-]*[A-Za-z0-9](?::[0-9]+)?)", "://", needs=(SECRET,)
+    ),
     Detector(
         "server",
         ENDPOINT,
-        _assigned("host(?:name)?|server|endpoint", "[A-Za-z0-9.-]++(?!://)(?::[0-9]+)?"),
+        *_assigned("host(?:name)?|server|endpoint", "[A-Za-z0-9.-]++(?!://)(?::[0-9]+)?"),
         needs=(SECRET,),
     ),
 )
@@ -90,12 +100,21 @@ _SCOPE_END = re.compile(r"\n(?=[ \t\r]*+\n|\[[\w .-]++\]\r?\n|---)")
 _PART = pa.struct({name: pa.int32() for name in ["start", "detector", "end", "scope"]})
 
 
-def _parts(text: str, detectors: Sequence[Detector]) -> list[tuple]:
-    found = [(start, index, end) for index, detector in enumerate(detectors) for start, end in detector.spans(text)]
+def _parts(text: str, detectors: Mapping[int, Detector]) -> list[tuple]:
+    found = [(start, index, end) for index, detector in detectors.items() for start, end in detector.spans(text)]
     scope_ends = [match.start() for match in _SCOPE_END.finditer(text)] if found else []
     return [(start, index, end, bisect_right(scope_ends, start)) for start, index, end in found]
 
 
+def _parts_of_batch(texts: pa.Array, detectors: Sequence[Detector]) -> pa.Array:
+    texts, parts = texts.fill_null(""), [()] * len(texts)
+    cued = np.column_stack([pc.match_substring_regex(texts, detector.cue) for detector in detectors])
+    rows = np.flatnonzero(cued.any(axis=1))
+    for row, text in zip(rows, strings(texts.take(rows))):
+        parts[row] = _parts(text, {index: detectors[index] for index in np.flatnonzero(cued[row]).tolist()})
+    return pa.array(parts, pa.list_(_PART))
+
+
 def _by_detector(detector: Column, values: Sequence) -> Column:
     return F.array(*map(F.lit, values))[detector]
 
@@ -137,8 +156,7 @@ def scan_secrets(docs: DataFrame, detectors: Sequence[Detector] = DETECTORS, rea
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            parts = pa.array([_parts(text, detectors) for text in strings(chunk["text"])], pa.list_(_PART))
-            yield chunk.drop_columns("text").append_column("parts", parts)
+            yield chunk.drop_columns("text").append_column("parts", _parts_of_batch(chunk["text"], detectors))
 
     texts = docs.select(F.col("doc_id").cast("long"), document_key(), "text")
     layout = "array<struct<start: int, detector: int, end: int, scope: int>>"

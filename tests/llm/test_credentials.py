@@ -4,6 +4,9 @@ import hashlib
 import random
 import re
 
+import pyarrow.compute as pc
+import pytest
+
 from forecourt.llm import queries
 from forecourt.llm.credentials import DETECTORS, scan_secrets
 from tests.llm.corpus import awkward_rows, cluttered, documents, same_rows, sample_rows
@@ -83,6 +86,16 @@ def test_the_interval_join_equals_the_comparison_of_all_parts(spark, scattered):
     assert findings(spark, texts, reach=20) == [brute_force(text, 20) for text in texts]
 
 
+@pytest.mark.parametrize("detector", DETECTORS, ids=lambda detector: detector.kind)
+def test_a_cue_lets_through_every_text_with_a_part(detector):
+    chance = random.Random(8)
+    bits = ["PassWord", "pwd", "api_key", "User_Id", "HOST", "db://", "://al:made@", ACCESS, HEX[:12], RANDOM_TOKEN[:10]]
+    bits += [ACCESS.replace("AKIA", "ASIA"), *" \t\n::==@/'\"é😀"]
+    texts = ["".join(chance.choices(bits, k=8)) for _ in range(5000)]
+    with_parts = [text for text in texts if any(detector.spans(text))]
+    assert len(with_parts) > 20 and all(pc.match_substring_regex(with_parts, detector.cue).to_pylist())
+
+
 def test_a_dump_of_logins_is_linked_whole(spark):
     assert len(findings(spark, ["user=al pwd=made\n" * 20_000])[0]) == 40_000
 
