@@ -6,7 +6,9 @@ around them. Equal seeds of documents and benchmark items are joined, and the wo
 then compared, so the result is the same as if every two windows had been compared.
 
 Documents are scanned once. A Bloom filter of the benchmark's seeds, of bounded size, keeps nearly all
-seeds that cannot match out of the join.
+seeds that cannot match out of the join. A *stock* seed, such as the phrase that opens thousands of
+questions, would meet every one of them. The windows around it are joined on masks that ignore nothing but
+the substitutions, so that the work per hit is bounded however many items share the phrase.
 """
 
 from collections.abc import Iterator
@@ -26,6 +28,8 @@ from forecourt.operators.joins import lookup
 from forecourt.runtime import materialize, ship_package
 
 MAX_FILTER_BITS = 27
+# A seed that the benchmark has in more different surroundings is a stock seed.
+MAX_SURROUNDINGS = 128
 _PROBE_SHIFTS = (37, 22, 7)
 _HITS_PER_BATCH = 1 << 16
 
@@ -67,6 +71,14 @@ class SpacedSeeds:
         """How many words before a seed a window that holds it may start."""
         return self.window - min(map(len, self.masks))
 
+    @property
+    def whole_masks(self) -> list[str]:
+        """A mask for each way to overlap: each set of substitutions in a window, and each length of a short item."""
+        places = range(self.window)
+        gaps = combinations(places, self.substitutions)
+        short = ["1" * length for length in range(self.shortest_item, self.window)]
+        return ["".join("0" if place in changed else "1" for place in places) for changed in gaps] + short
+
 
 @dataclass(frozen=True)
 class _SeedFilter:
@@ -172,6 +184,49 @@ def _verified(hits: DataFrame, settings: SpacedSeeds) -> DataFrame:
     )
 
 
+def _masked_windows(hits: DataFrame, keep: str, settings: SpacedSeeds) -> DataFrame:
+    """Per window around the ``hits`` and whole mask: the column to ``keep``, ``start``, ``width`` and a ``digest``."""
+    shift, mask = F.col("shift"), F.col("mask")
+    windows = hits.withColumn("shift", F.explode(F.sequence(-F.col("before"), F.lit(0)))).select(
+        keep,
+        (F.col("position") + shift).alias("start"),
+        F.slice("context", shift + settings.lead + 1, settings.window).alias("words"),
+        F.least(F.col("on") - shift, F.lit(settings.window)).alias("room"),
+    )
+    masked = windows.distinct().withColumn("mask", F.explode(F.lit(settings.whole_masks)))
+    selected = F.filter("words", lambda _, place: F.substr(mask, place + 1, F.lit(1)) == "1")
+    return masked.where(F.length(mask) <= F.col("room")).select(
+        keep, "start", F.length(mask).alias("width"), F.xxhash64(mask, selected).alias("digest")
+    )
+
+
+def _overlaps_at_stock_seeds(seeds: DataFrame, item_seeds: DataFrame, settings: SpacedSeeds) -> DataFrame:
+    """What ``_verified`` gives for the hits of these seeds, without pairing a hit with each of their surroundings."""
+    owner = F.struct("item_ids", "item.width").alias("owner")
+    items = (
+        _masked_windows(item_seeds.select(owner, "item.*", F.lit(0).alias("position")), "owner", settings)
+        .where("width = owner.width")
+        .select("digest", F.explode_outer("owner.item_ids").alias("item_id"))
+        .groupBy("digest")
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    )
+    found = lookup(_masked_windows(seeds, "doc", settings), materialize(items), ["digest"], ["doc", "start"], "inner")
+    return found.select("doc", "item_ids", "start", (F.col("start") + F.col("width")).alias("end")).distinct()
+
+
+def _overlaps(seeds: DataFrame, item_seeds: DataFrame, settings: SpacedSeeds) -> DataFrame:
+    def verified(against: DataFrame) -> DataFrame:
+        return _verified(lookup(seeds, against, ["seed"], ["doc", "position"], "inner"), settings)
+
+    stock = item_seeds.groupBy("seed").count().where(F.col("count") > MAX_SURROUNDINGS)
+    if stock.isEmpty():
+        return verified(item_seeds)
+    counted = materialize(lookup(item_seeds, stock, ["seed"], ["item"]))
+    stock_hits = lookup(seeds, stock, ["seed"], ["doc", "position"], "inner")
+    at_stock = _overlaps_at_stock_seeds(stock_hits, counted.where("count is not null"), settings)
+    return verified(counted.where("count is null")).union(at_stock)
+
+
 def _covered(spans: Column) -> Column:
     """How many positions the sorted ``spans`` cover."""
 
@@ -202,7 +257,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, settings: SpacedSeeds =
     ship_package(docs.sparkSession)
     item_seeds = _item_seeds(benchmark, settings)
     seeds = materialize(_seeds(docs.select(document_key(), "text"), settings, _SeedFilter.of(item_seeds)))
-    overlaps = _verified(lookup(seeds, item_seeds, ["seed"], ["doc", "position"], "inner"), settings)
+    overlaps = _overlaps(seeds, item_seeds, settings)
     return overlaps.select("*", F.explode_outer("item_ids").alias("item_id")).groupBy("doc").agg(
         F.sort_array(F.collect_set("item_id")).alias("overlap_items"),
         _covered(F.sort_array(F.collect_set(F.struct("start", "end")))).cast("long").alias("overlap_words"),

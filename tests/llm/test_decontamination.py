@@ -60,7 +60,13 @@ def flagged(spark, rows, items):
     return result.select("doc_id", "contaminated", "overlap_words", "overlap_items")
 
 
-def test_any_two_substitutions_are_seen_through_and_three_are_not(spark):
+@pytest.fixture(params=["rare seeds", "stock seeds"])
+def either_join(request, monkeypatch):
+    if request.param == "stock seeds":
+        monkeypatch.setattr(decontamination, "MAX_SURROUNDINGS", 0)
+
+
+def test_any_two_substitutions_are_seen_through_and_three_are_not(spark, either_join):
     item = words("item", 13)
     changes = [*combinations(range(13), 2), *combinations(range(13), 3)]
     rows = [(n, f"{prose(n, n % 4)} {substituted(item, at, n)} {prose(-n, n % 3)}") for n, at in enumerate(changes)]
@@ -68,7 +74,7 @@ def test_any_two_substitutions_are_seen_through_and_three_are_not(spark):
     same_rows(flagged(spark, rows, [(1, " ".join(item))]), expected)
 
 
-def test_awkward_documents_and_items(spark):
+def test_awkward_documents_and_items(spark, either_join):
     short, halves = words("short", 9), words("halves", 14)
     items = [(1, " ".join(lines("long", 3000)[-2:])), (2, None), (3, ""), (4, "word"), (None, prose("one text", 30))]
     items += [(5, " ".join(short)), (6, " ".join(halves))]
@@ -99,6 +105,22 @@ def test_a_hot_passage_with_a_full_filter_and_no_broadcast_table(spark, scattere
     same_rows(flagged(spark, rows, items), brute_force(rows, items))
 
 
+def test_a_phrase_that_opens_every_item_does_not_pair_documents_with_all_items(spark, monkeypatch):
+    hit_counts, verified = [], decontamination._verified
+
+    def recording(hits, settings):
+        hit_counts.append(hits.count())
+        return verified(hits, settings)
+
+    monkeypatch.setattr(decontamination, "_verified", recording)
+    opening = prose("opening", 9)
+    items = [(n, f"{opening} {prose(f'question {n}', n % 9)}") for n in range(400)]
+    rows = [(n, f"{prose(n, 3)} {opening} {prose(-n, 10)}") for n in range(200)]
+    rows += [(200 + n, substituted(items[n][1].split(), {7, 10}, n)) for n in range(18)]
+    same_rows(flagged(spark, rows, items), brute_force(rows, items))
+    assert sum(hit_counts) < 5 * len(rows)
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="would miss"):
         SpacedSeeds(masks=("1111111",))
