@@ -17,11 +17,12 @@ in the same way for a table of any size:
 Targets are independent of each other, and are trained at the same time.
 """
 
+import gc
 import math
 import pickle
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cache, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -111,10 +112,21 @@ def _added(partials: Iterable[Sequence[Sums]]) -> list[Sums]:
     return [Sums.total(of_one_fit) for of_one_fit in zip(*partials)]
 
 
+def _added_rows(partials: pa.Table) -> list[Sums]:
+    return _added(pickle.loads(value.as_buffer()) for value in partials["sums"])
+
+
+@cache
+def _freeze_imports() -> None:
+    """Keep a worker's modules out of the garbage collection after each task, which costs as much as a short task."""
+    gc.freeze()
+
+
 def _one_pass(blocks: DataFrame, tasks: int, grower: Grower, fits: Sequence[_Fit]) -> list[Sums]:
     """Each fit's sums over all rows."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _freeze_imports()
         measured = (
             [grower.measure(block, number, fit.growing) for number, fit in enumerate(fits)]
             for block in _up_to_date(batches, grower, fits)
@@ -123,14 +135,14 @@ def _one_pass(blocks: DataFrame, tasks: int, grower: Grower, fits: Sequence[_Fit
             yield pa.record_batch({"sums": [pickle.dumps(total)]})
 
     def combine(partials: pa.Table) -> pa.Table:
-        return pa.table({"sums": [pickle.dumps(_added(map(pickle.loads, partials["sums"].to_pylist())))]})
+        return pa.table({"sums": [pickle.dumps(_added_rows(partials))]})
 
     sums = blocks.mapInArrow(measure, _SUMS)
     while tasks > MAX_COLLECTED_SUMS:
         tasks = math.ceil(tasks / FAN_IN)
         bundled = sums.withColumn("bundle", F.pmod(F.xxhash64("sums"), F.lit(tasks)))
         sums = bundled.groupBy("bundle").applyInArrow(combine, _SUMS)
-    return _added(pickle.loads(row.sums) for row in sums.collect())
+    return _added_rows(sums.toArrow())
 
 
 def _with_stored_scores(blocks: DataFrame, grower: Grower, fits: Sequence[_Fit]) -> DataFrame:

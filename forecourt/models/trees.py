@@ -180,10 +180,11 @@ class Grower:
         cells, histograms = [], []
         for tree, draw, sample, gradients in zip(growing, draws, samples, np.split(sketched, len(draws))):
             if len(tree.predictors) < leaf_count - 1:
-                here = tree.route(bins) * len(block.columns) + block.places[draw.predictors]
-                occupied = np.flatnonzero(np.bincount(here[:, sample > 0].ravel()))
-                channels = np.tile(np.vstack([curvatures, gradients]) * sample, len(draw.predictors))
-                histograms.append([np.bincount(here.ravel(), channel).take(occupied) for channel in channels])
+                drawn = np.flatnonzero(sample)
+                here = tree.route(bins)[drawn] * len(block.columns) + block.places[draw.predictors].take(drawn, axis=1)
+                channels = np.vstack([curvatures, gradients]).take(drawn, axis=1) * sample[drawn]
+                occupied, histogram = _histogram(here, channels)
+                histograms.append(histogram)
                 node, place = np.divmod(occupied, len(block.columns))
                 cells.append((node + len(tree.predictors)) * self._offsets[-1] + block.columns[place])
         held_out_loss = np.array([loss / _UNIT, held_out.sum()])
@@ -295,6 +296,16 @@ def _derivatives(scores: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np
     return np.rint(-np.log(np.maximum(chances[truth], 1e-15)) * _UNIT), gradient, curvature
 
 
+def _histogram(cells: np.ndarray, channels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The occupied cells and each channel's sums in them. ``cells`` has a line per predictor and a column per row."""
+    occupied = np.flatnonzero(np.bincount(cells.ravel()) > 0)
+    weights, sums = np.empty(cells.shape), np.empty((len(channels), len(occupied)))
+    for channel, of_channel in zip(channels, sums):
+        weights[:] = channel
+        of_channel[:] = np.bincount(cells.ravel(), weights.ravel())[occupied]
+    return occupied, sums
+
+
 def _category_keys(sums: np.ndarray, total: np.ndarray, starts: np.ndarray, run: np.ndarray) -> np.ndarray:
     """Line up each run's categories along the direction in which their gradients differ most."""
     residuals = sums[1:] - total[1:] * (sums[0] / (total[0] + _L2_PENALTY))
