@@ -22,6 +22,9 @@ from forecourt.llm.shingles import TOKENS, intersection_sizes, minwise_tokens, s
 from forecourt.operators.joins import lookup
 from forecourt.runtime import materialize, ship_package
 
+# Up to this many tiles of loose sets, comparing them costs less than proving which comparisons are needless.
+MAX_LOOSE_TILES = 8
+
 
 def _sketches(texts: DataFrame, settings: ChosenPath) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, a 128-bit ``digest`` of the set, and its minwise ``tokens``."""
@@ -181,7 +184,7 @@ def _links_across_tiles(tiled: DataFrame, known: DataFrame, texts: DataFrame, se
 
     A crowd's best-linked set, its hub, visits every tile. Sets that reach it need no comparison with each
     other, so a group of near copies costs time in proportion to its size. Those that do not are *loose*.
-    Where they fill several tiles, only the undecided stay. Each tile of loose sets then meets every other tile.
+    Where they fill many tiles, only the undecided stay. Each tile of loose sets then meets every other tile.
     """
     degrees = known.groupBy("set_id").agg(F.max("degree").alias("degree"))
     rank = F.struct(F.zeroifnull("degree"), "set_id")
@@ -199,8 +202,9 @@ def _links_across_tiles(tiled: DataFrame, known: DataFrame, texts: DataFrame, se
     links = known.union(to_hubs)
     if not most_loose:
         return links
-    if most_loose > settings.node_size:
-        counted = lookup(members, loose_counts.where(F.col("count") > settings.node_size), ["crowd"], ["set_id"])
+    affordable = MAX_LOOSE_TILES * settings.node_size
+    if most_loose > affordable:
+        counted = lookup(members, loose_counts.where(F.col("count") > affordable), ["crowd"], ["set_id"])
         costly, cheap = counted.where("count is not null"), counted.where("count is null").drop("count")
         links = _with_leaders_linked(costly.where("loose"), links, texts, settings)
         members = materialize(cheap.unionByName(_undecided(costly, links, texts, settings)))

@@ -66,7 +66,9 @@ def test_an_empty_table(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 
 
-def test_crowds_and_shared_passages_larger_than_a_node(spark):
+@pytest.mark.parametrize("loose_tiles", [1, near_dedup.MAX_LOOSE_TILES])
+def test_crowds_and_shared_passages_larger_than_a_node(spark, monkeypatch, loose_tiles):
+    monkeypatch.setattr(near_dedup, "MAX_LOOSE_TILES", loose_tiles)
     chance, original, passage = random.Random(2), words("original", 150), prose("passage", 40)
     texts = [f"{substituted(original, chance.sample(range(150), 1 + n % 8), n)} {passage}" for n in range(90)]
     texts += [f"{prose(n // 2, 70)} {passage} end{n}" for n in range(120)]
