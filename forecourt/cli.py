@@ -4,11 +4,10 @@ import argparse
 import inspect
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
-
 from forecourt.features import FEATURES
 from forecourt.plans import clean, end_to_end, extract, impute, incremental, ingest, studies
 from forecourt.rules import RULE_SETS
+from forecourt.runtime import start_session
 from forecourt.sites import Sites
 from forecourt.streaming.ingest import stream_csv_ingest
 from forecourt.streaming.listings import stream_clean_listings, stream_daily_quality, stream_impute_listings
@@ -82,5 +81,4 @@ def main(argv: Sequence[str] | None = None) -> None:
         arguments["rules"] = RULE_SETS[arguments["rules"]]
     if site_fields := {name: arguments.pop(name) for name in _SITE_OPTIONS if name in arguments}:
         arguments["sites"] = Sites(**site_fields)
-    session = SparkSession.builder.appName(f"forecourt {job}")
-    JOBS[job](session.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true").getOrCreate(), **arguments)
+    JOBS[job](start_session(f"forecourt {job}"), **arguments)

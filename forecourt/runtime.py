@@ -1,4 +1,4 @@
-"""What jobs need from the cluster: shared scratch space, lineage cuts and this package's code."""
+"""What jobs need from the cluster: a session, shared scratch space, lineage cuts and this package's code."""
 
 import io
 import tempfile
@@ -24,6 +24,19 @@ _shipped: WeakSet[SparkContext] = WeakSet()
 _setup_lock = threading.RLock()
 
 
+def start_session(name: str) -> SparkSession:
+    """The session of a command, as ``spark-submit`` has configured it.
+
+    It serves no web page, and lets Spark clear the checkpoints that it no longer needs.
+    """
+    return (
+        SparkSession.builder.appName(name)
+        .config("spark.ui.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .getOrCreate()
+    )
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach: ``spark.checkpoint.dir``.
 
