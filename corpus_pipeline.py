@@ -17,7 +17,7 @@ from forecourt.llm.line_dedup import remove_repeated_lines
 from forecourt.llm.near_dedup import drop_near_duplicates
 from forecourt.llm.packing import pack_documents
 from forecourt.llm.queries import read_benchmark, read_documents
-from forecourt.runtime import materialize, spread
+from forecourt.runtime import materialize, spread, start_session
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -86,7 +86,7 @@ def main() -> None:
     parser.add_argument("source", help="the folder that holds documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="a new folder for the packed pieces")
     arguments = parser.parse_args()
-    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    spark = start_session("corpus pipeline")
     run(spark, arguments.source).write.parquet(arguments.output)
 
 

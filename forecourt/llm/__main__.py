@@ -4,9 +4,8 @@ import argparse
 import inspect
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
-
 from forecourt.llm import queries
+from forecourt.runtime import start_session
 
 JOBS = {
     "shard": queries.feistel_shards,
@@ -31,7 +30,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         command.add_argument("source", help="the folder that holds documents.parquet")
         command.add_argument("output", help="a new folder for the result")
     arguments = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"forecourt {arguments.job}").getOrCreate()
+    spark = start_session(f"forecourt {arguments.job}")
     JOBS[arguments.job](spark, arguments.source).write.parquet(arguments.output)
 
 
