@@ -1,6 +1,6 @@
 """A trained boosted model: scoring on Spark, reports, and storage as Parquet."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -8,10 +8,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forecourt.models.trees import Tree
+from forecourt.models.trees import Tree, route, scored_chunks
 from forecourt.models.vocabulary import Vocabulary
 from forecourt.runtime import local_table
 
+# The most leaf numbers, and the most scores, that a task holds while it predicts.
+_VALUES_AT_ONCE = 1 << 20
+
 _MODELS = "target string, predictors array<string>, losses array<double>"
 _TREES = "target string, number int, predictors array<int>, rights array<binary>, leaves array<array<float>>"
 _DICTIONARY = "column_name string, code int, text string, number bigint"
@@ -32,17 +35,23 @@ class BoostedModel:
         """The target's values in the training rows, ascending. Empty if there were no rows."""
         return self.vocabulary.values[self.target]
 
+    def _chunks_of_scores(self, rows: pa.RecordBatch) -> Iterator[np.ndarray]:
+        bins = np.stack([self.vocabulary.bins(name, rows[name]) for name in self.predictors])
+        step = _VALUES_AT_ONCE // max(len(self.trees), len(self.classes), 1) + 1
+        for part in np.split(bins, range(step, len(rows), step), axis=1):
+            scores = np.zeros((part.shape[1], len(self.classes)))
+            if self.trees:
+                for at, chunk in scored_chunks(scores, self.trees, route(self.trees, part), np.arange(len(scores))):
+                    scores[at] = chunk
+            yield scores
+
     def scores(self, rows: pa.RecordBatch) -> np.ndarray:
         """A score per row and class; higher is likelier."""
-        bins = np.stack([self.vocabulary.bins(name, rows[name]) for name in self.predictors])
-        scores = np.zeros((len(rows), len(self.classes)))
-        for tree in self.trees:
-            scores += tree.leaves[tree.route(bins)]
-        return scores
+        return np.vstack(list(self._chunks_of_scores(rows)))
 
     def predict(self, rows: pa.RecordBatch) -> pa.Array:
         """Each row's best class, the first on ties."""
-        return pa.array(self.classes).take(self.scores(rows).argmax(axis=1))
+        return pa.array(self.classes).take(np.hstack([chunk.argmax(axis=1) for chunk in self._chunks_of_scores(rows)]))
 
 
 Models = Mapping[str, BoostedModel]

@@ -6,63 +6,49 @@ in the same way for a table of any size:
 
 1. Equal training rows collapse into one weighted *pattern*. The features are categories, so this
    table stays far smaller than the ads, and a hot vehicle is one row.
-2. Patterns are hashed into *blocks* of bounded size, two at least. A block holds its rows once, and
-   the running scores of every *fit*: the model itself, and one for each fold that is held out.
-3. In a pass, tasks sum gradient histograms over their blocks. The sums are added up in a tree of
-   shuffles, and their size depends on the model alone. Each pass finishes one tree per fit.
-4. The running scores are checkpointed every few trees, which bounds what a lost executor costs.
-5. Training stops when the mean loss of the folds has not improved for a while. The model is cut at
-   the best number of trees.
-
-Targets are independent of each other, and are trained at the same time.
+2. Each model is several *fits*: itself, and one for each fold that is held out. Patterns are hashed
+   to two tasks at least, which cache them as *blocks* of bounded size.
+3. In a pass, tasks sum gradient histograms over their blocks. The size of the sums depends on the
+   models alone. One pass finishes a tree of every unfinished target, whatever its settings.
+4. The folds are dealt into a few *lanes* that make their passes independently, so that executors
+   measure for one lane while the driver chooses the splits of another.
+5. Every few trees the running scores are checkpointed, and the lanes meet. A model stops when the mean
+   loss of its folds has not improved for a while, and is cut at the best number of trees.
+
+Sums are exact, so the trees do not depend on how the work is divided or on what is trained beside them.
 """
 
-import gc
 import math
 import pickle
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
-from functools import cache, partial, reduce
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructField, StructType
 
 from forecourt.features import Predictors
 from forecourt.models.boosted_model import BoostedModel, Models
-from forecourt.models.trees import Block, Boosting, Grower, Sums, Tree
+from forecourt.models.passes import CodedRows, Fit, Lane
+from forecourt.models.trees import Boosting, Grower
 from forecourt.models.vocabulary import Vocabulary, learn_vocabulary
-from forecourt.runtime import checkpoint, materialize, run_together, ship_package
+from forecourt.runtime import enable_checkpoints, materialize, run_together, ship_package
 
-# A block has about BLOCK_ROWS rows at most, and fewer where its scores, per fit and class, would exceed BLOCK_SCORES.
-BLOCK_ROWS = 1 << 12
-BLOCK_SCORES = 1 << 22
 MIN_TASKS = 2
-# A shuffle adds up the sums of FAN_IN tasks each, until no more than MAX_COLLECTED_SUMS are left.
-FAN_IN = 32
-MAX_COLLECTED_SUMS = 8
-# The number of trees after which the checkpointed scores are brought up to date.
-CHECKPOINT_INTERVAL = 16
+MAX_LANES = 3
+# Work is counted in scores. The rest of a row costs as much as _ROW_WORK of them, and TASK_WORK is worth a task.
+_ROW_WORK = 150
+TASK_WORK = 1_600_000
 
-_BLOCKS = StructType([StructField(name, BinaryType()) for name in Block._fields])
-_SUMS = StructType([StructField("sums", BinaryType())])
 
+class Recipe(NamedTuple):
+    """A model to train: what it predicts, from which columns, and how."""
 
-@dataclass(frozen=True)
-class _Fit:
-    """One model in training. ``finished`` are the trees that the stored scores do not count yet."""
-
-    growing: Sequence[Tree]
-    finished: Sequence[Tree] = ()
-
-    def advanced(self, grower: Grower, sums: Sums) -> "_Fit":
-        grown = grower.grow(self.growing, sums)
-        return _Fit(
-            [*(tree for tree in grown if tree.leaves is None), grower.seedling(grown[-1].number + 1)],
-            [*self.finished, *(tree for tree in grown if tree.leaves is not None)],
-        )
+    target: str
+    inputs: Sequence[str]
+    settings: Boosting = Boosting()
 
 
 def count_patterns(cases: DataFrame, settings: Boosting = Boosting()) -> DataFrame:
@@ -73,80 +59,28 @@ def count_patterns(cases: DataFrame, settings: Boosting = Boosting()) -> DataFra
     return materialize(patterns.agg(F.count("*").alias("weight"), per_fold.alias("per_fold")))
 
 
-def _stored(block: Block) -> pa.RecordBatch:
-    return pa.record_batch({name: [array.tobytes()] for name, array in block._asdict().items()})
-
-
-def _up_to_date(batches: Iterable[pa.RecordBatch], grower: Grower, fits: Sequence[_Fit]) -> Iterator[Block]:
-    for batch in batches:
-        for row in zip(*batch.columns):
-            yield grower.load_block([value.as_buffer() for value in row], [fit.finished for fit in fits])
-
-
-def _pack_blocks(
-    patterns: DataFrame, target: str, inputs: Sequence[str], vocabulary: Vocabulary, grower: Grower
-) -> tuple[DataFrame, int]:
-    """The blocks, in the partitions that the passes run on, and the number of those."""
-    most_rows = min(BLOCK_ROWS, BLOCK_SCORES // (grower.fits * grower.classes) + 1)
-    blocks = max(math.ceil(patterns.count() / most_rows), MIN_TASKS)
-    # A task adds up the sums of its blocks, so a pass sends no more for more data, only for more cores.
-    tasks = min(blocks, max(patterns.sparkSession.sparkContext.defaultParallelism, MIN_TASKS))
-
-    def pack(share: tuple, rows: pa.Table) -> pa.Table:
-        bins = np.stack([vocabulary.bins(name, rows[name]) for name in inputs])
-        labels, per_fold = vocabulary.bins(target, rows[target]) - 1, rows["per_fold"].combine_chunks().flatten()
-        block = grower.new_block(np.asarray(rows["key"]), bins, labels, np.asarray(per_fold))
-        return pa.table(_stored(block)).append_column("task", pa.array([share[0].as_py() % tasks], pa.int32()))
-
-    packed = (
-        patterns.select(F.xxhash64(*vocabulary.values).alias("key"), target, *inputs, "per_fold")
-        .withColumn("share", F.pmod("key", F.lit(tasks * math.ceil(blocks / tasks))))
-        .groupBy("share")
-        .applyInArrow(pack, StructType(list(_BLOCKS)).add("task", "integer"))
-    )
-    return packed.repartitionById(tasks, "task").drop("task"), tasks
-
-
-def _added(partials: Iterable[Sequence[Sums]]) -> list[Sums]:
-    """Per fit, the total of several tasks' or blocks' sums."""
-    return [Sums.total(of_one_fit) for of_one_fit in zip(*partials)]
-
-
-def _added_rows(partials: pa.Table) -> list[Sums]:
-    return _added(pickle.loads(value.as_buffer()) for value in partials["sums"])
+def _coded(patterns: DataFrame, vocabulary: Vocabulary, tasks: int) -> RDD:
+    """The patterns as ``CodedRows``, in the partitions that the passes run on."""
 
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in filter(len, batches):
+            bins = {name: vocabulary.bins(name, rows[name]).astype(np.int32) for name in vocabulary.values}
+            per_fold = np.asarray(rows["per_fold"].flatten()).reshape(len(rows), -1)
+            coded = CodedRows(np.asarray(rows["key"]).view(np.uint64), bins, per_fold)
+            yield pa.record_batch({"rows": [pickle.dumps(coded)]})
 
-@cache
-def _freeze_imports() -> None:
-    """Keep a worker's modules out of the garbage collection after each task, which costs as much as a short task."""
-    gc.freeze()
+    keyed = patterns.withColumn("key", F.xxhash64(*vocabulary.values))
+    shares = keyed.repartitionById(tasks, F.pmod("key", F.lit(tasks)).cast("int"))
+    return shares.mapInArrow(code, "rows binary").rdd.map(lambda row: pickle.loads(row.rows))
 
 
-def _one_pass(blocks: DataFrame, tasks: int, grower: Grower, fits: Sequence[_Fit]) -> list[Sums]:
-    """Each fit's sums over all rows."""
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _freeze_imports()
-        measured = (
-            [grower.measure(block, number, fit.growing) for number, fit in enumerate(fits)]
-            for block in _up_to_date(batches, grower, fits)
-        )
-        if total := reduce(lambda *both: _added(both), measured, next(measured, None)):
-            yield pa.record_batch({"sums": [pickle.dumps(total)]})
-
-    def combine(partials: pa.Table) -> pa.Table:
-        return pa.table({"sums": [pickle.dumps(_added_rows(partials))]})
-
-    sums = blocks.mapInArrow(measure, _SUMS)
-    while tasks > MAX_COLLECTED_SUMS:
-        tasks = math.ceil(tasks / FAN_IN)
-        bundled = sums.withColumn("bundle", F.pmod(F.xxhash64("sums"), F.lit(tasks)))
-        sums = bundled.groupBy("bundle").applyInArrow(combine, _SUMS)
-    return _added_rows(sums.toArrow())
-
-
-def _with_stored_scores(blocks: DataFrame, grower: Grower, fits: Sequence[_Fit]) -> DataFrame:
-    return checkpoint(blocks.mapInArrow(lambda batches: map(_stored, _up_to_date(batches, grower, fits)), _BLOCKS))
+def _lanes(patterns: DataFrame, rows: int, vocabulary: Vocabulary, fits: Sequence[Fit]) -> list[Lane]:
+    """Deal the fits into lanes, of which any two can fill the cluster."""
+    worthwhile = math.ceil(rows * sum(fit.grower.classes + _ROW_WORK for fit in fits) / TASK_WORK)
+    lanes = min(math.ceil(worthwhile / MIN_TASKS), MAX_LANES)
+    tasks = min(math.ceil(worthwhile / lanes), patterns.sparkSession.sparkContext.defaultParallelism // 2)
+    coded = _coded(patterns, vocabulary, max(tasks, MIN_TASKS))
+    return [Lane(coded, fits[lane::lanes]) for lane in range(lanes)]
 
 
 def last_round(losses: list[float], settings: Boosting) -> int:
@@ -158,40 +92,55 @@ def last_round(losses: list[float], settings: Boosting) -> int:
     return min(best + settings.patience, settings.max_rounds)
 
 
-def _boost(blocks: DataFrame, tasks: int, grower: Grower) -> tuple[list[Tree], list[float]]:
-    """The best number of trees of the fit that holds nothing out, and the folds' mean loss after each tree."""
-    blocks, fits, trees, losses = checkpoint(blocks).persist(), [_Fit([grower.seedling(0)])] * grower.fits, [], []
+class _Search:
+    """The fits of one recipe, and the cross-validation that decides how far they go."""
+
+    def __init__(self, recipe: Recipe, vocabulary: Vocabulary):
+        self._recipe, self._vocabulary = recipe, vocabulary
+        target, inputs, settings = recipe
+        bin_counts = tuple(len(vocabulary.values[name]) + 1 for name in inputs)
+        grower = Grower(settings, len(vocabulary.values[target]), bin_counts, tuple(map(vocabulary.is_ordered, inputs)))
+        folds = [None, *range(settings.folds)] if grower.classes > 1 else []
+        self.fits, self._losses = [Fit(target, inputs, grower, fold) for fold in folds], []
+
+    def extend(self) -> None:
+        """Let the fits go on as far as they will have to whatever their next losses are, so no tree is wasted."""
+        for of_folds in zip(*(fit.losses[len(self._losses) :] for fit in self.fits)):
+            self._losses.append(float(np.mean([loss / rows for loss, rows in of_folds if rows])))
+        for fit in self.fits:
+            fit.goal = last_round(self._losses, self._recipe.settings)
+
+    def model(self) -> BoostedModel:
+        trees = self.fits[0].trees[: np.argmin(self._losses) + 1] if self.fits else []
+        return BoostedModel(self._recipe.target, self._recipe.inputs, self._vocabulary, trees, self._losses)
+
+
+def train_recipes(patterns: DataFrame, recipes: Sequence[Recipe]) -> list[BoostedModel]:
+    """Train all ``recipes`` in the same passes. They have the folds and the seed that ``count_patterns`` was given."""
+    spark = patterns.sparkSession
+    ship_package(spark)
+    enable_checkpoints(spark)
+    columns = patterns.drop("weight", "per_fold").columns
+    vocabulary, rows = run_together(spark, lambda: learn_vocabulary(patterns, columns), patterns.count)
+    searches = [_Search(recipe, vocabulary) for recipe in recipes]
+    fits = [fit for search in searches for fit in search.fits]
+    lanes = _lanes(patterns, rows, vocabulary, fits) if fits else []
     try:
-        while len(losses) < last_round(losses, grower.settings):
-            if len(fits[0].finished) == CHECKPOINT_INTERVAL:
-                stale, blocks = blocks, _with_stored_scores(blocks, grower, fits).persist()
-                stale.unpersist()
-                fits = [_Fit(fit.growing) for fit in fits]
-            sums = _one_pass(blocks, tasks, grower, fits)
-            if trees:
-                losses.append(float(np.mean([loss / rows for (loss, rows), *_ in sums if rows])))
-            fits = [fit.advanced(grower, of_fit) for fit, of_fit in zip(fits, sums)]
-            trees += [tree for tree in fits[0].finished if tree.number == len(trees)]
+        while True:
+            for search in searches:
+                search.extend()
+            if not any(fit.unfinished for fit in fits):
+                return [search.model() for search in searches]
+            run_together(spark, *(lane.advance for lane in lanes))
     finally:
-        blocks.unpersist()
-    return trees[: np.argmin(losses) + 1], losses
+        for lane in lanes:
+            lane.release()
 
 
 def train_on_patterns(patterns: DataFrame, predictors: Predictors, settings: Boosting = Boosting()) -> Models:
     """``train_boosted`` for cases that ``count_patterns`` has counted with the same ``settings``."""
-    ship_package(patterns.sparkSession)
-    vocabulary = learn_vocabulary(patterns, patterns.drop("weight", "per_fold").columns)
-
-    def train(target: str) -> BoostedModel:
-        inputs = predictors[target]
-        bin_counts = tuple(len(vocabulary.values[name]) + 1 for name in inputs)
-        grower = Grower(settings, len(vocabulary.values[target]), bin_counts, tuple(map(vocabulary.is_ordered, inputs)))
-        if grower.classes < 2:
-            return BoostedModel(target, inputs, vocabulary, [], [])
-        blocks, tasks = _pack_blocks(patterns, target, inputs, vocabulary, grower)
-        return BoostedModel(target, inputs, vocabulary, *_boost(blocks, tasks, grower))
-
-    return dict(zip(predictors, run_together(patterns.sparkSession, *[partial(train, name) for name in predictors])))
+    recipes = [Recipe(target, inputs, settings) for target, inputs in predictors.items()]
+    return dict(zip(predictors, train_recipes(patterns, recipes)))
 
 
 def train_boosted(cases: DataFrame, predictors: Predictors, settings: Boosting = Boosting()) -> Models:

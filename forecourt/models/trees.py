@@ -6,10 +6,9 @@ that Spark shuffles are no larger for a thousand classes than for five.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
-from itertools import pairwise
+from functools import cached_property, lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +16,7 @@ import numpy as np
 # Gradients are whole multiples of 1 / _UNIT. Their sums are then exact over a billion rows, and the
 # trees do not depend on how the rows are partitioned or in which order partial sums arrive.
 _UNIT = float(1 << 20)
-_CACHED_SCORES = 1 << 15
+_CACHED_SCORES = 1 << 16
 
 # Regularization. Smoothing keeps a category seen once or twice from being sorted to an extreme,
 # and the step limit keeps a very rare class from overshooting.
@@ -56,15 +55,48 @@ class Tree(NamedTuple):
     # Per leaf and class: the score to add. None while the tree is growing.
     leaves: np.ndarray | None = None
 
-    def route(self, bins: np.ndarray) -> np.ndarray:
-        """The leaf of each row; ``bins`` has a line per predictor."""
-        rows = np.arange(bins.shape[1])
-        starts = np.maximum(self.predictors, 0) * len(rows)
-        rights = np.unpackbits(self.rights, axis=1)
-        node = np.zeros_like(rows)
-        for _ in range(len(self.predictors).bit_length()):
-            node = 2 * node + 1 + rights.take(node * rights.shape[1] + bins.take(starts.take(node) + rows))
-        return node - len(self.predictors)
+
+def route(trees: Sequence[Tree], bins: np.ndarray) -> np.ndarray:
+    """Per tree and row, the leaf that the row reaches; ``bins`` has a line per predictor.
+
+    One lookup per predictor tells, in a bit per node, where a row would turn right in any of the trees.
+    Nodes count from 1 here, so that the first five levels of a tree fill one word.
+    """
+    depths = np.array([len(tree.predictors).bit_length() for tree in trees], np.uint32)
+    words = -(-(1 << int(depths.max())) // 32)
+    slots = np.hstack([32 * words * place + 1 + np.arange(len(tree.predictors)) for place, tree in enumerate(trees)])
+    tested, rights = np.hstack([tree.predictors for tree in trees]), np.vstack([tree.rights for tree in trees])
+    turns = np.zeros((bins.shape[1], len(trees) * words), np.uint32)
+    for predictor, column in enumerate(bins):
+        at, count = np.flatnonzero(tested == predictor), int(column.max(initial=0)) + 1
+        bits = np.unpackbits(rights[at], axis=1, count=count)
+        worth = np.zeros((len(at), turns.shape[1]))
+        worth[np.arange(len(at)), slots[at] // 32] = 1 << slots[at] % 32
+        turns |= (bits.astype(float).T @ worth).astype(np.uint32).take(column, axis=0)
+    turns = np.ascontiguousarray(turns.T).reshape(len(trees), words, bins.shape[1])
+    node = np.ones((len(trees), bins.shape[1]), np.uint32)
+    for level in range(depths.max()):
+        turn = turns[:, 0] >> node if level < 5 else np.take_along_axis(turns, node[:, None] >> 5, 1)[:, 0] >> node % 32
+        turn &= 1
+        node += node
+        node += turn
+    return (node >> (depths.max() - depths)[:, None]) - (1 << depths)[:, None]
+
+
+def scored_chunks(
+    scores: np.ndarray, trees: Sequence[Tree], reached: np.ndarray, order: np.ndarray
+) -> Iterator[tuple[slice, np.ndarray]]:
+    """Stretches of the rows in ``order``, and their ``scores`` plus those of the leaves ``reached`` in ``trees``.
+
+    Only a leaf number is held per row and tree. The sums exist for as many rows as fit in the processor's cache.
+    """
+    step = _CACHED_SCORES // max(scores.shape[1], 16) + 1
+    for start in range(0, len(order), step):
+        rows = order[start : start + step]
+        chunk = scores.take(rows, axis=0) if scores.flags.c_contiguous else scores[rows]
+        for tree, leaf in zip(trees, reached.take(rows, axis=1)):
+            chunk += tree.leaves.take(leaf, axis=0)
+        yield slice(start, start + step), chunk
 
 
 class Sums(NamedTuple):
@@ -79,34 +111,34 @@ class Sums(NamedTuple):
     # Gradient and curvature, per leaf and class of the tree that has reached its depth.
     leaves: np.ndarray
 
-    @classmethod
-    def total(cls, parts: Sequence["Sums"]) -> "Sums":
-        losses, cells, histograms, leaves = zip(*parts)
-        cells, places = np.unique(np.concatenate(cells), return_inverse=True)
-        added = np.stack([np.bincount(places, channel) for channel in np.hstack(histograms)])
-        return cls(sum(losses), cells, added, sum(leaves))
+    def plus(self, other: "Sums") -> "Sums":
+        cells = np.concatenate([self.cells, other.cells])
+        order = np.argsort(cells, kind="stable")
+        starts, run = _runs(cells[order])
+        places = np.empty_like(run)
+        places[order] = run
+        added = np.stack([np.bincount(places, channel) for channel in np.hstack([self.histograms, other.histograms])])
+        return Sums(self.loss + other.loss, cells[order[starts]], added, self.leaves + other.leaves)
 
 
 class Block(NamedTuple):
-    """Some distinct training rows of one target. Its size does not depend on the values that only others have."""
+    """Some distinct training rows of one fit. Its size does not depend on the values that only others have."""
 
-    # Per pattern: its hash, its class, and how many of its ads each fold has.
+    # Per pattern: its hash, its class, and how many of its ads the fit learns from and is tested on.
     keys: np.ndarray
     labels: np.ndarray
-    per_fold: np.ndarray
+    weights: np.ndarray
+    held_out: np.ndarray
     # The bins that occur here, numbered through all predictors; per predictor and pattern, its place among them.
     columns: np.ndarray
     places: np.ndarray
-    # Per fit, pattern and class.
-    scores: np.ndarray
-
-
-_BLOCK_TYPES = Block(np.uint64, np.int32, np.float64, np.int64, np.int32, np.float32)
+    # Per pattern and class, as of the last checkpoint. None until there is a tree to count.
+    scores: np.ndarray | None = None
 
 
 @dataclass(frozen=True)
 class Grower:
-    """Grows the trees of one target. Fit 0 learns from all rows, and fit n from all but those of fold n - 1.
+    """Grows the trees of one target.
 
     A tree needs a pass per level and one for its leaves. Several trees are therefore in flight at
     once, each a level deeper than the next, and a pass finishes one of them: a round costs one pass
@@ -118,76 +150,68 @@ class Grower:
     bin_counts: tuple[int, ...]
     ordered: tuple[bool, ...]
 
-    @property
-    def fits(self) -> int:
-        return self.settings.folds + 1
-
-    @property
+    @cached_property
     def _offsets(self) -> np.ndarray:
         return np.cumsum([0, *self.bin_counts])
 
-    def new_block(self, keys: np.ndarray, bins: np.ndarray, labels: np.ndarray, per_fold: np.ndarray) -> Block:
-        """A block before its first tree; ``bins`` has a line per predictor."""
+    def new_block(
+        self, keys: np.ndarray, bins: np.ndarray, labels: np.ndarray, per_fold: np.ndarray, fold: int | None
+    ) -> Block:
+        """A block before its first tree, with ``fold`` held out; ``bins`` has a line per predictor."""
         columns, places = np.unique(bins + self._offsets[:-1, None], return_inverse=True)
-        scores = np.zeros((self.fits, len(keys), self.classes), np.float32)
-        return Block(*map(np.ndarray.astype, (keys, labels, per_fold, columns, places, scores), _BLOCK_TYPES))
-
-    def load_block(self, buffers: Sequence, new_trees: Sequence[Sequence[Tree]]) -> Block:
-        """A block from its arrays' bytes, with each fit's ``new_trees`` added to its scores."""
-        block = Block(*map(np.frombuffer, buffers, _BLOCK_TYPES))
-        rows = len(block.keys)
-        block = block._replace(
-            per_fold=block.per_fold.reshape(rows, -1),
-            places=block.places.reshape(-1, rows),
-            scores=block.scores.reshape(self.fits, rows, -1).copy(),
-        )
-        bins = self._bins(block)
-        for scores, trees in zip(block.scores, new_trees):
-            for tree in trees:
-                scores += tree.leaves.take(tree.route(bins), axis=0)
-        return block
+        held_out = np.zeros(len(keys)) if fold is None else per_fold[:, fold].astype(float)
+        places = places.astype(np.min_scalar_type(len(columns)))
+        return Block(keys, labels, per_fold.sum(axis=1) - held_out, held_out, columns, places)
+
+    def with_trees(self, block: Block, trees: Sequence[Tree]) -> Block:
+        """The block with ``trees`` counted in its scores."""
+        chunks = scored_chunks(self._scores(block), trees, route(trees, self._bins(block)), np.arange(len(block.keys)))
+        return block._replace(scores=np.vstack([scores for _, scores in chunks]))
+
+    def _scores(self, block: Block) -> np.ndarray:
+        return np.broadcast_to(np.float32(0), (len(block.keys), self.classes)) if block.scores is None else block.scores
 
     def _bins(self, block: Block) -> np.ndarray:
-        return block.columns.take(block.places) - self._offsets[:-1, None]
+        return (block.columns - self._offsets[self._predictor_of(block.columns)]).take(block.places)
+
+    def _predictor_of(self, columns: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self._offsets, columns, side="right") - 1
 
     def seedling(self, number: int) -> Tree:
         """The tree of a round before its first split."""
         return Tree(number, np.empty(0, np.intp), np.empty((0, -(-max(self.bin_counts) // 8)), np.uint8))
 
-    def measure(self, block: Block, fit: int, growing: Sequence[Tree]) -> Sums:
-        """The sums of one block for one fit, under the softmax loss."""
-        leaf_count, bins = 1 << self.settings.depth, self._bins(block)
-        held_out = block.per_fold[:, fit - 1] * (fit > 0)
-        draws = [_draw(self, tree.number) for tree in growing]
-        sketches = np.vstack([draw.sketch for draw in draws])
-        samples = sample_rows(
-            block.keys, block.per_fold.sum(axis=1) - held_out, self.settings.row_share, [draw.salt for draw in draws]
-        )
+    def measure(self, block: Block, recent: Sequence[Tree], growing: Sequence[Tree]) -> Sums:
+        """The sums of one block under the softmax loss. Its scores do not count the ``recent`` trees yet."""
+        leaf_count, draws = 1 << self.settings.depth, [_draw(self, tree.number) for tree in growing]
+        reached, nodes = np.split(route([*recent, *growing], self._bins(block)), [len(recent)])
         # Rows go in the order of the oldest tree's leaves, so that a chunk adds to only a few of them.
-        leaf = growing[0].route(bins).astype(np.uint16)
-        order, step = np.argsort(leaf, kind="stable"), max(64, _CACHED_SCORES // max(self.classes, 16))
+        order = np.argsort(nodes[0].astype(np.uint16), kind="stable")
+        leaf, labels, held_out = nodes[0].take(order), block.labels.take(order), block.held_out.take(order)
+        salts, sketches = [draw.salt for draw in draws], np.vstack([draw.sketch for draw in draws])
+        samples = sample_rows(block.keys.take(order), block.weights.take(order), self.settings.row_share, salts)
 
         loss, leaves = 0.0, np.zeros((2, leaf_count, self.classes))
-        curvatures, sketched = np.empty(len(order), np.float32), np.empty((len(sketches), len(order)), np.float32)
-        for rows in np.split(order, range(step, len(order), step)):
-            losses, gradient, curvature = _derivatives(block.scores[fit].take(rows, axis=0), block.labels[rows])
+        curvatures, sketched = np.empty(len(leaf), np.float32), np.empty((len(sketches), len(leaf)), np.float32)
+        for rows, scores in scored_chunks(self._scores(block), recent, reached, order):
+            losses, gradient, curvature = _derivatives(scores, labels[rows])
             loss += losses @ held_out[rows]
             curvatures[rows], sketched[:, rows] = curvature.sum(axis=1), sketches @ gradient.T
-            reached = np.unique(leaf[rows])
-            membership = (reached[:, None] == leaf[rows]) * samples[0][rows]
-            leaves[:, reached] += membership @ gradient.astype(float), membership @ curvature.astype(float)
-
-        cells, histograms = [], []
-        for tree, draw, sample, gradients in zip(growing, draws, samples, np.split(sketched, len(draws))):
-            if len(tree.predictors) < leaf_count - 1:
-                drawn = np.flatnonzero(sample)
-                here = tree.route(bins)[drawn] * len(block.columns) + block.places[draw.predictors].take(drawn, axis=1)
-                channels = np.vstack([curvatures, gradients]).take(drawn, axis=1) * sample[drawn]
-                occupied, histogram = _histogram(here, channels)
+            here = slice(leaf[rows][0], leaf[rows][-1] + 1)
+            membership = (np.arange(leaf_count, dtype=leaf.dtype)[here, None] == leaf[rows]) * samples[0, rows]
+            leaves[0, here] += membership @ gradient.astype(float)
+            leaves[1, here] += membership @ curvature.astype(float)
+
+        cells, histograms, places, width = [], [], block.places.take(order, axis=1), np.intp(len(block.columns))
+        for tree, draw, at, sample, gradients in zip(growing, draws, nodes, samples, np.split(sketched, len(draws))):
+            if (open_nodes := len(tree.predictors) + 1) < leaf_count:
+                # Rows that the tree does not learn from go to a node of their own, which is ignored.
+                here = np.where(sample > 0, at.take(order), open_nodes) * width + places[draw.predictors]
+                occupied, histogram = _histogram(here, np.vstack([curvatures, gradients]) * sample, open_nodes * width)
                 histograms.append(histogram)
-                node, place = np.divmod(occupied, len(block.columns))
+                node, place = np.divmod(occupied, width)
                 cells.append((node + len(tree.predictors)) * self._offsets[-1] + block.columns[place])
-        held_out_loss = np.array([loss / _UNIT, held_out.sum()])
+        held_out_loss = np.array([loss / _UNIT, block.held_out.sum()])
         return Sums(held_out_loss, np.hstack(cells[::-1]), np.hstack(histograms[::-1]), leaves)
 
     def grow(self, growing: Sequence[Tree], sums: Sums) -> list[Tree]:
@@ -213,31 +237,43 @@ class Grower:
         node_count, offsets = (1 << self.settings.depth) - 1, self._offsets
         predictors, rights = np.full(node_count, -1), np.zeros((node_count, max(self.bin_counts)), bool)
         node, column = np.divmod(cells, offsets[-1])
-        predictor = np.searchsorted(offsets, column, side="right") - 1
-        _, starts, run = np.unique(node * len(offsets) + predictor, return_index=True, return_inverse=True)
-        bins = column - offsets[predictor]
+        predictor = self._predictor_of(column)
+        starts, run = _runs(node * len(offsets) + predictor)
+        bins, is_ordered = column - offsets[predictor], np.take(self.ordered, predictor)
 
         totals = np.add.reduceat(sums, starts, axis=1)
         total = totals.take(run, axis=1)
-        keys = np.where(np.take(self.ordered, predictor), bins, _category_keys(sums, total, starts, run))
-        order = np.lexsort((keys, run))
+        unsorted = ~is_ordered[starts] & (np.diff(starts, append=len(run)) > 1)
+        keys = np.where(is_ordered, bins, _category_keys(sums, total, starts, run, unsorted))
+        order = np.argsort(keys)
+        order = order[np.argsort(run[order].astype(np.min_scalar_type(len(starts))), kind="stable")]
         keys, bins = keys[order], bins[order]
         right = totals.cumsum(axis=1).take(run, axis=1) - sums.take(order, axis=1).cumsum(axis=1)
         left = total - right
         allowed = (np.minimum(left[0], right[0]) >= _MIN_CHILD_CURVATURE) & (keys < np.roll(keys, -1))
         gains = (_merit(left) + _merit(right) - _merit(total)) * allowed
 
-        for number, (first, last) in enumerate(pairwise(np.searchsorted(node, range(node_count + 1)))):
-            if gains[first:last].max(initial=0) > _MIN_GAIN:
-                cut = first + gains[first:last].argmax()
-                predictors[number], threshold = predictor[cut], (keys[cut] + keys[cut + 1]) / 2
-                # A bin that the node has not seen goes by its number, or else with the average categories.
-                rights[number] = (np.arange(rights.shape[1]) if self.ordered[predictor[cut]] else 0) > threshold
-                seen = run == run[cut]
-                rights[number, bins[seen]] = keys[seen] > threshold
+        firsts, place = _runs(node)
+        best = np.flatnonzero((gains == np.maximum.reduceat(gains, firsts)[place]) & (gains > _MIN_GAIN))
+        cuts = best[_runs(node[best])[0]]
+        split, thresholds = node[cuts], np.full(node_count, np.inf)
+        predictors[split], thresholds[split] = predictor[cuts], (keys[cuts] + keys[cuts + 1]) / 2
+        # A bin that the node has not seen goes by its number, or else with the average categories.
+        by_number = split[is_ordered[cuts]]
+        rights[thresholds < 0] = True
+        rights[by_number] = np.arange(rights.shape[1]) > thresholds[by_number, None]
+        seen = np.flatnonzero(predictor == predictors[node])
+        rights[node[seen], bins[seen]] = keys[seen] > thresholds[node[seen]]
         return predictors, np.packbits(rights, axis=1)
 
 
+def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of equal ``values`` starts, and the number of each value's run."""
+    opens = np.ones(len(values), bool)
+    opens[1:] = values[1:] != values[:-1]
+    return np.flatnonzero(opens), np.cumsum(opens) - 1
+
+
 class _Draw(NamedTuple):
     """A tree's random choices, which every task makes alike."""
 
@@ -246,7 +282,7 @@ class _Draw(NamedTuple):
     sketch: np.ndarray
 
 
-@lru_cache(maxsize=256)
+@lru_cache(maxsize=1024)
 def _draw(grower: Grower, number: int) -> _Draw:
     random, count = np.random.default_rng([grower.settings.seed, number]), len(grower.bin_counts)
     salt = random.integers(2**64, dtype=np.uint64)
@@ -273,32 +309,43 @@ def sample_rows(keys: np.ndarray, weights: np.ndarray, share: float, salts: Sequ
     """
     if share >= 1:
         return np.tile(weights, (len(salts), 1))
-    distinct, kinds = np.unique(weights, return_inverse=True)
-    least, steps = zip(*(_binomial_steps(int(weight), share) for weight in distinct))
-    # The steps of all weights stand in one table, each weight's in a range of its own.
-    lengths = np.array(list(map(len, steps)))
-    table = np.concatenate(steps) + np.repeat(np.arange(len(steps)) << 33, lengths)
-    uniform = ((np.array(salts)[:, None] | 1) * keys >> 32).astype(np.int64)
-    origins = np.array(least) - (np.cumsum(lengths) - lengths)
-    return (origins[kinds] + np.searchsorted(table, (kinds << 33) + uniform, "right")).astype(float)
+    uniform = ((np.array(salts)[:, None] | 1) * keys >> 32).view(np.int64)
+    # Most patterns stand for one row or none, and need no search.
+    counts, heavy = (uniform >= _binomial_steps(1, share)[1]) * weights.astype(float), np.flatnonzero(weights > 1)
+    if len(heavy):
+        distinct, kinds = np.unique(weights[heavy], return_inverse=True)
+        least, steps = zip(*(_binomial_steps(int(weight), share) for weight in distinct))
+        # The steps of all weights stand in one table, each weight's in a range of its own.
+        lengths = np.array(list(map(len, steps)))
+        table = np.concatenate(steps) + np.repeat(np.arange(len(steps)) << 33, lengths)
+        origins = np.array(least) - (np.cumsum(lengths) - lengths)
+        counts[:, heavy] = origins[kinds] + np.searchsorted(table, (kinds << 33) + uniform[:, heavy], "right")
+    return counts
 
 
 def _derivatives(scores: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The loss per row, and the gradient and curvature per row and class, in multiples of ``1 / _UNIT``."""
+    """The loss per row, and the gradient and curvature per row and class, in multiples of ``1 / _UNIT``.
+
+    ``scores`` is overwritten.
+    """
     # NumPy reduces fastest along the axis that is not contiguous, unless the other one is long.
-    scores = np.asarray(scores, order="F" if scores.shape[1] < 128 else "C")
-    chances = np.exp(scores - scores.max(axis=1, keepdims=True))
+    chances = np.asarray(scores, order="F" if scores.shape[1] < 128 else "C")
+    chances -= chances.max(axis=1, keepdims=True)
+    np.exp(chances, out=chances)
     chances /= chances.sum(axis=1, keepdims=True, dtype=float).astype(np.float32)
     truth = np.arange(len(labels)), labels
-    gradient = np.rint(chances * _UNIT)
-    curvature = np.rint(gradient * (1 - chances))
+    losses = np.rint(-np.log(np.maximum(chances[truth], 1e-15)) * _UNIT)
+    gradient = chances * _UNIT
+    np.rint(gradient, out=gradient)
+    curvature = np.subtract(1, chances, out=chances)
+    curvature *= gradient
     gradient[truth] -= _UNIT
-    return np.rint(-np.log(np.maximum(chances[truth], 1e-15)) * _UNIT), gradient, curvature
+    return losses, gradient, np.rint(curvature, out=curvature)
 
 
-def _histogram(cells: np.ndarray, channels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The occupied cells and each channel's sums in them. ``cells`` has a line per predictor and a column per row."""
-    occupied = np.flatnonzero(np.bincount(cells.ravel()) > 0)
+def _histogram(cells: np.ndarray, channels: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The occupied cells below ``limit`` and each channel's sums in them. ``cells`` has a line per predictor."""
+    occupied = np.flatnonzero(np.bincount(cells.ravel())[:limit] > 0)
     weights, sums = np.empty(cells.shape), np.empty((len(channels), len(occupied)))
     for channel, of_channel in zip(channels, sums):
         weights[:] = channel
@@ -306,12 +353,17 @@ def _histogram(cells: np.ndarray, channels: np.ndarray) -> tuple[np.ndarray, np.
     return occupied, sums
 
 
-def _category_keys(sums: np.ndarray, total: np.ndarray, starts: np.ndarray, run: np.ndarray) -> np.ndarray:
-    """Line up each run's categories along the direction in which their gradients differ most."""
+def _category_keys(
+    sums: np.ndarray, total: np.ndarray, starts: np.ndarray, run: np.ndarray, unsorted: np.ndarray
+) -> np.ndarray:
+    """Line up each ``unsorted`` run's categories along the direction in which their gradients differ most."""
     residuals = sums[1:] - total[1:] * (sums[0] / (total[0] + _L2_PENALTY))
     means = residuals / (sums[0] + _CATEGORY_SMOOTHING)
-    scatter = np.stack([np.add.reduceat(residuals * mean, starts, axis=1).T for mean in means], axis=1)
-    directions = np.linalg.eigh(scatter)[1][:, :, -1]
+    # The scatter matrices are symmetric, and only their lower halves are read.
+    scatter, directions = np.zeros((len(means), len(means), len(starts))), np.zeros((len(starts), len(means)))
+    for number, mean in enumerate(means):
+        scatter[number:, number] = np.add.reduceat(residuals[number:] * mean, starts, axis=1)
+    directions[unsorted] = np.linalg.eigh(scatter.transpose(2, 0, 1)[unsorted])[1][:, :, -1]
     return np.einsum("cn,nc->n", means, directions.take(run, axis=0))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from forecourt.features import IMPUTERS
 from forecourt.models import classifiers
 from forecourt.models.boosted_model import Models, feature_importance, load_models, loss_curves, save_models
-from forecourt.models.boosting import count_patterns, train_on_patterns
+from forecourt.models.boosting import Recipe, count_patterns, train_on_patterns, train_recipes
 from forecourt.models.trees import Boosting
 from forecourt.operators import imputation
 from forecourt.operators.odometer import bounded_mean
@@ -48,8 +48,9 @@ def impute_ads(ads: DataFrame, output: str, settings: Boosting = Boosting()) ->
         write_report(condition.scores, output, "condition_model")
         write_report(condition.importance, output, "condition_importance")
 
-    run_together(spark, report_condition, *[partial(write_report, reports[name], output, name) for name in reports])
-    return publish_csv(imputation.final_listings(filled, profile.mean_odometer), f"{output}/{FINAL_ADS_CSV}")
+    publish = partial(publish_csv, imputation.final_listings(filled, profile.mean_odometer), f"{output}/{FINAL_ADS_CSV}")
+    writes = [partial(write_report, report, output, name) for name, report in reports.items()]
+    return run_together(spark, publish, report_condition, *writes)[0]
 
 
 def impute_listings(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -78,9 +79,8 @@ def _tuned_imputers(ads: DataFrame, output: str, settings: Boosting) -> Models:
     """The imputers, each with the depth and learning rate that tuning has stored for it, if any."""
     stored = ads.sparkSession.read.parquet(f"{output}/{IMPUTER_SETTINGS}").collect()
     best = {row.target: replace(settings, depth=row.depth, learning_rate=row.learning_rate) for row in stored}
-    patterns = count_patterns(complete_cases(ads), settings)
-    jobs = [partial(train_on_patterns, patterns, {name: IMPUTERS[name]}, best.get(name, settings)) for name in IMPUTERS]
-    return {name: models[name] for name, models in zip(IMPUTERS, run_together(ads.sparkSession, *jobs))}
+    recipes = [Recipe(target, inputs, best.get(target, settings)) for target, inputs in IMPUTERS.items()]
+    return dict(zip(IMPUTERS, train_recipes(count_patterns(complete_cases(ads), settings), recipes)))
 
 
 def train_imputers(

@@ -73,12 +73,11 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
-def checkpoint(frame: DataFrame) -> DataFrame:
-    """Cut the lineage of ``frame`` in the shared folder, keeping its partitions as they are."""
-    context = frame.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(scratch_folder(frame.sparkSession, "checkpoints"))
-    return frame.checkpoint()
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Let reliable checkpoints go to the shared folder, unless the session has a place for them."""
+    with _setup_lock:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(scratch_folder(spark, "checkpoints"))
 
 
 def local_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
@@ -99,7 +98,7 @@ def spread(scan: DataFrame) -> DataFrame:
 
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
     """Run independent jobs at once, so that one that cannot fill the cluster does not leave it idle."""
-    with ThreadPoolExecutor(len(jobs)) as pool:
+    with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in futures]
 

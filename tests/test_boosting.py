@@ -2,15 +2,17 @@
 
 import math
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 
-from forecourt.models import boosting, trees
+from forecourt.models import boosting, passes, trees
 from forecourt.models.boosted_model import feature_importance, load_models, save_models
-from forecourt.models.boosting import last_round, train_boosted
-from forecourt.models.trees import Boosting, Grower, sample_rows
+from forecourt.models.boosting import Recipe, count_patterns, last_round, train_boosted, train_recipes
+from forecourt.models.trees import Boosting, Grower, Tree, route, sample_rows
 from forecourt.runtime import local_table
 
 SCHEMA = "row_id bigint, model string, year int, noise string, shape string, age string"
@@ -75,19 +77,28 @@ def test_the_first_tree_has_the_newton_step_in_its_leaves(spark):
     np.testing.assert_allclose(model.scores(batch([rows[0], rows[-1]])), expected, rtol=1e-6)
 
 
-def test_many_blocks_and_lost_caches_give_the_same_trees(spark, cases, models, scattered, monkeypatch):
-    one_pass = boosting._one_pass
+def before_each_pass(monkeypatch, hook):
+    """Let ``hook`` see the blocks and the fits of each pass, and perhaps return other blocks."""
+    one_pass = passes._one_pass
+    monkeypatch.setattr(passes, "_one_pass", lambda blocks, tasks, fits: one_pass(hook(blocks, fits) or blocks, tasks, fits))
 
-    def after_losing_the_cache(*arguments):
-        spark.catalog.clearCache()
-        return one_pass(*arguments)
 
-    monkeypatch.setattr(boosting, "BLOCK_ROWS", 300)
-    monkeypatch.setattr(boosting, "CHECKPOINT_INTERVAL", 7)
-    monkeypatch.setattr(boosting, "MIN_TASKS", 4)
-    monkeypatch.setattr(boosting, "FAN_IN", 2)
-    monkeypatch.setattr(boosting, "MAX_COLLECTED_SUMS", 2)
-    monkeypatch.setattr(boosting, "_one_pass", after_losing_the_cache)
+def test_many_blocks_lost_caches_and_failed_tasks_give_the_same_trees(spark, cases, models, scattered, monkeypatch):
+    def fail_once(blocks):
+        if TaskContext.get().partitionId() == 1 and TaskContext.get().attemptNumber() == 0:
+            raise ConnectionAbortedError("failed by the test")
+        return blocks
+
+    def after_losses(blocks, fits):
+        spark.sparkContext._jsc.sc().env().blockManager().master().removeRdd(blocks.id(), True)
+        return blocks.mapPartitions(fail_once) if any(growing[0].number == 9 for *_, growing in fits.values()) else None
+
+    monkeypatch.setattr(passes, "BLOCK_ROWS", 300)
+    monkeypatch.setattr(passes, "CHECKPOINT_INTERVAL", 7)
+    monkeypatch.setattr(passes, "FAN_IN", 2)
+    monkeypatch.setattr(boosting, "MIN_TASKS", 5)
+    monkeypatch.setattr(boosting, "TASK_WORK", 1)
+    before_each_pass(monkeypatch, after_losses)
     divided = train_boosted(cases.repartition(5), TASKS, Boosting(max_rounds=24))
 
     for target, model in divided.items():
@@ -96,16 +107,55 @@ def test_many_blocks_and_lost_caches_give_the_same_trees(spark, cases, models, s
 
 
 def test_no_task_holds_the_whole_training_table(cases, monkeypatch):
-    shares, one_pass = {}, boosting._one_pass
+    shares = []
 
-    def recording(blocks, *arguments):
-        sizes = blocks.selectExpr("spark_partition_id() AS task", "length(keys) AS size").groupBy("task").sum("size")
-        shares.update(map(tuple, sizes.collect()))
-        return one_pass(blocks, *arguments)
+    def record(blocks, _):
+        shares.append(blocks.mapPartitions(lambda held: [sum(len(block.keys) for _, block in held)]).collect())
 
-    monkeypatch.setattr(boosting, "_one_pass", recording)
+    before_each_pass(monkeypatch, record)
     train_boosted(cases, {"age": TASKS["age"]}, Boosting(max_rounds=1, depth=1))
-    assert max(shares.values()) < 0.6 * sum(shares.values())
+    assert shares and all(max(rows) < 0.6 * sum(rows) for rows in shares)
+
+
+def test_one_pass_serves_every_unfinished_model_and_changes_none(cases, models, monkeypatch):
+    served = []
+    monkeypatch.setattr(boosting, "MAX_LANES", 1)
+    before_each_pass(monkeypatch, lambda _, fits: served.append(len(fits)))
+    recipes = [Recipe("shape", TASKS["shape"], Boosting(max_rounds=20)), Recipe("age", TASKS["age"], Boosting(max_rounds=4))]
+    shape, age = train_recipes(count_patterns(cases), recipes)
+
+    assert served == [12] * (4 + 6) + [6] * 16
+    assert (shape.losses, age.losses) == (models["shape"].losses[:20], models["age"].losses[:4])
+
+
+def test_a_pass_holds_no_score_for_every_row_and_class():
+    chance, rows, classes = np.random.default_rng(2), 4000, 2000
+    grower = Grower(Boosting(depth=2), classes, (50, 9), (False, True))
+    keys, labels = chance.integers(2**64, size=rows, dtype=np.uint64), chance.integers(classes, size=rows)
+    block = grower.new_block(keys, np.stack([labels % 50, labels % 9]), labels, np.ones((rows, 5)), 0)
+    fit = passes.Fit("target", ("a", "b"), grower, 0)
+    tracemalloc.start()
+    for _ in range(6):
+        fit.advance(grower.measure(block, fit.recent, fit.growing))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(fit.recent) == 4 and peak < 0.2 * rows * classes * 4
+
+
+def test_trees_of_any_depths_are_routed_together_like_one_by_one():
+    chance = np.random.default_rng(3)
+    bins, forest = chance.integers([[40], [3], [17]], size=(3, 200)), []
+    for depth in (0, 1, 5, 3, 7, 6):
+        tested = chance.integers(-1, 3, (1 << depth) - 1)
+        forest.append(Tree(0, tested, np.packbits(chance.integers(2, size=(len(tested), 40)) * (tested >= 0)[:, None], 1)))
+
+    def walk(tree, row):
+        node = 0
+        while node < len(tree.predictors):
+            node = 2 * node + 1 + int(np.unpackbits(tree.rights[node])[row[tree.predictors[node]]])
+        return node - len(tree.predictors)
+
+    assert route(forest, bins).tolist() == [[walk(tree, row) for row in bins.T] for tree in forest]
 
 
 @pytest.mark.parametrize("weight", [0, 1, 7, 1000, 10**9])

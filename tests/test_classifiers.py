@@ -11,7 +11,7 @@ from forecourt.features import FEATURES, IMPUTERS, features_except
 from forecourt.models import classifiers, neighbors, spatial_search
 from forecourt.models.linear_svm import train_linear_svm
 from forecourt.models.trees import Boosting
-from forecourt.plans import impute
+from forecourt.plans import studies
 from forecourt.queries import modeling
 from forecourt.queries.sql import statement
 from forecourt.sources.tables import read_table
@@ -117,7 +117,7 @@ def test_a_classifier_beats_the_commonest_class(spark, sample_dir, tmp_path, mon
 def test_the_comparison_covers_every_feature_and_classifier(spark, odd_dir, tmp_path):
     truth, scores = by_id(odd_dir, "complete_cases"), by_id(odd_dir, "standardize")
 
-    report = impute.compare_models(spark, odd_dir, str(tmp_path), settings=Boosting(max_rounds=20)).collect()
+    report = studies.compare_models(spark, odd_dir, str(tmp_path), settings=Boosting(max_rounds=20)).collect()
 
     importance = pd.read_parquet(tmp_path / "reports" / "comparison_importance")
     assert importance.groupby("target")["predictor"].nunique().to_dict() == dict.fromkeys(FEATURES, 10)

@@ -41,14 +41,30 @@ def test_the_best_candidates_are_stored_and_trained_with(spark, tiny_dir, tmp_pa
         assert (best.train_rows, best.entropy) == pytest.approx((len(cases), -sum(shares * shares.map(math.log))))
 
 
-def test_the_report_describes_the_compared_models_and_the_condition_model(spark, tiny_dir, tmp_path):
-    report = studies.report_models(spark, tiny_dir, str(tmp_path), ["drive"], BRIEFLY, BRIEFLY).toPandas()
+def test_all_six_candidates_are_tried_and_the_best_beats_the_entropy(spark, sample_dir, tmp_path):
+    trials = studies.tune_imputers(spark, sample_dir, str(tmp_path), Boosting(max_rounds=12)).toPandas()
+    assert sorted(trials["target"].unique()) == sorted(IMPUTERS) and trials["rounds"].between(1, 12).all()
+    for _, tried in trials.sort_values("candidate").groupby("target"):
+        assert tried["candidate"].tolist() == [1, 2, 3, 4, 5, 6]
+        assert (tried["depth"].tolist(), tried["learning_rate"].tolist()) == ([3, 5, 7] * 2, [0.1] * 3 + [0.3] * 3)
+        [best] = tried[tried["best"]].itertuples()
+        assert best.train_rows >= 1000 and 0 < best.log_loss == tried["log_loss"].min() < best.entropy
+
+
+def test_the_report_describes_the_compared_models_and_the_condition_model(spark, sample_dir, tmp_path):
+    settings = Boosting(max_rounds=4)
+    report = studies.report_models(spark, sample_dir, str(tmp_path), FEATURES, settings, settings).toPandas()
     sizes = report.groupby(["stage", "target"])["predictor"].nunique().to_dict()
-    assert sizes == {("comparison", "drive"): 10, ("after_imputation", "condition"): 9} and len(report) == 19
-    assert report["rounds"].between(1, 2).all() and report["boosted_trees_accuracy"].notna().all()
+    assert sizes == {("comparison", name): 10 for name in FEATURES} | {("after_imputation", "condition"): 9}
+    assert len(report) == 119 and report["rounds"].between(1, 4).all()
+    assert report["boosted_trees_accuracy"].notna().all()
     assert (report["knn_accuracy"].isna() == (report["stage"] == "after_imputation")).all()
+    imputed = report[report["target"].isin(IMPUTERS)]
+    assert (imputed[["boosted_trees_accuracy", "knn_accuracy"]].min(axis=1) > imputed["majority_share"]).all()
+    assert report[report["target"].isin([*IMPUTERS, "condition"])].groupby(["stage", "target"])["splits"].max().all()
     for score in pd.read_parquet(tmp_path / "reports" / "model_comparison").itertuples():
-        assert set(report.query("stage == 'comparison'")[f"{score.classifier}_accuracy"]) == {score.accuracy}
+        described = report[(report["stage"] == "comparison") & (report["target"] == score.target)]
+        assert set(described[f"{score.classifier}_accuracy"]) == {score.accuracy}
 
 
 def test_drift_compares_the_shares_of_every_value(spark, tiny_dir):
