@@ -1,6 +1,6 @@
 """Operators that turn a corpus of documents into training data for language models.
 
-Each takes a DataFrame with an integer ``doc_id`` and a ``text``. Unless it says otherwise:
+All but clustering take a DataFrame with an integer ``doc_id`` and a ``text``. Unless one says otherwise:
 
 - a null text counts as an empty one, and an empty table gives an empty result;
 - a null ``doc_id`` counts as later than every other;

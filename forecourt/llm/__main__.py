@@ -18,6 +18,9 @@ JOBS = {
     "pack": queries.packed_pieces,
     "scan-secrets": queries.linked_secrets,
     "replace-personal-data": queries.pii_surrogates,
+    "cluster": queries.centroid_clusters,
+    "fill-in-middle": queries.infilling_examples,
+    "scan-licenses": queries.license_notices,
 }
 
 
@@ -27,7 +30,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         command = commands.add_parser(name, help=inspect.getdoc(job).splitlines()[0], description=inspect.getdoc(job))
-        command.add_argument("source", help="the folder that holds documents.parquet")
+        command.add_argument("source", help="the folder that holds documents.parquet or embeddings.parquet")
         command.add_argument("output", help="a new folder for the result")
     arguments = parser.parse_args(argv)
     spark = start_session(f"forecourt {arguments.job}")

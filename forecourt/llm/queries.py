@@ -1,19 +1,26 @@
 """Each operator with production settings, as a function of a session and a folder of tables.
 
-The folder holds ``documents.parquet`` and, for decontamination, ``benchmark.parquet``. Where an operator
-returns whole texts or token ids that a report has no use for, the query gives their digests.
+The folder holds ``documents.parquet``, for decontamination ``benchmark.parquet``, and for clustering
+``embeddings.parquet``. Where an operator returns whole texts or token ids that a report has no use for,
+the query gives their digests.
 """
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.llm.clustering import assign_clusters, fit_centroids, per_cluster, with_inertia
 from forecourt.llm.credentials import scan_secrets
 from forecourt.llm.decontamination import flag_contamination
+from forecourt.llm.fill_in_middle import fill_in_middle, restored
 from forecourt.llm.host_quality import judge_documents
 from forecourt.llm.language_id import fit_language_model, identify_languages
+from forecourt.llm.licenses import BASE_NOTICES, labels_of, scan_licenses
 from forecourt.llm.line_dedup import remove_repeated_lines
 from forecourt.llm.near_dedup import near_duplicate_components
 from forecourt.llm.packing import pack_documents
+from forecourt.llm.seekable_text import sha256_of_frames
 from forecourt.llm.sharding import assign_shards
 from forecourt.llm.suffix_dedup import remove_repeated_substrings
 from forecourt.llm.surrogates import replace_personal_data
@@ -49,6 +56,71 @@ SELECT doc_id, remaining AS text, coalesce(n_lines_removed, 0) AS n_lines_remove
 FROM documents LEFT JOIN rebuilt USING (doc_id)
 """
 
+# What centroid_clusters returns, for DuckDB over a view of the embeddings with distinct ids.
+CENTROID_CLUSTERS_SQL = """
+WITH RECURSIVE points AS (
+    SELECT vec_id, list_transform(embedding, lambda x: floor(64 * x::DOUBLE)::BIGINT) AS point
+    FROM embeddings
+    WHERE len(embedding) = 64 AND len(list_filter(embedding, lambda x: isfinite(x))) = 64
+), centroids AS (
+    (SELECT 0 AS rounds, row_number() OVER (ORDER BY sha256('1:' || vec_id)) - 1 AS cluster, point AS centre
+     FROM points QUALIFY cluster < 16)
+    UNION ALL
+    (WITH members AS (
+        SELECT point, cluster FROM points, centroids
+        QUALIFY row_number() OVER (
+            PARTITION BY vec_id
+            ORDER BY list_sum(list_transform(point, lambda x, i: (x - centre[i]) * (x - centre[i]))), cluster
+        ) = 1
+    ), means AS (
+        SELECT cluster, place, floor(sum(x) / count(*))::BIGINT AS mean
+        FROM (SELECT cluster, unnest(point) AS x, generate_subscripts(point, 1) AS place FROM members)
+        GROUP BY ALL
+    )
+    SELECT rounds + 1, cluster, coalesce(moved, centre)
+    FROM centroids LEFT JOIN (SELECT cluster, list(mean ORDER BY place) AS moved FROM means GROUP BY ALL) USING (cluster)
+    WHERE rounds < 3)
+), assigned AS (
+    SELECT vec_id, cluster, centre,
+           list_sum(list_transform(point, lambda x, i: (x - centre[i]) * (x - centre[i])))::BIGINT AS distance
+    FROM points, centroids WHERE rounds = 3
+    QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY distance, cluster) = 1
+)
+SELECT vec_id, cluster::INTEGER AS cluster, distance,
+       (sum(distance) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia,
+       (sum(distance) OVER ())::BIGINT AS inertia,
+       sha256(array_to_string(centre, ',')) AS centroid_sha256
+FROM assigned
+"""
+
+# What infilling_digests returns, for DuckDB over a view of the documents.
+INFILLING_DIGESTS_SQL = r"""
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS whole,
+           regexp_extract_all(whole, '[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+') AS units, len(units) AS n,
+           [('0x' || substr(sha256(concat('42:', doc_id)), 8 * i + 1, 8))::BIGINT FOR i IN range(4)] AS draws
+    FROM documents
+), cut AS (
+    SELECT doc_id, whole, n,
+           least(draws[1] % (n + 1), draws[2] % (n + 1)) AS low,
+           greatest(draws[1] % (n + 1), draws[2] % (n + 1)) AS high,
+           coalesce(array_to_string(units[1:low], ''), '') AS head,
+           coalesce(array_to_string(units[low + 1:high], ''), '') AS middle,
+           coalesce(array_to_string(units[high + 1:n], ''), '') AS tail,
+           CASE WHEN n = 0 OR regexp_matches(whole, '<[PSM]>') OR draws[3] % 100 >= 50 THEN 'plain'
+                WHEN draws[4] % 100 < 80 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn
+)
+SELECT doc_id, n, form,
+       CASE WHEN form <> 'plain' THEN length(head) END AS prefix_chars,
+       CASE WHEN form <> 'plain' THEN length(middle) END AS middle_chars,
+       sha256(CASE form WHEN 'plain' THEN whole
+                        WHEN 'psm' THEN '<P>' || head || '<S>' || tail || '<M>' || middle
+                        ELSE '<S>' || tail || '<P>' || head || '<M>' || middle END) AS output_sha256,
+       sha256(whole) AS restored_sha256
+FROM cut
+"""
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus: ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``."""
@@ -157,3 +229,49 @@ def pii_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
     digests = [F.bit_xor(F.xxhash64(F.lit(half), "doc_id", "text")) for half in range(2)]
     key = spark.conf.get(SURROGATE_KEY_SETTING, None) or str(tuple(texts.agg(*digests).first()))
     return replace_personal_data(texts, key.encode())
+
+
+def centroid_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's cluster among 16, its squared distance, the sums of those, and a digest of its centroid."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet").select("vec_id", "embedding")
+    centroids = fit_centroids(vectors)
+    digests = [hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in centroids]
+    assigned = with_inertia(assign_clusters(vectors, centroids).drop("embedding"))
+    return assigned.withColumn("centroid_sha256", per_cluster(digests, "string"))
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text, half of them rearranged for training a model to fill in the middle."""
+    return fill_in_middle(spread(_texts(spark, data_dir))).drop("output")
+
+
+def infilling_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is rearranged for filling in the middle, with digests of that text and of the restored one."""
+    output = F.col("output")
+    return fill_in_middle(spread(_texts(spark, data_dir))).select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        sha256_of_frames(output).alias("output_sha256"),
+        sha256_of_frames(restored(output, F.col("form"))).alias("restored_sha256"),
+    )
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's license notices with their spans, and apart from them the exact names of MIT, Apache and GPL."""
+    wordings = [notice.wording for notice in BASE_NOTICES]
+    base = F.filter("notices", lambda notice: (notice["edits"] == 0) & notice["wording"].isin(wordings))
+    spans = F.transform("notices", lambda at: F.concat_ws(":", at["label"], at["start"], at["end"], at["edits"]))
+    return scan_licenses(spread(_texts(spark, data_dir))).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["word"]).alias("first_word"),
+        F.array_max(base["word"]).alias("last_word"),
+        F.array_join(labels_of(base), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+        F.array_join(spans, ",").alias("spans"),
+    )

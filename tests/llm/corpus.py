@@ -2,6 +2,7 @@
 
 import random
 
+import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -17,7 +18,8 @@ SYLLABLES = {
 CLASHING = (
     "row doc _salt _group _slice before total id content place start end kept score guess lines left repeats kind "
     "value edits count block size digest tokens set_id host ids shard slot lang_pred n_lines_removed n_replaced "
-    "contaminated overlap_words findings parts n_words"
+    "contaminated overlap_words findings parts n_words found cluster distance inertia stored n form low high first "
+    "second cut output scanned notices labels"
 ).split()
 
 
@@ -82,6 +84,13 @@ def sample_rows(folder):
     return [tuple(row.values()) for row in table.to_pylist()]
 
 
+def sql_rows(folder, table, statement):
+    """The rows of a DuckDB statement over one of the sample tables."""
+    with duckdb.connect() as connection:
+        connection.from_arrow(pq.read_table(f"{folder}/{table}.parquet")).create(table)
+        return connection.sql(statement).fetchall()
+
+
 def rank(doc_id):
     return float("inf") if doc_id is None else doc_id
 
