@@ -8,10 +8,10 @@ extraction and the quarantine, and a bad record costs no other.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.text import captured, first_phrase, strip, strip_start, without_footnotes
+from forecourt.functions.text import captured, strip, strip_start, without_footnotes
 from forecourt.operators.ordering import last_per_key
 from forecourt.sites import Sites
-from forecourt.sources.pages import Attribute, Every, First, Text, scan_pages
+from forecourt.sources.pages import Attribute, Every, First, Labelled, Text, scan_pages
 
 # The labels on an ad page and their columns. A span belongs to the first label that it contains.
 ATTRIBUTE_LABELS = {
@@ -45,7 +45,11 @@ _RESULT_PAGE = {
     "cards": First("ul.rows", Every("li", _CARD)),
     "next_href": First("a.button.next", Attribute("href")),
 }
-_AD_PAGE = {"body": First("section#postingbody"), "spans": Every("span")}
+_AD_PAGE = {
+    "body": First("section#postingbody"),
+    "removed": First("div.removed", Attribute("class")),
+    "spans": Labelled("span", ATTRIBUTE_LABELS),
+}
 _MENU_PAGE = {
     "makes": First("select#mnuMake", Every("option", {"name": Text(), "selected": Attribute("selected")})),
     "models": First("select#mnuModel", Every("option")),
@@ -143,30 +147,16 @@ def listing_cards(results: DataFrame) -> DataFrame:
 
 
 def parse_ad_pages(pages: DataFrame) -> DataFrame:
-    """The seller's ``body`` and the ``ATTRIBUTES`` of an ad page.
+    """The seller's ``body`` and the ``ATTRIBUTES`` of an ad page, and whether it says that the ad was ``removed``.
 
     An attribute is the text of its last span without the label; the space after the label stays.
     """
-    labels = {label: label for label in ATTRIBUTE_LABELS}
-
-    def labelled(span: Column) -> Column:
-        return F.struct(first_phrase(span, labels).alias("label"), span.alias("text"))
-
-    def attribute(label: str) -> Column:
-        last_span = F.get("spans.text", F.array_position("spans.label", label).cast("int") - 1)
-        return F.replace(strip(last_span), F.lit(label))
-
-    return (
-        scan_pages(pages, _AD_PAGE)
-        .withColumns(
-            {
-                "body": strip_start(F.replace("body", F.lit(BOILERPLATE))),
-                "spans": F.reverse(F.transform("spans", labelled)),
-            }
-        )
-        .withColumns({name: attribute(label) for label, name in ATTRIBUTE_LABELS.items()})
-        .drop("spans")
-    )
+    columns = {
+        "body": strip_start(F.replace("body", F.lit(BOILERPLATE))),
+        "removed": F.isnotnull("removed"),
+        **{name: F.replace(strip(F.col("spans")[name]), F.lit(label)) for label, name in ATTRIBUTE_LABELS.items()},
+    }
+    return scan_pages(pages, _AD_PAGE).withColumns(columns).drop("spans")
 
 
 def parse_menu_pages(pages: DataFrame) -> DataFrame:

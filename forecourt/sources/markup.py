@@ -1,8 +1,9 @@
 """Pick elements out of one page of real-world HTML, which Spark's XPath functions reject.
 
 Like a browser, the reader supplies omitted end tags, ignores stray ones, moves what strays into a
-table in front of it, and sees no markup inside comments, scripts, frames and templates. It only
-locates elements, at any depth and in linear time; what they mean is decided in Spark.
+table in front of it, and sees no markup inside comments, scripts, frames and templates. Inside
+SVG and MathML it follows their rules. It only locates elements, at any depth and in linear time;
+what they mean is decided in Spark.
 """
 
 import re
@@ -12,17 +13,34 @@ from collections.abc import Iterable
 from functools import lru_cache
 from html import unescape
 from html.entities import html5
+from itertools import accumulate
 
 _ATTRIBUTE_TEXT = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+"""
-_MARKUP = re.compile(
-    rf"""<(?: (script|style|title|textarea|iframe|noembed|noframes|xmp)(?=[\s/>]) {_ATTRIBUTE_TEXT} >?
-              (.*?) (?:</\1(?=[\s/>])[^>]*+>?|\Z)
-            | (/?[a-z][^\s/>]*+) ({_ATTRIBUTE_TEXT}) >
-            | /?[a-z] .*
-            | !-- (?:-?>|.*?(?:--!?>|\Z))
-            | [!?/] [^>]*+ >? )""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+_TEXT = re.compile(r"[^<]*+(?:<(?![A-Za-z!?/])[^<]*+)*+")
+_SCRIPT_END = r"</script[\s/>]"
+# Between "<!--" and "-->", a script may write a whole script, whose end tag does not end the outer one.
+_ESCAPED = rf"(?!-->|{_SCRIPT_END})."
+_SCRIPT = rf"[^<]++ | <!(?=--) (?:<script[\s/>] (?:{_ESCAPED})*+ (?:{_SCRIPT_END})? | {_ESCAPED})*+ | (?!{_SCRIPT_END})<"
+
+
+def _tokenizer(enclosures: str) -> re.Pattern:
+    """One piece of markup and the text after it. The groups: container, content, tag, attributes, text."""
+    return re.compile(
+        rf"""<(?: {enclosures}
+                | (/?[a-z][^\s/>]*+) ({_ATTRIBUTE_TEXT}) >
+                | /?[a-z] .*
+                | !-- (?:-?>|.*?(?:--!?>|\Z))
+                | [!?/] [^>]*+ >? ) ({_TEXT.pattern})""",
+        re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+    )
+
+
+_HTML_TOKEN = _tokenizer(
+    rf"""script(?=[\s/>]) {_ATTRIBUTE_TEXT} >? (?:{_SCRIPT})*+ [^>]*+ >?
+       | (style|title|textarea|iframe|noembed|noframes|xmp)(?=[\s/>]) {_ATTRIBUTE_TEXT} >?
+         (.*?) (?:</\1(?=[\s/>])[^>]*+>?|\Z)"""
 )
+_FOREIGN_TOKEN = _tokenizer(r"!\[((?-i:CDATA))\[ (.*?) (?:\]\]>|\Z)")
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ENTITY = re.compile(r"&(#?[0-9A-Za-z]+[;=]?)")
 _SELECTOR_PART = re.compile(r"\.([\w-]+)|#([\w-]+)|\[class\*='([^']*)'\]")
@@ -32,7 +50,15 @@ _UNTRACKED = frozenset("html head body area base br col embed img input link met
 _TABLE_PARTS = frozenset("caption thead tbody tfoot tr td th".split())
 _TABLE = _TABLE_PARTS | {"table"}
 _CELLS = frozenset("caption td th".split())
-_SCOPES = _CELLS | {"table", "object"}
+# An SVG or MathML element is known by its language and its name. These hold HTML again.
+_HOLD_HTML = frozenset("svg foreignobject,svg desc,svg title,math mi,math mo,math mn,math ms,math mtext".split(","))
+_LEAVE_FOREIGN = frozenset(
+    "b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li listing menu meta "
+    "nobr ol p pre ruby s small span strike strong sub sup table tt u ul var /br /p".split()
+)
+_FONT_STYLES = frozenset({"color", "face", "size"})
+_HIDDEN = frozenset({"template", "svg script", "svg style", "math script", "math style"})
+_SCOPES = _CELLS | _HOLD_HTML | {"table", "object", "math annotation-xml"}
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BLOCKS = frozenset(
     "address article aside blockquote center dd details div dl dt fieldset figcaption figure footer form "
@@ -53,12 +79,14 @@ _IMPLIED_ENDS = {
     "option": [("option", {"select"})],
     "optgroup": [("option", {"select"}), ("optgroup", {"select"})],
     "a": [("a", _STRUCTURE)],
+    "template": [],
 }
 # For an end tag, the ancestors that shield an open element from it; by default, all structure.
 _END_SHIELDS = {
     **dict.fromkeys(_STRUCTURE | {"a"}, _SCOPES),
     **dict.fromkeys(_TABLE, {"table"}),
     "li": _SCOPES | {"ul", "ol"},
+    "template": (),
 }
 
 
@@ -84,7 +112,7 @@ def _matches(source: str, selector: str) -> bool:
 
 def _enclosed_text(container: str, content: str) -> str:
     """What an element without inner markup adds to the page's text, with its entities yet to be decoded."""
-    if container in ("script", "style"):
+    if container == "style":
         return ""
     return content if container in ("title", "textarea") else content.replace("&", "&amp;")
 
@@ -97,33 +125,43 @@ class Page:
     """
 
     def __init__(self, html: str):
-        pieces = _MARKUP.split(html.replace("\r\n", "\n").replace("\r", "\n"))
-        self._texts, self._sources = pieces[::5], ["", *pieces[4::5]]
+        html = html.replace("\r\n", "\n").replace("\r", "\n")
+        token = _TEXT.match(html)
+        self._texts, self._sources = [token[0]], [""]
         self._by_tag, self._ends = defaultdict(list), {}
         # An open element is its tag, its number and its host: the position of the table, if it is in one
         # but in none of its cells. Its depth is kept per tag too, so that no step searches the stack.
-        self._open, self._depths = [("", 0, 0)], defaultdict(list)
-        strays, templates = defaultdict(list), 0
-        for position, written in enumerate(pieces[3::5], start=1):
-            tag = written and written.lower()
-            if templates or tag == "template":
-                templates += (tag == "template") - (tag == "/template")
-                if templates:
-                    self._texts[position] = ""
-            elif tag is None:
-                container, content = pieces[5 * position - 4 : 5 * position - 2]
-                if container:
-                    self._texts[position] = _enclosed_text(container.lower(), content) + self._texts[position]
-            elif tag[0] == "/":
-                self._end(tag[1:], position)
-            elif tag not in _UNTRACKED:
-                self._start(tag, 2 * position + 1)
-            parent, _, host = self._open[-1]
-            if host and (parent not in _TABLE or self._texts[position].strip(" \t\n\f")):
+        self._open, self._depths, self._hidden_from = [("", 0, 0)], defaultdict(list), 0
+        # The SVG and MathML elements, each with the depth of the HTML around it, and those that hold no HTML.
+        self._floors, self._foreign = {}, set()
+        strays, position, current = defaultdict(list), 0, 0
+        while token := (_FOREIGN_TOKEN if current in self._foreign else _HTML_TOKEN).match(html, token.end()):
+            container, content, tag, source, text = token.groups()
+            position += 1
+            if tag:
+                self._take(tag.lower(), source, position, current in self._foreign)
+            elif container:
+                text = _enclosed_text(container.lower(), content) + text
+            self._texts.append("" if self._hidden_from else text)
+            self._sources.append(source)
+            parent, current, host = self._open[-1]
+            if host and not self._hidden_from and (parent not in _TABLE or text.strip(" \t\n\f")):
                 strays[host].append(position)
         if strays:
             self._move_before_tables(strays)
 
+    def _take(self, tag: str, source: str, position: int, is_foreign: bool) -> None:
+        if is_foreign and (tag in _LEAVE_FOREIGN or tag == "font" and _attributes(source).keys() & _FONT_STYLES):
+            while self._open[-1][1] in self._foreign:
+                self._close_from(len(self._open) - 1, position)
+            is_foreign = False
+        if tag[0] == "/":
+            self._end(tag[1:], position)
+        elif is_foreign or tag in ("svg", "math"):
+            self._start_foreign(self._open[-1][0].split()[0] if is_foreign else tag, tag, source, 2 * position + 1)
+        elif tag not in _UNTRACKED:
+            self._start(tag, 2 * position + 1)
+
     def _nearest(self, tags: Iterable[str]) -> int:
         """The depth of the innermost open element with one of ``tags``; 0 if there is none."""
         return max([depths[-1] for depths in map(self._depths.get, tags) if depths], default=0)
@@ -133,16 +171,21 @@ class Page:
             tag, element, _ = self._open.pop()
             self._depths[tag].pop()
             self._ends[element] = position
+        if depth <= self._hidden_from:
+            self._hidden_from = 0
 
     def _close(self, tags: Iterable[str], shields: Iterable[str], position: int) -> None:
         """Close the nearest of ``tags`` with all that is open inside it, unless one of those is among ``shields``."""
         depth = self._nearest(tags)
-        if depth and (depth == len(self._open) - 1 or depth >= self._nearest(shields)):
+        if depth and (depth == len(self._open) - 1 or depth >= self._nearest([*shields, "template"])):
             self._close_from(depth, position)
 
     def _end(self, tag: str, position: int) -> None:
-        if tag == self._open[-1][0]:
+        parent, current, _ = self._open[-1]
+        if tag == parent:
             self._close_from(len(self._open) - 1, position)
+        elif current in self._floors and (depth := self._nearest([f"svg {tag}", f"math {tag}"])) > self._floors[current]:
+            self._close_from(depth, position)
         else:
             self._close(_HEADINGS if tag in _HEADINGS else [tag], _END_SHIELDS.get(tag, _STRUCTURE), position)
 
@@ -162,8 +205,24 @@ class Page:
                 return
             if tag in ("td", "th") and self._open[-1][0] != "tr":
                 self._start("tr", element - 1)
-            host = position if tag == "table" else 0 if tag in _CELLS else self._open[-1][2]
-        self._by_tag[tag].append(element)
+            host = position if tag == "table" else 0 if tag in _CELLS or tag == "template" else self._open[-1][2]
+        if not self._hidden_from:
+            self._by_tag[tag].append(element)
+        self._push(tag, element, host)
+
+    def _start_foreign(self, language: str, name: str, source: str, element: int) -> None:
+        tag, (_, parent, host) = f"{language} {name}", self._open[-1]
+        if source.endswith("/") and all(found.end() < len(source) for found in _ATTRIBUTE.finditer(source)):
+            return
+        encoding = _attributes(source).get("encoding", "").lower() if tag == "math annotation-xml" else ""
+        if tag not in _HOLD_HTML and encoding not in ("text/html", "application/xhtml+xml"):
+            self._foreign.add(element)
+        self._floors[element] = self._floors.get(parent, len(self._open) - 1)
+        self._push(tag, element, host)
+
+    def _push(self, tag: str, element: int, host: int) -> None:
+        if tag in _HIDDEN:
+            self._hidden_from = self._hidden_from or len(self._open)
         self._depths[tag].append(len(self._open))
         self._open.append((tag, element, host))
 
@@ -178,11 +237,14 @@ class Page:
             stayed[position] = len(texts)
             texts.append("" if position in moved else text)
             sources.append(source)
+        # A stray element may end in a template, whose content has not moved with it.
+        moved_up_to = list(accumulate(stayed, lambda place, position: moved.get(position, place)))
         for tag, elements in self._by_tag.items():
             for index, element in enumerate(elements):
                 places = moved if element // 2 in moved and tag not in _TABLE else stayed
                 elements[index] = 2 * places[element // 2] + element % 2
-                ends[elements[index]] = places[self._ends.get(element, len(self._texts)) - 1] + 1
+                last = self._ends.get(element, len(self._texts)) - 1
+                ends[elements[index]] = (moved_up_to if places is moved else stayed)[last] + 1
             elements.sort()
         self._texts, self._sources, self._ends = texts, sources, ends
 
@@ -204,3 +266,9 @@ class Page:
         pieces = self._texts[element // 2 : self._ends.get(element)]
         text = "".join(pieces)
         return "".join(map(unescape, pieces)) if "&" in text else text
+
+    def extents(self, elements: Iterable[int]) -> tuple[str, list[tuple[int, int]]]:
+        """The page's whole text, and where that of each of the ``elements`` starts and ends in it."""
+        pieces = [unescape(piece) if "&" in piece else piece for piece in self._texts]
+        offsets = [0, *accumulate(map(len, pieces))]
+        return "".join(pieces), [(offsets[element // 2], offsets[self._ends.get(element, -1)]) for element in elements]

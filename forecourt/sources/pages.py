@@ -9,6 +9,7 @@ extraction that runs in Python, and the HTML goes no further.
 """
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator, Mapping
 from typing import Protocol
 
@@ -90,6 +91,37 @@ class Every(_Selection):
         return [self._content.read(page, found) for found in page.select(element, *self._selector)]
 
 
+class Labelled(_Selection):
+    """A struct with a field per label: the text of the last descendant that fits ``selector`` and belongs to it.
+
+    An element belongs to the first of the ``labels`` that its text contains. Nested elements repeat each other's text,
+    so it is never built for all of them: each is an interval of the page's text, searched among the labels' places.
+    """
+
+    def __init__(self, selector: str, labels: Mapping[str, str]):
+        super().__init__(selector)
+        self._labels = labels
+        self.kind = pa.struct(dict.fromkeys(labels.values(), pa.string()))
+
+    @staticmethod
+    def _places(label: str, text: str) -> list[int]:
+        """Where ``label`` starts in ``text``, and then the end of that."""
+        places = [text.find(label)]
+        while places[-1] >= 0:
+            places.append(text.find(label, places[-1] + 1))
+        return [*places[:-1], len(text)]
+
+    def read(self, page: Page, element: int) -> dict[str, str]:
+        text, extents = page.extents(page.select(element, *self._selector))
+        places, found = {label: self._places(label, text) for label in self._labels if label in text}, {}
+        for start, end in extents:
+            for label, starts in places.items():
+                if starts[bisect_left(starts, start)] + len(label) <= end:
+                    found[label] = start, end
+                    break
+        return {self._labels[label]: text[start:end] for label, (start, end) in found.items()}
+
+
 def scan_pages(pages: DataFrame, layout: Layout) -> DataFrame:
     """Replace ``html`` by the columns of ``layout`` and by ``fetched``.
 

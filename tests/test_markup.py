@@ -3,12 +3,21 @@
 All markup here is made up for the tests, and most of it is broken on purpose.
 """
 
+import re
 import time
+import tracemalloc
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from forecourt.operators import page_records
 from forecourt.sources.markup import Page
-from forecourt.sources.pages import Attribute, Every, First, Text
+from forecourt.sources.pages import Attribute, Every, First, Labelled, Text
+from tests.support import frame
+
+ICON = '<svg><title/><path d="M0"/></svg>'
+WRITTEN_SCRIPT = '<script><!-- document.write("<script>x</script><span>fuel: diesel</span>") --></script>'
 
 
 def read(reader, html):
@@ -58,6 +67,23 @@ def read(reader, html):
         ("td", "<table><td>a<table><td>c</td><b>b</table>d</td>e<td>f", ["abcd", "c", "f"]),
         ("p", "<p>a</p><table>b<td>c", ["a"]),
         ("a.x", "<table><td><a class=x>b</a></td><a class=x>a</a><a>c</a></table>", ["a", "b"]),
+        ("span", f"<span>a{ICON}b</span>c", ["ab"]),
+        ("span", "<span>a<svg/><title><b></title></span>", ["a<b>"]),
+        ("span", "<span><svg><style/><script/>a<style>b</style><script><g>c</g></script>d</svg>e</span>f", ["ade"]),
+        ("span", "<span><svg><title>a<span>b</span></title><desc><style><i></style>c</desc></svg></span>", ["abc", "b"]),
+        ("span", "<svg><g><path d=M0/><span>a</span><title/><span>b</span>", ["a"]),
+        ("span", "<div><svg><g></div><textarea><span>a</span></textarea><span>b</span>", ["b"]),
+        ("span", "<span><svg><![CDATA[<span>&lt;]]></svg><![CDATA[b]]>c</span>", ["<span>&lt;c"]),
+        ("span", "<span><math><mi>a</mi><mspace/><title/><mtext><span>b</span></mtext></math>c</span>d", ["abc", "b"]),
+        ("span", "<math><annotation-xml encoding=text/html><xmp><span>a</xmp></annotation-xml></math><span>b", ["b"]),
+        ("span", "<math><annotation-xml><xmp/></annotation-xml></math><span>a", ["a"]),
+        ("span", "<svg><font><title/><font size=1><title/><span>a", []),
+        ("span", f"<template>{ICON}<span>a</span></template><span>b", ["b"]),
+        ("p", "<p>a<svg><foreignObject><p>b<svg><title/></svg></p></foreignObject></svg>c</p>d", ["abc", "b"]),
+        ("a", "<a>a<svg><a>b</a></svg>c</a>d", ["abc"]),
+        ("b", "<table><b>a<template><table>b", ["a"]),
+        ("td", "<table><template><tr><td>a</table></template><tr><td>b</table>", ["b"]),
+        ("span", f"<span>a</span>{WRITTEN_SCRIPT}<span>b", ["a", "b"]),
         ("a#k", "<a id=k>a</a><a id=kk>b</a><a title='id=k'>c</a><b id=k>d</b>", ["a"]),
         ("a[class*='x y']", "<a class='ax yb'>a</a><a class='y x'>b</a>", ["a"]),
     ],
@@ -89,9 +115,80 @@ def test_nested_readers_look_only_inside_their_element():
     ]
 
 
+def end_of_script(text):
+    """Where a script with this content ends, by the states of the HTML standard's tokenizer."""
+    level = 0
+    for at in range(len(text)):
+        if re.match(r"(?i)</script[\s/>]", text[at:]):
+            if level < 2:
+                return at
+            level = 1
+        elif text.startswith("-->", at):
+            level = 0
+        elif re.match(["<!--", r"(?i)<script[\s/>]", "(?!)"][level], text[at:]):
+            level += 1
+    return len(text)
+
+
+@settings(max_examples=500, derandomize=True, deadline=None)
+@given(st.lists(st.sampled_from(["<!--", "-->", "-", ">", "<", "<SCRIPT>", "<scripts>", "</script>", "x"]), max_size=12))
+def test_a_script_ends_where_the_standard_says(pieces):
+    content = "".join(pieces) + "</script><b>after"
+    rest = content[end_of_script(content) + len("</script>") :]
+    assert Page(f"<script>{content}").text(0) == Page(rest).text(0)
+
+
+_SOUP = "<span> </span> <table> <td> </table> <svg> </svg> <title> <template> </template> <p> a: b: a : b &#58; x".split()
+
+
+@settings(max_examples=800, derandomize=True, deadline=None)
+@given(st.lists(st.sampled_from(["<span>", *_SOUP]), max_size=25))
+def test_labels_found_by_interval_are_those_in_each_text(pieces):
+    html, labels = "".join(pieces), {"b:": "first", "a:": "second"}
+    owners = [(next((labels[key] for key in labels if key in text), None), text) for text in read(Every("span"), html)]
+    assert read(Labelled("span", labels), html) == {name: text for name, text in owners if name}
+
+
+def test_nested_spans_take_memory_in_proportion_to_the_page():
+    peaks = []
+    for count in (2000, 8000):
+        tracemalloc.start()
+        read(Labelled("span", page_records.ATTRIBUTE_LABELS), "<span>fuel: gas " * count)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] < 5 * peaks[0] and peaks[1] < 8 << 20
+
+
+@pytest.mark.parametrize("nuisance", [ICON, WRITTEN_SCRIPT], ids=["icon", "written script"])
+def test_every_kind_of_page_is_read_around_a_nuisance(spark, nuisance):
+    def parsed(parse, html, *columns):
+        pages = frame(spark, "ad_pages", [{"html": nuisance + html.replace("|", nuisance)}])
+        return tuple(parse(pages).selectExpr(*columns).first())
+
+    ad = "<section id=postingbody>a|b</section><span>fuel:| gas</span>|"
+    assert parsed(page_records.parse_ad_pages, ad, "body", "fuel") == ("ab", " gas")
+    results = "<ul class=rows><li>|<a class='result-title hdrlnk'>a|b</a><li>|</ul>"
+    assert parsed(page_records.parse_result_pages, results, "cards.title") == (["ab", None],)
+    directory = "<table class='wikitable sortable'><tr><th>City|<tr><td>a|b<tr><td>c</table>"
+    assert parsed(page_records.parse_directory_pages, directory, "headers", "rows.cells") == ([["City"]], [["ab"], ["c"]])
+    fuel = "<table class='cars display responsive stickyHeader'><tr class=ymm-row><td><a>|2001</a><td class=mpg-comb>2|1"
+    assert parsed(page_records.parse_fuel_pages, fuel, "vehicles.year", "vehicles.mpg") == ([2001], [21])
+    menu = "<select id=mnuMake><option><option selected>a</select>|<select id=mnuModel><option><option>b</select>"
+    assert parsed(page_records.parse_menu_pages, menu, "make", "models") == ("a", ["", "b"])
+
+
+def test_a_page_of_unclosed_spans_gives_its_innermost_values(spark):
+    html = "<section id=postingbody>a</section><span>drive: fwd" + "<span>fuel: gas" * 8000
+    ad = page_records.parse_ad_pages(frame(spark, "ad_pages", [{"html": html}])).first()
+    assert (ad.body, ad.fuel, ad.drive, ad.type) == ("a", " gas", " fwd" + "fuel: gas" * 8000, None)
+
+
 @pytest.mark.parametrize(
     "piece",
-    ["<", "<a ", "<a b='", "<!--", "<script>", "<div>", "</b>", "<b><i></u>", "&", "<b><div></b>", "<table>a<td>"],
+    [
+        *["<", "<a ", "<a b='", "<!--", "<script>", "<div>", "</b>", "<b><i></u>", "&", "<b><div></b>", "<table>a<td>"],
+        *["<script><!--", "<script><!--<script></script>", "<svg></g>", "<svg><![CDATA[", "<template></b>"],
+    ],
 )
 def test_hostile_pages_take_linear_time(piece):
     started = time.process_time()
