@@ -29,7 +29,8 @@ def walk_sites(pages: DataFrame) -> DataFrame:
     large_sites = sites.where("is_large").select("seed_url")
     if large_sites.isEmpty():
         return chains
-    return chains.unionByName(_walk_by_doubling(lookup(pages, large_sites, ["seed_url"], ["url"], "inner")))
+    large = materialize(lookup(pages, large_sites, ["seed_url"], ["url"], "inner"))
+    return chains.unionByName(_walk_by_doubling(large))
 
 
 def _walk_in_rows(sites: DataFrame) -> DataFrame:

@@ -6,19 +6,24 @@ materialized tables.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from forecourt.functions.text import captured, filled_in
+from forecourt.operators import page_records
 from forecourt.operators.chains import walk_sites
-from forecourt.operators.joins import lookup, salted_join
+from forecourt.operators.joins import HotKeys, lookup, salted_join
 from forecourt.operators.ordering import with_running_total
-from forecourt.operators.page_records import DETAILS, accepted, current_pages, html_tables, listing_cards
-from forecourt.runtime import materialize
+from forecourt.operators.page_records import DETAILS, FETCH_ORDER, accepted, current_pages, html_tables, listing_cards
+from forecourt.runtime import materialize, run_together, spread
 from forecourt.schemas import EXTRACTED_ADS
 from forecourt.sites import Sites
 
 STRETCH_PAGES = 200
+# Up to this many fetches, at 16 bytes each, are picked by a broadcast. More are picked by shuffling the HTML,
+# unless they are so large a share of all fetches that it costs less to parse the others too.
+MAX_BROADCAST_FETCHES = 2_000_000
+MAX_SHUFFLED_SHARE = 0.8
 
 CARD_KEY = ("page_id", "card_pos")
 PAIRED_CARD = (*CARD_KEY, "ad_url", "title", "detail_page_id", *DETAILS)
@@ -43,14 +48,17 @@ def city_urls(directories: DataFrame, sites: Sites = Sites()) -> DataFrame:
     return cities.toDF(*_SEED, "city", "state").where(F.col("city") != "").withColumn("seed_url", url)
 
 
+def _site(sites: Sites) -> Column:
+    return captured(F.col("url"), sites.ads_url_pattern, 0)
+
+
 def site_chains(results: DataFrame, sites: Sites = Sites()) -> DataFrame:
     """Each site's current result pages as its next links lead through them, with ``page_no`` from 1.
 
     A next link is relative to the site's search URL. A city's name has no dots there, so a page's
     own URL tells its site, and a site is walked once however many seeds share it.
     """
-    site = captured(F.col("url"), sites.ads_url_pattern, 0)
-    usable = F.size(accepted("cards"))
+    site, usable = _site(sites), F.size(accepted("cards"))
     counted = results.withColumns(
         {
             "accepted_cards": F.greatest(usable, F.lit(0)),
@@ -58,30 +66,30 @@ def site_chains(results: DataFrame, sites: Sites = Sites()) -> DataFrame:
         }
     )
     urls = {"seed_url": site, "next_url": F.concat(site, "next_href")}
-    return materialize(walk_sites(materialize(current_pages(counted.drop("cards")).withColumns(urls))))
+    return materialize(walk_sites(current_pages(counted.drop("cards")).withColumns(urls)))
 
 
-def _visits(seeds: DataFrame, results: DataFrame, sites: Sites) -> DataFrame:
+def _visits(seeds: DataFrame, chains: DataFrame, hot_sites: HotKeys | None = None) -> DataFrame:
     """Each seed with the pages of its site.
 
     A site may have very many pages or very many seeds. Its chain is therefore cut into stretches,
     which spreads the pages, and the seeds of a stretch are salted.
     """
-    pages = site_chains(results, sites).withColumn("stretch", F.floor(F.col("page_no") / STRETCH_PAGES))
+    pages = chains.withColumn("stretch", F.floor(F.col("page_no") / STRETCH_PAGES))
     lengths = pages.groupBy("seed_url").agg(F.max("stretch").alias("stretch"))
     started = lookup(seeds, lengths, ["seed_url"], _SEED, "inner")
     stretches = started.withColumn("stretch", F.explode(F.sequence(F.lit(0), "stretch")))
-    return salted_join(stretches, pages, ["seed_url", "stretch"], _SEED, "inner")
+    return salted_join(stretches, pages, ["seed_url", "stretch"], _SEED, "inner", hot_sites)
 
 
 def follow_page_links(seeds: DataFrame, results: DataFrame, sites: Sites = Sites()) -> DataFrame:
     """One row per seed and result page on its chain. Seeds that share a URL each get the whole chain."""
-    return _visits(seeds, results, sites).select(*_SEED, "page_no", "city", "state", "page_id", "url")
+    return _visits(seeds, site_chains(results, sites)).select(*_SEED, "page_no", "city", "state", "page_id", "url")
 
 
-def current_details(ad_pages: DataFrame) -> DataFrame:
-    """Per ``ad_url``, the details on its current page, which are never mixed with an older fetch's."""
-    return current_pages(ad_pages).select(
+def as_details(ad_pages: DataFrame) -> DataFrame:
+    """Parsed ad pages in the columns that are attached to cards."""
+    return ad_pages.select(
         F.col("url").alias("ad_url"),
         F.col("fetched_at").alias("detail_fetched_at"),
         F.col("page_id").alias("detail_page_id"),
@@ -89,6 +97,11 @@ def current_details(ad_pages: DataFrame) -> DataFrame:
     )
 
 
+def current_details(ad_pages: DataFrame) -> DataFrame:
+    """Per ``ad_url``, the details on its current page, which are never mixed with an older fetch's."""
+    return as_details(current_pages(ad_pages))
+
+
 def join_ad_details(cards: DataFrame, details: DataFrame, identity: Sequence[str] = CARD_KEY) -> DataFrame:
     """Attach ``current_details`` to cards; a card without a stored page keeps nulls.
 
@@ -97,19 +110,59 @@ def join_ad_details(cards: DataFrame, details: DataFrame, identity: Sequence[str
     return salted_join(cards, details, ["ad_url"], identity)
 
 
-def assemble_ads(seeds: DataFrame, results: DataFrame, ad_pages: DataFrame, sites: Sites = Sites()) -> DataFrame:
-    """The raw ads: each usable card of each visited page with its details, numbered in crawl order from 0.
+def crawled_cards(seeds: DataFrame, results: DataFrame, sites: Sites = Sites()) -> DataFrame:
+    """Each usable card of each page that a seed visits, with its city and a ``row_id`` in crawl order from 0.
 
-    Only the pages are sorted. An ad's number is the count of cards on earlier pages plus its own place.
+    Only the pages are sorted. A card's number is the count of cards on earlier pages plus its own place.
+    ``seeds`` is read once.
     """
-    visits = _visits(seeds, results, sites).select(*_SEED, "page_no", "city", "state", "page_id", "accepted_cards")
-    numbered = materialize(with_running_total(visits, [], [*_SEED, "page_no"], F.col("accepted_cards")))
-    cards = materialize(
-        salted_join(numbered, results.select("page_id", "cards"), ["page_id"], _SEED, "inner")
+
+    def stored_seeds() -> tuple[DataFrame, HotKeys]:
+        stored = materialize(seeds)
+        return stored, HotKeys.of(stored, ["seed_url"]).computed()
+
+    (starts, hot_sites), chains = run_together(seeds.sparkSession, stored_seeds, lambda: site_chains(results, sites))
+    page = ["seed_url", "page_id"]
+    visits = _visits(starts, chains, hot_sites).select(*_SEED, "page_no", "city", "state", *page, "accepted_cards")
+    numbered = with_running_total(visits, [], [*_SEED, "page_no"], F.col("accepted_cards"))
+    pages = results.select(_site(sites).alias("seed_url"), "page_id", "cards")
+    return (
+        salted_join(numbered, pages, page, _SEED, "inner", hot_sites)
         .select("city", "state", "before", F.posexplode(accepted("cards")).alias("place", "card"))
         .select((F.col("before") + F.col("place")).alias("row_id"), "city", "state", "card.*")
     )
-    return join_ad_details(cards, current_details(ad_pages), ["row_id"]).select(*EXTRACTED_ADS)
+
+
+def _linked_fetches(cards: DataFrame, fetches: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """Per ``ad_url`` of the cards, their number and the current fetch; and the counts of ``wanted`` and ``all`` fetches."""
+    counts, is_linked = Observation(), F.col("cards") > 0
+    links = (
+        fetches.select(F.col("url").alias("ad_url"), F.struct(*FETCH_ORDER, "copy").alias("fetch"))
+        .unionByName(cards.select("ad_url"), allowMissingColumns=True)
+        .groupBy("ad_url")
+        .agg(F.count_if(F.isnull("fetch")).alias("cards"), F.count("fetch").alias("all"), F.max("fetch").alias("fetch"))
+        .observe(counts, F.count_if(is_linked & F.isnotnull("fetch")).alias("wanted"), F.sum("all").alias("all"))
+    )
+    return materialize(links.where(is_linked).select("ad_url", "cards", "fetch.page_id", "fetch.copy")), counts.get
+
+
+def assemble_ads(cards: DataFrame, stored_ad_pages: DataFrame) -> DataFrame:
+    """The raw ads: materialized ``crawled_cards`` with the details on their ads' current pages.
+
+    ``stored_ad_pages`` is the unparsed table, with a column ``copy`` that tells equal rows apart. The fetches that are
+    current and linked are chosen on narrow columns, so older, unlinked and repeated ones need not be parsed.
+    """
+    fetches, identity = stored_ad_pages.where(F.isnotnull("html")), ["page_id", "copy"]
+    links, counts = _linked_fetches(cards, fetches)
+    wanted = links.select(*identity).dropna()
+    if counts["wanted"] <= MAX_BROADCAST_FETCHES:
+        pages = page_records.parse_ad_pages(spread(fetches).join(F.broadcast(wanted), identity, "left_semi"))
+    elif counts["wanted"] <= MAX_SHUFFLED_SHARE * counts["all"]:
+        pages = page_records.parse_ad_pages(fetches.join(wanted, identity, "left_semi"))
+    else:
+        pages = page_records.parse_ad_pages(fetches).join(wanted, identity, "left_semi")
+    promoted = HotKeys.of(links, ["ad_url"], "cards")
+    return salted_join(cards, as_details(pages), ["ad_url"], ["row_id"], hot=promoted).select(*EXTRACTED_ADS)
 
 
 def crawl_coverage(

@@ -1,6 +1,7 @@
 """Many-to-one joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,35 +26,65 @@ def broadcastable_groups(table: DataFrame, label: str) -> dict[str, bool]:
     return dict(table.groupBy(label).agg(_fits()).collect())
 
 
+class HotKeys(NamedTuple):
+    """The hottest values of some key columns, at most ``MAX_SALTED_KEYS``, each with its number of salts."""
+
+    key_hash: Column
+    table: DataFrame | None
+
+    @classmethod
+    def of(cls, facts: DataFrame, keys: Sequence[str], count: str | None = None) -> "HotKeys":
+        """Count the ``facts`` per key, or add up their column ``count`` if they have been counted before."""
+        # The hash depends on the type, and both sides of a join must agree on which keys are hot.
+        key_hash = F.xxhash64(*[F.col(key).try_cast(dict(facts.dtypes)[key]) for key in keys])
+        rows = F.sum(count) if count else F.count("*")
+        return cls(
+            key_hash,
+            facts.groupBy(key_hash.alias("_hot_key"))
+            .agg(F.least(F.ceil(rows / ROWS_PER_SALT), F.lit(MAX_SALTS)).alias("_salts"))
+            .where(F.col("_salts") > 1)
+            .orderBy(F.desc("_salts"), "_hot_key")
+            .limit(MAX_SALTED_KEYS),
+        )
+
+    def computed(self) -> "HotKeys":
+        """The same keys, found once for several joins. If there are none, those joins are not salted at all."""
+        rows = self.table.toArrow()
+        return self._replace(table=self.table.sparkSession.createDataFrame(rows) if len(rows) else None)
+
+    def with_salts(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the number of salts of each row's key, which is 1 unless that is hot."""
+        marked = rows.withColumn("_hot_key", self.key_hash).join(F.broadcast(self.table), "_hot_key", "left")
+        return marked.withColumn(name, F.coalesce("_salts", F.lit(1))).drop("_hot_key", "_salts")
+
+
 def salted_join(
-    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], identity: Sequence[str], how: str = "left"
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    identity: Sequence[str],
+    how: str = "left",
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Left- or inner-join ``dimension`` to ``facts``, sharing each hot key's facts among several tasks.
 
     Each of the hottest keys gets one salt per ``ROWS_PER_SALT`` facts, and its dimension row is copied
     once per salt. All other keys are joined as they are.
     ``identity`` names columns that tell the facts of one key apart. They choose the salt, so a
-    retried task sends every row where it went before. The key columns of ``facts`` are read twice.
+    retried task sends every row where it went before. The key columns of ``facts`` are read twice,
+    unless the ``hot`` values of some of them are given.
 
     Adaptive execution alone would not do: it splits no join that follows an aggregation on its keys.
     """
-    # The hash depends on the type, and both sides must agree on which keys are hot.
-    key_hash = F.xxhash64(*[F.col(key).try_cast(dict(facts.dtypes)[key]) for key in keys])
-    hot_keys = (
-        facts.groupBy(key_hash.alias("_hot_key"))
-        .agg(F.least(F.ceil(F.count("*") / ROWS_PER_SALT), F.lit(MAX_SALTS)).alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"), "_hot_key")
-        .limit(MAX_SALTED_KEYS)
-    )
-    salts = F.coalesce("_salts", F.lit(1))
+    hot = hot or HotKeys.of(facts, keys)
+    if hot.table is None:
+        return facts.join(dimension, list(keys), how)
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("_hot_key", key_hash).join(F.broadcast(hot_keys), "_hot_key", "left")
-        return marked.withColumn("_salt", salt).drop("_hot_key", "_salts")
+        return hot.with_salts(side, "_salt").withColumn("_salt", salt)
 
-    left = salted(facts, F.pmod(F.xxhash64(*identity), salts))
-    right = salted(dimension, F.explode(F.sequence(F.lit(0), salts - 1)))
+    left = salted(facts, F.pmod(F.xxhash64(*identity), "_salt"))
+    right = salted(dimension, F.explode(F.sequence(F.lit(0), F.col("_salt") - 1)))
     return left.join(right, [*keys, "_salt"], how).drop("_salt")
 
 

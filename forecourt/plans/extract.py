@@ -1,4 +1,4 @@
-"""The extraction jobs: from stored pages to CSV exports. Each page is parsed once."""
+"""The extraction jobs: from stored pages to CSV exports. No page is parsed twice."""
 
 from functools import partial, reduce
 
@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.operators import page_records
-from forecourt.operators.crawl import assemble_ads, city_urls
+from forecourt.operators.crawl import assemble_ads, city_urls, crawled_cards
 from forecourt.operators.frontier import needed_by_seeds, unusable_urls
 from forecourt.operators.fuel_economy import assemble_fuel_economy, make_model_catalog, numbered_makes, with_search_urls
 from forecourt.plans.outputs import FUEL_ECONOMY_CSV, RAW_ADS_CSV, publish_table, write_quarantine
 from forecourt.runtime import materialize, run_together
 from forecourt.sites import Sites
 from forecourt.sources.exports import AD_EXPORT, FUEL_EXPORT, publish_export
-from forecourt.sources.tables import read_spread, read_table, table_path
+from forecourt.sources.tables import read_copies, read_spread, read_table, table_path
 
 # For the tables whose pages must hold a list, the parsed column with its records.
 _RECORDS = {"directory_pages": "rows", "result_pages": "cards", "fuel_pages": "vehicles"}
@@ -54,12 +54,12 @@ def extract_listings(spark: SparkSession, source: str, output: str, sites: Sites
         lambda: materialize(parsed_pages(spark, source, "directory_pages", sites)),
         lambda: materialize(parsed_pages(spark, source, "result_pages")),
     )
-    details = parsed_pages(spark, source, "ad_pages")
-    ads, _ = run_together(
+    cards, _ = run_together(
         spark,
-        lambda: assemble_ads(materialize(city_urls(directories, sites)), results, details, sites),
+        lambda: materialize(crawled_cards(city_urls(directories, sites), results, sites)),
         lambda: write_quarantine(_rejects(directory_pages=directories, result_pages=results), output, RAW_ADS_CSV),
     )
+    ads = assemble_ads(cards, read_copies(spark, source, "ad_pages"))
     return publish_export(ads, AD_EXPORT, f"{output}/{RAW_ADS_CSV}")
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.operators import crawl, fuel_economy, page_records
+from forecourt.operators import crawl, fuel_economy, history, page_records
 from forecourt.plans import extract, incremental
 from forecourt.plans.extract import parsed_pages
 from forecourt.runtime import materialize, scratch_folder
@@ -43,7 +43,7 @@ def city_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 def follow_page_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result pages that each seed city's next links lead through."""
     seeds = materialize(city_urls(spark, data_dir))
-    return crawl.follow_page_links(seeds, parsed_pages(spark, data_dir, "result_pages"))
+    return crawl.follow_page_links(seeds, materialize(parsed_pages(spark, data_dir, "result_pages")))
 
 
 def listing_cards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +73,11 @@ def upsert_ad_details(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.update_ad_texts(spark, data_dir, scratch_folder(spark, "output"))
 
 
+def ad_edit_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every ad: when it was seen, what was edited, and whether the ad had been taken down."""
+    return history.ad_edit_history(parsed_pages(spark, data_dir, "ad_pages"))
+
+
 def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per seed city, how far the crawl got, why it ended and what it lost."""
     seeds = materialize(city_urls(spark, data_dir))

@@ -6,7 +6,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.runtime import spread
-from forecourt.schemas import TABLES, ddl
+from forecourt.schemas import TABLES, Schema, ddl
 
 
 def table_path(folder: str, name: str) -> str:
@@ -19,6 +19,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(TABLES[name])).parquet(table_path(folder, name))
 
 
+def read_copies(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table with the column ``copy``, which tells equal rows apart by where they are stored."""
+    return read_table(spark, folder, name).selectExpr("*", "xxhash64(_metadata.file_path, _metadata.row_index) AS copy")
+
+
 def read_files(spark: SparkSession, name: str, paths: Iterable[str]) -> DataFrame:
     """The rows in some of a table's files. Spark takes paths for patterns, so their special characters are escaped."""
     return spark.read.schema(ddl(TABLES[name])).parquet(*[re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths])
@@ -29,8 +34,13 @@ def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spread(read_table(spark, folder, name))
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
-    """A table as a stream of the files that arrive in it, however old their modification times are."""
-    reader = spark.readStream.schema(ddl(TABLES[name])).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+def stream_files(spark: SparkSession, folder: str, name: str, schema: Schema, files_per_batch: int) -> DataFrame:
+    """A stream of the Parquet files that arrive as or in ``<folder>/<name>``, however old their modification times."""
+    reader = spark.readStream.schema(ddl(schema)).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     # A file stream takes a folder or a glob, and only a glob also matches a single file.
-    return reader.parquet(f"{folder}/{{{name}.parquet}}")
+    return reader.parquet(f"{folder}/{{{name}}}")
+
+
+def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
+    """One of the tables in ``schemas.TABLES`` as a stream of its files."""
+    return stream_files(spark, folder, f"{name}.parquet", TABLES[name], files_per_batch)

@@ -1,6 +1,7 @@
 """The extraction queries as loops over pages. Each method has the name of the query that it mirrors."""
 
 import re
+from collections import defaultdict
 from functools import cached_property
 
 from tests.brute_force.dom import parse
@@ -158,6 +159,20 @@ class Crawl:
         current = _current(self.pages["ad"])
         return [page | _details(page) | {"first_fetched_at": firsts[url]} for url, page in current.items()]
 
+    def ad_edit_history(self):
+        histories = defaultdict(list)
+        for page in {(page["url"], page["fetched_at"]): page for page in _oldest_first(self.pages["ad"])}.values():
+            content = {name: value for name, value in _details(page).items() if name != "detail_page_id"}
+            removed, versions = parse(page["html"]).first("div", "removed") is not None, histories[page["url"]]
+            changed = sorted(name for name in content if versions and content[name] != versions[-1][name])
+            if not versions or changed or removed != versions[-1]["removed"]:
+                if versions:
+                    versions[-1]["valid_to"] = page["fetched_at"]
+                start = {"version_no": len(versions) + 1, "valid_from": page["fetched_at"], "valid_to": None}
+                versions.append(page | content | start | {"removed": removed, "changed_columns": changed, "fetches": 0})
+            versions[-1] |= {"last_seen_at": page["fetched_at"], "fetches": versions[-1]["fetches"] + 1}
+        return [version for versions in histories.values() for version in versions]
+
     def extract_listings(self):
         ads = [visit | card for visit in self.follow_page_links() for card in self._paired(visit)]
         return [ad | {"row_id": number} for number, ad in enumerate(ads)]

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from forecourt import cli
-from forecourt.operators import chains, joins
+from forecourt.operators import chains, joins, page_records
 from forecourt.plans import extract
 from forecourt.queries import extraction
 from forecourt.runtime import local_table
@@ -16,6 +16,7 @@ from forecourt.sites import Sites
 from forecourt.sources.exports import AD_EXPORT, read_export
 from tests.brute_force import exports
 from tests.brute_force.crawl import Crawl
+from tests.odd_tables import moment
 from tests.support import assert_rows, deliver, records, stored
 
 QUERIES = [
@@ -28,6 +29,7 @@ QUERIES = [
     extraction.ad_attributes,
     extraction.join_ad_details,
     extraction.upsert_ad_details,
+    extraction.ad_edit_history,
     extraction.extract_listings,
     extraction.crawl_coverage,
     extraction.split_bad_records,
@@ -62,6 +64,46 @@ def test_job_writes_a_readable_export_and_a_quarantine_when_planned_for_scale(
     assert_rows(spark.read.parquet(f"{tmp_path}/quarantine/raw_ads"), rejects)
 
 
+@pytest.mark.parametrize(
+    ("limit", "share"), [(10**6, 0.0), (0, 1.0), (0, 0.0)], ids=["broadcast", "shuffled", "nearly all are wanted"]
+)
+def test_only_the_current_fetches_of_linked_ads_are_parsed(spark, tiny_dir, tmp_path, monkeypatch, limit, share):
+    parsed, parse = [], page_records.parse_ad_pages
+
+    def recording(pages):
+        parsed.extend(page_id for [page_id] in pages.select("page_id").collect())
+        return parse(pages)
+
+    monkeypatch.setattr(page_records, "parse_ad_pages", recording)
+    monkeypatch.setattr("forecourt.operators.crawl.MAX_BROADCAST_FETCHES", limit)
+    monkeypatch.setattr("forecourt.operators.crawl.MAX_SHUFFLED_SHARE", share)
+    for table in ("directory_pages", "result_pages", "ad_pages", "ad_pages"):
+        deliver(tmp_path, table, stored(tiny_dir, table))
+    expected = Crawl(tiny_dir).extract_listings()
+
+    assert_rows(extraction.extract_listings(spark, str(tmp_path)), expected)
+    fetched = [page["page_id"] for page in stored(tmp_path, "ad_pages") if page["html"] is not None]
+    wanted = {ad["detail_page_id"] for ad in expected} - {None}
+    assert len(wanted) < len(set(fetched))
+    assert sorted(parsed) == sorted(wanted if limit or share else fetched)
+
+
+def test_the_history_of_an_ad_with_most_fetches_crosses_partitions(spark, tmp_path, scattered):
+    # The markup is made up for the test.
+    body, gone = "<section id=postingbody>{}</section>".format, "<div class='notice removed'></div>"
+    contents = [None, "", gone, body(""), body("a"), f"<p>{body('a')}", body("a") + "<span>fuel:</span>", f"<!--{gone}-->"]
+    pick = random.Random(2)
+    pages = [
+        {"page_id": page_id, "url": pick.choice(["hot", "hot", "Hot", str(page_id % 40)])}
+        | {"fetched_at": moment(pick.randrange(300)), "html": pick.choice(contents)}
+        for page_id in range(700)
+    ]
+    deliver(tmp_path, "ad_pages", pages + pages[:50])
+    for table in ("directory_pages", "result_pages", "menu_pages", "fuel_pages"):
+        deliver(tmp_path, table, [])
+    assert_rows(extraction.ad_edit_history(spark, str(tmp_path)), Crawl(tmp_path).ad_edit_history())
+
+
 @pytest.mark.parametrize("small_site_pages", [0, 20, 200], ids=["all by joins", "mixed", "all in rows"])
 def test_chains_of_every_shape_are_walked_to_their_end(spark, monkeypatch, small_site_pages):
     monkeypatch.setattr(chains, "SMALL_SITE_PAGES", small_site_pages)
