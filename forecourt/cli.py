@@ -23,7 +23,9 @@ JOBS = {
     "validate-exports": ingest.validate_exports,
     "clean": clean.clean_listings,
     "clean-exports": clean.clean_exports,
+    "clean-file": clean.clean_crawl_file,
     "impute": impute.impute_listings,
+    "impute-file": impute.impute_cleaned_file,
     "compare": studies.compare_models,
     "report-models": studies.report_models,
     "estimate-prices": studies.estimate_prices,
@@ -44,6 +46,7 @@ _OPTIONS = {
     "rules": {"choices": RULE_SETS, "help": "the cleaning rules; original by default"},
     "stage": {"choices": end_to_end.STAGES, "help": "run only this stage, even if it has finished before"},
     "landing": {"help": "a folder of delivered files, each with file_id=<id> in its path"},
+    "catalog": {"required": True, "help": "the folder that holds the vehicle_catalog table"},
     "menus": {"action": "store_true", "help": "take the makes and models from menu_pages, not vehicle_catalog"},
     "tuned": {"action": "store_true", "help": "use the settings that the tune job has stored in the output"},
     "targets": {"nargs": "+", "choices": FEATURES, "metavar": "FEATURE", "help": "what to predict; all by default"},
@@ -64,7 +67,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        command.add_argument("source", help="the folder that holds the input tables")
+        command.add_argument("source", help="the folder that holds the input tables, or the input file")
         command.add_argument("output", help="the folder that the job writes into")
         parameters = inspect.signature(job).parameters
         options = {option: _OPTIONS[option] for option in filter(_OPTIONS.get, parameters)}

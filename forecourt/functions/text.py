@@ -54,9 +54,9 @@ def to_decimal(text: Column) -> Column:
     return captured(strip(text), _DECIMAL, 0).cast("double")
 
 
-def to_integer(text: Column) -> Column:
-    """A plain decimal number cut toward zero; null for anything else and beyond 32 bits."""
-    return captured(strip(text), _DECIMAL).try_cast("int")
+def to_integer(text: Column, kind: str = "int") -> Column:
+    """A plain decimal number cut toward zero; null for anything else and beyond the range of ``kind``."""
+    return captured(strip(text), _DECIMAL).try_cast(kind)
 
 
 def first_phrase(text: Column, phrases: Mapping[str, str]) -> Column:

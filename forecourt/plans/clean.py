@@ -46,3 +46,15 @@ def clean_exports(
     ads = scan_landing(spark, landing, output, AD_EXPORT, ["file_id", "record_pos"])
     cleaned = cleaning.clean_listings(ads, read_catalog(spark, source), rules, ["file_id", "row_id", "record_pos"])
     return publish_csv(cleaned.drop("record_pos"), f"{output}/{CLEANED_ADS_CSV}")
+
+
+def clean_crawl_file(
+    spark: SparkSession, source: str, output: str, catalog: str, rules: CleaningRules = ORIGINAL
+) -> DataFrame:
+    """Clean a whole crawl that was delivered as one ad export of any size. The source is that file.
+
+    Its bad records go to the quarantine. ``catalog`` is the folder that holds the ``vehicle_catalog`` table.
+    """
+    ads = scan_landing(spark, source, output, AD_EXPORT, keep=[])
+    cleaned = cleaning.clean_listings(ads, read_catalog(spark, catalog), rules)
+    return publish_csv(cleaned, f"{output}/{CLEANED_ADS_CSV}")

@@ -15,10 +15,11 @@ from forecourt.operators import imputation
 from forecourt.operators.odometer import bounded_mean
 from forecourt.operators.profiling import complete_cases, profile_ads
 from forecourt.plans.clean import cleaned_ads
-from forecourt.plans.outputs import FINAL_ADS_CSV, IMPUTER_SETTINGS, publish_table, write_report
+from forecourt.plans.outputs import FINAL_ADS_CSV, IMPUTER_SETTINGS, publish_table, write_quarantine, write_report
 from forecourt.rules import ORIGINAL, CleaningRules
 from forecourt.runtime import materialize, run_together
 from forecourt.sources import files
+from forecourt.sources.cleaned_files import read_cleaned_file
 from forecourt.sources.csv_folders import publish_csv
 from forecourt.sources.tables import read_table
 
@@ -58,6 +59,20 @@ def impute_listings(spark: SparkSession, source: str, output: str) -> DataFrame:
     return impute_ads(read_table(spark, source, "archived_ads"), output)
 
 
+def impute_cleaned_file(spark: SparkSession, source: str, output: str, settings: Boosting = Boosting()) -> DataFrame:
+    """Fill the gaps of a cleaned ads CSV that was made elsewhere, and write the final one. The source is that file.
+
+    Columns are found by their names in the header, and ``index`` has to tell the ads apart. Bad records go to the
+    quarantine.
+    """
+    records = materialize(read_cleaned_file(spark, source))
+    ads = records.where("reject is null").drop("reject")
+    if repeated := ads.groupBy("row_id").count().where("count > 1").first():
+        raise ValueError(f"{source} has several ads with the index {repeated.row_id}")
+    write_quarantine(records.where("reject is not null").select("reject.*"), output, "cleaned_file")
+    return impute_ads(ads, output, settings)
+
+
 class Imputers(NamedTuple):
     """All that is needed to fill an ad's gaps."""
 

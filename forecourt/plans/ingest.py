@@ -1,11 +1,12 @@
 """The jobs that take in delivered CSV exports and set their bad files and records aside."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.plans.outputs import write_quarantine, write_report
-from forecourt.runtime import materialize, scratch_folder
+from forecourt.runtime import materialize, run_together, scratch_folder
 from forecourt.sources import exports
 from forecourt.sources.exports import ExportLayout
 from forecourt.sources.tables import read_spread
@@ -28,7 +29,13 @@ def land_exports(spark: SparkSession, source: str, layout: ExportLayout) -> str:
 def scan_landing(
     spark: SparkSession, landing: str, output: str, layout: ExportLayout, keep: Sequence[str] = ("file_id",)
 ) -> DataFrame:
-    """The good records of a landing folder as typed columns; the rest goes to the quarantine."""
-    checked = materialize(exports.check_files(exports.read_landing(spark, layout, landing)))
-    write_quarantine(exports.bad_records(checked), output, f"{layout.kind}_exports")
-    return exports.good_records(checked, layout, keep)
+    """The good records of a landing folder, or of one file, as typed columns; the rest goes to the quarantine."""
+    small, large = run_together(
+        spark,
+        lambda: materialize(exports.check_files(exports.read_small_files(spark, layout, landing))),
+        lambda: exports.check_large_files(spark, layout, landing),
+    )
+    checked = [small] if large is None else [small, large]
+    rejects = reduce(DataFrame.union, map(exports.bad_records, checked))
+    write_quarantine(rejects.withColumn("record_pos", rejects.record_pos.cast("long")), output, f"{layout.kind}_exports")
+    return reduce(DataFrame.union, [exports.good_records(part, layout, keep) for part in checked])

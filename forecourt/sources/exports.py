@@ -2,6 +2,7 @@
 
 Delivered files may be cut off or mix line endings, and Spark's CSV reader would repair that
 silently. They are therefore split into records and checked here, and only sound records are parsed.
+A small file is split inside one row, and a large one by many tasks (see ``csv_records``).
 """
 
 from collections.abc import Callable, Sequence
@@ -10,15 +11,18 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions.text import to_decimal, to_integer
-from forecourt.operators.joins import salted_join
+from forecourt.functions.text import captured, to_decimal, to_integer
+from forecourt.operators.joins import lookup, salted_join
+from forecourt.runtime import materialize
 from forecourt.schemas import FUEL_ECONOMY, RAW_ADS, Schema, ddl
+from forecourt.sources import files
 from forecourt.sources.csv_folders import QUOTING, read_csv, write_csv
+from forecourt.sources.csv_records import file_key, read_records
 
 # Field values that stand for a missing value.
 NULL_TOKENS = ("", "N/A", "n/a", "NA", "NULL", "null", "NaN", "nan")
 
-# The records of a larger file are shared among all tasks before they are parsed.
+# A larger file is read in byte ranges. If it is a row of a table, its records are shared out before they are parsed.
 LARGE_FILE_BYTES = 4 << 20
 LANDING_FOLDERS = 32
 
@@ -29,6 +33,13 @@ _OPEN_QUOTE = r'"[^"]*+(?:""[^"]*+)*+'
 _FIELD = rf'(?:{_OPEN_QUOTE}"?+)?+{_PLAIN}'
 _CLOSED_FIELD = rf'(?:{_OPEN_QUOTE}"|(?!")){_PLAIN}'
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+_LABEL = r"\A#file_id=(-?[0-9]+)"
+_ID_IN_PATH = r".*file_id=(-?[0-9]+)"
+
+
+def has_fields(record: Column, count: int, first: str = _CLOSED_FIELD) -> Column:
+    """Whether a record has ``count`` fields, of which the ``first`` fits a pattern, and closes its quotes."""
+    return record.rlike(rf"\A{first}(?:,{_CLOSED_FIELD}){{{count - 1}}}\z")
 
 
 def _maybe_quoted(pattern: str | int) -> str:
@@ -54,7 +65,7 @@ class ExportLayout:
 
     def is_sound(self, record: Column) -> Column:
         """Whether a record starts with a counter, has all its fields and closes its quotes."""
-        return record.rlike(rf"\A{_maybe_quoted('[0-9]{1,18}')}(?:,{_CLOSED_FIELD}){{{len(self.fields) - 1}}}\z")
+        return has_fields(record, len(self.fields), _maybe_quoted("[0-9]{1,18}"))
 
     def name_columns(self, positional: DataFrame) -> DataFrame:
         """Name the positional columns. Of a column that is exported twice, the first copy stays."""
@@ -104,21 +115,59 @@ def land_exports(exports: DataFrame, layout: ExportLayout, landing: str) -> None
     contents.write.option("maxRecordsPerFile", 1).partitionBy("shelf").text(landing, lineSep="\r\n")
 
 
-def read_landing(spark: SparkSession, layout: ExportLayout, landing: str) -> DataFrame:
-    """One row of ``file_id``, ``content``, ``file_size`` and ``kind`` per file anywhere under ``landing``.
+def _file_id(label: Column, path: str) -> Column:
+    ids = (label, F.regexp_extract(path, _ID_IN_PATH, 1))
+    return F.coalesce(*[found.try_cast("bigint") for found in ids]).alias("file_id")
+
+
+def read_small_files(spark: SparkSession, layout: ExportLayout, landing: str) -> DataFrame:
+    """``file_id``, ``content``, ``file_size`` and ``kind`` of each file up to ``LARGE_FILE_BYTES`` under ``landing``.
 
     A file's id is in a first line ``#file_id=<id>``, or else in its path as ``file_id=<id>``.
     """
-    label = r"\A#file_id=(-?[0-9]+)\r?\n"
-    ids = [F.regexp_extract("value", label, 1), F.regexp_extract("_metadata.file_path", r".*file_id=(-?[0-9]+)", 1)]
-    return spark.read.text(landing, wholetext=True, recursiveFileLookup=True).select(
-        F.coalesce(*[found.try_cast("bigint") for found in ids]).alias("file_id"),
+    label, found = rf"{_LABEL}\r?\n", spark.read.text(landing, wholetext=True, recursiveFileLookup=True)
+    return found.where(F.col("_metadata.file_size") <= LARGE_FILE_BYTES).select(
+        _file_id(F.regexp_extract("value", label, 1), "_metadata.file_path"),
         F.regexp_replace("value", label, "").alias("content"),
         "_metadata.file_size",
         F.lit(layout.kind).alias("kind"),
     )
 
 
+def _status(header: Column, is_header: Column) -> Column:
+    return F.when(header.isNull(), "empty").when(is_header, "ok").otherwise("bad_header")
+
+
+def check_large_files(spark: SparkSession, layout: ExportLayout, landing: str) -> DataFrame | None:
+    """What ``check_files`` tells, for the files that ``read_small_files`` leaves out; None if there are none.
+
+    No row holds a file. Each record is a row, with its ``record_pos`` and as ``record``, and so is each bad file.
+    """
+    listed = files.listing(spark, landing).where(F.col("length") > LARGE_FILE_BYTES)
+    if listed.isEmpty():
+        return None
+    records, number, text = read_records(spark, landing, LARGE_FILE_BYTES), F.col("record_no"), F.col("text")
+    starts = records.where(number < 2).groupBy("file").pivot("record_no", [0, 1]).agg(F.max(text))
+    label = captured(F.col("0"), rf"{_LABEL}\z")
+    header = F.when(label.isNull(), F.col("0")).otherwise(F.col("1"))
+    described = listed.select(file_key(), "path").join(starts, "file", "left").select(
+        "file",
+        _file_id(label, "path"),
+        F.lit(layout.kind).alias("kind"),
+        _status(header, layout.is_header(header)).alias("status"),
+        F.when(label.isNull(), 1).otherwise(2).alias("first_record"),
+    )
+    described = materialize(described)
+    record = F.struct(text, layout.is_sound(text).alias("good"))
+    return (
+        lookup(records, described.where("status = 'ok'"), ["file"], ["record_no"], "inner")
+        .withColumns({"record_pos": number - F.col("first_record"), "record": record})
+        .where("record_pos >= 0")
+        .unionByName(described.where("status != 'ok'"), allowMissingColumns=True)
+        .select("file_id", "kind", "status", "record_pos", "record")
+    )
+
+
 def _by_kind(test: Callable[[ExportLayout, Column], Column], record: Column) -> Column:
     return F.coalesce(*[F.when(F.col("kind") == layout.kind, test(layout, record)) for layout in _LAYOUTS])
 
@@ -133,9 +182,7 @@ def check_files(exports: DataFrame) -> DataFrame:
         exports = exports.withColumn("file_size", F.octet_length("content"))
     texts = F.array_remove(F.regexp_extract_all("content", F.lit(_RECORD)), "")
     header = F.get("records", 0)
-    status = (
-        F.when(header.isNull(), "empty").when(_by_kind(ExportLayout.is_header, header), "ok").otherwise("bad_header")
-    )
+    status = _status(header, _by_kind(ExportLayout.is_header, header))
 
     def check(text: Column) -> Column:
         return F.struct(text.alias("text"), _by_kind(ExportLayout.is_sound, text).alias("good"))
@@ -150,6 +197,8 @@ def check_files(exports: DataFrame) -> DataFrame:
 
 
 def _numbered_records(checked: DataFrame) -> DataFrame:
+    if "record_pos" in checked.columns:
+        return checked
     return checked.select("*", F.posexplode_outer("records").alias("record_pos", "record"))
 
 
@@ -160,7 +209,7 @@ def good_records(checked: DataFrame, layout: ExportLayout, keep: Sequence[str] =
     """
     records = _numbered_records(checked.where(F.col("kind") == layout.kind)).where("record.good")
     is_large = F.col("file_size") > LARGE_FILE_BYTES
-    if not checked.where(is_large).isEmpty():
+    if "records" in checked.columns and not checked.where(is_large).isEmpty():
         records = records.where(~is_large).unionByName(records.where(is_large).repartition("file_id", "record_pos"))
     parsed = F.from_csv("record.text", ddl(layout.positional_schema), QUOTING)
     positional = records.select(*keep, parsed.alias("fields")).select(*keep, "fields.*")

@@ -13,7 +13,8 @@ from forecourt.queries import exports as queries
 from forecourt.queries.sql import statement
 from forecourt.runtime import local_table, scratch_folder
 from forecourt.sources.csv_folders import publish_csv, write_csv
-from forecourt.sources.exports import FUEL_EXPORT, check_files, good_records, land_exports
+from forecourt.sources.exports import AD_EXPORT, FUEL_EXPORT, check_files, good_records, land_exports
+from forecourt.sources.tables import read_table
 from tests.brute_force import exports
 from tests.odd_tables import FUEL_HEADER, moment
 from tests.support import assert_rows, deliver, frame, records, run_sql, stored
@@ -44,9 +45,9 @@ def test_scan_matches_brute_force(spark, data_dir, query, kind):
     assert_rows(query(spark, data_dir), exports.scan(stored(data_dir, "csv_exports"), kind))
 
 
-def test_the_records_of_a_large_file_are_spread_over_tasks(spark, odd_dir, scattered, monkeypatch):
+def test_the_records_of_a_large_file_in_a_table_are_spread_over_tasks(spark, odd_dir, scattered, monkeypatch):
     monkeypatch.setattr("forecourt.sources.exports.LARGE_FILE_BYTES", 1000)
-    ads = queries.csv_scan_ads(spark, odd_dir)
+    ads = good_records(check_files(read_table(spark, odd_dir, "csv_exports")), AD_EXPORT)
     assert_rows(ads, exports.scan(stored(odd_dir, "csv_exports"), "ads"))
     tasks = ads.withColumn("task", F.spark_partition_id()).groupBy("file_id").agg(F.count_distinct("task"))
     assert min(count for _, count in tasks.collect()) > 1
