@@ -1,7 +1,5 @@
 """Extract, clean and impute in one run that can be restarted. Each stage reads the CSV of the one before."""
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,7 +43,7 @@ def _origin_mark(spark: SparkSession, source: str, output: str, stage: str, sett
     """The file in a stage's folder which says that it was made by these settings from the present input files."""
     inputs = files.listing(spark, *_inputs(spark, source, output, stage))
     origin = (settings, *inputs.agg(F.count("*"), F.bit_xor(F.xxhash64("*"))).first())
-    return f"{output}/{STAGES[stage]}/{files.ORIGIN_MARK}{hashlib.sha256(repr(origin).encode()).hexdigest()}"
+    return f"{output}/{STAGES[stage]}/{files.origin_mark(origin)}"
 
 
 def run_stage(spark: SparkSession, source: str, output: str, stage: str, settings: Settings) -> DataFrame:

@@ -10,19 +10,18 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.operators.catalog import Catalog
+from forecourt.operators.catalog import prepare_catalog
 from forecourt.operators.cleaning import clean_postings
 from forecourt.operators.imputation import merge_predictions
 from forecourt.operators.ordering import last_per_key
 from forecourt.operators.page_records import FETCH_ORDER, parse_ad_pages
 from forecourt.operators.reposts import FINGERPRINT, first_of_reposts
-from forecourt.plans.clean import read_catalog
 from forecourt.rules import ORIGINAL, CleaningRules
 from forecourt.runtime import materialize, spread
 from forecourt.schemas import CLEANED_ADS
 from forecourt.sources import files
 from forecourt.sources.stored_table import StoredTable
-from forecourt.sources.tables import read_files, table_path
+from forecourt.sources.tables import read_files, read_table, table_path
 
 BATCHES_PER_RUN = 3
 
@@ -30,11 +29,16 @@ _FILE = {"path": "string", "length": "bigint", "modified": "bigint"}
 
 
 class CleanedAds:
-    """The cleaned ads, one per group of reposts. A late ad with a lower ``row_id`` replaces the stored one."""
+    """The cleaned ads, one per group of reposts. A late ad with a lower ``row_id`` replaces the stored one.
 
-    def __init__(self, spark: SparkSession, folder: str, catalog: Catalog, rules: CleaningRules = ORIGINAL):
+    A table is tied to the ``rules`` and to the rows of the vehicle ``catalog`` that it was started with. Others are
+    refused, since the ads that it holds would not be cleaned again.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, catalog: DataFrame, rules: CleaningRules = ORIGINAL):
         self.table = StoredTable(spark, folder, {FINGERPRINT: "binary", **CLEANED_ADS}, first_of_reposts)
-        self._catalog, self._rules = catalog, rules
+        self.table.require_origin(rules, *catalog.agg(F.sum(F.xxhash64("*").cast("decimal(38)"))).first())
+        self._catalog, self._rules = prepare_catalog(catalog), rules
 
     def upsert(self, raw_ads: DataFrame, batch: int) -> None:
         """Clean a batch of raw ads into the table."""
@@ -140,7 +144,7 @@ def update_cleaned_ads(
 ) -> DataFrame:
     """Clean the ``raw_ads`` that were delivered since the last run into a stored table of cleaned ads."""
     folder = f"{output}/stored_ads"
-    ads = CleanedAds(spark, f"{folder}/table", read_catalog(spark, source), rules)
+    ads = CleanedAds(spark, f"{folder}/table", read_table(spark, source, "vehicle_catalog"), rules)
     _catch_up(spark, ads, source, "raw_ads", "loaded_at", f"{folder}/ledger", batches)
     return ads.read()
 

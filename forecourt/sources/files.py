@@ -1,5 +1,6 @@
 """Small file operations through Hadoop's file system, so that any URI that Spark reads will do."""
 
+import hashlib
 import re
 import time
 from collections.abc import Callable
@@ -10,6 +11,11 @@ ORIGIN_MARK = "_MADE_FROM_"
 _JOB_OUTPUT = re.compile(rf"\.?(part-|_SUCCESS|_temporary|__magic|spark-staging-|{ORIGIN_MARK})")
 
 
+def origin_mark(origin: tuple) -> str:
+    """The name of the empty file which says that the folder it lies in was made from ``origin``."""
+    return f"{ORIGIN_MARK}{hashlib.sha256(repr(origin).encode()).hexdigest()}"
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

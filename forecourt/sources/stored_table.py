@@ -35,7 +35,7 @@ class StoredTable:
     grouped or repeated. It runs on each batch and again on reading. Without it, batches are appended.
 
     A table that is merged, or that has a ``sort_key`` to look rows up by, is compacted every so many batches.
-    Its snapshots are sorted by that key, so that ``read_around`` can skip most of their files.
+    Its snapshots are sorted by that key, so that a filter on it can skip most of their files.
     """
 
     def __init__(
@@ -51,6 +51,15 @@ class StoredTable:
         self._merge, self._compact_every, self._sort_key = merge, compact_every, sort_key
         self._listed: list[_Part] | None = None
 
+    def require_origin(self, *settings: object) -> None:
+        """Record the ``settings`` that rows are made by, and refuse a table whose rows were made by others."""
+        mark = files.origin_mark(settings)
+        marks = [name for name in files.children(self._spark, self._folder) if name.startswith(files.ORIGIN_MARK)]
+        if not marks:
+            files.create(self._spark, f"{self._folder}/{mark}")
+        elif marks != [mark]:
+            raise ValueError(f"{self._folder} was made by other settings; use those, or build it anew in another output")
+
     def batches(self) -> list[int]:
         """The numbers of the batches that are done."""
         return [part.batch for part in self._parts() if not part.is_snapshot]
@@ -72,11 +81,6 @@ class StoredTable:
         live = self._live_parts()
         return self._merged(self._scan(live)) if len(live) > 1 else self._scan(live)
 
-    def read_around(self, rows: DataFrame) -> DataFrame:
-        """The part of the table whose sort keys lie between the lowest and the highest that ``rows`` have."""
-        lowest, highest = rows.agg(F.min(self._sort_key), F.max(self._sort_key)).first()
-        return self.read().where(F.col(self._sort_key).between(F.lit(lowest), F.lit(highest)))
-
     def read_batches(self, batches: Container[int]) -> DataFrame:
         """The rows that some of the batches brought, as they were written."""
         return self._scan([part for part in self._parts() if part.batch in batches and not part.is_snapshot])
@@ -90,8 +94,8 @@ class StoredTable:
 
     def unused_folders(self) -> list[str]:
         """The folders that a snapshot has replaced or that were never finished. They can go after a complete run."""
-        used = {"_done", *(part.name for part in self._live_parts())}
-        return [f"{self._folder}/{name}" for name in files.children(self._spark, self._folder) if name not in used]
+        used, names = {part.name for part in self._live_parts()}, files.children(self._spark, self._folder)
+        return [f"{self._folder}/{name}" for name in names if name not in used and not name.startswith("_")]
 
     def _scan(self, parts: list[_Part]) -> DataFrame:
         folders = [f"{self._folder}/{part.name}" for part in parts]

@@ -7,14 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from forecourt.operators.audits import daily_quality
 from forecourt.operators.imputation import fill_gaps, final_listings
 from forecourt.operators.ordering import last_per_key
-from forecourt.plans.clean import read_catalog
 from forecourt.plans.impute import load_imputers, saved_imputers, train_imputers
 from forecourt.plans.incremental import CleanedAds
 from forecourt.rules import ORIGINAL, CleaningRules
 from forecourt.runtime import materialize, spread
 from forecourt.schemas import FINAL_ADS
 from forecourt.sources.stored_table import StoredTable
-from forecourt.sources.tables import stream_table
+from forecourt.sources.tables import read_table, stream_table
 from forecourt.streaming.runner import FILES_PER_BATCH, drain
 
 
@@ -30,7 +29,7 @@ def stream_clean_listings(
     Spark's own deduplication would keep whichever ad came first; here the lowest id wins, however late.
     """
     folder = f"{output}/streamed_ads"
-    ads = CleanedAds(spark, f"{folder}/table", read_catalog(spark, source), rules)
+    ads = CleanedAds(spark, f"{folder}/table", read_table(spark, source, "vehicle_catalog"), rules)
     arrivals = stream_table(spark, source, "raw_ads", files_per_batch)
     drain(arrivals, lambda rows, batch: ads.upsert(spread(rows), batch), folder)
     return ads.read()

@@ -1,31 +1,80 @@
 """Pair result cards with their ad pages while both kinds of page stream in.
 
-Either side may come first by any delay, and a refetch must update cards that were paired long ago.
-A stream-stream join would have to keep everything in its state, so both sides go to stored tables.
+Either side may come first by any delay, and a refetch must update cards that were paired long ago. All that history
+is looked up by key in Spark's state store, so a batch reads only its own rows. Three streams hand files on:
+
+1. *Parsing* reads each page once. It puts a batch's cards on *shelves*: one per ad, and many for a promoted one.
+2. *Ads* keeps, per URL, the newest fetch and which shelves there are. It offers that fetch to new shelves, and to
+   all of them when a newer one arrives.
+3. *Shelves* keeps each shelf's cards and its best offer, and writes the cards of the shelves that have changed.
+
+Both states are aggregates, which Spark combines before the shuffle. They come out the same in any order and for
+repeated rows, so a batch that is handed on twice does no harm. A stream-stream join would instead keep every
+fetch, pair it with every card, and hold all cards of a promoted ad in one task.
 """
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.operators.crawl import CARD_KEY, PAIRED_CARD, current_details, join_ad_details
-from forecourt.operators.joins import lookup
+from forecourt.operators.crawl import CARD_KEY, PAIRED_CARD, as_details
+from forecourt.operators.joins import HotKeys
 from forecourt.operators.ordering import last_per_key
 from forecourt.operators.page_records import DETAILS, listing_cards, parse_ad_pages, parse_result_pages
-from forecourt.runtime import spread
+from forecourt.runtime import materialize, spread
+from forecourt.schemas import Schema
 from forecourt.sources.stored_table import StoredTable
-from forecourt.sources.tables import stream_table
-from forecourt.streaming.runner import FILES_PER_BATCH, drain
-
-_CARDS = {"page_id": "bigint", "card_pos": "int", "ad_url": "string", "title": "string"}
-_DETAILS = {
-    "ad_url": "string",
-    "detail_fetched_at": "timestamp_ntz",
-    "detail_page_id": "bigint",
-    **dict.fromkeys(DETAILS, "string"),
+from forecourt.sources.tables import stream_files, stream_table
+from forecourt.streaming.runner import FILES_PER_BATCH, drain, state_on_disk
+
+_CARD = {"page_id": "bigint", "card_pos": "int", "title": "string"}
+_FETCH = {"detail_fetched_at": "timestamp_ntz", "detail_page_id": "bigint"}
+_DETAILS = _FETCH | dict.fromkeys(DETAILS, "string")
+_SHELF = {"ad_url": "string", "batch": "bigint", "salt": "bigint"}
+_HANDED_ON: dict[str, Schema] = {
+    "new_cards": _SHELF | {"salts": "bigint"} | _CARD,
+    "new_details": {"ad_url": "string"} | _DETAILS,
+    "offers": _SHELF | _DETAILS,
 }
-_newest = partial(last_per_key, order=["detail_fetched_at", "detail_page_id"])
+
+
+def _shelved(cards: DataFrame, batch: int) -> DataFrame:
+    salted = HotKeys.of(cards, ["ad_url"]).with_salts(cards, "salts")
+    return salted.withColumns({"batch": F.lit(batch), "salt": F.pmod(F.xxhash64(*CARD_KEY), "salts")})
+
+
+def _batch_time() -> Column:
+    """A number that is the same throughout a batch, also when that is replayed."""
+    return F.unix_micros(F.current_timestamp())
+
+
+def _offers(cards: DataFrame, details: DataFrame) -> DataFrame:
+    """A stream of each ad's newest details for those of its shelves that do not have them yet."""
+    shelves = cards.select("ad_url", F.struct("batch", "salts", _batch_time().alias("arrived")).alias("shelf"))
+    # Of a fetch that is delivered again, the earlier arrival stays, and so nothing is offered.
+    fetches = details.select("ad_url", F.struct(*_FETCH, (-_batch_time()).alias("seniority"), *DETAILS).alias("fetch"))
+    is_newer = F.col("fetch.seniority") == -F.col("now")
+    return (
+        shelves.unionByName(fetches, allowMissingColumns=True)
+        .groupBy("ad_url")
+        .agg(F.collect_set("shelf").alias("shelves"), F.max("fetch").alias("fetch"))
+        .where("fetch is not null")
+        .withColumn("now", _batch_time())
+        .select("ad_url", "fetch", F.inline(F.filter("shelves", lambda shelf: is_newer | (shelf.arrived == F.col("now")))))
+        .select("ad_url", "batch", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"), "fetch.*")
+    )
+
+
+def _paired(cards: DataFrame, offers: DataFrame) -> DataFrame:
+    """A stream of the cards on each shelf that is new or has a new offer, with the best details so far."""
+    return (
+        cards.select(*_SHELF, F.struct(*_CARD).alias("card"))
+        .unionByName(offers.select(*_SHELF, F.struct(*_DETAILS).alias("fetch")), allowMissingColumns=True)
+        .groupBy(*_SHELF)
+        .agg(F.collect_set("card").alias("cards"), F.max("fetch").alias("fetch"))
+        .select("ad_url", F.inline("cards"), "fetch.*")
+    )
 
 
 def stream_ad_details(
@@ -33,24 +82,30 @@ def stream_ad_details(
 ) -> DataFrame:
     """Keep a stored table of every usable card with the details on its ad's current page."""
     folder = f"{output}/paired_cards"
-    cards = StoredTable(spark, f"{folder}/cards", _CARDS, sort_key="ad_url")
-    details = StoredTable(spark, f"{folder}/details", _DETAILS, partial(_newest, keys=["ad_url"]), sort_key="ad_url")
-    paired = StoredTable(spark, f"{folder}/table", _CARDS | _DETAILS, partial(_newest, keys=CARD_KEY))
+    newest = partial(last_per_key, keys=CARD_KEY, order=list(_FETCH))
+    table = StoredTable(spark, f"{folder}/shelves/table", {"ad_url": "string"} | _CARD | _DETAILS, newest)
+
+    def hand_on(name: str, rows: DataFrame) -> None:
+        typed = rows.select(*[F.col(column).cast(kind) for column, kind in _HANDED_ON[name].items()])
+        typed.write.parquet(f"{folder}/{name}", mode="append")
+
+    def handed(name: str) -> DataFrame:
+        return stream_files(spark, folder, name, _HANDED_ON[name], FILES_PER_BATCH)
 
-    def pair(pages: DataFrame, batch: int) -> None:
+    def parse(pages: DataFrame, batch: int) -> None:
         pages = spread(pages)
-        cards.apply(listing_cards(parse_result_pages(pages.where("is_result"))), batch)
-        details.apply(current_details(parse_ad_pages(pages.where("not is_result"))), batch)
-        # Only stored files with URLs in this batch's range are read, and only rows with its URLs go any further.
-        new_cards, new_details = cards.read_batches([batch]), details.read_batches([batch])
-        linked = details.read_around(new_cards).join(new_cards.select("ad_url").distinct(), "ad_url", "left_semi")
-        # An older fetch that comes late is paired too, and then loses to the row that the table has.
-        refreshed = lookup(cards.read_around(new_details), new_details, ["ad_url"], CARD_KEY, "inner")
-        paired.apply(join_ad_details(new_cards, linked).unionByName(refreshed), batch)
+        hand_on("new_cards", _shelved(materialize(listing_cards(parse_result_pages(pages.where("is_result")))), batch))
+        hand_on("new_details", as_details(parse_ad_pages(pages.where("not is_result and html is not null"))))
 
     results, ads = (
-        stream_table(spark, source, table, files_per_batch).withColumn("is_result", F.lit(table == "result_pages"))
-        for table in ("result_pages", "ad_pages")
+        stream_table(spark, source, name, files_per_batch).withColumn("is_result", F.lit(name == "result_pages"))
+        for name in ("result_pages", "ad_pages")
     )
-    drain(results.unionByName(ads), pair, folder)
-    return paired.read().select(*PAIRED_CARD)
+    drain(results.unionByName(ads), parse, f"{folder}/parsing")
+    with state_on_disk(spark):
+        offers = _offers(handed("new_cards"), handed("new_details"))
+        drain(offers, lambda rows, _: hand_on("offers", rows), f"{folder}/ads", "update")
+        # Even a batch that the table has already must be computed, for the state to take it in.
+        paired = _paired(handed("new_cards"), handed("offers"))
+        drain(paired, lambda rows, batch: table.apply(materialize(rows), batch), f"{folder}/shelves", "update")
+    return table.read().select(*PAIRED_CARD)

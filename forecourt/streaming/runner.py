@@ -1,16 +1,46 @@
 """How streams are run: until the files that have arrived are done, from where the last run stopped."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 FILES_PER_BATCH = 10_000
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
-def drain(stream: DataFrame, handle: Callable[[DataFrame, int], None], folder: str, mode: str = "append") -> None:
+
+def drain(
+    stream: DataFrame, handle: Callable[[DataFrame, int], None], folder: str, mode: str = "append"
+) -> StreamingQuery:
     """Pass everything that is available now through ``handle``, keeping progress in ``<folder>/checkpoint``.
 
     After a stop, ``handle`` gets the unfinished batch again, with the same rows and the same number.
+    The finished query is returned for its statistics.
     """
     writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(availableNow=True)
-    writer.option("checkpointLocation", f"{folder}/checkpoint").start().awaitTermination()
+    query = writer.option("checkpointLocation", f"{folder}/checkpoint").start()
+    query.awaitTermination()
+    return query
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams that start inside keep their state in RocksDB and save only its changes, unless the session says otherwise.
+
+    Spark's default store would hold all state in the executors' memory.
+    """
+    unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, _STATE_ON_DISK[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

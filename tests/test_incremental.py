@@ -9,12 +9,15 @@ from unittest import mock
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from forecourt.operators import joins
 from forecourt.operators.ordering import last_per_key
 from forecourt.plans import incremental
 from forecourt.queries.sql import statement
+from forecourt.rules import CORRECTED
 from forecourt.runtime import local_table
 from forecourt.sources import files
 from forecourt.sources.stored_table import StoredTable
+from forecourt.streaming import pairing
 from forecourt.streaming.ingest import stream_csv_ingest
 from forecourt.streaming.listings import stream_clean_listings, stream_daily_quality
 from forecourt.streaming.pairing import stream_ad_details
@@ -77,11 +80,10 @@ class TestStoredTable:
         table = StoredTable(spark, str(tmp_path), {"key": "string", "version": "int"}, compact_every=2, sort_key="key")
         for batch in range(3):
             table.apply(rows(**dict.fromkeys("abcdef", batch)), batch)
-        around = table.read_around(rows(b=0, c=0))
+        around = table.read().where("key between 'b' and 'c'")
         assert sorted(around.collect()) == [(key, batch) for key in "bc" for batch in range(3)]
         assert around.select("_metadata.file_name").distinct().count() < len(around.inputFiles()) / 2
         assert "GreaterThanOrEqual(key,b)" in plan_of(around)
-        assert table.read_around(rows()).collect() == []
 
     def test_batches_must_ascend(self, table, rows):
         table.apply(rows(a=1), 5)
@@ -124,6 +126,20 @@ def test_ads_that_are_no_later_than_the_last_run_are_taken_in_alone(spark, odd_d
     assert len(sizes) == 2 and sum(sizes) == len(late)
 
 
+@pytest.mark.parametrize("job", [partial(incremental.update_cleaned_ads, batches=1), stream_clean_listings])
+def test_other_rules_or_another_catalog_never_give_stale_ads(spark, odd_dir, tmp_path, job):
+    source = tmp_path / "source"
+    run = partial(job, spark, str(source), str(tmp_path / "output"))
+    deliver(source, "vehicle_catalog", stored(odd_dir, "vehicle_catalog"))
+    deliver(source, "raw_ads", stored(odd_dir, "raw_ads")[:20])
+    run()
+    with pytest.raises(ValueError, match="other settings"):
+        run(CORRECTED)
+    deliver(source, "vehicle_catalog", [{"make_pos": 99, "make": "New", "model_pos": 1, "model": "One"}])
+    with pytest.raises(ValueError, match="other settings"):
+        run()
+
+
 def test_pages_with_lower_ids_than_the_last_run_saw_are_taken_in(spark, odd_dir, tmp_path):
     source, pages = tmp_path / "source", sorted(stored(odd_dir, "ad_pages"), key=lambda page: page["page_id"])
     update = partial(incremental.update_ad_texts, spark, str(source), str(tmp_path / "output"), batches=2)
@@ -187,3 +203,41 @@ def test_a_stream_survives_shuffled_arrivals_and_stops(spark, odd_dir, tmp_path,
         run()
     arrive(2)
     assert_rows(run(), expected(odd_dir))
+
+
+def test_a_batch_of_pages_reads_no_more_rows_for_a_longer_history(spark, tmp_path, monkeypatch):
+    source, work, drain = tmp_path / "source", [], pairing.drain
+
+    def recording(*arguments):
+        for progress in drain(*arguments).recentProgress:
+            for state in progress.stateOperators:
+                work[-1].append((progress.numInputRows, state.numRowsUpdated))
+                assert state.customMetrics["rocksdbGetCount"] <= 3 * state.numRowsUpdated
+
+    def url(number):
+        return f"{random.Random(number).getrandbits(64):016x}" if number else "promoted"
+
+    def arrive(day, listed, fetched):
+        # The markup is made up for the test. Every result page shows the promoted ad too.
+        card = "<li><time class=result-date datetime=x></time><a class='result-title hdrlnk' href={}>car</a>".format
+        results = {number: f"<ul class=rows>{card(url(0))}{card(url(number))}" for number in listed}
+        ads = {number: f"<section id=postingbody>{number} on day {day}" for number in fetched}
+        for table, pages in (("result_pages", results), ("ad_pages", ads)):
+            rows = [{"page_id": 1000 * day + n, "url": url(n), "html": html} for n, html in pages.items()]
+            deliver(source, table, [row | {"fetched_at": moment(day)} for row in rows])
+        work.append([])
+        return stream_ad_details(spark, str(source), str(tmp_path / "output"))
+
+    monkeypatch.setattr(pairing, "drain", recording)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 50)
+    arrive(1, range(1, 11), range(11))
+    arrive(2, range(11, 21), range(6, 16))
+    arrive(3, range(21, 511), range(16, 511))
+    arrive(4, range(511, 521), range(506, 516))
+    paired = arrive(5, [], [0])
+
+    assert work[1] == work[3] == [(30, 16), (31, 16)]
+    assert work[4] == [(1, 1), (13, 13)]
+    for table in ("directory_pages", "menu_pages", "fuel_pages"):
+        deliver(source, table, [])
+    assert_rows(paired, Crawl(source).join_ad_details())
