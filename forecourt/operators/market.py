@@ -1,6 +1,6 @@
 """Summaries of the market that the cleaned ads describe."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.fields import hour_and_minute
@@ -49,6 +49,40 @@ def market_rollup(ads: DataFrame) -> DataFrame:
     )
 
 
+def depreciation_curves(ads: DataFrame) -> DataFrame:
+    """Per make, model and age: the priced ads, their exact median price, and the vehicle's curve through those medians.
+
+    The age is the year of posting less the model year. The curve is exponential: a straight line through the logarithms
+    of the medians, by least squares with the ads as weights. It gives the ``fitted_price`` and the share of its price
+    that a vehicle keeps per year, ``yearly_retention``. Both are null for a vehicle that has only one age.
+    """
+    groups = ["make", "model", "age"]
+    priced = ads.where(F.col("price") > 0).withColumn("age", F.try_subtract(F.year("date"), "year")).dropna(subset=groups)
+    by_price = materialize(priced.groupBy(*groups, "price").agg(F.count("*").alias("ads")))
+    medians = (
+        by_price.unionByName(exact_medians(by_price, groups, "price", "ads"), allowMissingColumns=True)
+        .groupBy(*groups)
+        .agg(F.sum("ads").alias("ads"), F.max("median").alias("median_price"))
+    )
+    # By now a vehicle has one row per age.
+    vehicle, age, level = Window.partitionBy("make", "model"), F.col("age").cast("double"), F.log("median_price")
+
+    def mean(value: Column) -> Column:
+        return F.sum(value * F.col("ads")).over(vehicle) / F.sum("ads").over(vehicle)
+
+    older, mean_level = F.col("older"), F.col("mean_level")
+    slope = F.try_divide(mean(older * (level - mean_level)), mean(older * older))
+    return (
+        medians.withColumns({"older": age - mean(age), "mean_level": mean(level)})
+        .withColumn("slope", F.when(F.count("*").over(vehicle) > 1, slope))
+        .select(
+            *medians.columns,
+            F.exp(mean_level + F.col("slope") * older).alias("fitted_price"),
+            F.exp("slope").alias("yearly_retention"),
+        )
+    )
+
+
 def posting_activity(ads: DataFrame) -> DataFrame:
     """Per city, the number and share of ads posted on each weekday (Monday is 1) in each hour."""
     city = Window.partitionBy("state", "city")

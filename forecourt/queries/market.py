@@ -23,6 +23,11 @@ def market_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.market_rollup(read_table(spark, data_dir, "archived_ads"))
 
 
+def depreciation_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each make and model's asking price falls with age, and what share of it a vehicle keeps per year."""
+    return market.depreciation_curves(read_table(spark, data_dir, "archived_ads"))
+
+
 def posting_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """When sellers post in each city, by weekday and hour."""
     return market.posting_activity(read_table(spark, data_dir, "archived_ads"))

@@ -43,6 +43,7 @@ SAME_NAME = [
     market.price_by_make_year,
     market.listings_with_mpg,
     market.market_rollup,
+    market.depreciation_curves,
     market.posting_activity,
 ]
 STATEMENTS = {
