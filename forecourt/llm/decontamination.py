@@ -11,9 +11,9 @@ questions, would meet every one of them. The windows around it are joined on mas
 the substitutions, so that the work per hit is bounded however many items share the phrase.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from itertools import combinations
 
 import numpy as np
@@ -32,52 +32,60 @@ MAX_FILTER_BITS = 27
 MAX_SURROUNDINGS = 128
 _PROBE_SHIFTS = (37, 22, 7)
 _HITS_PER_BATCH = 1 << 16
+# A character, with its marks, of a script that puts no spaces between words.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]\pM*"
+
+
+def _offsets(mask: str) -> list[int]:
+    return [offset for offset, flag in enumerate(mask) if flag == "1"]
 
 
 @dataclass(frozen=True)
 class SpacedSeeds:
     """An overlap is ``window`` consecutive words of which at most ``substitutions`` differ.
 
-    An item shorter than the window overlaps where it occurs whole and unchanged. One with fewer than
-    ``shortest_item`` words is too common a phrase to prove anything, and overlaps nothing.
+    An item that is shorter is one window of its own *width*. It may have the same share of substitutions, rounded
+    down, and is searched with masks that fit into it.
     """
 
     window: int = 13
     substitutions: int = 2
-    shortest_item: int = 8
     masks: tuple[str, ...] = ("1111111", "111010111", "111010000111")
 
     def __post_init__(self):
-        spans = list(map(len, self.masks))
         if not all(mask.startswith("1") and mask.endswith("1") for mask in self.masks):
             raise ValueError("a mask starts and ends with 1")
-        if not min(spans) <= self.shortest_item <= self.window or not max(spans) <= self.window <= 31:
-            raise ValueError("one mask must fit in the shortest item, and all in a window of at most 31 words")
+        if not max(map(len, self.masks)) <= self.window <= 31:
+            raise ValueError("the masks must fit in a window of at most 31 words")
+        if missed := self._missed(self.masks, self.window):
+            raise ValueError(f"the masks would miss a window with substitutions at {missed[0]}")
+
+    def _changes(self, width: int) -> Iterable[tuple[int, ...]]:
+        return combinations(range(width), width * self.substitutions // self.window)
+
+    def _missed(self, masks: Sequence[str], width: int) -> list[tuple[int, ...]]:
+        """The places of substitutions that no mask fits around."""
         placements = [
-            {start + offset for offset in offsets}
-            for offsets in self.offsets
-            for start in range(self.window - offsets[-1])
+            {start + offset for offset in _offsets(mask)} for mask in masks for start in range(width - len(mask) + 1)
         ]
-        for changed in combinations(range(self.window), self.substitutions):
-            if not any(placement.isdisjoint(changed) for placement in placements):
-                raise ValueError(f"the masks would miss a window with substitutions at {changed}")
+        return [changed for changed in self._changes(width) if not any(at.isdisjoint(changed) for at in placements)]
 
-    @property
-    def offsets(self) -> list[list[int]]:
-        return [[offset for offset, flag in enumerate(mask) if flag == "1"] for mask in self.masks]
+    def masks_for(self, width: int) -> Sequence[str]:
+        """Lossless masks for windows of ``width`` words: the usual ones if they do, else the most selective simple one."""
+        if not self._missed(self.masks, width):
+            return [mask for mask in self.masks if len(mask) <= width]
+        simple = [(unit * width)[:span].rstrip("0") for unit in ("1", "110", "1110") for span in range(1, width + 1)]
+        return [max((mask for mask in simple if not self._missed([mask], width)), key=lambda mask: mask.count("1"))]
 
-    @property
+    @cached_property
     def lead(self) -> int:
         """How many words before a seed a window that holds it may start."""
-        return self.window - min(map(len, self.masks))
+        return max(width - len(mask) for width in range(1, self.window + 1) for mask in self.masks_for(width))
 
-    @property
-    def whole_masks(self) -> list[str]:
-        """A mask for each way to overlap: each set of substitutions in a window, and each length of a short item."""
-        places = range(self.window)
-        gaps = combinations(places, self.substitutions)
-        short = ["1" * length for length in range(self.shortest_item, self.window)]
-        return ["".join("0" if place in changed else "1" for place in places) for changed in gaps] + short
+    def whole_masks(self, widths: Sequence[int]) -> list[str]:
+        """A mask for each way to overlap: each set of substitutions in a window of each of the ``widths``."""
+        ways = [(width, changed) for width in widths for changed in self._changes(width)]
+        return ["".join("0" if place in changed else "1" for place in range(width)) for width, changed in ways]
 
 
 @dataclass(frozen=True)
@@ -107,25 +115,32 @@ class _SeedFilter:
 
 
 def _plain_words(texts: pa.Array) -> Words:
-    """The words between white space, in lower case and without anything but letters, marks and digits."""
+    """The words between white space, in lower case and without anything but letters, marks and digits.
+
+    Where a script has no spaces, each character is a word.
+    """
     words = Words.of(texts, pc.utf8_split_whitespace)
+    foreign = words.vocabulary.filter(pc.invert(pc.string_is_ascii(words.vocabulary)))
+    if pc.any(pc.match_substring_regex(foreign, _UNSPACED)).as_py():
+        words = Words.of(pc.replace_substring_regex(texts, _UNSPACED, r" \0 "), pc.utf8_split_whitespace)
     lowered = pc.utf8_lower(words.vocabulary)
     impure = pc.invert(pc.utf8_is_alnum(lowered))
     cleaned = pc.replace_substring_regex(lowered.filter(impure), r"[^\pL\pM\pN]+", "")
     return words.respelled(pc.replace_with_mask(lowered, impure, cleaned))
 
 
-def _seeds(texts: DataFrame, settings: SpacedSeeds, wanted: _SeedFilter | None = None) -> DataFrame:
+def _seeds(texts: DataFrame, settings: SpacedSeeds, widths: Sequence[int], wanted: _SeedFilter | None) -> DataFrame:
     """The seeds of a table of a key and a ``text``: the ``seed``, its ``position`` in words, the hashes of the
     words around it as ``context``, and how many of those ``before`` it and from it ``on`` lie inside the text."""
     key = texts.schema[0]
     around = np.arange(-settings.lead, settings.window)
+    masks = sorted({mask for width in widths for mask in settings.masks_for(width)})
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             words = _plain_words(chunk["text"])
             hashes, bounds = words.hashes(), words.bounds()
-            for offsets in settings.offsets:
+            for offsets in map(_offsets, masks):
                 seeds = window_hashes(hashes, offsets)
                 hits = np.arange(len(seeds)) if wanted is None else wanted.passing(seeds)
                 hits = hits[words.owners[hits] == words.owners[hits + offsets[-1]]]
@@ -153,7 +168,7 @@ def _seeds(texts: DataFrame, settings: SpacedSeeds, wanted: _SeedFilter | None =
 
 
 def _verified(hits: DataFrame, settings: SpacedSeeds) -> DataFrame:
-    """The windows around the hits that are overlaps: ``doc``, ``item_ids``, and words from ``start`` up to ``end``."""
+    """The windows around the hits that are overlaps: ``doc``, ``item_ids``, ``width``, words ``start`` to ``end``."""
     differences = [
         F.when(F.col("context")[place] != F.col("item.context")[place], 1 << place).otherwise(0).cast("long")
         for place in range(settings.lead + settings.window)
@@ -172,19 +187,25 @@ def _verified(hits: DataFrame, settings: SpacedSeeds) -> DataFrame:
     def is_overlap(shift: Column) -> Column:
         from_start = F.call_function("shiftright", F.col("differences"), shift + settings.lead)
         changed = F.bit_count(from_start.bitwiseAND(F.expr("shiftleft(1L, width) - 1")))
-        return (shift <= F.col("latest")) & (changed <= (width == settings.window).cast("int") * settings.substitutions)
+        return (shift <= F.col("latest")) & (changed * settings.window <= width * settings.substitutions)
 
     # Every window tried holds the seed's first word, so those that overlap form one stretch.
     shifts = F.filter(F.sequence("earliest", F.lit(0)), is_overlap)
     return hits.select("*", F.explode(F.array(shifts)).alias("shifts")).where(F.size("shifts") > 0).select(
         "doc",
         "item_ids",
+        width,
         (F.col("position") + F.array_min("shifts")).alias("start"),
         (F.col("position") + F.array_max("shifts") + width).alias("end"),
     )
 
 
-def _masked_windows(hits: DataFrame, keep: str, settings: SpacedSeeds) -> DataFrame:
+def _distinct(table: DataFrame, width: str) -> list[int]:
+    """The values of a column of widths, of which there are no more than a window has words."""
+    return sorted(value for [value] in table.where(F.col(width) > 0).select(width).distinct().collect())
+
+
+def _masked_windows(hits: DataFrame, keep: str, settings: SpacedSeeds, widths: Sequence[int]) -> DataFrame:
     """Per window around the ``hits`` and whole mask: the column to ``keep``, ``start``, ``width`` and a ``digest``."""
     shift, mask = F.col("shift"), F.col("mask")
     windows = hits.withColumn("shift", F.explode(F.sequence(-F.col("before"), F.lit(0)))).select(
@@ -193,7 +214,7 @@ def _masked_windows(hits: DataFrame, keep: str, settings: SpacedSeeds) -> DataFr
         F.slice("context", shift + settings.lead + 1, settings.window).alias("words"),
         F.least(F.col("on") - shift, F.lit(settings.window)).alias("room"),
     )
-    masked = windows.distinct().withColumn("mask", F.explode(F.lit(settings.whole_masks)))
+    masked = windows.distinct().withColumn("mask", F.explode(F.lit(settings.whole_masks(widths))))
     selected = F.filter("words", lambda _, place: F.substr(mask, place + 1, F.lit(1)) == "1")
     return masked.where(F.length(mask) <= F.col("room")).select(
         keep, "start", F.length(mask).alias("width"), F.xxhash64(mask, selected).alias("digest")
@@ -202,16 +223,17 @@ def _masked_windows(hits: DataFrame, keep: str, settings: SpacedSeeds) -> DataFr
 
 def _overlaps_at_stock_seeds(seeds: DataFrame, item_seeds: DataFrame, settings: SpacedSeeds) -> DataFrame:
     """What ``_verified`` gives for the hits of these seeds, without pairing a hit with each of their surroundings."""
-    owner = F.struct("item_ids", "item.width").alias("owner")
+    owner, widths = F.struct("item_ids", "item.width").alias("owner"), _distinct(item_seeds, "item.width")
     items = (
-        _masked_windows(item_seeds.select(owner, "item.*", F.lit(0).alias("position")), "owner", settings)
+        _masked_windows(item_seeds.select(owner, "item.*", F.lit(0).alias("position")), "owner", settings, widths)
         .where("width = owner.width")
         .select("digest", F.explode_outer("owner.item_ids").alias("item_id"))
         .groupBy("digest")
         .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )
-    found = lookup(_masked_windows(seeds, "doc", settings), materialize(items), ["digest"], ["doc", "start"], "inner")
-    return found.select("doc", "item_ids", "start", (F.col("start") + F.col("width")).alias("end")).distinct()
+    windows = _masked_windows(seeds, "doc", settings, widths)
+    found = lookup(windows, materialize(items), ["digest"], ["doc", "start"], "inner")
+    return found.select("doc", "item_ids", "width", "start", (F.col("start") + F.col("width")).alias("end")).distinct()
 
 
 def _overlaps(seeds: DataFrame, item_seeds: DataFrame, settings: SpacedSeeds) -> DataFrame:
@@ -238,48 +260,57 @@ def _covered(spans: Column) -> Column:
     return F.aggregate(spans, F.struct(F.lit(0).alias("total"), F.lit(0).alias("reach")), add)["total"]
 
 
-def _item_seeds(benchmark: DataFrame, settings: SpacedSeeds) -> DataFrame:
-    """Per ``seed`` and surroundings: that ``item`` side of a hit, and the ``item_ids`` that have it."""
+def _item_seeds(benchmark: DataFrame, settings: SpacedSeeds) -> tuple[DataFrame, list[int]]:
+    """Per ``seed`` and surroundings: that ``item`` side of a hit, and the ``item_ids`` that have it. And all widths."""
 
     @F.arrow_udf("int")
     def word_count(texts: pa.Array) -> pa.Array:
         return pa.array(np.diff(_plain_words(texts).bounds()), pa.int32())
 
     width = F.least(word_count("text"), F.lit(settings.window))
-    items = benchmark.select(F.struct("item_id", width.alias("width")).alias("key"), "text")
-    seeds = _seeds(materialize(items).where(F.col("key.width") >= settings.shortest_item), settings)
+    items = materialize(benchmark.select(F.struct("item_id", width.alias("width")).alias("key"), "text"))
+    widths = _distinct(items, "key.width") or [settings.window]
+    seeds = [_seeds(items.where(F.col("key.width") == own), settings, [own], None) for own in widths]
     item = F.struct("context", "before", "on", "key.width").alias("item")
-    return materialize(seeds.groupBy("seed", item).agg(F.collect_set("key.item_id").alias("item_ids")))
+    grouped = reduce(DataFrame.union, seeds).groupBy("seed", item)
+    return materialize(grouped.agg(F.collect_set("key.item_id").alias("item_ids"))), widths
 
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, settings: SpacedSeeds = SpacedSeeds()) -> DataFrame:
-    """Per overlapping ``doc``: the ``overlap_items`` of ``benchmark`` (``item_id``, ``text``) and ``overlap_words``."""
+    """Per ``doc`` that overlaps ``benchmark`` (``item_id``, ``text``), the measures of ``flag_contamination``."""
     ship_package(docs.sparkSession)
-    item_seeds = _item_seeds(benchmark, settings)
-    seeds = materialize(_seeds(docs.select(document_key(), "text"), settings, _SeedFilter.of(item_seeds)))
+    item_seeds, widths = _item_seeds(benchmark, settings)
+    seeds = materialize(_seeds(docs.select(document_key(), "text"), settings, widths, _SeedFilter.of(item_seeds)))
     overlaps = _overlaps(seeds, item_seeds, settings)
     return overlaps.select("*", F.explode_outer("item_ids").alias("item_id")).groupBy("doc").agg(
         F.sort_array(F.collect_set("item_id")).alias("overlap_items"),
         _covered(F.sort_array(F.collect_set(F.struct("start", "end")))).cast("long").alias("overlap_words"),
+        F.max("width").alias("overlap_width"),
     )
 
 
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, settings: SpacedSeeds = SpacedSeeds()) -> DataFrame:
-    """Add ``contaminated``, the number of ``overlap_words``, and the sorted ids of the ``overlap_items``.
+    """Add ``contaminated``, the number of ``overlap_words``, the sorted ids of the ``overlap_items``, and as
+    ``overlap_width`` the words in the widest window that matched. A small one may be a common phrase and no leak.
 
-    Case, punctuation and line breaks are ignored. Null and empty texts overlap nothing, on either side, and
-    an empty benchmark leaves everything clean. An item with a null id contaminates without being listed.
+    Every item that has a word is searched. Case, punctuation and line breaks are ignored, and in scripts without
+    spaces each character is a word. Null and empty texts overlap nothing, on either side, and an empty
+    benchmark leaves everything clean. An item with a null id contaminates without being listed.
     Every row is returned and judged by its own whole text, whatever its id and however often it is repeated.
-    Other columns pass through unless they have one of these three names.
+    Other columns pass through unless they have one of these four names.
     """
     return restore(
         with_findings(docs, find_overlaps(docs, benchmark, settings)),
         contaminated=F.col("overlap_words").isNotNull(),
         overlap_words=F.zeroifnull("overlap_words"),
         overlap_items=F.coalesce("overlap_items", F.array()),
+        overlap_width=F.zeroifnull("overlap_width"),
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, settings: SpacedSeeds = SpacedSeeds()) -> DataFrame:
-    """The rows, unchanged, that ``flag_contamination`` finds clean."""
-    return restore(with_findings(docs, find_overlaps(docs, benchmark, settings)).where("overlap_words is null"))
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, settings: SpacedSeeds = SpacedSeeds(), least_width: int = 1
+) -> DataFrame:
+    """The rows, unchanged, in which ``flag_contamination`` finds no window of ``least_width`` words or more."""
+    found = with_findings(docs, find_overlaps(docs, benchmark, settings))
+    return restore(found.where(F.zeroifnull("overlap_width") < max(least_width, 1)))

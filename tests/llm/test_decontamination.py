@@ -26,28 +26,29 @@ from tests.support import stored
 
 
 def plain_words(text):
-    return [word for word in (re.sub(r"[\W_]", "", word) for word in (text or "").lower().split()) if word]
+    spaced = re.sub("[一-鿿]", r" \g<0> ", (text or "").lower())
+    return [word for word in (re.sub(r"[\W_]", "", word) for word in spaced.split()) if word]
 
 
 def brute_force(rows, items):
-    items = [(item_id, found) for item_id, text in items if len(found := plain_words(text)) >= 8]
-    # Thirteen words with two substitutions hold four unchanged in a row, so only such alignments can overlap.
+    items = [(item_id, plain_words(text)) for item_id, text in items]
+    # A window with its substitutions holds three unchanged words in a row, or is shorter than that and unchanged.
     places = defaultdict(list)
     for index, (_, item) in enumerate(items):
-        for at in range(len(item) - 3):
-            places[tuple(item[at : at + 4])].append((index, at))
+        for at in range(max(len(item) - 2, 1)):
+            places[tuple(item[at : at + 3])].append((index, at))
     results = []
     for doc_id, text, *_ in rows:
-        own, covered, found = plain_words(text), set(), set()
-        matches = [places.get(tuple(own[at : at + 4]), []) for at in range(len(own))]
-        for index, shift in {(index, at - there) for at, known in enumerate(matches) for index, there in known}:
+        own, covered, found, widest = plain_words(text), set(), set(), 0
+        matches = [(at, places.get(tuple(own[at : at + size]), [])) for at in range(len(own)) for size in (1, 2, 3)]
+        for index, shift in {(index, at - there) for at, known in matches for index, there in known}:
             item_id, item = items[index]
             width = min(len(item), 13)
             for start in range(max(-shift, 0), min(len(item), len(own) - shift) - width + 1):
-                if sum(item[at] != own[at + shift] for at in range(start, start + width)) <= 2 * (width == 13):
+                if sum(item[at] != own[at + shift] for at in range(start, start + width)) <= (width > 6) + (width > 12):
                     covered.update(range(start + shift, start + shift + width))
-                    found.add(item_id)
-        results.append((doc_id, bool(covered), len(covered), sorted(found - {None})))
+                    found, widest = found | {item_id}, max(widest, width)
+        results.append((doc_id, bool(covered), len(covered), sorted(found - {None}), widest))
     return results
 
 
@@ -57,7 +58,7 @@ def benchmark(spark, items):
 
 def flagged(spark, rows, items):
     result = flag_contamination(cluttered(documents(spark, rows)), benchmark(spark, items))
-    return result.select("doc_id", "contaminated", "overlap_words", "overlap_items")
+    return result.select("doc_id", "contaminated", "overlap_words", "overlap_items", "overlap_width")
 
 
 @pytest.fixture(params=["rare seeds", "stock seeds"])
@@ -70,7 +71,7 @@ def test_any_two_substitutions_are_seen_through_and_three_are_not(spark, either_
     item = words("item", 13)
     changes = [*combinations(range(13), 2), *combinations(range(13), 3)]
     rows = [(n, f"{prose(n, n % 4)} {substituted(item, at, n)} {prose(-n, n % 3)}") for n, at in enumerate(changes)]
-    expected = [(n, True, 13, [1]) if len(places) == 2 else (n, False, 0, []) for n, places in enumerate(changes)]
+    expected = [(n, True, 13, [1], 13) if len(at) == 2 else (n, False, 0, [], 0) for n, at in enumerate(changes)]
     same_rows(flagged(spark, rows, [(1, " ".join(item))]), expected)
 
 
@@ -86,10 +87,30 @@ def test_awkward_documents_and_items(spark, either_join):
         (4, " ".join(halves[7:])),
     ]
     expected = brute_force(rows, items)
-    assert {row[0] for row in expected if row[1]} == {1, 9006, 9008, 9009, 9010, None}
+    assert {row[0] for row in expected if row[1]} == {1, 2, 9004, 9006, 9008, 9009, 9010, None}
     same_rows(flagged(spark, rows, items), expected)
 
 
+def test_items_of_every_length_are_found_with_their_share_of_substitutions(spark, either_join):
+    items, rows, leaks = [(size, prose(f"item {size}", size)) for size in range(1, 13)], [], set()
+    for size, text in items:
+        for at in (changed for count in range(3) for changed in combinations(range(size), count)):
+            leaks |= {len(rows)} if len(at) <= (size > 6) else set()
+            rows.append((len(rows), f"{prose(size, len(rows) % 9)} {substituted(text.split(), at, 0)} {prose(0, size % 2)}"))
+    expected = brute_force(rows, items)
+    assert {row[0] for row in expected if row[1]} == leaks
+    same_rows(flagged(spark, rows, items), expected)
+
+
+def test_a_script_without_spaces_is_compared_by_character_and_short_overlaps_can_be_kept(spark):
+    question = "一辆火车以每小时六十公里的速度行驶，三小时能走多远？"
+    rows = [(1, question), (2, f"练习{question.replace('六', '八')}答案"), (3, "今天的火车很快"), (4, "Yes, indeed.")]
+    items = [(1, question), (2, "yes")]
+    same_rows(flagged(spark, rows, items).select("doc_id", "overlap_width"), [(1, 13), (2, 13), (3, 0), (4, 1)])
+    kept = drop_contaminated(documents(spark, rows), benchmark(spark, items), least_width=2)
+    same_rows(kept.select("doc_id"), [(3,), (4,)])
+
+
 def test_empty_tables(spark):
     assert flagged(spark, [], [(1, prose(1, 20))]).collect() == []
     same_rows(drop_contaminated(documents(spark, [(1, prose(1, 20))]), benchmark(spark, [])).select("doc_id"), [(1,)])
