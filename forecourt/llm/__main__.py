@@ -34,6 +34,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         command.add_argument("output", help="a new folder for the result")
     arguments = parser.parse_args(argv)
     spark = start_session(f"forecourt {arguments.job}")
+    if arguments.job == "replace-personal-data" and not spark.conf.get(queries.SURROGATE_KEY_SETTING, None):
+        parser.error(f"set {queries.SURROGATE_KEY_SETTING}, so that surrogates stay the same when the corpus changes")
     JOBS[arguments.job](spark, arguments.source).write.parquet(arguments.output)
 
 

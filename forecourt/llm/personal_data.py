@@ -3,30 +3,11 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from forecourt.functions.text import filled_in
 from forecourt.llm.frames import let
 
 EMAIL, CARD, PHONE, SSN, IPV4, NAME = "email", "card", "phone", "ssn", "ipv4", "name"
 
-# Common given names by script and gender. They mark a person's name, and stand in for each other.
-GIVEN_NAMES = {
-    ("Latin", "female"): (
-        "Alice Anna Barbara Camille Carmen Catherine Claire Claudia Elena Elizabeth Emily Emma Hannah Isabel Jane "
-        "Jennifer Jessica Julia Karen Laura Linda Lisa Lucía Margaret Maria María Marie Mary Monika Nathalie Olivia "
-        "Patricia Petra Sabine Sarah Sofia Sophie Susan Ursula"
-    ).split(),
-    ("Latin", "male"): (
-        "Andreas Andrew Antonio Carlos Charles Christopher Daniel David François Hans Jacques James Javier Jean John "
-        "José Joseph Juan Jürgen Klaus Luis Manuel Matthew Michael Michel Miguel Nicolas Paul Pedro Peter Philippe "
-        "Pierre Richard Robert Stefan Steven Thomas William Wolfgang"
-    ).split(),
-    ("Cyrillic", "female"): "Анастасия Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна".split(),
-    ("Cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Павел Сергей".split(),
-    ("Greek", "female"): "Αικατερίνη Βασιλική Γεωργία Δήμητρα Ελένη Μαρία Σοφία".split(),
-    ("Greek", "male"): "Βασίλειος Γεώργιος Δημήτριος Ιωάννης Κωνσταντίνος Νικόλαος Παναγιώτης".split(),
-}
-# Forms of address that mark the next words as a name.
-TITLES = "Dr Frau Herr Madame Miss Mlle Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra".split()
-
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 # The written forms of each kind of number. At one position, the first that matches counts.
 _NUMBERS = {
@@ -34,34 +15,33 @@ _NUMBERS = {
     SSN: "[0-9]{3}-[0-9]{2}-[0-9]{4}",
     IPV4: rf"{_OCTET}(?:\.{_OCTET}){{3}}",
     PHONE: (
-        r"(?:\+?1[ .-]?)?(?:\([0-9]{3}\)[ .-]?|[0-9]{3}[.-])[0-9]{3}[ .-][0-9]{4}"
+        r"(?:\+?1[ .-]?)?(?:\([0-9]{3}\)[ .-]?[0-9]{3}[ .-]?|[0-9]{3}[ .-][0-9]{3}[ .-])[0-9]{4}"
         r"|\+1(?:[ .-]?[0-9]){10}|\+[2-9](?:[ .()-]{0,2}[0-9]){7,14}"
     ),
 }
 _NUMBER = rf"(?=[0-9+(])(?<![0-9A-Za-z])(?<![0-9]\.)(?:{'|'.join(_NUMBERS.values())})(?![0-9A-Za-z]|\.[0-9])"
 _MAILBOX = r"[\p{L}\p{N}._%+-]"
 _EMAIL = rf"(?<!{_MAILBOX}){_MAILBOX}++@[\p{{L}}\p{{N}}.-]+\.\p{{L}}{{2,}}"
-_WORD = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}\p{L}*+"
-_GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names)
-_PERSON = (
-    rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}})(?<!\p{{L}})(?:(?:(?:{'|'.join(TITLES)})\.? ){{1,3}}|(?=(?:{_GIVEN}) {_WORD}))"
-    rf"({_WORD}(?:[ -]{_WORD}){{0,2}})"
-)
+# A letter of a script that puts spaces between its words.
+_LETTER = r"[\p{L}&&[^\p{IsHan}\p{IsHiragana}\p{IsKatakana}]]"
+_ANY_NAME = "(?iu:{names})"
+_WHOLE_NAME = f"{_ANY_NAME}(?!{_LETTER})"
+_BESIDE_A_NAME = rf"(?={_ANY_NAME}\s+{_WHOLE_NAME})|(?<=(?<!{_LETTER}){_ANY_NAME}\s{{1,9}})"
+_NAME = rf"(?<!{_LETTER})(?={_WHOLE_NAME})(?:(?!\p{{Ll}})|{_BESIDE_A_NAME}){_WHOLE_NAME}"
 
 
-def mention_pattern(text: Column) -> Column:
+def mention_pattern(text: Column, names: Column) -> Column:
     """The pattern of all mentions in one text; null if it can have none.
 
-    A person is recognized by a title, or by a given name before a capitalized word. Each word of that name is
-    then a mention wherever the text has it, so a later "Schmidt" is treated like the one in "Anna Schmidt".
+    ``names`` are those that ``people.find_names`` has found in the text, with ``|`` between. Each is a mention
+    wherever the text has it, so a later "SCHMIDT" is treated like the one in "Anna Schmidt". In lower case it
+    has to stand beside another, since it may be an ordinary word too.
     """
-    people = F.array_join(F.regexp_extract_all(text, F.lit(_PERSON), 1), " ")
-    words = F.array_join(F.array_distinct(F.split(F.nullif(F.trim(people), F.lit("")), "[ -]")), "|")
     alternatives = F.concat_ws(
         "|",
         F.when(text.contains("@"), F.lit(_EMAIL)),
         F.when(text.rlike("[0-9]"), F.lit(_NUMBER)),
-        F.concat(F.lit(r"(?=\p{Lu})(?<!\p{L})(?:"), words, F.lit(r")(?!\p{L})")),
+        filled_in(_NAME, names=names),
     )
     return let(alternatives, lambda pattern: F.when(pattern != "", pattern))
 

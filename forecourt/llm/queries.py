@@ -173,7 +173,7 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document shares 13 words, up to two of them replaced, with a benchmark item."""
+    """Whether each document shares 13 words, up to two of them replaced, with a benchmark item, or all of a shorter one."""
     return flag_contamination(spread(_texts(spark, data_dir)), read_benchmark(spark, data_dir)).drop("text")
 
 
@@ -226,7 +226,7 @@ def pii_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
     corpus, which only those who hold the original texts can compute, and which changes when they change.
     """
     texts = _texts(spark, data_dir)
-    digests = [F.bit_xor(F.xxhash64(F.lit(half), "doc_id", "text")) for half in range(2)]
+    digests = [F.sum(F.xxhash64(F.lit(half), "doc_id", "text").cast("decimal(38)")) for half in range(2)]
     key = spark.conf.get(SURROGATE_KEY_SETTING, None) or str(tuple(texts.agg(*digests).first()))
     return replace_personal_data(texts, key.encode())
 

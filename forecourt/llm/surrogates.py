@@ -2,7 +2,9 @@
 
 An entity's surrogate is drawn from an HMAC of its value, so it is the same in every mention and every
 document, and says nothing about the value without the key. Surrogates are then checked over the whole
-corpus: one that another entity has drawn, or that is somebody's real value, is drawn again.
+corpus: one that another entity has drawn, or that is somebody's real value, is drawn again. Where so many
+entities share a format that draws keep failing, its free values are listed and dealt out in a keyed order.
+A format grows only for the entities that are left when that list has run out.
 """
 
 import hashlib
@@ -13,13 +15,20 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.functions.text import nested_literal
 from forecourt.llm import personal_data as personal
-from forecourt.llm.frames import document_key, let, restore, with_findings
-from forecourt.llm.personal_data import CARD, EMAIL, GIVEN_NAMES, IPV4, NAME, PHONE, SSN
+from forecourt.llm.frames import document_key, let, restore, stored_for_join, with_findings
+from forecourt.llm.people import GIVEN_NAMES, HAN_FAMILY_NAMES, common_names, find_names
+from forecourt.llm.personal_data import CARD, EMAIL, IPV4, NAME, PHONE, SSN
 from forecourt.operators.joins import lookup
+from forecourt.operators.ordering import with_running_total
 from forecourt.runtime import materialize
 
-DRAWS_PER_FORMAT = 4
+# After so many draws, a format is listed if it has at most VALUES_PER_ENTITY values for each entity that still waits.
+# That number doubles with every further draw.
+DRAWS_BEFORE_LISTING = 4
+VALUES_PER_ENTITY = 64
+_VALUES_PER_ROW = 4096
 
 
 def _span(first: str, last: str) -> str:
@@ -44,6 +53,14 @@ _ALPHABETS = {
     r"\p{IsHan}": "王李张刘陈杨黄赵吴周徐孙马朱胡郭何林",
     r"\p{L}": "bcdfghklmnprstvwz",
 }
+_OCTETS = {"1": range(10), "2": range(10, 100), "3": range(100, 256), "any": range(256)}
+# A format is a list of slots. Each names one of these pools of choices, or else is text that stays.
+_POOLS = {
+    **{f"<{alphabet[0]}>": list(alphabet) for alphabet in _ALPHABETS.values()},
+    **{f"<octet {digits}>": list(map(str, values)) for digits, values in _OCTETS.items()},
+    **{f"<{script} {gender}>": list(map(str.lower, names)) for (script, gender), names in GIVEN_NAMES.items()},
+    "<Han family>": HAN_FAMILY_NAMES,
+}
 # The start and the end of a value that its surrogate keeps: a country code, a card network, a top-level
 # domain, and the endings that give a surname its gender.
 _KEPT_START = {PHONE: "^(?:[17]|..)", CARD: "^."}
@@ -65,61 +82,97 @@ def _hmac(key: bytes, message: Column) -> Column:
     return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, message.cast("binary")), 256))), 256)
 
 
-def _draw(seed: Column, place: Column, choices: Column) -> Column:
-    return F.pmod(F.xxhash64(seed, place), choices)
+def _with_format(entities: DataFrame) -> DataFrame:
+    """Add the ``format`` of each entity's surrogate, which has one more slot for each step of its ``widening``."""
+    kind, value, widening, head, tail = map(F.col, ["kind", "value", "widening", "head", "tail"])
 
+    def pool_of(character: Column) -> Column:
+        classes = [F.when(character.rlike(pattern), f"<{alphabet[0]}>") for pattern, alphabet in _ALPHABETS.items()]
+        return F.coalesce(*classes, character)
 
-def _scrambled(value: Column, seed: Column) -> Column:
-    """Each letter and digit replaced by one of its class. Punctuation stays."""
+    # The last digit of a card number follows from the others.
+    body = value.substr(F.length(head) + 1, F.length(value) - F.length(head) - F.length(tail) - (kind == CARD).cast("int"))
+    filler = F.regexp_extract(F.concat(body, F.lit("x")), r"[\p{L}\p{N}]", 0)
+    characters = F.regexp_extract_all(F.concat(F.repeat(filler, widening), body), F.lit("."), 0)
+    like_value = F.concat(F.array(head), F.transform(characters, pool_of), F.array(tail))
+
+    # An address keeps the lengths of its octets if it can, and stays valid until all addresses are taken.
+    def octet(old: Column) -> Column:
+        digits = F.when(widening == 0, F.length(old).cast("string")).otherwise("any")
+        return F.array(F.lit("."), F.format_string("<octet %s>", digits))
+
+    octets = F.slice(F.flatten(F.transform(F.split(value, r"\."), octet)), 2, 7)
+    address = F.concat(octets, F.array_repeat(F.lit("<0>"), widening - 1))
+
+    scripts = [F.when(value.rlike(rf"^\p{{Is{script}}}"), script) for script in dict(GIVEN_NAMES.keys())]
+    names = F.concat(F.lit("<"), F.coalesce(*scripts), F.lit(" "), "gender", F.lit(">"))
+    han_name = F.concat(F.lit(["<Han family>"]), F.array_repeat(names, F.length(value) - 1 + widening))
+    slots = (
+        F.when(kind == IPV4, address)
+        .when(names.startswith("<Han"), han_name)
+        .when(names.isNotNull(), F.array_repeat(names, widening + 1))
+        .otherwise(like_value)
+    )
+    kept = {"head": _by_kind(kind, value, _KEPT_START), "tail": _by_kind(kind, value, _KEPT_END)}
+    return entities.withColumns(kept).select(*entities.columns, slots.alias("format"))
 
-    def replaced(character: Column, place: Column) -> Column:
-        classes = [F.when(character.rlike(pattern), alphabet) for pattern, alphabet in _ALPHABETS.items()]
-        return let(
-            F.coalesce(*classes, character),
-            lambda alphabet: alphabet.substr(_draw(seed, place, F.length(alphabet)).cast("int") + 1, F.lit(1)),
-        )
 
-    return F.array_join(F.transform(F.regexp_extract_all(value, F.lit("."), 0), replaced), "")
+def _choices(slot: Column) -> Column:
+    return F.coalesce(F.try_element_at(nested_literal(_POOLS, "map<string, array<string>>"), slot), F.array(slot))
 
 
-def _address(value: Column, seed: Column, widening: int) -> Column:
-    """An IPv4 address whose octets have as many digits as before; widened, any address, and then longer octets."""
+def _spelled(picks: Column) -> Column:
+    """The value of a ``format`` that takes from each slot the choice that its one of ``picks`` comes to."""
 
-    def octet(old: Column, place: Column) -> Column:
-        if widening:
-            return _draw(seed, place, F.lit(256 << max(widening - 2, 0)))
-        lowest, choices = (F.lit(sizes)[F.length(old) - 1] for sizes in ([0, 10, 100], [10, 90, 156]))
-        return lowest + _draw(seed, place, choices)
+    def chosen(slot: Column, pick: Column) -> Column:
+        return let(_choices(slot), lambda choices: choices[F.pmod(pick, F.size(choices)).cast("int")])
 
-    return F.array_join(F.transform(F.split(value, r"\."), octet).cast("array<string>"), ".")
+    def completed(text: Column) -> Column:
+        check_digit = F.pmod(-personal.luhn_sum(F.concat(text, F.lit("0"))), F.lit(10)).cast("string")
+        return F.when(F.col("kind") == CARD, F.concat(text, check_digit)).otherwise(text)
 
+    return let(F.array_join(F.zip_with("format", picks, chosen), ""), completed)
 
-def _proposals(entities: DataFrame, key: bytes, draw: int) -> DataFrame:
-    """Add a ``surrogate`` to each ``kind`` and ``value``.
 
-    A format has only so many values. After every ``DRAWS_PER_FORMAT`` draws it grows by a character.
-    """
-    kind, value, seed, widening = F.col("kind"), F.col("value"), F.col("seed"), draw // DRAWS_PER_FORMAT
-    head, tail = F.col("head"), F.col("tail")
-    parts = entities.withColumns(
-        {
-            "seed": _hmac(key, F.concat_ws("\n", kind, F.lit(str(draw)), value)),
-            "head": _by_kind(kind, value, _KEPT_START),
-            "tail": _by_kind(kind, value, _KEPT_END),
-        }
-    )
-    body = value.substr(F.length(head) + 1, F.length(value) - F.length(head) - F.length(tail))
-    filler = F.regexp_extract(F.concat(body, F.lit("x")), r"[\p{L}\p{N}]", 0)
-    drawn = F.concat(head, _scrambled(F.concat(F.repeat(filler, widening), body), seed), tail)
+def _drawn(pending: DataFrame, key: bytes, draw: int) -> DataFrame:
+    """Add a ``surrogate`` that depends on nothing but the entity, the key and the number of the ``draw``."""
+    seeded = pending.withColumn("seed", _hmac(key, F.concat_ws("\n", "kind", F.lit(str(draw)), "value")))
+    picks = let(F.col("seed"), lambda seed: F.transform("format", lambda _, place: F.xxhash64(seed, place)))
+    return seeded.withColumn("surrogate", _spelled(picks)).drop("seed")
 
-    def with_check_digit(number: Column) -> Column:
-        stem = F.left(number, F.length(number) - 1)
-        return F.concat(stem, F.pmod(-personal.luhn_sum(F.concat(stem, F.lit("0"))), F.lit(10)).cast("string"))
 
-    surrogate = F.when(kind == IPV4, _address(value, seed, widening)).otherwise(
-        let(drawn, lambda text: F.when(kind == CARD, with_check_digit(text)).otherwise(text))
-    )
-    return parts.select(kind, value, surrogate.alias("surrogate"))
+def _all_values(formats: DataFrame) -> DataFrame:
+    """Every ``surrogate`` of each ``kind`` and ``format`` that has ``size`` of them."""
+
+    def take_digit(state: Column, slot: Column) -> Column:
+        rest = F.element_at(state, -1)
+        return F.array_append(state, F.call_function("div", rest, F.size(_choices(slot)).cast("long")))
+
+    starts = formats.withColumn("start", F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(_VALUES_PER_ROW))))
+    numbers = F.explode(F.sequence("start", F.least(F.col("start") + _VALUES_PER_ROW, "size") - 1))
+    picks = F.slice(F.aggregate("format", F.array("number"), take_digit), 1, F.size("format"))
+    numbered = starts.repartition("format", "start").withColumn("number", numbers)
+    return numbered.select("kind", "format", _spelled(picks).alias("surrogate"))
+
+
+def _dealt_where_crowded(drawn: DataFrame, taken: DataFrame, key: bytes, values_per_entity: int) -> DataFrame:
+    """``drawn``, with a free value in place of each draw from a crowded format, or null if there is none left."""
+    group = ["kind", "format"]
+    size = F.aggregate("format", F.lit(1.0), lambda product, slot: product * F.size(_choices(slot)))
+    counts = drawn.groupBy(*group).count().where(size <= F.col("count") * float(values_per_entity))
+    crowded = materialize(counts.select(*group, size.cast("long").alias("size")))
+    if crowded.isEmpty():
+        return drawn
+
+    def in_keyed_order(rows: DataFrame, name: str) -> DataFrame:
+        keyed = materialize(rows.withColumn("turn", _hmac(key, F.concat_ws("\n", F.lit(name), name))))
+        return with_running_total(keyed, group, ["turn"], F.lit(1)).drop("turn", "total")
+
+    free = in_keyed_order(_all_values(crowded).join(taken, ["kind", "surrogate"], "left_anti"), "surrogate")
+    marked = lookup(drawn, crowded, group, ["value"])
+    waiting = in_keyed_order(marked.where("size is not null").drop("surrogate"), "value")
+    dealt = waiting.join(free, [*group, "before"], "left").drop("before")
+    return materialize(marked.where("size is null").unionByName(dealt).drop("size"))
 
 
 def _given_name_surrogates(key: bytes) -> dict[str, str]:
@@ -132,25 +185,30 @@ def _given_name_surrogates(key: bytes) -> dict[str, str]:
 
 
 def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
-    """Add a ``surrogate`` to each distinct ``kind`` and ``value``, different from all others of its kind.
+    """A ``surrogate`` for each distinct ``kind`` and ``value``, different from all others of its kind.
 
-    Of entities that draw the same one, the lowest value gets it. Only given names, which come from a short
-    list, can receive a value that is in ``entities`` too.
+    Of entities that draw the same one, the lowest value gets it. A name with a ``gender`` gets a common given name of
+    that gender and script, or several run together once those are used up. Only the common given names themselves can
+    receive a value that is in ``entities`` too.
     """
     successors = _given_name_surrogates(key)
-    successor = F.try_element_at(F.map_from_arrays(F.lit(list(successors)), F.lit(list(successors.values()))), "value")
-    is_given_name = (F.col("kind") == NAME) & F.col("value").isin(*successors)
-    assigned = [entities.where(is_given_name).select("kind", successor.alias("surrogate"), "value")]
-    pending, taken = entities.where(~is_given_name), entities.select("kind", F.col("value").alias("surrogate"))
+    successor = F.try_element_at(nested_literal(successors, "map<string, string>"), "value")
+    is_common = (F.col("kind") == NAME) & successor.isNotNull()
+    assigned = [entities.where(is_common).select("kind", successor.alias("surrogate"), "value")]
+    pending = entities.where(~is_common).withColumn("widening", F.lit(0))
+    taken = entities.select("kind", F.col("value").alias("surrogate"))
     for draw in count():
         if pending.isEmpty():
             return reduce(DataFrame.unionByName, assigned)
-        proposals = materialize(_proposals(pending, key, draw))
-        claims = proposals.groupBy("kind", "surrogate").agg(F.min("value").alias("value"))
-        granted = claims.where(~F.col("surrogate").isin(*successors)).join(taken, ["kind", "surrogate"], "left_anti")
-        assigned.append(materialize(granted))
         taken = taken.union(assigned[-1].drop("value"))
-        pending = materialize(pending.join(assigned[-1], ["kind", "value"], "left_anti"))
+        proposals = materialize(_drawn(_with_format(pending), key, draw))
+        if draw >= DRAWS_BEFORE_LISTING:
+            proposals = _dealt_where_crowded(proposals, taken, key, VALUES_PER_ENTITY << (draw - DRAWS_BEFORE_LISTING))
+        claims = proposals.dropna(subset="surrogate").groupBy("kind", "surrogate").agg(F.min("value").alias("value"))
+        assigned.append(materialize(claims.join(taken, ["kind", "surrogate"], "left_anti")))
+        left = proposals.join(assigned[-1], ["kind", "value"], "left_anti")
+        widening = F.col("widening") + F.isnull("surrogate").cast("int")
+        pending = materialize(left.withColumn("widening", widening).select(*pending.columns))
 
 
 def _written_like(mention: Column, kind: Column, value: Column, surrogate: Column) -> Column:
@@ -169,27 +227,39 @@ def _written_like(mention: Column, kind: Column, value: Column, surrogate: Colum
     )
     return (
         F.when(kind.isin(PHONE, CARD, SSN), F.array_join(spaced, ""))
+        .when((kind == NAME) & (mention == F.upper(mention)), F.upper(surrogate))
         .when(kind.isin(EMAIL, NAME), F.array_join(cased, ""))
         .when(kind == IPV4, surrogate)
         .otherwise(mention)
     )
 
 
-def _mentions(docs: DataFrame) -> DataFrame:
-    """Each ``mention`` with its ``doc``, its ``place`` among the document's, and its entity: ``kind`` and ``value``."""
-    text, mention = F.col("text"), F.col("mention")
-    matches = F.regexp_extract_all(text, personal.mention_pattern(text), 0)
-    found = docs.select(document_key(), F.posexplode(matches).alias("place", "mention"))
+def _mentions(docs: DataFrame, people: DataFrame | None) -> DataFrame:
+    """Each ``mention`` with its ``doc``, its ``place`` among the document's, and its entity: ``kind`` and ``value``.
+
+    A document's first mention also has the ``names`` that were searched for.
+    """
+    mention, texts = F.col("mention"), docs.select(document_key(), "text")
+    if people is None:
+        texts = texts.withColumn("names", F.lit(None).cast("string"))
+    else:
+        # In descending order, a name comes before those that it starts with.
+        names = F.array_join(F.sort_array(F.collect_set("name"), asc=False), "|").alias("names")
+        texts = texts.join(stored_for_join(people.groupBy("doc").agg(names)), "doc", "left")
+    matches = F.regexp_extract_all("text", personal.mention_pattern(F.col("text"), F.col("names")), 0)
+    found = texts.select("doc", "names", F.posexplode(matches).alias("place", "mention"))
+    found = found.withColumn("names", F.when(F.col("place") == 0, F.col("names")))
     found = found.withColumn("kind", personal.kind_of(mention))
     return found.withColumn("value", personal.entity_of(F.col("kind"), mention))
 
 
-def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
+def replace_personal_data(docs: DataFrame, key: bytes, names: DataFrame | None = None) -> DataFrame:
     """Replace names, e-mail and IPv4 addresses, and phone, card and social security numbers in ``text``,
     and add the number of mentions replaced as ``n_replaced``.
 
     A surrogate has the original's script, capitals and separators. Card numbers stay valid, and names keep
     their gender. Mentions of one entity stay alike and different entities stay different, in the whole corpus.
+    ``names`` is a table of any size that adds to ``people.common_names``; the more it holds, the more are found.
     Keep ``key`` secret. Query plans hold values derived from it, and the shared scratch folder holds the
     mentions until the application ends, so guard both like the corpus itself.
 
@@ -198,16 +268,21 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     """
     if not key:
         raise ValueError("the key must not be empty")
-    mentions = materialize(_mentions(docs))
-    entities = materialize(mentions.where("kind is not null").select("kind", "value").distinct())
+    known = common_names(docs.sparkSession)
+    people = find_names(docs, known if names is None else known.union(names.select(*known.columns)))
+    mentions = materialize(_mentions(docs, people))
+    sightings = mentions.where("kind is not null").select("kind", "value", F.lit(None).cast("string").alias("gender"))
+    if people is not None:
+        sightings = sightings.union(people.select(F.lit(NAME), F.lower("name"), "gender"))
+    entities = materialize(sightings.groupBy("kind", "value").agg(F.mode("gender", deterministic=True).alias("gender")))
     resolved = lookup(mentions, materialize(assign_surrogates(entities, key)), ["kind", "value"], ["doc", "place"])
 
     written = _written_like(*map(F.col, ["mention", "kind", "value", "surrogate"]))
     edit = F.struct("place", written.alias("written"), F.col("kind").isNotNull().alias("replaced"))
-    edits = resolved.groupBy("doc").agg(F.sort_array(F.collect_set(edit)).alias("edits"))
+    edits = resolved.groupBy("doc").agg(F.sort_array(F.collect_set(edit)).alias("edits"), F.max("names").alias("names"))
 
     text = F.col("row.text")
-    between = F.split(text, personal.mention_pattern(text))
+    between = F.split(text, personal.mention_pattern(text, F.col("names")))
     rewritten = F.array_join(F.zip_with(between, "edits.written", lambda gap, new: F.concat_ws("", gap, new)), "")
     return restore(
         with_findings(docs, edits),

@@ -6,16 +6,19 @@ All people, addresses and numbers here are made up for the test.
 import hashlib
 import hmac
 import ipaddress
+import random
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from forecourt.llm import queries, surrogates
-from forecourt.llm.personal_data import GIVEN_NAMES
+from forecourt.llm.__main__ import main
+from forecourt.llm.people import GIVEN_NAMES
 from forecourt.llm.surrogates import replace_personal_data
 from forecourt.operators import joins
-from tests.llm.corpus import awkward_rows, cluttered, documents, same_rows, sample_rows
+from forecourt.runtime import local_table
+from tests.llm.corpus import awkward_rows, cluttered, documents, same_rows, sample_rows, words
 from tests.support import plan_of
 
 KEY = b"made up for the test"
@@ -29,11 +32,19 @@ TEXTS = {
     "cyrillic": "Ольга Петрова и Иван Петров",
     "clean": "Version 4.0.1, order 4111111111111112, 1.2.3.4.5, 300.1.1.1, Anna alone, at 12:30 on 2020-01-02.",
     "after a decoy": "4111111111111112 then 192.0.2.17",
+    "signed": "Anna Schmidt wrote. Signed: ANNA\n  SCHMIDT, anna schmidt",
+    "spaced phones": "212 555 0142 / (212)5550142 / 212-555-0142",
+    "more people": "Kevin Brown and Priya Patel saw a brown dog and John F. Kennedy.",
+    "particle": "Dr. Ludwig van Beethoven",
+    "titled": "Ms. Oksana Kovalenko and Mr. Taras Kovalenko",
+    "ordinary": "John The Baptist. The door is open.",
+    "han": "昨天王伟和李娜见面，明天国王来。",
+    "arabic": "قال محمد الخطيب",
 }
 
 
-def replaced(spark, texts, key=KEY):
-    result = replace_personal_data(documents(spark, enumerate(texts)), key)
+def replaced(spark, texts, key=KEY, names=None):
+    result = replace_personal_data(documents(spark, enumerate(texts)), key, names)
     return [row.text for row in sorted(result.collect())]
 
 
@@ -50,7 +61,7 @@ def digits(text):
     return re.sub(r"\D", "", text)
 
 
-@pytest.mark.parametrize("case", ["email", "phones", "cards", "numbers"])
+@pytest.mark.parametrize("case", ["email", "phones", "spaced phones", "cards", "numbers"])
 def test_a_surrogate_has_the_format_of_its_original(new, case):
     assert shape(new[case]) == shape(TEXTS[case])
     assert not set(new[case].split(" / ")) & set(TEXTS[case].split(" / "))
@@ -61,6 +72,9 @@ def test_all_spellings_of_an_entity_get_one_surrogate(new):
     assert new["same email"].endswith(".com") and "doe" not in new["same email"]
     with_country, without, foreign = map(digits, new["phones"].split("/"))
     assert with_country == f"1{without}" and foreign.startswith("49")
+    assert set(map(digits, new["spaced phones"].split("/"))) == {without}
+    name = " ".join(new["people"].split()[:2])
+    assert new["signed"].split() == f"{name} wrote. Signed: {name.upper()}, {name.lower()}".split()
 
 
 def test_numbers_stay_valid(new):
@@ -78,8 +92,49 @@ def test_names_keep_gender_script_and_coreference(new):
     assert match[1] in GIVEN_NAMES["Cyrillic", "female"] and match[2] in GIVEN_NAMES["Cyrillic", "male"]
 
 
-def test_look_alikes_are_left_alone(new):
-    assert new["clean"] == TEXTS["clean"]
+def test_names_with_initials_particles_and_titles(new):
+    women, men = GIVEN_NAMES["Latin", "female"], GIVEN_NAMES["Latin", "male"]
+    match = re.fullmatch(r"(\w+) (\w+) and (\w+) (\w+) saw a brown dog and (\w+) F\. (\w+)\.", new["more people"])
+    assert match[1] in men and match[3] in women and match[5] in men
+    assert not set(match.groups()) & {"Brown", "Patel", "Kennedy"} and (match[1], match[3]) != ("Kevin", "Priya")
+    assert re.fullmatch(r"Dr\. (?!Ludwig)\w{6} van (?!Beethoven)\w{9}", new["particle"])
+    match = re.fullmatch(r"Ms\. (\w+) (?!Kovalenko)(\w{9}) and Mr\. (\w+) \2", new["titled"])
+    assert match[1] in women and match[3] in men
+
+
+def test_names_in_scripts_without_capitals(new):
+    match = re.fullmatch("昨天(?!王伟).(.)和(?!李娜).(.)见面，明天国王来。", new["han"])
+    assert match[1] in GIVEN_NAMES["Han", "male"] and match[2] in GIVEN_NAMES["Han", "female"]
+    said, given, family = new["arabic"].split()
+    assert said == "قال" and given in set(GIVEN_NAMES["Arabic", "male"]) - {"محمد"}
+    assert re.fullmatch("(?!الخطيب)[ء-ي]{6}", family)
+
+
+@pytest.mark.parametrize("case", ["clean", "ordinary"])
+def test_look_alikes_are_left_alone(new, case):
+    assert new[case] == TEXTS[case]
+
+
+def test_precision_recall_and_consistency_on_labelled_text(spark):
+    chance, plain = random.Random(1), words("plain", 60)
+    given, family = ([f"{word}{end}".title() for word in words(end, 100, "de")] for end in "ox")
+    given, family = ([name for name in names if "ß" not in name.lower() and "ss" not in name.lower()] for names in (given, family))
+    # Every tenth given name is missing from the table, and is found only after a title.
+    table = local_table(spark, [(name, "female") for at, name in enumerate(given) if at % 10], "name string, role string")
+    labelled = []
+    for _ in range(300):
+        first, last, filler = chance.choice(given), chance.choice(family), chance.choices(plain, k=14)
+        person = chance.choice([[first, last], ["Ms.", first, last], [first, "de", last], [first, last, filler[0].title()]])
+        tokens = [*filler[1:6], *person, *filler[6:12], chance.choice([last, last.upper()]), "-", *map(str.title, filler[12:])]
+        labelled.append([(token, token.title() in (first, last)) for token in tokens])
+    texts = replaced(spark, [" ".join(token for token, _ in tokens) for tokens in labelled], names=table)
+
+    pairs = [(*old, new) for tokens, text in zip(labelled, texts) for old, new in zip(tokens, text.split(), strict=True)]
+    changed = [(old.lower(), is_name, new.lower()) for old, is_name, new in pairs if old != new]
+    hits = sum(is_name for _, is_name, _ in changed)
+    print(f"precision {hits / len(changed):.3f}, recall {hits / sum(is_name for _, is_name, _ in pairs):.3f}")
+    assert hits == len(changed) and hits >= 0.9 * sum(is_name for _, is_name, _ in pairs)
+    assert len(set(changed)) == len({old for old, _, _ in changed}) == len({new for _, _, new in changed})
 
 
 def test_the_key_alone_decides(spark, new):
@@ -89,13 +144,24 @@ def test_the_key_alone_decides(spark, new):
     assert spark.range(1).select(surrogates._hmac(KEY, F.lit("é"))).first()[0] == expected
 
 
-def test_entities_stay_distinct_when_their_format_is_full(spark, monkeypatch):
-    monkeypatch.setattr(surrogates, "DRAWS_PER_FORMAT", 1)
+def test_a_format_grows_only_for_the_entities_that_it_has_no_free_value_for(spark, monkeypatch):
+    monkeypatch.setattr(surrogates, "DRAWS_BEFORE_LISTING", 1)
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
-    values = [f"{user}@{host}.example" for user in range(10) for host in range(9)] + ["_@-.example"]
+    half_full = [f"{user}@{host}.test" for user in range(10) for host in range(5)]
+    values = half_full + [f"{user}@{host}.example" for user in range(10) for host in range(9)] + ["_@-.example"]
+    values += [f"{a}.{b}.{c}.{d}" for a in range(5) for b in range(10) for c in range(10) for d in range(10)] + ["9.9.9.9"]
     found = replaced(spark, values * 2)
     assert found[: len(values)] == found[len(values) :]
     assert len(set(found)) == len(values) and not set(found) & set(values)
+    grown = [shape(old) for old, new in zip(values, found) if shape(old) != shape(new)]
+    assert sorted(grown) == ["9.9.9.9"] * 2 + ["9@9.aaaaaaa"] * 80 + ["_@-.aaaaaaa"]
+    assert all(ipaddress.ip_address(value) for value in found if "@" not in value)
+
+
+def test_the_command_line_needs_a_secret(spark, sample_dir, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        main(["replace-personal-data", sample_dir, f"{tmp_path}/output"])
+    assert queries.SURROGATE_KEY_SETTING in capsys.readouterr().err
 
 
 def test_awkward_rows_and_clashing_columns(spark, new):
