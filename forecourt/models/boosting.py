@@ -10,8 +10,8 @@ in the same way for a table of any size:
    to two tasks at least, which cache them as *blocks* of bounded size.
 3. In a pass, tasks sum gradient histograms over their blocks. The size of the sums depends on the
    models alone. One pass finishes a tree of every unfinished target, whatever its settings.
-4. The folds are dealt into a few *lanes* that make their passes independently, so that executors
-   measure for one lane while the driver chooses the splits of another.
+4. The folds are dealt into a few *lanes* that make their passes independently, so that some
+   measure while others wait for their splits.
 5. Every few trees the running scores are checkpointed, and the lanes meet. A model stops when the mean
    loss of its folds has not improved for a while, and is cut at the best number of trees.
 
@@ -21,6 +21,7 @@ Sums are exact, so the trees do not depend on how the work is divided or on what
 import math
 import pickle
 from collections.abc import Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -31,13 +32,13 @@ from pyspark.sql import functions as F
 
 from forecourt.features import Predictors
 from forecourt.models.boosted_model import BoostedModel, Models
-from forecourt.models.passes import CodedRows, Fit, Lane
+from forecourt.models.passes import CodedRows, Fit, Lane, start_workers
 from forecourt.models.trees import Boosting, Grower
 from forecourt.models.vocabulary import Vocabulary, learn_vocabulary
 from forecourt.runtime import enable_checkpoints, materialize, run_together, ship_package
 
 MIN_TASKS = 2
-MAX_LANES = 3
+MAX_LANES = 6
 # Work is counted in scores. The rest of a row costs as much as _ROW_WORK of them, and TASK_WORK is worth a task.
 _ROW_WORK = 150
 TASK_WORK = 1_600_000
@@ -75,10 +76,10 @@ def _coded(patterns: DataFrame, vocabulary: Vocabulary, tasks: int) -> RDD:
 
 
 def _lanes(patterns: DataFrame, rows: int, vocabulary: Vocabulary, fits: Sequence[Fit]) -> list[Lane]:
-    """Deal the fits into lanes, of which any two can fill the cluster."""
+    """Deal the fits into lanes, with half as many tasks again as there are cores, since not all measure at once."""
     worthwhile = math.ceil(rows * sum(fit.grower.classes + _ROW_WORK for fit in fits) / TASK_WORK)
     lanes = min(math.ceil(worthwhile / MIN_TASKS), MAX_LANES)
-    tasks = min(math.ceil(worthwhile / lanes), patterns.sparkSession.sparkContext.defaultParallelism // 2)
+    tasks = math.ceil(min(worthwhile, 1.5 * patterns.sparkSession.sparkContext.defaultParallelism) / lanes)
     coded = _coded(patterns, vocabulary, max(tasks, MIN_TASKS))
     return [Lane(coded, fits[lane::lanes]) for lane in range(lanes)]
 
@@ -149,4 +150,8 @@ def train_boosted(cases: DataFrame, predictors: Predictors, settings: Boosting =
     These have a ``row_id`` and otherwise only categories, as text or integers, and no null target.
     A target with fewer than two classes gets a model without trees.
     """
-    return train_on_patterns(count_patterns(cases, settings), predictors, settings)
+    spark = cases.sparkSession
+    ship_package(spark)
+    jobs = partial(count_patterns, cases, settings), partial(start_workers, spark.sparkContext)
+    patterns, _ = run_together(spark, *jobs)
+    return train_on_patterns(patterns, predictors, settings)

@@ -1,8 +1,8 @@
 """The Spark side of boosting: passes over cached blocks, each of which finishes a tree of every unfinished fit.
 
 A model takes hundreds of short passes over blocks that Catalyst cannot look into, and planning a query for
-each would cost more than the pass itself. Like MLlib's trainers, this one therefore iterates on a cached RDD
-and adds up with ``treeReduce``. Workers import only this module and NumPy for it.
+each would cost more than the pass itself. Like MLlib's trainers, this one therefore iterates on a cached RDD,
+and lets the executors that add up a fit's sums choose its splits too. Only trees and losses come back.
 """
 
 import gc
@@ -13,15 +13,17 @@ from functools import cache, partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark import RDD, StorageLevel
+from pyspark import RDD, SparkContext, StorageLevel, TaskContext
 
 from forecourt.models.trees import Block, Grower, Sums, Tree
+from forecourt.sources import files
 
 # A block has about BLOCK_ROWS rows at most, and fewer where its scores, one per class, would exceed BLOCK_SCORES.
 BLOCK_ROWS = 1 << 13
-BLOCK_SCORES = 1 << 20
-# About as many tasks' sums are added up in one place, be it a shuffle's reducer or the driver.
-FAN_IN = 8
+BLOCK_SCORES = 1 << 22
+# A reducer adds up the sums of FAN_IN tasks at most. Up to MAX_COLLECTED_SUMS are not worth a shuffle.
+FAN_IN = 32
+MAX_COLLECTED_SUMS = 6
 # The number of trees after which the checkpointed scores are brought up to date.
 CHECKPOINT_INTERVAL = 16
 
@@ -59,11 +61,10 @@ class Fit:
     def unfinished(self) -> bool:
         return len(self.losses) < self.goal
 
-    def advance(self, sums: Sums) -> None:
-        """Take in what a pass has summed over all rows."""
+    def advance(self, loss: np.ndarray, grown: Sequence[Tree]) -> None:
+        """Take in what a pass has found: the loss of the finished trees, and what the others have ``grown`` into."""
         if self.growing[0].number:
-            self.losses.append(sums.loss)
-        grown = self.grower.grow(self.growing, sums)
+            self.losses.append(loss)
         self.growing = [*(tree for tree in grown if tree.leaves is None), self.grower.seedling(grown[-1].number + 1)]
         finished = [tree for tree in grown if tree.leaves is not None]
         self.recent = self.recent + finished
@@ -89,8 +90,12 @@ def _count_recent_trees(progress: _Progress, blocks: Iterable[tuple[int, Block]]
             yield number, grower.with_trees(block, recent) if recent else block
 
 
-def _add(totals: dict[int, Sums], more: Mapping[int, Sums]) -> dict[int, Sums]:
-    return totals | {number: totals[number].plus(sums) if number in totals else sums for number, sums in more.items()}
+def _totals(parts: Iterable[tuple[int, Sums]]) -> Iterable[tuple[int, Sums]]:
+    _prepare_worker()
+    totals = {}
+    for number, sums in parts:
+        totals[number] = totals[number].plus(sums) if number in totals else sums
+    return totals.items()
 
 
 @cache
@@ -100,24 +105,52 @@ def _prepare_worker() -> None:
     The imported modules are kept out of the garbage collection after each task. And once the C allocator has
     seen a large array go, it reuses the memory of smaller ones instead of asking the system for it every time.
     """
-    gc.freeze()
-    np.empty(30 << 20, np.uint8)
+    if TaskContext.get():
+        gc.freeze()
+        np.empty(30 << 20, np.uint8)
 
 
-def _measure(progress: _Progress, blocks: Iterable[tuple[int, Block]]) -> Iterator[dict[int, Sums]]:
-    _prepare_worker()
-    totals = {}
-    for number, block in blocks:
-        if number in progress:
-            grower, recent, growing = progress[number]
-            totals = _add(totals, {number: grower.measure(block, recent, growing)})
-    yield totals
+def start_workers(context: SparkContext) -> None:
+    """Passes have Python workers of their own. This starts them, which is best done while other work goes on."""
+    context.parallelize(range(context.defaultParallelism)).foreach(lambda _: _prepare_worker())
+
+
+def _measure(progress: _Progress, blocks: Iterable[tuple[int, Block]]) -> Iterable[tuple[int, Sums]]:
+    def measured() -> Iterator[tuple[int, Sums]]:
+        for number, block in blocks:
+            if number in progress:
+                grower, recent, growing = progress[number]
+                yield number, grower.measure(block, recent, growing)
+
+    return _totals(measured())
+
+
+def _bundled(bundles: int, task: int, sums: Iterable[tuple[int, Sums]]) -> Iterator[tuple[int, tuple[int, Sums]]]:
+    return ((task % bundles, of_fit) for of_fit in sums)
+
+
+def _grow(progress: _Progress, parts: Iterable[tuple[int, Sums]]) -> Iterator[tuple[int, np.ndarray, list[Tree]]]:
+    for number, sums in _totals(parts):
+        grower, _, growing = progress[number]
+        yield number, sums.loss, grower.grow(growing, sums)
 
 
-def _one_pass(blocks: RDD, tasks: int, progress: _Progress) -> dict[int, Sums]:
-    """Each fit's sums over all rows. A task adds up its blocks, so more data sends no more; only more tasks do."""
+def _one_pass(blocks: RDD, tasks: int, progress: _Progress) -> list[tuple[int, np.ndarray, list[Tree]]]:
+    """Each fit's loss and grown trees. A task adds up its blocks, so more data sends no more; only more tasks do."""
     sums = blocks.mapPartitions(partial(_measure, progress))
-    return sums.reduce(_add) if tasks <= FAN_IN else sums.treeReduce(_add, math.ceil(math.log(tasks, FAN_IN)))
+    grow = partial(_grow, {number: (grower, (), growing) for number, (grower, _, growing) in progress.items()})
+    if tasks * len(progress) <= MAX_COLLECTED_SUMS:
+        return list(grow(sums.collect()))
+    bundles = tasks
+    while bundles > FAN_IN:
+        bundles = math.ceil(bundles / FAN_IN)
+        bundled = sums.mapPartitionsWithIndex(partial(_bundled, bundles)).partitionBy(bundles, int)
+        sums = bundled.values().mapPartitions(_totals)
+    grown = sums.partitionBy(min(len(progress), tasks), list(progress).index).mapPartitions(grow)
+    try:
+        return grown.collect()
+    finally:
+        grown.cleanShuffleDependencies()
 
 
 class Lane:
@@ -149,11 +182,11 @@ class Lane:
             for fit in self._fits:
                 fit.recent = []
         while progress := self._progress(CHECKPOINT_INTERVAL):
-            for number, sums in _one_pass(self._cached[-1], self._tasks, progress).items():
-                self._fits[number].advance(sums)
+            for number, loss, grown in _one_pass(self._cached[-1], self._tasks, progress):
+                self._fits[number].advance(loss, grown)
             self.release(keep=1)
 
     def release(self, keep: int = 0) -> None:
-        """Free all but the newest ``keep`` versions of the blocks. Spark's cleaner may then drop their checkpoints."""
+        """Drop the caches and the checkpoints of all but the newest ``keep`` versions of the blocks."""
         while len(self._cached) > keep:
-            self._cached.pop(0).unpersist()
+            files.remove_checkpoint(self._cached.pop(0).unpersist())

@@ -5,6 +5,7 @@ import re
 import time
 from collections.abc import Callable
 
+from pyspark import RDD, SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 ORIGIN_MARK = "_MADE_FROM_"
@@ -16,7 +17,7 @@ def origin_mark(origin: tuple) -> str:
     return f"{ORIGIN_MARK}{hashlib.sha256(repr(origin).encode()).hexdigest()}"
 
 
-def _locate(spark: SparkSession, path: str):
+def _locate(spark: SparkSession | SparkContext, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
@@ -83,3 +84,10 @@ def make_transient_folder(spark: SparkSession, folder: str) -> str:
     system.mkdirs(location)
     system.deleteOnExit(location)
     return system.makeQualified(location).toString()
+
+
+def remove_checkpoint(rdd: RDD) -> None:
+    """Remove the files that were written when this application checkpointed ``rdd``, which cannot be used again."""
+    if folder := rdd.getCheckpointFile():
+        system, location = _locate(rdd.context, folder)
+        system.delete(location, True)

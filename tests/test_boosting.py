@@ -3,6 +3,8 @@
 import math
 import random
 import tracemalloc
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -80,7 +82,11 @@ def test_the_first_tree_has_the_newton_step_in_its_leaves(spark):
 def before_each_pass(monkeypatch, hook):
     """Let ``hook`` see the blocks and the fits of each pass, and perhaps return other blocks."""
     one_pass = passes._one_pass
-    monkeypatch.setattr(passes, "_one_pass", lambda blocks, tasks, fits: one_pass(hook(blocks, fits) or blocks, tasks, fits))
+
+    def hooked(blocks, tasks, fits):
+        return one_pass(hook(blocks, fits) or blocks, tasks, fits)
+
+    monkeypatch.setattr(passes, "_one_pass", hooked)
 
 
 def test_many_blocks_lost_caches_and_failed_tasks_give_the_same_trees(spark, cases, models, scattered, monkeypatch):
@@ -98,6 +104,7 @@ def test_many_blocks_lost_caches_and_failed_tasks_give_the_same_trees(spark, cas
     monkeypatch.setattr(passes, "FAN_IN", 2)
     monkeypatch.setattr(boosting, "MIN_TASKS", 5)
     monkeypatch.setattr(boosting, "TASK_WORK", 1)
+    monkeypatch.setattr(boosting, "MAX_LANES", 2)
     before_each_pass(monkeypatch, after_losses)
     divided = train_boosted(cases.repartition(5), TASKS, Boosting(max_rounds=24))
 
@@ -121,13 +128,23 @@ def test_one_pass_serves_every_unfinished_model_and_changes_none(cases, models,
     served = []
     monkeypatch.setattr(boosting, "MAX_LANES", 1)
     before_each_pass(monkeypatch, lambda _, fits: served.append(len(fits)))
-    recipes = [Recipe("shape", TASKS["shape"], Boosting(max_rounds=20)), Recipe("age", TASKS["age"], Boosting(max_rounds=4))]
+    recipes = [Recipe(target, TASKS[target], Boosting(max_rounds=rounds)) for target, rounds in zip(TASKS, (20, 4))]
     shape, age = train_recipes(count_patterns(cases), recipes)
 
     assert served == [12] * (4 + 6) + [6] * 16
     assert (shape.losses, age.losses) == (models["shape"].losses[:20], models["age"].losses[:4])
 
 
+def test_few_sums_need_no_shuffle_and_superseded_checkpoints_go(spark, cases, models, monkeypatch):
+    folder, held = Path(urlparse(spark.sparkContext.getCheckpointDir()).path), []
+    monkeypatch.setattr(passes, "CHECKPOINT_INTERVAL", 2)
+    monkeypatch.setattr(passes, "MAX_COLLECTED_SUMS", 100)
+    before_each_pass(monkeypatch, lambda *_: held.append(len(list(folder.glob("rdd-*")))))
+    model = train_boosted(cases, {"age": TASKS["age"]}, Boosting(max_rounds=8))["age"]
+    assert model.losses == models["age"].losses[:8]
+    assert max(held) == 1 and not list(folder.glob("rdd-*"))
+
+
 def test_a_pass_holds_no_score_for_every_row_and_class():
     chance, rows, classes = np.random.default_rng(2), 4000, 2000
     grower = Grower(Boosting(depth=2), classes, (50, 9), (False, True))
@@ -136,7 +153,8 @@ def test_a_pass_holds_no_score_for_every_row_and_class():
     fit = passes.Fit("target", ("a", "b"), grower, 0)
     tracemalloc.start()
     for _ in range(6):
-        fit.advance(grower.measure(block, fit.recent, fit.growing))
+        sums = grower.measure(block, fit.recent, fit.growing)
+        fit.advance(sums.loss, grower.grow(fit.growing, sums))
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert len(fit.recent) == 4 and peak < 0.2 * rows * classes * 4
@@ -147,7 +165,8 @@ def test_trees_of_any_depths_are_routed_together_like_one_by_one():
     bins, forest = chance.integers([[40], [3], [17]], size=(3, 200)), []
     for depth in (0, 1, 5, 3, 7, 6):
         tested = chance.integers(-1, 3, (1 << depth) - 1)
-        forest.append(Tree(0, tested, np.packbits(chance.integers(2, size=(len(tested), 40)) * (tested >= 0)[:, None], 1)))
+        rights = chance.integers(2, size=(len(tested), 40)) * (tested >= 0)[:, None]
+        forest.append(Tree(0, tested, np.packbits(rights, axis=1)))
 
     def walk(tree, row):
         node = 0
