@@ -1,6 +1,6 @@
 """Walk chains of next links, however long they are."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from forecourt.operators.joins import lookup, salted_join
@@ -16,7 +16,7 @@ def walk_sites(pages: DataFrame) -> DataFrame:
     There is one row per ``url``, with the ``seed_url`` at which its site's chain starts and a
     ``next_url`` on the same site. A chain ends where that is null or no page, or was visited before.
     """
-    place = F.row_number().over(Window.partitionBy("seed_url").orderBy("url"))
+    place, found = F.row_number().over(Window.partitionBy("seed_url").orderBy("url")), Observation()
     # One page beyond the limit is enough to tell that a site is large, so no group is unbounded.
     sites = materialize(
         pages.where(F.col("seed_url").isNotNull())
@@ -24,11 +24,12 @@ def walk_sites(pages: DataFrame) -> DataFrame:
         .where(F.col("place") <= SMALL_SITE_PAGES + 1)
         .groupBy("seed_url")
         .agg(F.collect_list("page").alias("pages"), (F.count("*") > SMALL_SITE_PAGES).alias("is_large"))
+        .observe(found, F.count_if("is_large").alias("large_sites"))
     )
     chains = _walk_in_rows(sites.where(~F.col("is_large")))
-    large_sites = sites.where("is_large").select("seed_url")
-    if large_sites.isEmpty():
+    if not found.get["large_sites"]:
         return chains
+    large_sites = sites.where("is_large").select("seed_url")
     large = materialize(lookup(pages, large_sites, ["seed_url"], ["url"], "inner"))
     return chains.unionByName(_walk_by_doubling(large))
 

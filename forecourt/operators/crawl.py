@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.text import captured, filled_in
 from forecourt.operators import page_records
 from forecourt.operators.chains import walk_sites
-from forecourt.operators.joins import HotKeys, lookup, salted_join
+from forecourt.operators.joins import HotKeys, salted_join
 from forecourt.operators.ordering import with_running_total
 from forecourt.operators.page_records import DETAILS, FETCH_ORDER, accepted, current_pages, html_tables, listing_cards
 from forecourt.runtime import materialize, run_together, spread
@@ -69,22 +69,27 @@ def site_chains(results: DataFrame, sites: Sites = Sites()) -> DataFrame:
     return materialize(walk_sites(current_pages(counted.drop("cards")).withColumns(urls)))
 
 
-def _visits(seeds: DataFrame, chains: DataFrame, hot_sites: HotKeys | None = None) -> DataFrame:
-    """Each seed with the pages of its site.
+def _visits(seeds: DataFrame, results: DataFrame, sites: Sites) -> tuple[DataFrame, HotKeys]:
+    """Each seed with the pages of its site, and the sites that many seeds share. ``seeds`` is read once.
 
     A site may have very many pages or very many seeds. Its chain is therefore cut into stretches,
     which spreads the pages, and the seeds of a stretch are salted.
     """
+
+    def stored_seeds() -> tuple[DataFrame, HotKeys]:
+        stored = materialize(seeds)
+        return stored, HotKeys.of(stored, ["seed_url"]).computed()
+
+    (starts, hot_sites), chains = run_together(seeds.sparkSession, stored_seeds, lambda: site_chains(results, sites))
     pages = chains.withColumn("stretch", F.floor(F.col("page_no") / STRETCH_PAGES))
-    lengths = pages.groupBy("seed_url").agg(F.max("stretch").alias("stretch"))
-    started = lookup(seeds, lengths, ["seed_url"], _SEED, "inner")
-    stretches = started.withColumn("stretch", F.explode(F.sequence(F.lit(0), "stretch")))
-    return salted_join(stretches, pages, ["seed_url", "stretch"], _SEED, "inner", hot_sites)
+    stretches = pages.where((F.col("page_no") == 1) | (F.col("page_no") % STRETCH_PAGES == 0))
+    started = salted_join(starts, stretches.select("seed_url", "stretch"), ["seed_url"], _SEED, "inner", hot_sites)
+    return salted_join(started, pages, ["seed_url", "stretch"], _SEED, "inner", hot_sites), hot_sites
 
 
 def follow_page_links(seeds: DataFrame, results: DataFrame, sites: Sites = Sites()) -> DataFrame:
     """One row per seed and result page on its chain. Seeds that share a URL each get the whole chain."""
-    return _visits(seeds, site_chains(results, sites)).select(*_SEED, "page_no", "city", "state", "page_id", "url")
+    return _visits(seeds, results, sites)[0].select(*_SEED, "page_no", "city", "state", "page_id", "url")
 
 
 def as_details(ad_pages: DataFrame) -> DataFrame:
@@ -110,31 +115,8 @@ def join_ad_details(cards: DataFrame, details: DataFrame, identity: Sequence[str
     return salted_join(cards, details, ["ad_url"], identity)
 
 
-def crawled_cards(seeds: DataFrame, results: DataFrame, sites: Sites = Sites()) -> DataFrame:
-    """Each usable card of each page that a seed visits, with its city and a ``row_id`` in crawl order from 0.
-
-    Only the pages are sorted. A card's number is the count of cards on earlier pages plus its own place.
-    ``seeds`` is read once.
-    """
-
-    def stored_seeds() -> tuple[DataFrame, HotKeys]:
-        stored = materialize(seeds)
-        return stored, HotKeys.of(stored, ["seed_url"]).computed()
-
-    (starts, hot_sites), chains = run_together(seeds.sparkSession, stored_seeds, lambda: site_chains(results, sites))
-    page = ["seed_url", "page_id"]
-    visits = _visits(starts, chains, hot_sites).select(*_SEED, "page_no", "city", "state", *page, "accepted_cards")
-    numbered = with_running_total(visits, [], [*_SEED, "page_no"], F.col("accepted_cards"))
-    pages = results.select(_site(sites).alias("seed_url"), "page_id", "cards")
-    return (
-        salted_join(numbered, pages, page, _SEED, "inner", hot_sites)
-        .select("city", "state", "before", F.posexplode(accepted("cards")).alias("place", "card"))
-        .select((F.col("before") + F.col("place")).alias("row_id"), "city", "state", "card.*")
-    )
-
-
 def _linked_fetches(cards: DataFrame, fetches: DataFrame) -> tuple[DataFrame, dict[str, int]]:
-    """Per ``ad_url`` of the cards, their number and the current fetch; and the counts of ``wanted`` and ``all`` fetches."""
+    """Per ``ad_url``, its number of cards and its current fetch; and the counts of ``wanted`` and ``all`` fetches."""
     counts, is_linked = Observation(), F.col("cards") > 0
     links = (
         fetches.select(F.col("url").alias("ad_url"), F.struct(*FETCH_ORDER, "copy").alias("fetch"))
@@ -146,8 +128,8 @@ def _linked_fetches(cards: DataFrame, fetches: DataFrame) -> tuple[DataFrame, di
     return materialize(links.where(is_linked).select("ad_url", "cards", "fetch.page_id", "fetch.copy")), counts.get
 
 
-def assemble_ads(cards: DataFrame, stored_ad_pages: DataFrame) -> DataFrame:
-    """The raw ads: materialized ``crawled_cards`` with the details on their ads' current pages.
+def _linked_details(cards: DataFrame, stored_ad_pages: DataFrame) -> tuple[DataFrame, HotKeys]:
+    """The ``current_details`` of the ads that ``cards`` link to, and the ads that very many of them do.
 
     ``stored_ad_pages`` is the unparsed table, with a column ``copy`` that tells equal rows apart. The fetches that are
     current and linked are chosen on narrow columns, so older, unlinked and repeated ones need not be parsed.
@@ -161,8 +143,36 @@ def assemble_ads(cards: DataFrame, stored_ad_pages: DataFrame) -> DataFrame:
         pages = page_records.parse_ad_pages(fetches.join(wanted, identity, "left_semi"))
     else:
         pages = page_records.parse_ad_pages(fetches).join(wanted, identity, "left_semi")
-    promoted = HotKeys.of(links, ["ad_url"], "cards")
-    return salted_join(cards, as_details(pages), ["ad_url"], ["row_id"], hot=promoted).select(*EXTRACTED_ADS)
+    return as_details(pages), HotKeys.of(links, ["ad_url"], "cards")
+
+
+def assemble_ads(seeds: DataFrame, results: DataFrame, stored_ad_pages: DataFrame, sites: Sites = Sites()) -> DataFrame:
+    """The raw ads: each usable card of each visited page with its details, numbered in crawl order from 0.
+
+    Only the pages are sorted. An ad's number is the count of cards on earlier pages plus its own place.
+    ``stored_ad_pages`` is what ``tables.read_copies`` gives, and only the pages that are needed get parsed.
+    """
+    (visits, hot_sites), page = _visits(seeds, results, sites), ["seed_url", "page_id"]
+    visits = visits.select(*_SEED, "page_no", "city", "state", *page, "accepted_cards")
+
+    def with_cards(visited: DataFrame, cards: Column) -> DataFrame:
+        pages = results.select(_site(sites).alias("seed_url"), "page_id", cards.alias("cards"))
+        return salted_join(visited, pages, page, _SEED, "inner", hot_sites)
+
+    def links() -> DataFrame:
+        return with_cards(visits, accepted("cards")["ad_url"]).select(F.explode("cards").alias("ad_url"))
+
+    def numbered_cards() -> DataFrame:
+        numbered = with_running_total(visits, [], [*_SEED, "page_no"], F.col("accepted_cards"))
+        return (
+            with_cards(numbered, accepted("cards"))
+            .select("city", "state", "before", F.posexplode("cards").alias("place", "card"))
+            .select((F.col("before") + F.col("place")).alias("row_id"), "city", "state", "card.*")
+        )
+
+    spark = seeds.sparkSession
+    cards, (details, promoted) = run_together(spark, numbered_cards, lambda: _linked_details(links(), stored_ad_pages))
+    return salted_join(cards, details, ["ad_url"], ["row_id"], hot=promoted).select(*EXTRACTED_ADS)
 
 
 def crawl_coverage(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.operators import page_records
-from forecourt.operators.crawl import assemble_ads, city_urls, crawled_cards
+from forecourt.operators.crawl import assemble_ads, city_urls
 from forecourt.operators.frontier import needed_by_seeds, unusable_urls
 from forecourt.operators.fuel_economy import assemble_fuel_economy, make_model_catalog, numbered_makes, with_search_urls
 from forecourt.plans.outputs import FUEL_ECONOMY_CSV, RAW_ADS_CSV, publish_table, write_quarantine
@@ -54,12 +54,12 @@ def extract_listings(spark: SparkSession, source: str, output: str, sites: Sites
         lambda: materialize(parsed_pages(spark, source, "directory_pages", sites)),
         lambda: materialize(parsed_pages(spark, source, "result_pages")),
     )
-    cards, _ = run_together(
+    ad_pages = read_copies(spark, source, "ad_pages")
+    ads, _ = run_together(
         spark,
-        lambda: materialize(crawled_cards(city_urls(directories, sites), results, sites)),
+        lambda: assemble_ads(city_urls(directories, sites), results, ad_pages, sites),
         lambda: write_quarantine(_rejects(directory_pages=directories, result_pages=results), output, RAW_ADS_CSV),
     )
-    ads = assemble_ads(cards, read_copies(spark, source, "ad_pages"))
     return publish_export(ads, AD_EXPORT, f"{output}/{RAW_ADS_CSV}")
 
 

@@ -42,8 +42,8 @@ def city_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def follow_page_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result pages that each seed city's next links lead through."""
-    seeds = materialize(city_urls(spark, data_dir))
-    return crawl.follow_page_links(seeds, materialize(parsed_pages(spark, data_dir, "result_pages")))
+    results = materialize(parsed_pages(spark, data_dir, "result_pages"))
+    return crawl.follow_page_links(city_urls(spark, data_dir), results)
 
 
 def listing_cards(spark: SparkSession, data_dir: str) -> DataFrame:

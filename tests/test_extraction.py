@@ -91,7 +91,7 @@ def test_only_the_current_fetches_of_linked_ads_are_parsed(spark, tiny_dir, tmp_
 def test_the_history_of_an_ad_with_most_fetches_crosses_partitions(spark, tmp_path, scattered):
     # The markup is made up for the test.
     body, gone = "<section id=postingbody>{}</section>".format, "<div class='notice removed'></div>"
-    contents = [None, "", gone, body(""), body("a"), f"<p>{body('a')}", body("a") + "<span>fuel:</span>", f"<!--{gone}-->"]
+    contents = [None, "", gone, f"<!--{gone}-->", body(""), body("a"), f"<p>{body('a')}", f"{body('a')}<span>fuel:"]
     pick = random.Random(2)
     pages = [
         {"page_id": page_id, "url": pick.choice(["hot", "hot", "Hot", str(page_id % 40)])}
