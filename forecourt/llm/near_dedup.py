@@ -94,7 +94,7 @@ def _compare(cells: DataFrame, texts: DataFrame, settings: ChosenPath) -> DataFr
             for start, stop in equal_runs(table["cell"].to_numpy()):
                 shared = intersection_sizes(sets[start:stop])
                 union = shared.diagonal()[:, None] + shared.diagonal() - shared
-                links = shared * threshold.denominator >= union * threshold.numerator
+                links = (shared > 0) & (shared * threshold.denominator >= union * threshold.numerator)
                 linked[start:stop], degrees[start:stop] = ids[start + first_connected(links)], links.sum(axis=1) - 1
             yield pa.record_batch({"set_id": ids, "linked": linked, "degree": degrees}).filter(degrees > 0)
 

@@ -62,6 +62,12 @@ def test_awkward_rows_chains_and_pairs_on_both_sides_of_the_threshold(spark):
     same_rows(near_duplicate_components(cluttered(documents(spark, rows))), expected)
 
 
+def test_empty_rows_do_not_link_the_documents_whose_ids_they_share(spark):
+    text = words("close", 104)
+    rows = [(1, " ".join(text)), (2, " ".join(text[:74])), (1, None), (2, "")]
+    same_rows(near_duplicate_components(documents(spark, rows)).select("doc_id", "kept"), [(1, True), (2, True)] * 2)
+
+
 def test_an_empty_table(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 
