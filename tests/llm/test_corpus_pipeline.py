@@ -1,5 +1,7 @@
 """Each stage's decisions take effect, and clean documents reach the end."""
 
+import pytest
+
 import corpus_pipeline
 from forecourt.runtime import local_table, materialize
 from tests.llm.corpus import awkward_rows, cluttered, documents, lines, prose, substituted, words
@@ -43,6 +45,24 @@ def test_each_stage_removes_its_own_cases(spark, tmp_path):
     assert docs.where("start = 0").count() == len(before)
 
 
+@pytest.mark.parametrize(
+    ("name", "dropped"),
+    [("line_dedup", {9009}), ("near_dedup", {9009}), ("decontamination", set()), ("packing", set())],
+)
+def test_a_later_stage_takes_the_awkward_rows_by_itself(spark, tmp_path, name, dropped):
+    write_tables(spark, tmp_path, [])
+    result = dict(corpus_pipeline.STAGES)[name](spark, cluttered(documents(spark, awkward_rows())), str(tmp_path))
+    assert {row.doc_id for row in result.select("doc_id").collect()} == {row[0] for row in awkward_rows()} - dropped
+
+
+def test_a_near_copy_of_many_lines_keeps_only_the_line_that_differs(spark, tmp_path):
+    original, edited = lines("original", 12), prose("edited", 12)
+    docs = documents(spark, [(1, "\n".join(original)), (2, "\n".join([*original[:5], edited, *original[6:]]))])
+    for _, stage in corpus_pipeline.STAGES[1:3]:
+        docs = materialize(stage(spark, docs, str(tmp_path)))
+    assert sorted(docs.select("doc_id", "text").collect()) == [(1, "\n".join(original)), (2, edited)]
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     write_tables(spark, tmp_path, [])
     pieces = corpus_pipeline.run(spark, str(tmp_path))

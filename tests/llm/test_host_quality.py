@@ -67,6 +67,27 @@ def test_verdicts_follow_the_shrunk_rates_without_any_broadcast_table(spark, sca
         assert row.kept == (row.doc_id in kept.get(row.host, {1}))
 
 
+def test_rates_and_verdicts_are_those_of_plain_python(spark):
+    chance = random.Random(7)
+    texts = {"good": prose(1, 60), "style": prose(1, 60).replace(" ", "### "), "base": "short"}
+    kinds = {
+        f"host{number}.example": chance.choices(list(texts), [chance.choice([1, 8, 500]), 1, 1], k=2 + 5 * number)
+        for number in range(20)
+    }
+    counts = {host: (len(drawn) - drawn.count("good"), len(drawn)) for host, drawn in kinds.items()}
+    mean = np.mean([failed / size for failed, size in counts.values()])
+    variance = np.mean([failed * (failed - 1) / (size * (size - 1)) for failed, size in counts.values()]) - mean**2
+    strength, expected = max(mean * (1 - mean) / variance - 1, 5), []
+    for host, (failed, size) in counts.items():
+        rate = round(float((failed + mean * strength) / (size + strength)), 6)
+        allowed = [] if rate > 0.5 else ["good", "style"] if rate < 0.05 else ["good"]
+        expected += [(number, host, rate, kind in allowed) for number, kind in enumerate(kinds[host])]
+    assert min(row[2] for row in expected) < 0.05 and max(row[2] for row in expected) > 0.5
+
+    rows = [(number, texts[kind], None, host) for host in kinds for number, kind in enumerate(kinds[host])]
+    same_rows(judge_documents(documents(spark, rows)).select("doc_id", "host", "host_rate", "kept"), expected)
+
+
 def test_the_prior_is_recovered_beside_a_huge_host(spark):
     chance = np.random.default_rng(6)
     sizes = chance.integers(1, 60, 5000)

@@ -81,6 +81,32 @@ def test_space_and_padding_are_bounded_and_no_id_is_lost(lengths, open_windows,
     assert placed == [(doc_id, at) for doc_id, length in enumerate(lengths) for at in range(length)]
 
 
+def rooms_by_trying_every_window(lengths, limits):
+    """The free room of each window as it closes, and of those that stay open."""
+    rooms, closed = [], []
+    for length in lengths:
+        while length:
+            if not any(room >= length for room in rooms):
+                if length >= limits.capacity or len(rooms) < limits.open_windows:
+                    rooms.append(limits.capacity)
+                elif min(rooms) <= limits.tolerated_padding:
+                    closed.append(rooms.pop(rooms.index(min(rooms))))
+                    continue
+            room = min((room for room in rooms if room >= min(length, limits.capacity)), default=min(rooms))
+            rooms.remove(room)
+            (rooms if room > length else closed).append(max(room - length, 0))
+            length = max(length - room, 0)
+    return closed, sorted(rooms)
+
+
+@settings(deadline=None)
+@given(st.lists(st.integers(1, 45)), st.integers(1, 5), st.integers(0, 4))
+def test_pieces_are_placed_as_by_trying_every_window(lengths, open_windows, tolerated):
+    limits, windows = Packing(20, open_windows, tolerated), []
+    closed = [window.room for window in best_fit(pieces_of(lengths), limits, windows)]
+    assert (closed, [window.room for window in windows]) == rooms_by_trying_every_window(lengths, limits)
+
+
 def test_awkward_rows_come_back_from_their_sequences(spark, ids_of, monkeypatch):
     monkeypatch.setattr(packing, "PARTITIONS_PER_MERGE", 2)
     rows = awkward_rows() + [(n, prose("same", 100)) for n in range(50)]

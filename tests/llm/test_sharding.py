@@ -1,5 +1,6 @@
 """Shards are even, gapless, reproducible and computable."""
 
+import hashlib
 import zlib
 from collections import Counter
 
@@ -60,6 +61,28 @@ def test_written_shards_are_in_slot_order(spark, tmp_path):
     assert [slot for file in files for slot in pq.ParquetFile(file).read()["slot"].to_pylist()] == list(range(25))
 
 
+def place_of(number, size):
+    """A Feistel network with the SplitMix64 finalizer and cycle walking, on one Python integer."""
+    side = next(2**bits for bits in range(1, 64) if 4**bits >= size)
+    left, right = divmod(number, side)
+    for step in range(8):
+        mixed = right ^ int(hashlib.sha256(f"0:{step}".encode()).hexdigest()[:16], 16)
+        for shift, factor in [(30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)]:
+            mixed = (mixed ^ mixed >> shift) * factor % 2**64
+        left, right = right, left ^ mixed % side
+    return place if (place := right * side + left) < size else place_of(place, size)
+
+
+def test_the_query_places_each_row_as_plain_python_does(spark, tmp_path):
+    rows = [(3 * number - 50, ["é", "", None][number % 3]) for number in range(70)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = []
+    for number, (doc_id, text) in enumerate(rows):
+        content, (slot, shard) = (text or "").encode(), divmod(place_of(number, len(rows)), 24)
+        expected.append((doc_id, len(content) + 8, zlib.crc32(content), "rows", shard, slot, None, number))
+    same_rows(queries.feistel_shards(spark, str(tmp_path)), expected)
+
+
 def test_the_query_on_the_sample(spark, sample_dir):
     result, rows = queries.feistel_shards(spark, sample_dir), sample_rows(sample_dir)
     expected = [(row[0], len(row[1].encode()) + 8, zlib.crc32(row[1].encode()), "rows", None) for row in rows]
