@@ -71,7 +71,7 @@ class SpacedSeeds:
         return [changed for changed in self._changes(width) if not any(at.isdisjoint(changed) for at in placements)]
 
     def masks_for(self, width: int) -> Sequence[str]:
-        """Lossless masks for windows of ``width`` words: the usual ones if they do, else the most selective simple one."""
+        """Lossless masks for ``width`` words: the usual ones if they do, else the most selective simple one."""
         if not self._missed(self.masks, width):
             return [mask for mask in self.masks if len(mask) <= width]
         simple = [(unit * width)[:span].rstrip("0") for unit in ("1", "110", "1110") for span in range(1, width + 1)]

@@ -101,7 +101,8 @@ def rearrange(stored_docs: DataFrame, settings: FillInMiddle = FillInMiddle()) -
 
 def restored(output: Column, form: Column, settings: FillInMiddle = FillInMiddle()) -> Column:
     """The frames of the original text, from nothing but an ``output`` and its ``form``."""
-    prefix, suffix, middle = (F.array_position(output, constant_frame(text)).cast("int") - 1 for text in settings.markers)
+    markers = map(constant_frame, settings.markers)
+    prefix, suffix, middle = (F.array_position(output, marker).cast("int") - 1 for marker in markers)
     in_order = F.concat(
         _between(output, prefix, F.when(form == PREFIX_FIRST, suffix).otherwise(middle)),
         _between(output, middle, F.size(output)),

@@ -52,7 +52,8 @@ _CASED = r"(?:\p{Lu}['’])?\p{Lu}\p{L}++"
 _ARABIC = r"[\p{IsArabic}&&\p{L}]{2,}+"
 _PARTICLES = "al|bin|da|de|del|della|den|der|di|du|ibn|la|le|van|von"
 _NEXT = rf"(?:(?:\h++|-)(?:\p{{Lu}}\.\h*+|(?:{_PARTICLES})[\h-]){{0,3}}{_CASED})"
-_SPACED = rf"{_TITLE}{{1,3}}(?:\p{{Lu}}\.\h*+){{0,3}}{_CASED}{_NEXT}{{0,2}}|{_CASED}{_NEXT}{{1,2}}|{_ARABIC}\h++{_ARABIC}"
+_TITLED = rf"{_TITLE}{{1,3}}(?:\p{{Lu}}\.\h*+){{0,3}}{_CASED}{_NEXT}{{0,2}}"
+_SPACED = rf"{_TITLED}|{_CASED}{_NEXT}{{1,2}}|{_ARABIC}\h++{_ARABIC}"
 # Candidates overlap, since a name may start at any word of a run.
 _CANDIDATE = rf"(?=[^\x00-@\[-\x7f])(?=(\p{{IsHan}}{{2,3}}|(?<!\p{{L}})(?:{_SPACED})))"
 
@@ -116,8 +117,8 @@ def find_names(docs: DataFrame, names: DataFrame) -> DataFrame | None:
     verdicts = materialize(known.join(_ordinary(docs, parts), "word", "full"))
 
     is_han, follows_title = _is_han(F.col("words")[0]), (title != "") & (place == 0)
-    is_ordinary = F.col("is_ordinary") & F.isnull("is_given") & ~follows_title
-    ends_name = F.when(is_han, (place > 0) & F.isnull("gender")).otherwise(is_ordinary | F.col("word").isin(FUNCTION_WORDS))
+    is_ordinary = (F.col("is_ordinary") & F.isnull("is_given") & ~follows_title) | F.col("word").isin(FUNCTION_WORDS)
+    ends_name = F.when(is_han, (place > 0) & F.isnull("gender")).otherwise(is_ordinary)
     by_title = [F.when(title.rlike(rf"(?:{TITLES[gender]})[.\h]"), gender) for gender in (FEMALE, MALE)]
     gender = F.coalesce(F.when(follows_title, F.coalesce(*by_title)), "gender").alias("gender")
     length = F.coalesce(F.min(F.when(ends_name, place)), F.size("words"))

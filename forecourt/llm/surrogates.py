@@ -91,7 +91,8 @@ def _with_format(entities: DataFrame) -> DataFrame:
         return F.coalesce(*classes, character)
 
     # The last digit of a card number follows from the others.
-    body = value.substr(F.length(head) + 1, F.length(value) - F.length(head) - F.length(tail) - (kind == CARD).cast("int"))
+    end = F.length(value) - F.length(tail) - (kind == CARD).cast("int")
+    body = value.substr(F.length(head) + 1, end - F.length(head))
     filler = F.regexp_extract(F.concat(body, F.lit("x")), r"[\p{L}\p{N}]", 0)
     characters = F.regexp_extract_all(F.concat(F.repeat(filler, widening), body), F.lit("."), 0)
     like_value = F.concat(F.array(head), F.transform(characters, pool_of), F.array(tail))

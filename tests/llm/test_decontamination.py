@@ -96,7 +96,8 @@ def test_items_of_every_length_are_found_with_their_share_of_substitutions(spark
     for size, text in items:
         for at in (changed for count in range(3) for changed in combinations(range(size), count)):
             leaks |= {len(rows)} if len(at) <= (size > 6) else set()
-            rows.append((len(rows), f"{prose(size, len(rows) % 9)} {substituted(text.split(), at, 0)} {prose(0, size % 2)}"))
+            changed = substituted(text.split(), at, 0)
+            rows.append((len(rows), f"{prose(size, len(rows) % 9)} {changed} {prose(0, size % 2)}"))
     expected = brute_force(rows, items)
     assert {row[0] for row in expected if row[1]} == leaks
     same_rows(flagged(spark, rows, items), expected)

@@ -59,7 +59,8 @@ def test_only_the_frames_with_a_cut_are_opened(spark):
 
     # All other frames are corrupted for the test, so that opening one would fail.
     spoiled = F.transform("stored.frames", lambda frame, at: F.when(at.isin(with_a_cut), frame).otherwise(F.lit(b"?")))
-    output = rearrange(stored.withColumn("stored", F.col("stored").withField("frames", spoiled)), settings).first().output
+    corrupted = stored.withColumn("stored", F.col("stored").withField("frames", spoiled))
+    output = rearrange(corrupted, settings).first().output
     assert output.count(b"?") == len(ends) - 2 > 50
 
     file = io.BytesIO(b"".join(rearrange(stored, settings).first().output))
@@ -75,7 +76,11 @@ def test_markers_must_differ():
         FillInMiddle(markers=("<P>", "<P>", "<M>"))
 
 
-def test_the_query_matches_its_sql_and_compresses_each_text_once(spark, sample_dir):
-    result = queries.infilling_digests(spark, sample_dir)
-    assert [plan_of(result).count(f"{step}(") for step in ("compress", "cut", "digest")] == [1, 1, 2]
-    same_rows(result, sql_rows(sample_dir, "documents", queries.INFILLING_DIGESTS_SQL))
+def test_each_text_is_compressed_and_cut_once(spark):
+    plan = plan_of(fill_in_middle(documents(spark, [(1, "a b")])))
+    assert [len(re.findall(rf"\b{step}\(", plan)) for step in ("compress", "cut", "decompress")] == [1, 1, 1]
+
+
+def test_the_query_matches_its_sql(spark, sample_dir):
+    expected = sql_rows(sample_dir, "documents", queries.INFILLING_DIGESTS_SQL)
+    same_rows(queries.infilling_digests(spark, sample_dir), expected)

@@ -117,19 +117,20 @@ def test_look_alikes_are_left_alone(new, case):
 
 def test_precision_recall_and_consistency_on_labelled_text(spark):
     chance, plain = random.Random(1), words("plain", 60)
-    given, family = ([f"{word}{end}".title() for word in words(end, 100, "de")] for end in "ox")
-    given, family = ([name for name in names if "ß" not in name.lower() and "ss" not in name.lower()] for names in (given, family))
+    given, family = ([f"{word}{end}".title() for word in words(end, 100, "de") if "ß" not in word] for end in "ox")
     # Every tenth given name is missing from the table, and is found only after a title.
-    table = local_table(spark, [(name, "female") for at, name in enumerate(given) if at % 10], "name string, role string")
+    listed = [(name, "female") for at, name in enumerate(given) if at % 10]
+    table = local_table(spark, listed, "name string, role string")
     labelled = []
     for _ in range(300):
         first, last, filler = chance.choice(given), chance.choice(family), chance.choices(plain, k=14)
-        person = chance.choice([[first, last], ["Ms.", first, last], [first, "de", last], [first, last, filler[0].title()]])
-        tokens = [*filler[1:6], *person, *filler[6:12], chance.choice([last, last.upper()]), "-", *map(str.title, filler[12:])]
+        forms = [[first, last], ["Ms.", first, last], [first, "de", last], [first, last, filler[0].title()]]
+        person, later = chance.choice(forms), chance.choice([last, last.upper()])
+        tokens = [*filler[1:6], *person, *filler[6:12], later, "-", *map(str.title, filler[12:])]
         labelled.append([(token, token.title() in (first, last)) for token in tokens])
     texts = replaced(spark, [" ".join(token for token, _ in tokens) for tokens in labelled], names=table)
 
-    pairs = [(*old, new) for tokens, text in zip(labelled, texts) for old, new in zip(tokens, text.split(), strict=True)]
+    pairs = [(*old, new) for olds, text in zip(labelled, texts) for old, new in zip(olds, text.split(), strict=True)]
     changed = [(old.lower(), is_name, new.lower()) for old, is_name, new in pairs if old != new]
     hits = sum(is_name for _, is_name, _ in changed)
     print(f"precision {hits / len(changed):.3f}, recall {hits / sum(is_name for _, is_name, _ in pairs):.3f}")
@@ -149,7 +150,7 @@ def test_a_format_grows_only_for_the_entities_that_it_has_no_free_value_for(spar
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
     half_full = [f"{user}@{host}.test" for user in range(10) for host in range(5)]
     values = half_full + [f"{user}@{host}.example" for user in range(10) for host in range(9)] + ["_@-.example"]
-    values += [f"{a}.{b}.{c}.{d}" for a in range(5) for b in range(10) for c in range(10) for d in range(10)] + ["9.9.9.9"]
+    values += [".".join(f"{number:04}") for number in [*range(5000), 9999]]
     found = replaced(spark, values * 2)
     assert found[: len(values)] == found[len(values) :]
     assert len(set(found)) == len(values) and not set(found) & set(values)
