@@ -4,6 +4,7 @@ SOURCE holds ``documents.parquet`` and ``benchmark.parquet``. Each stage takes w
 as a Parquet table in the cluster's shared folder, so a lost executor never sends the job back further.
 
 Every stage accepts an empty table and nulls in any column, and leaves out any columns beyond ``COLUMNS``.
+Texts of any length are read whole, and where documents tie, the smaller id wins.
 """
 
 import argparse
