@@ -57,7 +57,8 @@ def depreciation_curves(ads: DataFrame) -> DataFrame:
     that a vehicle keeps per year, ``yearly_retention``. Both are null for a vehicle that has only one age.
     """
     groups = ["make", "model", "age"]
-    priced = ads.where(F.col("price") > 0).withColumn("age", F.try_subtract(F.year("date"), "year")).dropna(subset=groups)
+    aged = ads.withColumn("age", F.try_subtract(F.year("date"), "year"))
+    priced = aged.where(F.col("price") > 0).dropna(subset=groups)
     by_price = materialize(priced.groupBy(*groups, "price").agg(F.count("*").alias("ads")))
     medians = (
         by_price.unionByName(exact_medians(by_price, groups, "price", "ads"), allowMissingColumns=True)

@@ -49,7 +49,8 @@ def impute_ads(ads: DataFrame, output: str, settings: Boosting = Boosting()) ->
         write_report(condition.scores, output, "condition_model")
         write_report(condition.importance, output, "condition_importance")
 
-    publish = partial(publish_csv, imputation.final_listings(filled, profile.mean_odometer), f"{output}/{FINAL_ADS_CSV}")
+    final = imputation.final_listings(filled, profile.mean_odometer)
+    publish = partial(publish_csv, final, f"{output}/{FINAL_ADS_CSV}")
     writes = [partial(write_report, report, output, name) for name, report in reports.items()]
     return run_together(spark, publish, report_condition, *writes)[0]
 

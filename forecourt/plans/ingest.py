@@ -37,5 +37,6 @@ def scan_landing(
     )
     checked = [small] if large is None else [small, large]
     rejects = reduce(DataFrame.union, map(exports.bad_records, checked))
-    write_quarantine(rejects.withColumn("record_pos", rejects.record_pos.cast("long")), output, f"{layout.kind}_exports")
+    rejects = rejects.withColumn("record_pos", rejects["record_pos"].cast("long"))
+    write_quarantine(rejects, output, f"{layout.kind}_exports")
     return reduce(DataFrame.union, [exports.good_records(part, layout, keep) for part in checked])

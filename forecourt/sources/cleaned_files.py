@@ -36,7 +36,9 @@ def _places(header: list[str], path: str) -> dict[str, int]:
 
 
 def _typed(text: Column, kind: str) -> Column:
-    return to_integer(text, kind) if kind in ("int", "bigint") else F.when(~text.isin(*NULL_TOKENS), text).try_cast(kind)
+    if kind in ("int", "bigint"):
+        return to_integer(text, kind)
+    return F.when(~text.isin(*NULL_TOKENS), text).try_cast(kind)
 
 
 def read_cleaned_file(spark: SparkSession, path: str) -> DataFrame:

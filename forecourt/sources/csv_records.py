@@ -111,7 +111,8 @@ def _put_together(parts: DataFrame) -> DataFrame:
     sizes = parts.groupBy(*_RECORD).agg(F.sum(F.octet_length("text")).alias("excessive"))
     measured = parts.join(sizes.where(F.col("excessive") > MAX_RECORD_BYTES), _RECORD, "left")
     in_order = F.sort_array(F.collect_list(F.struct("range", "line", "text")))["text"]
-    return measured.where("opens or excessive is null").groupBy(*_RECORD).agg(F.array_join(in_order, "\n").alias("text"))
+    kept = measured.where("opens or excessive is null")
+    return kept.groupBy(*_RECORD).agg(F.array_join(in_order, "\n").alias("text"))
 
 
 def read_records(spark: SparkSession, path: str, larger_than: int = 0) -> DataFrame:

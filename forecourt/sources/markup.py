@@ -20,7 +20,8 @@ _TEXT = re.compile(r"[^<]*+(?:<(?![A-Za-z!?/])[^<]*+)*+")
 _SCRIPT_END = r"</script[\s/>]"
 # Between "<!--" and "-->", a script may write a whole script, whose end tag does not end the outer one.
 _ESCAPED = rf"(?!-->|{_SCRIPT_END})."
-_SCRIPT = rf"[^<]++ | <!(?=--) (?:<script[\s/>] (?:{_ESCAPED})*+ (?:{_SCRIPT_END})? | {_ESCAPED})*+ | (?!{_SCRIPT_END})<"
+_INNER_SCRIPT = rf"<script[\s/>] (?:{_ESCAPED})*+ (?:{_SCRIPT_END})?"
+_SCRIPT = rf"[^<]++ | <!(?=--) (?:{_INNER_SCRIPT} | {_ESCAPED})*+ | (?!{_SCRIPT_END})<"
 
 
 def _tokenizer(enclosures: str) -> re.Pattern:
@@ -184,7 +185,7 @@ class Page:
         parent, current, _ = self._open[-1]
         if tag == parent:
             self._close_from(len(self._open) - 1, position)
-        elif current in self._floors and (depth := self._nearest([f"svg {tag}", f"math {tag}"])) > self._floors[current]:
+        elif (depth := self._nearest([f"svg {tag}", f"math {tag}"])) > self._floors.get(current, depth):
             self._close_from(depth, position)
         else:
             self._close(_HEADINGS if tag in _HEADINGS else [tag], _END_SHIELDS.get(tag, _STRUCTURE), position)

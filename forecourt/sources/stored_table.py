@@ -58,7 +58,7 @@ class StoredTable:
         if not marks:
             files.create(self._spark, f"{self._folder}/{mark}")
         elif marks != [mark]:
-            raise ValueError(f"{self._folder} was made by other settings; use those, or build it anew in another output")
+            raise ValueError(f"{self._folder} was made by other settings; use those, or start in a new output folder")
 
     def batches(self) -> list[int]:
         """The numbers of the batches that are done."""

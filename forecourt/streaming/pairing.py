@@ -54,14 +54,15 @@ def _offers(cards: DataFrame, details: DataFrame) -> DataFrame:
     shelves = cards.select("ad_url", F.struct("batch", "salts", _batch_time().alias("arrived")).alias("shelf"))
     # Of a fetch that is delivered again, the earlier arrival stays, and so nothing is offered.
     fetches = details.select("ad_url", F.struct(*_FETCH, (-_batch_time()).alias("seniority"), *DETAILS).alias("fetch"))
-    is_newer = F.col("fetch.seniority") == -F.col("now")
+    now = F.col("now")
+    is_newer = F.col("fetch.seniority") == -now
     return (
         shelves.unionByName(fetches, allowMissingColumns=True)
         .groupBy("ad_url")
         .agg(F.collect_set("shelf").alias("shelves"), F.max("fetch").alias("fetch"))
         .where("fetch is not null")
         .withColumn("now", _batch_time())
-        .select("ad_url", "fetch", F.inline(F.filter("shelves", lambda shelf: is_newer | (shelf.arrived == F.col("now")))))
+        .select("ad_url", "fetch", F.inline(F.filter("shelves", lambda shelf: is_newer | (shelf["arrived"] == now))))
         .select("ad_url", "batch", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"), "fetch.*")
     )
 

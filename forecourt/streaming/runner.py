@@ -32,7 +32,7 @@ def drain(
 
 @contextmanager
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streams that start inside keep their state in RocksDB and save only its changes, unless the session says otherwise.
+    """Streams that start inside keep their state in RocksDB and save only its changes, unless set otherwise.
 
     Spark's default store would hold all state in the executors' memory.
     """

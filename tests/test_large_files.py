@@ -57,7 +57,8 @@ def write_rows(path, rows):
 
 
 def noise(seed, length):
-    return "".join(random.Random(seed).choices(['"', '"', '""', ",", ",", "\n", "\n", "\r\n", "\r", "a", "é\\"], k=length))
+    pieces = ['"', '"', '""', ",", ",", "\n", "\n", "\r\n", "\r", "a", "é\\"]
+    return "".join(random.Random(seed).choices(pieces, k=length))
 
 
 @pytest.mark.parametrize(
@@ -80,7 +81,8 @@ def test_records_are_those_of_reading_one_character_at_a_time(spark, tmp_path, c
 
 def test_large_files_give_the_records_and_rejects_of_small_ones(spark, tmp_path, cut_into_ranges):
     lines = [f'{n},"a\r\n{FUEL_HEADER}\n{n},a ""b""",c,2001,"",{n % 50}' if n % 7 else noise(n, 5) for n in range(300)]
-    contents = ["\n".join([FUEL_HEADER, *lines]), f"\r\n{FUEL_HEADER}\r\n1,a,b,1,c,2\r\n2,\"cut", "\n\r\n", "a\n1", FUEL_HEADER]
+    cut_off = f'\r\n{FUEL_HEADER}\r\n1,a,b,1,c,2\r\n2,"cut'
+    contents = ["\n".join([FUEL_HEADER, *lines]), cut_off, "\n\r\n", "a\n1", FUEL_HEADER]
     files = [{"file_id": number, "kind": "fuel", "content": content} for number, content in enumerate(contents * 2)]
     for file in files:
         label = f"#file_id={file['file_id']}\n" * (file["file_id"] % 2)
@@ -132,7 +134,7 @@ _NEEDED = [name for name in CLEANED_ADS if name not in ("row_id", "alt_loc", "ti
 def test_cleaned_ads_are_found_by_header_name_and_typed(spark, tmp_path):
     header = ["unknown", "altLoc", *reversed(_NEEDED), "index"]
     written = [
-        {"index": -3, "price": 2**63 - 1, "year": "2012.0", "odometer": "1e+16", "date": "2020-02-04", "city": 'a\r\n"b'},
+        {"index": -3, "price": 2**63 - 1, "year": 2012.0, "odometer": "1e+16", "date": "2020-02-04", "city": 'a\r\n"b'},
         {"index": "4.0", "price": "4500.0", "year": "new", "odometer": "nan", "date": "2020-02-30", "altLoc": " N/A"},
         {"index": 5, "make": "N/A", "model": "NULL"},
         {"index": "six"},
@@ -164,7 +166,8 @@ def test_a_cleaned_file_that_cannot_be_imputed_is_refused(spark, tmp_path, rows,
 
 def test_a_cleaned_file_is_imputed_like_the_table_that_it_holds(spark, tiny_dir, tmp_path, cut_into_ranges):
     ads, settings = stored(tiny_dir, "archived_ads"), Boosting(max_rounds=3, depth=2)
-    file = write_rows(tmp_path / "ads.csv", [CLEANED_ADS, *([ad[name] for name in CLEANED_ADS] for ad in reversed(ads))])
+    rows = [[ad[name] for name in CLEANED_ADS] for ad in reversed(ads)]
+    file = write_rows(tmp_path / "ads.csv", [CLEANED_ADS, *rows])
     expected = records(impute.impute_ads(read_table(spark, tiny_dir, "archived_ads"), f"{tmp_path}/table", settings))
     cut_into_ranges(30_000)
     assert_rows(impute.impute_cleaned_file(spark, file, f"{tmp_path}/output", settings), expected)

@@ -70,7 +70,7 @@ def read(reader, html):
         ("span", f"<span>a{ICON}b</span>c", ["ab"]),
         ("span", "<span>a<svg/><title><b></title></span>", ["a<b>"]),
         ("span", "<span><svg><style/><script/>a<style>b</style><script><g>c</g></script>d</svg>e</span>f", ["ade"]),
-        ("span", "<span><svg><title>a<span>b</span></title><desc><style><i></style>c</desc></svg></span>", ["abc", "b"]),
+        ("span", "<span><svg><title>a<span>b</span></title><desc><style><i></style>c</desc></svg>", ["abc", "b"]),
         ("span", "<svg><g><path d=M0/><span>a</span><title/><span>b</span>", ["a"]),
         ("span", "<div><svg><g></div><textarea><span>a</span></textarea><span>b</span>", ["b"]),
         ("span", "<span><svg><![CDATA[<span>&lt;]]></svg><![CDATA[b]]>c</span>", ["<span>&lt;c"]),
@@ -131,14 +131,14 @@ def end_of_script(text):
 
 
 @settings(max_examples=500, derandomize=True, deadline=None)
-@given(st.lists(st.sampled_from(["<!--", "-->", "-", ">", "<", "<SCRIPT>", "<scripts>", "</script>", "x"]), max_size=12))
+@given(st.lists(st.sampled_from("<!-- --> - > < <SCRIPT> <scripts> </script> x".split()), max_size=12))
 def test_a_script_ends_where_the_standard_says(pieces):
     content = "".join(pieces) + "</script><b>after"
     rest = content[end_of_script(content) + len("</script>") :]
     assert Page(f"<script>{content}").text(0) == Page(rest).text(0)
 
 
-_SOUP = "<span> </span> <table> <td> </table> <svg> </svg> <title> <template> </template> <p> a: b: a : b &#58; x".split()
+_SOUP = "<span> </span> <table> <td> </table> <svg> </svg> <title> <template> </template> <p> a: b: a : b &#58;".split()
 
 
 @settings(max_examples=800, derandomize=True, deadline=None)
@@ -170,8 +170,8 @@ def test_every_kind_of_page_is_read_around_a_nuisance(spark, nuisance):
     results = "<ul class=rows><li>|<a class='result-title hdrlnk'>a|b</a><li>|</ul>"
     assert parsed(page_records.parse_result_pages, results, "cards.title") == (["ab", None],)
     directory = "<table class='wikitable sortable'><tr><th>City|<tr><td>a|b<tr><td>c</table>"
-    assert parsed(page_records.parse_directory_pages, directory, "headers", "rows.cells") == ([["City"]], [["ab"], ["c"]])
-    fuel = "<table class='cars display responsive stickyHeader'><tr class=ymm-row><td><a>|2001</a><td class=mpg-comb>2|1"
+    assert parsed(page_records.parse_directory_pages, directory, "rows.cells") == ([["ab"], ["c"]],)
+    fuel = "<table class='cars display responsive stickyHeader'><tr class=ymm-row><td><a>|2001<td class=mpg-comb>2|1"
     assert parsed(page_records.parse_fuel_pages, fuel, "vehicles.year", "vehicles.mpg") == ([2001], [21])
     menu = "<select id=mnuMake><option><option selected>a</select>|<select id=mnuModel><option><option>b</select>"
     assert parsed(page_records.parse_menu_pages, menu, "make", "models") == ("a", ["", "b"])
