@@ -150,5 +150,5 @@ def test_masks_that_could_miss_an_overlap_are_refused():
 
 def test_the_query_on_the_sample(spark, sample_dir):
     expected = brute_force(sample_rows(sample_dir), [tuple(row.values()) for row in stored(sample_dir, "benchmark")])
-    assert any(contaminated for _, contaminated, _, _ in expected)
+    assert any(contaminated for _, contaminated, *_ in expected)
     same_rows(queries.benchmark_overlap(spark, sample_dir), expected)
