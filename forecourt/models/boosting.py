@@ -12,8 +12,10 @@ in the same way for a table of any size:
    models alone. One pass finishes a tree of every unfinished target, whatever its settings.
 4. The folds are dealt into a few *lanes* that make their passes independently, so that some
    measure while others wait for their splits.
-5. Every few trees the running scores are checkpointed, and the lanes meet. A model stops when the mean
-   loss of its folds has not improved for a while, and is cut at the best number of trees.
+5. Every few trees the cached scores are brought up to date and the lanes meet. Now and then the scores are
+   checkpointed, which bounds what a lost executor costs.
+6. A model stops when the mean loss of its folds has not improved for a while. The model itself trails
+   behind them, and only ever grows to the best number of trees.
 
 Sums are exact, so the trees do not depend on how the work is divided or on what is trained beside them.
 """
@@ -21,7 +23,6 @@ Sums are exact, so the trees do not depend on how the work is divided or on what
 import math
 import pickle
 from collections.abc import Iterator, Sequence
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -32,10 +33,10 @@ from pyspark.sql import functions as F
 
 from forecourt.features import Predictors
 from forecourt.models.boosted_model import BoostedModel, Models
-from forecourt.models.passes import CodedRows, Fit, Lane, start_workers
+from forecourt.models.passes import CodedRows, Fit, Lane
 from forecourt.models.trees import Boosting, Grower
 from forecourt.models.vocabulary import Vocabulary, learn_vocabulary
-from forecourt.runtime import enable_checkpoints, materialize, run_together, ship_package
+from forecourt.runtime import materialize, prepare_rdd_jobs, run_together
 
 MIN_TASKS = 2
 MAX_LANES = 6
@@ -106,10 +107,17 @@ class _Search:
 
     def extend(self) -> None:
         """Let the fits go on as far as they will have to whatever their next losses are, so no tree is wasted."""
-        for of_folds in zip(*(fit.losses[len(self._losses) :] for fit in self.fits)):
+        if not self.fits:
+            return
+        model, *folds = self.fits
+        for of_folds in zip(*(fit.losses[len(self._losses) :] for fit in folds)):
             self._losses.append(float(np.mean([loss / rows for loss, rows in of_folds if rows])))
-        for fit in self.fits:
+        model.goal = int(np.argmin(self._losses or [0])) + 1
+        for fit in folds:
             fit.goal = last_round(self._losses, self._recipe.settings)
+        if not any(fit.unfinished for fit in self.fits):
+            for fit in self.fits:
+                fit.goal = 0
 
     def model(self) -> BoostedModel:
         trees = self.fits[0].trees[: np.argmin(self._losses) + 1] if self.fits else []
@@ -119,8 +127,7 @@ class _Search:
 def train_recipes(patterns: DataFrame, recipes: Sequence[Recipe]) -> list[BoostedModel]:
     """Train all ``recipes`` in the same passes. They have the folds and the seed that ``count_patterns`` was given."""
     spark = patterns.sparkSession
-    ship_package(spark)
-    enable_checkpoints(spark)
+    prepare_rdd_jobs(spark)
     columns = patterns.drop("weight", "per_fold").columns
     vocabulary, rows = run_together(spark, lambda: learn_vocabulary(patterns, columns), patterns.count)
     searches = [_Search(recipe, vocabulary) for recipe in recipes]
@@ -150,8 +157,4 @@ def train_boosted(cases: DataFrame, predictors: Predictors, settings: Boosting =
     These have a ``row_id`` and otherwise only categories, as text or integers, and no null target.
     A target with fewer than two classes gets a model without trees.
     """
-    spark = cases.sparkSession
-    ship_package(spark)
-    jobs = partial(count_patterns, cases, settings), partial(start_workers, spark.sparkContext)
-    patterns, _ = run_together(spark, *jobs)
-    return train_on_patterns(patterns, predictors, settings)
+    return train_on_patterns(count_patterns(cases, settings), predictors, settings)

@@ -13,7 +13,7 @@ from functools import cache, partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark import RDD, SparkContext, StorageLevel, TaskContext
+from pyspark import RDD, Broadcast, StorageLevel, TaskContext
 
 from forecourt.models.trees import Block, Grower, Sums, Tree
 from forecourt.sources import files
@@ -23,9 +23,11 @@ BLOCK_ROWS = 1 << 13
 BLOCK_SCORES = 1 << 22
 # A reducer adds up the sums of FAN_IN tasks at most. Up to MAX_COLLECTED_SUMS are not worth a shuffle.
 FAN_IN = 32
-MAX_COLLECTED_SUMS = 6
-# The number of trees after which the checkpointed scores are brought up to date.
-CHECKPOINT_INTERVAL = 16
+MAX_COLLECTED_SUMS = 8
+# The cached scores are brought up to date after so many trees, and every few versions of them are checkpointed.
+TREES_PER_VERSION = 12
+VERSIONS_PER_CHECKPOINT = 5
+_CACHED = StorageLevel.MEMORY_AND_DISK_DESER
 
 
 class CodedRows(NamedTuple):
@@ -40,7 +42,8 @@ class CodedRows(NamedTuple):
 class Fit:
     """One model in training on all rows but those of ``fold``. It takes part in passes until it has ``goal`` losses.
 
-    Only a fit that holds nothing out keeps its ``trees``. ``recent`` are those that no checkpoint counts yet.
+    It then waits for a higher goal, or for 0, which ends it. Only a fit that holds nothing out keeps its ``trees``.
+    ``recent`` are those that the cached scores do not count yet.
     """
 
     target: str
@@ -75,6 +78,18 @@ class Fit:
 _Progress = Mapping[int, tuple[Grower, Sequence[Tree], Sequence[Tree]]]
 
 
+@cache
+def _prepare_worker() -> None:
+    """Spare short tasks two costs that would otherwise be as large as their work.
+
+    The imported modules are kept out of the garbage collection after each task. And once the C allocator has
+    seen a large array go, it reuses the memory of smaller ones instead of asking the system for it every time.
+    """
+    if TaskContext.get():
+        gc.freeze()
+        np.empty(30 << 20, np.uint8)
+
+
 def _cut_into_blocks(fits: Sequence[Fit], block_rows: int, rows: CodedRows) -> Iterator[tuple[int, Block]]:
     for number, fit in enumerate(fits):
         bins, labels = np.stack([rows.bins[name] for name in fit.inputs]), rows.bins[fit.target] - 1
@@ -83,10 +98,11 @@ def _cut_into_blocks(fits: Sequence[Fit], block_rows: int, rows: CodedRows) -> I
             yield number, fit.grower.new_block(rows.keys[at], bins.take(at, 1), labels[at], rows.per_fold[at], fit.fold)
 
 
-def _count_recent_trees(progress: _Progress, blocks: Iterable[tuple[int, Block]]) -> Iterator[tuple[int, Block]]:
+def _count_recent_trees(news: Broadcast, blocks: Iterable[tuple[int, Block]]) -> Iterator[tuple[int, Block]]:
+    _prepare_worker()
     for number, block in blocks:
-        if number in progress:
-            grower, recent, _ = progress[number]
+        if number in news.value:
+            grower, recent = news.value[number]
             yield number, grower.with_trees(block, recent) if recent else block
 
 
@@ -98,23 +114,6 @@ def _totals(parts: Iterable[tuple[int, Sums]]) -> Iterable[tuple[int, Sums]]:
     return totals.items()
 
 
-@cache
-def _prepare_worker() -> None:
-    """Spare short tasks two costs that would otherwise be as large as their work.
-
-    The imported modules are kept out of the garbage collection after each task. And once the C allocator has
-    seen a large array go, it reuses the memory of smaller ones instead of asking the system for it every time.
-    """
-    if TaskContext.get():
-        gc.freeze()
-        np.empty(30 << 20, np.uint8)
-
-
-def start_workers(context: SparkContext) -> None:
-    """Passes have Python workers of their own. This starts them, which is best done while other work goes on."""
-    context.parallelize(range(context.defaultParallelism)).foreach(lambda _: _prepare_worker())
-
-
 def _measure(progress: _Progress, blocks: Iterable[tuple[int, Block]]) -> Iterable[tuple[int, Sums]]:
     def measured() -> Iterator[tuple[int, Sums]]:
         for number, block in blocks:
@@ -157,36 +156,46 @@ class Lane:
     """Fits that advance together, in one job per pass, and their blocks on the executors."""
 
     def __init__(self, coded: RDD, fits: Sequence[Fit]):
-        self._fits, self._tasks, self._cached = fits, coded.getNumPartitions(), []
-        self._store(coded.flatMap(partial(_cut_into_blocks, fits, BLOCK_ROWS)))
-
-    def _store(self, blocks: RDD) -> None:
-        """Have the next pass cache ``blocks`` and checkpoint them, which bounds what a lost executor costs."""
-        blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER).checkpoint()
-        self._cached.append(blocks)
-
-    def _progress(self, most_recent: float = math.inf) -> _Progress:
-        return {
+        self._fits, self._tasks = fits, coded.getNumPartitions()
+        # The versions of the blocks since their last checkpoint, which is the first. The next pass computes the last.
+        self._versions = [coded.flatMap(partial(_cut_into_blocks, fits, BLOCK_ROWS)).persist(_CACHED)]
+        self._versions[0].checkpoint()
+
+    def _pass(self) -> bool:
+        """Make a pass for the fits that are neither at their goal nor due for a new version, if there are any."""
+        progress = {
             number: (fit.grower, fit.recent, fit.growing)
             for number, fit in enumerate(self._fits)
-            if fit.unfinished and len(fit.recent) < most_recent
+            if fit.unfinished and len(fit.recent) < TREES_PER_VERSION
         }
+        for number, loss, grown in _one_pass(self._versions[-1], self._tasks, progress) if progress else []:
+            self._fits[number].advance(loss, grown)
+        return bool(progress)
+
+    def _pass_on_new_version(self) -> None:
+        """Count the recent trees in the cached scores, and drop the blocks of the fits that have ended."""
+        stale = self._versions[-1]
+        news = {number: (fit.grower, fit.recent) for number, fit in enumerate(self._fits) if fit.goal}
+        fresh = stale.mapPartitions(partial(_count_recent_trees, stale.context.broadcast(news))).persist(_CACHED)
+        self._versions.append(fresh)
+        if is_due := len(self._versions) > VERSIONS_PER_CHECKPOINT:
+            fresh.checkpoint()
+        for fit in self._fits:
+            fit.recent = []
+        self._pass()
+        stale.unpersist()
+        if is_due:
+            files.remove_checkpoint(self._versions[0])
+            self._versions = [fresh]
 
     def advance(self) -> None:
-        """Run passes until each fit has reached its goal or is due for a checkpoint.
-
-        A fit that has no further goal when this is called leaves the lane for good.
-        """
-        if any(recent for _, recent, _ in self._progress().values()):
-            self._store(self._cached[-1].mapPartitions(partial(_count_recent_trees, self._progress())))
-            for fit in self._fits:
-                fit.recent = []
-        while progress := self._progress(CHECKPOINT_INTERVAL):
-            for number, loss, grown in _one_pass(self._cached[-1], self._tasks, progress):
-                self._fits[number].advance(loss, grown)
-            self.release(keep=1)
-
-    def release(self, keep: int = 0) -> None:
-        """Drop the caches and the checkpoints of all but the newest ``keep`` versions of the blocks."""
-        while len(self._cached) > keep:
-            files.remove_checkpoint(self._cached.pop(0).unpersist())
+        """Run passes until each fit has reached its goal or is due for a new version."""
+        if any(fit.unfinished and 2 * len(fit.recent) > TREES_PER_VERSION for fit in self._fits):
+            self._pass_on_new_version()
+        while self._pass():
+            pass
+
+    def release(self) -> None:
+        """Drop the blocks' caches and checkpoints."""
+        for version in self._versions:
+            files.remove_checkpoint(version.unpersist())

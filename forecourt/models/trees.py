@@ -132,7 +132,7 @@ class Block(NamedTuple):
     # The bins that occur here, numbered through all predictors; per predictor and pattern, its place among them.
     columns: np.ndarray
     places: np.ndarray
-    # Per pattern and class, as of the last checkpoint. None until there is a tree to count.
+    # Per pattern and class, without the most recent trees. None until there is a tree to count.
     scores: np.ndarray | None = None
 
 
@@ -202,12 +202,16 @@ class Grower:
             leaves[0, here] += membership @ gradient.astype(float)
             leaves[1, here] += membership @ curvature.astype(float)
 
-        cells, histograms, places, width = [], [], block.places.take(order, axis=1), np.intp(len(block.columns))
+        cells, histograms, width = [], [], np.intp(len(block.columns))
         for tree, draw, at, sample, gradients in zip(growing, draws, nodes, samples, np.split(sketched, len(draws))):
-            if (open_nodes := len(tree.predictors) + 1) < leaf_count:
-                # Rows that the tree does not learn from go to a node of their own, which is ignored.
-                here = np.where(sample > 0, at.take(order), open_nodes) * width + places[draw.predictors]
-                occupied, histogram = _histogram(here, np.vstack([curvatures, gradients]) * sample, open_nodes * width)
+            if len(tree.predictors) < leaf_count - 1:
+                drawn = np.flatnonzero(sample > 0)
+                rows = order.take(drawn)
+                here = block.places[draw.predictors].take(rows, axis=1).astype(np.intp)
+                here += at.take(rows) * width
+                channels = np.vstack([curvatures, gradients]).take(drawn, axis=1).astype(float)
+                channels *= sample.take(drawn)
+                occupied, histogram = _histogram(here, channels, (len(tree.predictors) + 1) * width)
                 histograms.append(histogram)
                 node, place = np.divmod(occupied, width)
                 cells.append((node + len(tree.predictors)) * self._offsets[-1] + block.columns[place])
@@ -343,9 +347,11 @@ def _derivatives(scores: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np
     return losses, gradient, np.rint(curvature, out=curvature)
 
 
-def _histogram(cells: np.ndarray, channels: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The occupied cells below ``limit`` and each channel's sums in them. ``cells`` has a line per predictor."""
-    occupied = np.flatnonzero(np.bincount(cells.ravel())[:limit] > 0)
+def _histogram(cells: np.ndarray, channels: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The occupied ones of ``size`` cells and each channel's sums in them. ``cells`` has a line per predictor."""
+    seen = np.zeros(size, bool)
+    seen[cells.ravel()] = True
+    occupied = np.flatnonzero(seen)
     weights, sums = np.empty(cells.shape), np.empty((len(channels), len(occupied)))
     for channel, of_channel in zip(channels, sums):
         weights[:] = channel

@@ -73,13 +73,6 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
-def enable_checkpoints(spark: SparkSession) -> None:
-    """Let reliable checkpoints go to the shared folder, unless the session has a place for them."""
-    with _setup_lock:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(scratch_folder(spark, "checkpoints"))
-
-
 def local_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few rows that are already in memory, such as a model's parameters, as a constant table."""
     struct = DataType.fromDDL(schema)
@@ -125,3 +118,15 @@ def ship_package(spark: SparkSession) -> None:
             files.create(spark, path, _zipped_package())
             context.addPyFile(path)
             _shipped.add(context)
+
+
+def prepare_rdd_jobs(spark: SparkSession) -> None:
+    """Give jobs on RDDs this package, a shared folder for their checkpoints, and the Python workers of queries."""
+    context = spark.sparkContext
+    ship_package(spark)
+    with _setup_lock:
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(scratch_folder(spark, "checkpoints"))
+    # Spark keeps a pool of workers per environment, and those of queries differ in nothing but this variable.
+    if spark.conf.get("spark.sql.execution.pyspark.udf.simplifiedTraceback.enabled") == "true":
+        context.environment.setdefault("SPARK_SIMPLIFIED_TRACEBACK", "1")

@@ -100,7 +100,8 @@ def test_many_blocks_lost_caches_and_failed_tasks_give_the_same_trees(spark, cas
         return blocks.mapPartitions(fail_once) if any(growing[0].number == 9 for *_, growing in fits.values()) else None
 
     monkeypatch.setattr(passes, "BLOCK_ROWS", 300)
-    monkeypatch.setattr(passes, "CHECKPOINT_INTERVAL", 7)
+    monkeypatch.setattr(passes, "TREES_PER_VERSION", 5)
+    monkeypatch.setattr(passes, "VERSIONS_PER_CHECKPOINT", 3)
     monkeypatch.setattr(passes, "FAN_IN", 2)
     monkeypatch.setattr(boosting, "MIN_TASKS", 5)
     monkeypatch.setattr(boosting, "TASK_WORK", 1)
@@ -127,17 +128,18 @@ def test_no_task_holds_the_whole_training_table(cases, monkeypatch):
 def test_one_pass_serves_every_unfinished_model_and_changes_none(cases, models, monkeypatch):
     served = []
     monkeypatch.setattr(boosting, "MAX_LANES", 1)
-    before_each_pass(monkeypatch, lambda _, fits: served.append(len(fits)))
+    before_each_pass(monkeypatch, lambda _, fits: served.append(len({grower for grower, _, _ in fits.values()})))
     recipes = [Recipe(target, TASKS[target], Boosting(max_rounds=rounds)) for target, rounds in zip(TASKS, (20, 4))]
     shape, age = train_recipes(count_patterns(cases), recipes)
 
-    assert served == [12] * (4 + 6) + [6] * 16
+    assert served[: 4 + 6] == [2] * 10 and served[-1] == 1 and len(served) <= 20 + 6 + 2 * passes.TREES_PER_VERSION
     assert (shape.losses, age.losses) == (models["shape"].losses[:20], models["age"].losses[:4])
 
 
 def test_few_sums_need_no_shuffle_and_superseded_checkpoints_go(spark, cases, models, monkeypatch):
     folder, held = Path(urlparse(spark.sparkContext.getCheckpointDir()).path), []
-    monkeypatch.setattr(passes, "CHECKPOINT_INTERVAL", 2)
+    monkeypatch.setattr(passes, "TREES_PER_VERSION", 2)
+    monkeypatch.setattr(passes, "VERSIONS_PER_CHECKPOINT", 2)
     monkeypatch.setattr(passes, "MAX_COLLECTED_SUMS", 100)
     before_each_pass(monkeypatch, lambda *_: held.append(len(list(folder.glob("rdd-*")))))
     model = train_boosted(cases, {"age": TASKS["age"]}, Boosting(max_rounds=8))["age"]
