@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from forecourt.llm.clustering import assign_clusters, fit_centroids, per_cluster, with_inertia
 from forecourt.llm.credentials import scan_secrets
 from forecourt.llm.decontamination import flag_contamination
-from forecourt.llm.fill_in_middle import fill_in_middle, restored
+from forecourt.llm.fill_in_middle import fill_in_middle, rearrange, restored, store_documents
 from forecourt.llm.host_quality import judge_documents
 from forecourt.llm.language_id import fit_language_model, identify_languages
 from forecourt.llm.licenses import BASE_NOTICES, labels_of, scan_licenses
@@ -24,7 +24,7 @@ from forecourt.llm.seekable_text import sha256_of_frames
 from forecourt.llm.sharding import assign_shards
 from forecourt.llm.suffix_dedup import remove_repeated_substrings
 from forecourt.llm.surrogates import replace_personal_data
-from forecourt.runtime import spread
+from forecourt.runtime import materialize, spread
 
 SHARDS = 24
 SURROGATE_KEY_SETTING = "spark.forecourt.surrogates.secret"
@@ -78,7 +78,8 @@ WITH RECURSIVE points AS (
         GROUP BY ALL
     )
     SELECT rounds + 1, cluster, coalesce(moved, centre)
-    FROM centroids LEFT JOIN (SELECT cluster, list(mean ORDER BY place) AS moved FROM means GROUP BY ALL) USING (cluster)
+    FROM centroids
+    LEFT JOIN (SELECT cluster, list(mean ORDER BY place) AS moved FROM means GROUP BY ALL) USING (cluster)
     WHERE rounds < 3)
 ), assigned AS (
     SELECT vec_id, cluster, centre,
@@ -137,7 +138,10 @@ def _texts(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
 
 
 def feistel_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place among 24 shards of equal row counts, with its size (text and id) and checksum."""
+    """Each document's place among 24 shards of equal row counts, with its size (text and id) and checksum.
+
+    A null text counts as an empty one: its size is that of the id, and its checksum is 0.
+    """
     content = F.col("text").cast("binary")
     digests = read_documents(spark, data_dir).select(
         "doc_id",
@@ -173,7 +177,7 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document shares 13 words, up to two of them replaced, with a benchmark item, or all of a shorter one."""
+    """Whether each document holds 13 words of a benchmark item, or all of a shorter one, with a few replaced."""
     return flag_contamination(spread(_texts(spark, data_dir)), read_benchmark(spark, data_dir)).drop("text")
 
 
@@ -248,7 +252,7 @@ def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 def infilling_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each document is rearranged for filling in the middle, with digests of that text and of the restored one."""
     output = F.col("output")
-    return fill_in_middle(spread(_texts(spark, data_dir))).select(
+    return rearrange(materialize(store_documents(spread(_texts(spark, data_dir))))).select(
         "doc_id",
         "n",
         "form",
