@@ -13,6 +13,7 @@ The documents are dealt into *blocks* and the suffixes into *buckets*, both of b
 
 Hashes only route suffixes, so a collision costs time and never changes the cuts. A hot anchor would fill
 its bucket. Its suffixes are sorted within each block first, and one per group travels, by a hash of all its bytes.
+Blocks and buckets both grow in number with the corpus, so where they are many, ``relays`` carry the records in hops.
 """
 
 import math
@@ -26,58 +27,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.frames import LAST_ID
+from forecourt.llm.relays import Post, binary_array, bounds_of
 from forecourt.llm.suffix_sort import MAX_DEPTH, MIN_DEPTH, Runs, Suffixes, expand, ranges
 from forecourt.operators.joins import lookup
 from forecourt.runtime import materialize, ship_package
 
-# A message is one row from a block to a bucket or back. Each of its binary columns is an array of one of these.
-_FIELDS = {
-    "marks": "<u4",
-    "tallies": "<u2",
-    "starts": "<u4",
-    "counts": "<u2",
-    "docs": "<i8",
-    "hot": "?",
-    "content": "u1",
-}
+# The fields of the records that blocks and buckets send each other.
+_FIELDS = {"marks": "<u4", "tallies": "<u2", "starts": "<u4", "counts": "<u2", "docs": "<i8", "hot": "?"}
 _MAX_TALLY = (1 << 15) - 1
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
 
-def _schema(*fields: str) -> str:
-    return ", ".join(["recipient int", "sender int", *(f"{name} binary" for name in fields)])
-
-
-def _binary(content: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(content)]
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
-
-
-def _bounds(sizes: np.ndarray) -> np.ndarray:
-    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
-
-
-def _send(sender: pa.Scalar, recipients: np.ndarray, sizes: np.ndarray | None = None, **fields: np.ndarray) -> pa.Table:
-    """A message for each run of equal ``recipients``. A field has an entry per record; ``content`` has ``sizes``."""
-    firsts = np.flatnonzero(np.diff(recipients, prepend=-1))
-    cuts = np.append(firsts, len(recipients))
-    columns = {"recipient": pa.array(recipients[firsts], pa.int32()), "sender": pa.repeat(sender, len(firsts))}
-    for name, values in fields.items():
-        values = np.ascontiguousarray(values, _FIELDS[name])
-        columns[name] = _binary(values, _bounds(sizes)[cuts] if name == "content" else cuts * values.itemsize)
-    return pa.table(columns)
-
-
-def _read(messages: pa.Table, name: str) -> np.ndarray:
-    return np.frombuffer(b"".join(messages[name].to_numpy()), _FIELDS[name])
-
-
-def _senders(messages: pa.Table, name: str) -> np.ndarray:
-    """Who sent each entry of a field."""
-    entries = pc.binary_length(messages[name]).to_numpy() // np.dtype(_FIELDS[name]).itemsize
-    return np.repeat(messages["sender"].to_numpy(), entries).astype(np.int64)
-
-
 class _Block:
     """A block's texts end to end, in an order that every pass and every retry agrees on."""
 
@@ -85,8 +45,8 @@ class _Block:
         rows = rows.sort_by([("doc_id", "ascending"), ("content", "ascending")])
         self.doc_ids, self.copied_bytes = rows["doc_id"], rows["copied_bytes"].to_numpy()
         self.ids = self.doc_ids.fill_null(LAST_ID).to_numpy()
-        self.bounds = _bounds(pc.binary_length(rows["content"]).to_numpy())
-        self.content = _read(rows, "content")
+        self.bounds = bounds_of(pc.binary_length(rows["content"]).to_numpy())
+        self.content = np.frombuffer(b"".join(rows["content"].to_numpy()), np.uint8)
         self.suffixes = Suffixes(self.content, depth)
 
     def runs(self) -> Runs:
@@ -103,6 +63,7 @@ class _Passes:
     depth: int
     buckets: int
     hot_runs: int
+    post: Post
 
     def _address(self, hashes: np.ndarray) -> np.ndarray:
         """A bucket in the upper half, and in the lower a *mark* that tells the bucket's anchors apart."""
@@ -117,19 +78,21 @@ class _Passes:
         firsts = np.flatnonzero(np.diff(runs.anchors, prepend=-1))
         in_several = np.minimum.reduceat(runs.docs, firsts) != np.maximum.reduceat(runs.docs, firsts)
         tallies = np.minimum(np.diff(firsts, append=len(runs.anchors)), _MAX_TALLY) << 1 | in_several
-        return _send(key[0], runs.anchors[firsts] >> 32, marks=runs.anchors[firsts], tallies=tallies)
+        return self.post.send(key[0].as_py(), runs.anchors[firsts] >> 32, marks=runs.anchors[firsts], tallies=tallies)
 
     def find_shared(self, key: tuple, reports: pa.Table) -> pa.Table:
-        marks, tallies = _read(reports, "marks"), _read(reports, "tallies")
+        marks, tallies = self.post.read(reports, "marks"), self.post.read(reports, "tallies")
         _, anchors = np.unique(marks, return_inverse=True)
         shared = np.bincount(anchors, 1 + (tallies & 1))[anchors] > 1
         hot = np.bincount(anchors, tallies >> 1)[anchors] >= min(self.hot_runs, _MAX_TALLY)
-        return _send(key[0], _senders(reports, "marks")[shared], marks=marks[shared], hot=hot[shared])
+        blocks = self.post.senders(reports, "marks")
+        return self.post.send(key[0].as_py(), blocks[shared], marks=marks[shared], hot=hot[shared])
 
     def deal_suffixes(self, key: tuple, rows: pa.Table, shared: pa.Table) -> pa.Table:
         block = _Block(rows, self.depth)
         runs = self._addressed(block.runs())
-        addresses, is_hot = _senders(shared, "marks") << 32 | _read(shared, "marks"), _read(shared, "hot")
+        addresses = self.post.senders(shared, "marks") << 32 | self.post.read(shared, "marks")
+        is_hot = self.post.read(shared, "hot")
         ordinary, hot = (runs.take(_among(runs.anchors, addresses[chosen])) for chosen in (~is_hot, is_hot))
 
         leaders = [positions[positions == first] for positions, first, _ in block.suffixes.equal_groups(hot)]
@@ -142,8 +105,8 @@ class _Passes:
         sent = Runs(*map(np.concatenate, zip(reminders, ordinary, singles)))
         order = np.argsort(sent.anchors >> 32, kind="stable")
         sent, is_reminder = sent.take(order), order < len(reminders.starts)
-        return _send(
-            key[0],
+        return self.post.send(
+            key[0].as_py(),
             sent.anchors >> 32,
             np.where(is_reminder, 0, sent.counts + self.depth - 1),
             marks=sent.anchors,
@@ -155,10 +118,11 @@ class _Passes:
         )
 
     def sort_bucket(self, key: tuple, dealt: pa.Table) -> pa.Table:
-        starts, counts, hot = _read(dealt, "starts"), _read(dealt, "counts").astype(np.int64), _read(dealt, "hot")
-        bounds = _bounds(np.where(hot, 0, counts + self.depth - 1))
-        runs = Runs(bounds[:-1], counts, _read(dealt, "marks"), _read(dealt, "docs"))
-        suffixes = Suffixes(_read(dealt, "content"), self.depth)
+        starts, hot = self.post.read(dealt, "starts"), self.post.read(dealt, "hot")
+        counts = self.post.read(dealt, "counts").astype(np.int64)
+        bounds = bounds_of(np.where(hot, 0, counts + self.depth - 1))
+        runs = Runs(bounds[:-1], counts, self.post.read(dealt, "marks"), self.post.read(dealt, "docs"))
+        suffixes = Suffixes(self.post.read(dealt, "content"), self.depth)
         repeated = np.zeros(suffixes.size, bool)
         for positions, _, is_later in suffixes.equal_groups(runs.take(~hot)):
             repeated[positions[is_later]] = True
@@ -167,9 +131,9 @@ class _Passes:
 
         sources = np.concatenate([found_in, np.flatnonzero(hot)])
         order = np.argsort(sources, kind="stable")
-        return _send(
-            key[0],
-            _senders(dealt, "starts")[sources[order]],
+        return self.post.send(
+            key[0].as_py(),
+            self.post.senders(dealt, "starts")[sources[order]],
             starts=np.concatenate([starts[found_in] + found_at - bounds[found_in], starts[hot]])[order],
             counts=np.concatenate([found_counts, counts[hot]])[order],
             hot=hot[sources[order]],
@@ -177,7 +141,8 @@ class _Passes:
 
     def cut(self, key: tuple, rows: pa.Table, found: pa.Table) -> pa.Table:
         block = _Block(rows, self.depth)
-        starts, counts, hot = _read(found, "starts").astype(np.int64), _read(found, "counts"), _read(found, "hot")
+        counts, hot = self.post.read(found, "counts"), self.post.read(found, "hot")
+        starts = self.post.read(found, "starts").astype(np.int64)
         repeated = np.zeros(len(block.content), bool)
         repeated[expand(starts[~hot], counts[~hot])] = True
         if hot.any():
@@ -210,7 +175,7 @@ def _without_repeats(block: _Block, repeated: np.ndarray, depth: int) -> pa.Tabl
             "doc_id": block.doc_ids,
             "n_bytes": np.diff(block.bounds) + block.copied_bytes,
             "spans": pa.ListArray.from_arrays(first_spans.astype(np.int32), spans),
-            "kept": _binary(kept, block.bounds - _bounds(ends - starts)[first_spans]),
+            "kept": binary_array(kept, block.bounds - bounds_of(ends - starts)[first_spans]),
         }
     )
 
@@ -238,7 +203,7 @@ def _without_copies(docs: DataFrame, threshold: int) -> tuple[DataFrame, int]:
 
 
 def remove_repeated_substrings(
-    docs: DataFrame, threshold: int = 50, block_bytes: int = 8 << 20, hot_runs: int = 10_000
+    docs: DataFrame, threshold: int = 50, block_bytes: int = 8 << 20, hot_runs: int = 10_000, fan_out: int = 4096
 ) -> DataFrame:
     """Per row: ``doc_id``, the text's ``n_bytes`` in UTF-8, the removed ``spans``, and the ``kept`` bytes.
 
@@ -246,6 +211,7 @@ def remove_repeated_substrings(
     smaller ``doc_id``. Strings are judged on the input and never cross documents. Spans are maximal, in
     bytes, with exclusive ends; a cut may fall inside a character. A task works on about ``block_bytes`` of
     text at a time, in some twenty times as much memory. An anchor is hot from ``hot_runs`` occurrences on.
+    No block or bucket sends more than ``fan_out`` rows at once; by default that takes a second hop from 32 GiB on.
 
     A null text is empty, and one below the threshold stays whole. Rows that share an id are each returned
     and remove nothing from each other; null ids come last. Other columns are left out, and an empty table
@@ -257,23 +223,25 @@ def remove_repeated_substrings(
     ship_package(spark)
     texts, total_bytes = _without_copies(docs, threshold)
     count = max(math.ceil(total_bytes / block_bytes), int(spark.conf.get("spark.sql.shuffle.partitions")))
-    passes = _Passes(threshold, count, hot_runs)
+    post = Post.among(count, fan_out, _FIELDS)
+    passes = _Passes(threshold, count, hot_runs, post)
 
     # All three readers of the blocks are in one plan, so Spark shuffles the texts once.
     blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "content"), F.lit(count)).cast("int"))
     blocks = blocks.groupBy("block")
 
     def in_blocks(step: Callable, messages: DataFrame, schema: str) -> DataFrame:
-        both = blocks.cogroup(messages.groupBy("recipient"))
+        both = blocks.cogroup(post.delivered(messages).groupBy("recipient"))
         return both.applyInArrow(lambda key, rows, received: step(key, rows, received), schema)
 
     def in_buckets(step: Callable, messages: DataFrame, schema: str) -> DataFrame:
-        return messages.groupBy("recipient").applyInArrow(lambda key, received: step(key, received), schema)
+        buckets = post.delivered(messages).groupBy("recipient")
+        return buckets.applyInArrow(lambda key, received: step(key, received), schema)
 
-    reports = blocks.applyInArrow(lambda key, rows: passes.report_anchors(key, rows), _schema("marks", "tallies"))
-    shared = in_buckets(passes.find_shared, reports, _schema("marks", "hot"))
-    dealt = in_blocks(passes.deal_suffixes, shared, _schema("marks", "starts", "counts", "hot", "docs", "content"))
-    found = in_buckets(passes.sort_bucket, dealt, _schema("starts", "counts", "hot"))
+    reports = blocks.applyInArrow(lambda key, rows: passes.report_anchors(key, rows), post.schema("marks", "tallies"))
+    shared = in_buckets(passes.find_shared, reports, post.schema("marks", "hot"))
+    dealt = in_blocks(passes.deal_suffixes, shared, post.schema("marks", "starts", "counts", "hot", "docs", "content"))
+    found = in_buckets(passes.sort_bucket, dealt, post.schema("starts", "counts", "hot"))
     result = in_blocks(passes.cut, found, _RESULT)
 
     everything = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("n_bytes").alias("end")))

@@ -62,12 +62,18 @@ def test_awkward_rows_and_the_edges_of_the_rule(spark):
     assert_exact(spark, awkward_rows() + list(enumerate(texts)))
 
 
-def test_hot_anchors_in_many_blocks_without_any_broadcast_table(spark, scattered, monkeypatch):
+@pytest.mark.parametrize("fan_out", [4096, 4])
+def test_hot_anchors_in_many_blocks_without_any_broadcast_table(spark, scattered, monkeypatch, fan_out):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
     chance, footer = random.Random(8), prose("footer", 7)
     bits = [footer, footer[:25], "=" * 45, "ab" * 20, *(prose(n, 3) for n in range(30))]
     texts = [" ".join(chance.choices(bits, k=n % 9)) for n in range(300)] + ["z" * 70_000, "z" * 40_000]
-    assert_exact(spark, list(zip(chance.sample(range(1000), len(texts)), texts)), 32, block_bytes=6000, hot_runs=25)
+    rows = list(zip(chance.sample(range(1000), len(texts)), texts))
+    assert_exact(spark, rows, 32, block_bytes=6000, hot_runs=25, fan_out=fan_out)
+
+
+def test_awkward_rows_through_relays(spark):
+    assert_exact(spark, awkward_rows(), fan_out=3)
 
 
 def test_an_empty_table_and_a_threshold_too_small(spark):
