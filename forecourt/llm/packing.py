@@ -1,7 +1,8 @@
 """Packing of tokenized documents into training sequences: bounded-space online best fit.
 
 Each partition streams through its documents once and holds a fixed number of open windows, so a
-task's memory does not depend on its input. Only the windows still open at the end are shuffled.
+task's memory does not depend on its input. The windows still open at the end are merged in two steps: each
+task merges its own, and only the one window that this may leave unfilled is shuffled, to be merged with others.
 """
 
 from bisect import bisect_left, insort
@@ -118,15 +119,22 @@ def merge_leftovers(pieces: Iterable[Piece], packing: Packing) -> Iterator[Windo
     yield from last
 
 
+def filled_windows(pieces: Iterable[Piece], packing: Packing) -> Iterator[Window]:
+    """Windows that hold all ``pieces``. None but the last has more room than is tolerated."""
+    windows = []
+    yield from best_fit(pieces, packing, windows)
+    yield from merge_leftovers(chain.from_iterable(window.pieces for window in windows), packing)
+
+
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
     return pa.record_batch(list(map(list, zip(*rows))), schema=_PIECES)
 
 
-def _piece_batches(windows: Iterable[Window], maker: int, leftover: bool = False) -> Iterator[pa.RecordBatch]:
+def _piece_batches(windows: Iterable[Window], maker: int, packing: Packing) -> Iterator[pa.RecordBatch]:
     """A row per piece. The sequences are numbered within the range of ids that belongs to their ``maker``."""
     rows = []
     for sequence_id, window in enumerate(windows, maker << _SERIAL_BITS):
-        offset = 0
+        offset, leftover = 0, window.room > packing.tolerated_padding
         for doc_id, doc_tokens, start, ids in window.pieces:
             rows.append((sequence_id, offset, doc_id, start, len(ids), doc_tokens, ids.tobytes(), leftover))
             offset += len(ids)
@@ -160,16 +168,15 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, packing:
 
     # Partitions make the even ranges of sequence ids, and merges the odd ones.
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        maker, windows = 2 * TaskContext.get().partitionId(), []
-        yield from _piece_batches(best_fit(documents(batches), packing, windows), maker)
-        yield from _piece_batches(windows, maker, leftover=True)
+        return _piece_batches(filled_windows(documents(batches), packing), 2 * TaskContext.get().partitionId(), packing)
 
     def merge(key: tuple, table: pa.Table) -> pa.Table:
         pieces = [
             Piece(row["doc_id"], row["doc_tokens"], row["start"], np.frombuffer(row["ids"], TOKEN_ID))
             for row in table.to_pylist()
         ]
-        return pa.Table.from_batches(_piece_batches(merge_leftovers(pieces, packing), 2 * key[0].as_py() + 1), _PIECES)
+        windows = merge_leftovers(pieces, packing)
+        return pa.Table.from_batches(_piece_batches(windows, 2 * key[0].as_py() + 1, packing), _PIECES)
 
     schema = from_arrow_schema(_PIECES)
     placed = materialize(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pack_partition, schema))

@@ -81,6 +81,14 @@ def test_space_and_padding_are_bounded_and_no_id_is_lost(lengths, open_windows,
     assert placed == [(doc_id, at) for doc_id, length in enumerate(lengths) for at in range(length)]
 
 
+def test_a_partition_leaves_at_most_one_window_to_be_shuffled(spark, monkeypatch):
+    stored, materialize = [], packing.materialize
+    monkeypatch.setattr(packing, "materialize", lambda placed: stored.append(materialize(placed)) or stored[-1])
+    pieces = pack_documents(documents(spark, [(n, prose(n, 30 + n % 200)) for n in range(400)], 4)).collect()
+    assert stored[0].where("leftover").select("sequence_id").distinct().count() <= 4
+    assert sum(length < 1016 for length in sequence_lengths(pieces)) <= 1
+
+
 def rooms_by_trying_every_window(lengths, limits):
     """The free room of each window as it closes, and of those that stay open."""
     rooms, closed = [], []
