@@ -7,7 +7,13 @@ import pyarrow as pa
 import pytest
 
 from forecourt.llm import language_id, queries
-from forecourt.llm.language_id import StringKernel, fit_language_model, identify_languages, keep_languages
+from forecourt.llm.language_id import (
+    LanguageModel,
+    StringKernel,
+    fit_language_model,
+    identify_languages,
+    keep_languages,
+)
 from tests.llm.corpus import SYLLABLES, awkward_rows, cluttered, documents, prose, same_rows, sample_rows
 
 LABELLED = [(number, prose(number, 10 + 5 * number, lang), lang) for lang in SYLLABLES for number in range(12)]
@@ -45,6 +51,11 @@ def test_awkward_rows_and_clashing_columns(spark, model):
     assert all(row.score == 0 if row.lang_pred == "und" else 0.5 < row.score <= 1 for row in result.collect())
 
 
+def test_of_tied_languages_the_first_in_the_alphabet_wins(spark, model):
+    tied = LanguageModel(model.kernel, model.languages, model.rows, model.weights[:, [0, 2, 2]])
+    same_rows(identify_languages(documents(spark, [(1, prose(1, 30, "ru"))]), tied).select("lang_pred"), [("en",)])
+
+
 def test_the_end_of_a_long_text_counts(model, monkeypatch):
     text = "1 " * 200_000 + prose(1, 80, "de")
     assert model.languages[model.outputs(pa.array([text])).argmax()] == "de"
