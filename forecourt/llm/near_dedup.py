@@ -2,7 +2,8 @@
 
 Equal sets are joined as one. The trees of ``chosen_path`` then bring similar sets together, and those
 that may be linked are dealt into *cells* of bounded size. A task compares a cell's full sets exhaustively
-and returns a link per set, never a row per pair.
+and returns a link per set, never a row per pair. A large crowd that does not fall into a few tight groups goes on
+to ``templates``, which branches it further by what its sets do not have in common.
 """
 
 import math
@@ -19,6 +20,7 @@ from forecourt.llm.chosen_path import ChosenPath, grow_trees
 from forecourt.llm.components import connected_components, first_connected
 from forecourt.llm.frames import restore, stored_for_join, whole_row
 from forecourt.llm.shingles import TOKENS, intersection_sizes, minwise_tokens, shingle_sets
+from forecourt.llm.templates import links_by_deviation, meetings, merged_crowds
 from forecourt.operators.joins import lookup
 from forecourt.runtime import materialize, ship_package
 
@@ -102,10 +104,6 @@ def _compare(cells: DataFrame, texts: DataFrame, settings: ChosenPath) -> DataFr
     return materialize(ordered.mapInArrow(compare, "set_id long, linked long, degree long"))
 
 
-def _tile(tiles: Column) -> Column:
-    return F.pmod(F.xxhash64("crowd", "set_id"), tiles)
-
-
 def _cells(members: DataFrame, *place: Column | str, is_hub: bool = False) -> DataFrame:
     return members.select(F.xxhash64("crowd", *place).alias("cell"), "set_id", F.lit(is_hub).alias("is_hub"))
 
@@ -113,7 +111,8 @@ def _cells(members: DataFrame, *place: Column | str, is_hub: bool = False) -> Da
 def _tiled(crowds: DataFrame, settings: ChosenPath) -> DataFrame:
     """Cut each crowd at random into ``tiles`` of about ``node_size`` sets, and add each set's ``tile``."""
     counts = crowds.groupBy("crowd").agg(F.ceil(F.count("*") / settings.node_size).alias("tiles"))
-    return lookup(crowds, materialize(counts), ["crowd"], ["set_id"]).withColumn("tile", _tile(F.col("tiles")))
+    tile = F.pmod(F.xxhash64("crowd", "set_id"), "tiles")
+    return lookup(crowds, materialize(counts), ["crowd"], ["set_id"]).withColumn("tile", tile)
 
 
 def _with_leaders_linked(members: DataFrame, known: DataFrame, texts: DataFrame, settings: ChosenPath) -> DataFrame:
@@ -179,12 +178,25 @@ def _undecided(members: DataFrame, links: DataFrame, texts: DataFrame, settings:
     return marked.select("crowd", "set_id", F.col("firm").isNull().alias("loose"))
 
 
+def _links_in_diffuse_crowds(members: DataFrame, texts: DataFrame, settings: ChosenPath) -> DataFrame:
+    """The links of the ``loose`` ones among ``members``, for which each text is read once."""
+    members = materialize(members)
+    open_crowds = materialize(members.where("loose").groupBy("crowd").count())
+    if open_crowds.isEmpty():
+        return members.select("set_id", F.col("set_id").alias("linked")).limit(0)
+    members = merged_crowds(lookup(members, open_crowds, ["crowd"], ["set_id"], "inner").drop("count"))
+    rows = members.join(texts, "set_id").select("crowd", "set_id", "loose", "text")
+    schema = "crowd long, set_id long, loose boolean, shingles array<long>"
+    sets = materialize(rows.mapInArrow(lambda batches: _with_shingles(batches, settings), schema))
+    return links_by_deviation(sets, settings)
+
+
 def _links_across_tiles(tiled: DataFrame, known: DataFrame, texts: DataFrame, settings: ChosenPath) -> DataFrame:
-    """The links ``known`` from within the tiles of crowds, and those that finish their exhaustive comparison.
+    """The links ``known`` from within the tiles of crowds, and those between their tiles.
 
     A crowd's best-linked set, its hub, visits every tile. Sets that reach it need no comparison with each
     other, so a group of near copies costs time in proportion to its size. Those that do not are *loose*.
-    Where they fill many tiles, only the undecided stay. Each tile of loose sets then meets every other tile.
+    A few tiles of them meet every other tile. Where they fill many, the undecided are joined by their deviations.
     """
     degrees = known.groupBy("set_id").agg(F.max("degree").alias("degree"))
     rank = F.struct(F.zeroifnull("degree"), "set_id")
@@ -201,27 +213,15 @@ def _links_across_tiles(tiled: DataFrame, known: DataFrame, texts: DataFrame, se
     most_loose = loose_counts.agg(F.max("count")).first()[0]
     links = known.union(to_hubs)
     if not most_loose:
-        return links
-    affordable = MAX_LOOSE_TILES * settings.node_size
+        return links.drop("degree")
+    affordable, diffuse = MAX_LOOSE_TILES * settings.node_size, links.drop("degree").limit(0)
     if most_loose > affordable:
         counted = lookup(members, loose_counts.where(F.col("count") > affordable), ["crowd"], ["set_id"])
-        costly, cheap = counted.where("count is not null"), counted.where("count is null").drop("count")
+        costly, members = counted.where("count is not null"), materialize(counted.where("count is null").drop("count"))
         links = _with_leaders_linked(costly.where("loose"), links, texts, settings)
-        members = materialize(cheap.unionByName(_undecided(costly, links, texts, settings)))
-
-    loose, loose_tiles, firm_tiles = F.col("loose"), F.col("loose_tiles"), F.col("firm_tiles")
-    counts = members.groupBy("crowd").agg(
-        F.ceil(F.count_if(loose) / settings.node_size).alias("loose_tiles"),
-        F.ceil(F.count_if(~loose) / settings.node_size).alias("firm_tiles"),
-    )
-    meetings = lookup(members, materialize(counts.where(loose_tiles > 0)), ["crowd"], ["set_id"], "inner").select(
-        "crowd",
-        "set_id",
-        F.when(loose, _tile(loose_tiles)).otherwise(loose_tiles + _tile(firm_tiles)).alias("tile"),
-        F.explode(F.sequence(F.lit(0), loose_tiles - 1 + F.when(loose, firm_tiles).otherwise(0))).alias("other"),
-    )
-    cells = _cells(meetings, F.least("tile", "other"), F.greatest("tile", "other"))
-    return links.union(_compare(cells, texts, settings))
+        diffuse = _links_in_diffuse_crowds(_undecided(costly, links, texts, settings), texts, settings)
+    cells = meetings(members, settings.node_size).withColumn("is_hub", F.lit(False))
+    return links.union(_compare(cells, texts, settings)).drop("degree").union(diffuse)
 
 
 def _links(sets: DataFrame, texts: DataFrame, settings: ChosenPath) -> DataFrame:

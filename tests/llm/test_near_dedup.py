@@ -3,13 +3,14 @@
 import random
 import re
 from collections import defaultdict
+from functools import partial
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from forecourt.llm import near_dedup, queries, shingles
+from forecourt.llm import near_dedup, queries, shingles, templates
 from forecourt.llm.batches import whole_groups
 from forecourt.llm.chosen_path import ChosenPath
 from forecourt.llm.components import connected_components, first_connected
@@ -83,19 +84,44 @@ def test_crowds_and_shared_passages_larger_than_a_node(spark, monkeypatch, loose
     same_rows(near_duplicate_components(documents(spark, rows), ChosenPath(node_size=16)), brute_force(rows))
 
 
-@pytest.fixture
-def cell_sizes(monkeypatch):
-    """The number of sets in each cell that gets compared."""
-    sizes, compare = [], near_dedup._compare
+def record_cells(monkeypatch, *modules):
+    """A list that gets the number of sets in each cell that ``modules`` compare."""
+    sizes = []
 
-    def recording(cells, *others):
+    def recording(compare, cells, *others):
         sizes.extend(row["count"] for row in cells.groupBy("cell").count().collect())
         return compare(cells, *others)
 
-    monkeypatch.setattr(near_dedup, "_compare", recording)
+    for module in modules:
+        monkeypatch.setattr(module, "_compare", partial(recording, module._compare))
     return sizes
 
 
+@pytest.fixture
+def cell_sizes(monkeypatch):
+    return record_cells(monkeypatch, near_dedup, templates)
+
+
+def filled_templates(count, slots=15, values=12):
+    """Made-up pages of 300 words, with one of a few values in each slot."""
+    chance, page = random.Random(slots), words("form", 300)
+    for _ in range(count):
+        page[10 : 20 * slots : 20] = [f"value{chance.randrange(values)}" for _ in range(slots)]
+        yield " ".join(page)
+
+
+@pytest.mark.parametrize("is_branched", [False, True])
+def test_a_diffuse_crowd_is_joined_without_moving_its_texts_again(spark, monkeypatch, is_branched):
+    if is_branched:
+        monkeypatch.setattr(templates, "_most_tiles", lambda trees: 1)
+    text_cells, deviation_cells = record_cells(monkeypatch, near_dedup), record_cells(monkeypatch, templates)
+    rows = list(enumerate([*filled_templates(700, values=9), *filled_templates(20, slots=12)])) + [(1, None), (2, "")]
+    expected = brute_force(rows)
+    assert 50 < sum(not kept for *_, kept in expected) < 500
+    same_rows(near_duplicate_components(documents(spark, rows), ChosenPath(node_size=16)), expected)
+    assert sum(text_cells) <= 25 * len(rows) and 0 < max(deviation_cells) <= 128
+
+
 def test_near_copies_and_pages_of_one_template_are_compared_in_linear_work(spark, cell_sizes):
     original, template = words("popular", 200), prose("template", 160)
     rows = [(n, substituted(original, {n % 200}, n)) for n in range(1500)]
