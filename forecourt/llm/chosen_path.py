@@ -110,3 +110,18 @@ def grow_trees(sets: DataFrame, settings: ChosenPath) -> tuple[DataFrame, DataFr
             break
         growing, nodes = judged.where("count is not null"), _children(F.col("node"), settings.branches)
     return reduce(DataFrame.union, small), reduce(DataFrame.union, crowds).distinct()
+
+
+def merged_crowds(crowds: DataFrame) -> DataFrame:
+    """Move each of the stored ``crowds`` into that one which is the largest crowd of most of its sets.
+
+    Trees find much the same sets under several pivots. Merged, those are compared once; no two sets are parted.
+    """
+    sized = lookup(crowds, materialize(crowds.groupBy("crowd").count()), ["crowd"], ["set_id"])
+    largest = F.max_by("crowd", F.struct("count", "crowd")).alias("largest")
+    # The trees put a set into a bounded number of crowds.
+    of_sets = sized.groupBy("set_id").agg(largest, F.collect_list("crowd").alias("crowds"))
+    votes = of_sets.select(F.explode("crowds").alias("crowd"), "largest").groupBy("crowd", "largest").count()
+    hosts = votes.groupBy("crowd").agg(F.max_by("largest", F.struct("count", "largest")).alias("host"))
+    hosted = lookup(crowds, materialize(hosts), ["crowd"], ["set_id"])
+    return hosted.select(F.col("host").alias("crowd"), "set_id").distinct()

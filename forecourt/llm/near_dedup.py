@@ -16,11 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.batches import chunks, equal_runs, whole_groups
-from forecourt.llm.chosen_path import ChosenPath, grow_trees
+from forecourt.llm.chosen_path import ChosenPath, grow_trees, merged_crowds
 from forecourt.llm.components import connected_components, first_connected
 from forecourt.llm.frames import restore, stored_for_join, whole_row
 from forecourt.llm.shingles import TOKENS, intersection_sizes, minwise_tokens, shingle_sets
-from forecourt.llm.templates import links_by_deviation, meetings, merged_crowds
+from forecourt.llm.templates import links_by_deviation, meetings
 from forecourt.operators.joins import lookup
 from forecourt.runtime import materialize, ship_package
 
@@ -184,7 +184,7 @@ def _links_in_diffuse_crowds(members: DataFrame, texts: DataFrame, settings: Cho
     open_crowds = materialize(members.where("loose").groupBy("crowd").count())
     if open_crowds.isEmpty():
         return members.select("set_id", F.col("set_id").alias("linked")).limit(0)
-    members = merged_crowds(lookup(members, open_crowds, ["crowd"], ["set_id"], "inner").drop("count"))
+    members = lookup(members, open_crowds, ["crowd"], ["set_id"], "inner")
     rows = members.join(texts, "set_id").select("crowd", "set_id", "loose", "text")
     schema = "crowd long, set_id long, loose boolean, shingles array<long>"
     sets = materialize(rows.mapInArrow(lambda batches: _with_shingles(batches, settings), schema))
@@ -229,7 +229,7 @@ def _links(sets: DataFrame, texts: DataFrame, settings: ChosenPath) -> DataFrame
     leaves, crowds = grow_trees(sets, settings)
     cells = _screened_cells(leaves, settings).withColumn("is_hub", F.lit(False))
     crowds = materialize(crowds)
-    tiled = None if crowds.isEmpty() else _tiled(crowds, settings)
+    tiled = None if crowds.isEmpty() else _tiled(materialize(merged_crowds(crowds)), settings)
     cells = materialize(cells if tiled is None else cells.union(_cells(tiled, "tile")))
 
     wanted = stored_for_join(cells.select("set_id").distinct())

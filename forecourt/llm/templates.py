@@ -50,15 +50,6 @@ def meetings(members: DataFrame, tile_size: int, among_loose: bool = True) -> Da
     return met.select(cell.alias("cell"), *members.drop("crowd", "loose").columns)
 
 
-def merged_crowds(members: DataFrame) -> DataFrame:
-    """Merge each crowd into the first crowd of most of its ``members``, so that crowds which overlap meet once."""
-    firsts = members.groupBy("set_id").agg(F.min("crowd").alias("first"))
-    votes = members.join(firsts, "set_id").groupBy("crowd", "first").count()
-    hosts = materialize(votes.groupBy("crowd").agg(F.max_by("first", F.struct("count", "first")).alias("host")))
-    hosted = lookup(members, hosts, ["crowd"], ["set_id"])
-    return hosted.groupBy(F.col("host").alias("crowd"), "set_id").agg(F.bool_or("loose").alias("loose"))
-
-
 def deviations(sets: DataFrame) -> DataFrame:
     """The ``sets`` with ``n_shingles`` and the ``deviation`` from their crowd's template in place of ``shingles``.
 

@@ -12,7 +12,7 @@ import pytest
 
 from forecourt.llm import near_dedup, queries, shingles, templates
 from forecourt.llm.batches import whole_groups
-from forecourt.llm.chosen_path import ChosenPath
+from forecourt.llm.chosen_path import ChosenPath, merged_crowds
 from forecourt.llm.components import connected_components, first_connected
 from forecourt.llm.near_dedup import drop_near_duplicates, near_duplicate_components
 from forecourt.operators import joins
@@ -84,6 +84,12 @@ def test_crowds_and_shared_passages_larger_than_a_node(spark, monkeypatch, loose
     same_rows(near_duplicate_components(documents(spark, rows), ChosenPath(node_size=16)), brute_force(rows))
 
 
+def test_crowds_that_mostly_overlap_become_one(spark):
+    crowds = [(2, n) for n in range(5)] + [(1, n) for n in range(2, 6)] + [(3, n) for n in (0, 8, 9)]
+    expected = [(2, n) for n in range(6)] + [(3, n) for n in (0, 8, 9)]
+    same_rows(merged_crowds(local_table(spark, crowds, "crowd long, set_id long")), expected)
+
+
 def record_cells(monkeypatch, *modules):
     """A list that gets the number of sets in each cell that ``modules`` compare."""
     sizes = []
@@ -119,7 +125,7 @@ def test_a_diffuse_crowd_is_joined_without_moving_its_texts_again(spark, monkeyp
     expected = brute_force(rows)
     assert 50 < sum(not kept for *_, kept in expected) < 500
     same_rows(near_duplicate_components(documents(spark, rows), ChosenPath(node_size=16)), expected)
-    assert sum(text_cells) <= 25 * len(rows) and 0 < max(deviation_cells) <= 128
+    assert sum(text_cells) <= 5 * len(rows) and 0 < max(deviation_cells) <= 128
 
 
 def test_near_copies_and_pages_of_one_template_are_compared_in_linear_work(spark, cell_sizes):

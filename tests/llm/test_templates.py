@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from forecourt.llm import templates
 from forecourt.llm.chosen_path import ChosenPath
-from forecourt.llm.templates import deviations, is_central, links_by_deviation, meetings, merged_crowds
+from forecourt.llm.templates import deviations, is_central, links_by_deviation, meetings
 from forecourt.runtime import local_table
-from tests.llm.corpus import same_rows
 from tests.llm.test_near_dedup import smallest_reachable
 
 MEMBERS = "crowd long, set_id long, loose boolean"
@@ -29,12 +28,6 @@ def test_loose_members_meet_the_others_of_their_crowd(spark, among_loose):
             assert (first, second) in met
 
 
-def test_crowds_that_mostly_overlap_become_one(spark):
-    members = [(1, n, False) for n in range(4)] + [(2, n, n == 1) for n in range(1, 5)] + [(3, 9, True)]
-    expected = [(1, n, n == 1) for n in range(5)] + [(3, 9, True)]
-    same_rows(merged_crowds(local_table(spark, members, MEMBERS)), expected)
-
-
 def test_a_deviation_is_what_a_set_adds_to_the_template_or_lacks_of_it(spark):
     sets = [(1, [1, 2, 3]), (1, [1, 2, 4]), (1, [1, 2]), (1, []), (2, [1]), (2, [5])]
     found = deviations(local_table(spark, [(crowd, n, True, held) for n, (crowd, held) in enumerate(sets)], SETS))
