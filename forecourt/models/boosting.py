@@ -11,7 +11,7 @@ in the same way for a table of any size:
 3. In a pass, tasks sum gradient histograms over their blocks. The size of the sums depends on the
    models alone. One pass finishes a tree of every unfinished target, whatever its settings.
 4. The folds are dealt into a few *lanes* that make their passes independently, so that some
-   measure while others wait for their splits.
+   measure while others wait for their splits. A lane whose passes are short makes a dozen in one barrier stage.
 5. Every few trees the cached scores are brought up to date and the lanes meet. Now and then the scores are
    checkpointed, which bounds what a lost executor costs.
 6. A model stops when the mean loss of its folds has not improved for a while. The model itself trails
@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from forecourt.features import Predictors
 from forecourt.models.boosted_model import BoostedModel, Models
+from forecourt.models.lockstep import barrier_slots, mounted_folder
 from forecourt.models.passes import CodedRows, Fit, Lane
 from forecourt.models.trees import Boosting, Grower
 from forecourt.models.vocabulary import Vocabulary, learn_vocabulary
@@ -43,6 +44,9 @@ MAX_LANES = 6
 # Work is counted in scores. The rest of a row costs as much as _ROW_WORK of them, and TASK_WORK is worth a task.
 _ROW_WORK = 150
 TASK_WORK = 1_600_000
+# A lane works in step if it has so few tasks and each holds so little. Beyond that, a job costs less than a pass.
+MAX_TASKS_IN_STEP = 16
+MAX_HELD_WORK = 1 << 25
 
 
 class Recipe(NamedTuple):
@@ -77,12 +81,20 @@ def _coded(patterns: DataFrame, vocabulary: Vocabulary, tasks: int) -> RDD:
 
 
 def _lanes(patterns: DataFrame, rows: int, vocabulary: Vocabulary, fits: Sequence[Fit]) -> list[Lane]:
-    """Deal the fits into lanes, with half as many tasks again as there are cores, since not all measure at once."""
-    worthwhile = math.ceil(rows * sum(fit.grower.classes + _ROW_WORK for fit in fits) / TASK_WORK)
-    lanes = min(math.ceil(worthwhile / MIN_TASKS), MAX_LANES)
-    tasks = math.ceil(min(worthwhile, 1.5 * patterns.sparkSession.sparkContext.defaultParallelism) / lanes)
-    coded = _coded(patterns, vocabulary, max(tasks, MIN_TASKS))
-    return [Lane(coded, fits[lane::lanes]) for lane in range(lanes)]
+    """Deal the fits into lanes.
+
+    Tasks in step need a core each. Of others there are half as many again, since not all measure at once.
+    """
+    spark, work = patterns.sparkSession, [rows * (fit.grower.classes + _ROW_WORK) for fit in fits]
+    worthwhile, shared, slots = math.ceil(sum(work) / TASK_WORK), mounted_folder(spark), barrier_slots(spark)
+    most_lanes = min(math.ceil(worthwhile / MIN_TASKS), MAX_LANES)
+    lanes = max(min(most_lanes, slots // MIN_TASKS), 1)
+    tasks = max(min(math.ceil(worthwhile / lanes), slots // lanes, MAX_TASKS_IN_STEP), MIN_TASKS)
+    if not shared or tasks > slots or max(sum(work[lane::lanes]) for lane in range(lanes)) > tasks * MAX_HELD_WORK:
+        shared, lanes = None, most_lanes
+        tasks = max(math.ceil(min(worthwhile, 1.5 * spark.sparkContext.defaultParallelism) / lanes), MIN_TASKS)
+    coded = _coded(patterns, vocabulary, tasks)
+    return [Lane(coded, fits[lane::lanes], shared) for lane in range(lanes)]
 
 
 def last_round(losses: list[float], settings: Boosting) -> int:

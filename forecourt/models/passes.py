@@ -3,18 +3,26 @@
 A model takes hundreds of short passes over blocks that Catalyst cannot look into, and planning a query for
 each would cost more than the pass itself. Like MLlib's trainers, this one therefore iterates on a cached RDD,
 and lets the executors that add up a fit's sums choose its splits too. Only trees and losses come back.
+
+Where even a job costs more than a pass, the tasks of one barrier stage keep their blocks and make all the
+passes of a version *in step*. If that stage fails, its passes are made again as ordinary jobs, to the same trees.
 """
 
+import copy
 import gc
+import logging
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cache, partial
+from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
+from py4j.protocol import Py4JJavaError
 from pyspark import RDD, Broadcast, StorageLevel, TaskContext
 
+from forecourt.models.lockstep import Member, run_in_step
 from forecourt.models.trees import Block, Grower, Sums, Tree
 from forecourt.sources import files
 
@@ -28,6 +36,7 @@ MAX_COLLECTED_SUMS = 8
 TREES_PER_VERSION = 12
 VERSIONS_PER_CHECKPOINT = 5
 _CACHED = StorageLevel.MEMORY_AND_DISK_DESER
+_log = logging.getLogger(__name__)
 
 
 class CodedRows(NamedTuple):
@@ -74,8 +83,25 @@ class Fit:
         if self.fold is None:
             self.trees += finished
 
+    def without_history(self) -> "Fit":
+        """A copy that goes on exactly like this fit, but is small enough to send with every job."""
+        light = copy.copy(self)
+        light.goal, light.trees, light.losses = self.goal - len(self.losses), [], []
+        return light
+
 
 _Progress = Mapping[int, tuple[Grower, Sequence[Tree], Sequence[Tree]]]
+# What a pass finds for a fit: its number, its loss and its grown trees.
+_Step = tuple[int, np.ndarray, list[Tree]]
+
+
+def _progress(fits: Iterable[tuple[int, Fit]], most_recent: int) -> _Progress:
+    """Where those of the numbered ``fits`` stand that are neither at their goal nor due for a new version."""
+    return {
+        number: (fit.grower, fit.recent, fit.growing)
+        for number, fit in fits
+        if fit.unfinished and len(fit.recent) < most_recent
+    }
 
 
 @cache
@@ -128,13 +154,13 @@ def _bundled(bundles: int, task: int, sums: Iterable[tuple[int, Sums]]) -> Itera
     return ((task % bundles, of_fit) for of_fit in sums)
 
 
-def _grow(progress: _Progress, parts: Iterable[tuple[int, Sums]]) -> Iterator[tuple[int, np.ndarray, list[Tree]]]:
+def _grow(progress: _Progress, parts: Iterable[tuple[int, Sums]]) -> Iterator[_Step]:
     for number, sums in _totals(parts):
         grower, _, growing = progress[number]
         yield number, sums.loss, grower.grow(growing, sums)
 
 
-def _one_pass(blocks: RDD, tasks: int, progress: _Progress) -> list[tuple[int, np.ndarray, list[Tree]]]:
+def _one_pass(blocks: RDD, tasks: int, progress: _Progress) -> list[_Step]:
     """Each fit's loss and grown trees. A task adds up its blocks, so more data sends no more; only more tasks do."""
     sums = blocks.mapPartitions(partial(_measure, progress))
     grow = partial(_grow, {number: (grower, (), growing) for number, (grower, _, growing) in progress.items()})
@@ -152,23 +178,58 @@ def _one_pass(blocks: RDD, tasks: int, progress: _Progress) -> list[tuple[int, n
         grown.cleanShuffleDependencies()
 
 
+def _passes_of_member(
+    fits: Mapping[int, Fit], most_recent: int, member: Member, blocks: Iterable[tuple[int, Block]]
+) -> Iterator[_Step]:
+    """One task's part in the passes of a version. Each fit has an *owner*, which adds up its sums and splits."""
+    held, owners = list(blocks), {number: place % member.size for place, number in enumerate(fits)}
+    others, turn = [rank for rank in range(member.size) if rank != member.rank], 0
+    while progress := _progress(fits.items(), most_recent):
+        sums, turn = dict(_measure(progress, held)), turn + 1
+        foreign = [number for number in progress if owners[number] != member.rank]
+        for number in foreign:
+            member.post(f"sums-{turn}-{number}-{member.rank}", sums.get(number))
+        for number in [number for number in progress if number not in foreign]:
+            parts = [sums.get(number), *(member.wait_for(f"sums-{turn}-{number}-{rank}") for rank in others)]
+            _, loss, grown = next(_grow(progress, [(number, part) for part in parts if part is not None]))
+            member.post(f"trees-{turn}-{number}", (loss, grown))
+            fits[number].advance(loss, grown)
+            yield number, loss, grown
+        for number in foreign:
+            fits[number].advance(*member.wait_for(f"trees-{turn}-{number}"))
+
+
+def _passes_in_step(blocks: RDD, tasks: int, fits: Mapping[int, Fit], shared: Path) -> list[_Step]:
+    """All the passes that ``fits`` can make on one version of the blocks, in one job. Each fit's come in order."""
+    return run_in_step(blocks, tasks, shared, partial(_passes_of_member, fits, TREES_PER_VERSION))
+
+
 class Lane:
-    """Fits that advance together, in one job per pass, and their blocks on the executors."""
+    """Fits that advance together, and their blocks on the executors.
+
+    Given a mounted ``shared`` folder they take a job per version, and otherwise one per pass.
+    """
 
-    def __init__(self, coded: RDD, fits: Sequence[Fit]):
-        self._fits, self._tasks = fits, coded.getNumPartitions()
+    def __init__(self, coded: RDD, fits: Sequence[Fit], shared: Path | None = None):
+        self._fits, self._tasks, self._shared = fits, coded.getNumPartitions(), shared
         # The versions of the blocks since their last checkpoint, which is the first. The next pass computes the last.
         self._versions = [coded.flatMap(partial(_cut_into_blocks, fits, BLOCK_ROWS)).persist(_CACHED)]
         self._versions[0].checkpoint()
 
+    def _steps(self, progress: _Progress) -> list[_Step]:
+        if self._shared:
+            fits = {number: self._fits[number].without_history() for number in progress}
+            try:
+                return _passes_in_step(self._versions[-1], self._tasks, fits, self._shared)
+            except Py4JJavaError as error:
+                _log.warning("a barrier stage failed, so its lane goes on with a job per pass: %s", error)
+                self._shared = None
+        return _one_pass(self._versions[-1], self._tasks, progress)
+
     def _pass(self) -> bool:
-        """Make a pass for the fits that are neither at their goal nor due for a new version, if there are any."""
-        progress = {
-            number: (fit.grower, fit.recent, fit.growing)
-            for number, fit in enumerate(self._fits)
-            if fit.unfinished and len(fit.recent) < TREES_PER_VERSION
-        }
-        for number, loss, grown in _one_pass(self._versions[-1], self._tasks, progress) if progress else []:
+        """Make at least one pass for the fits that can go on in this version, if there are any."""
+        progress = _progress(enumerate(self._fits), TREES_PER_VERSION)
+        for number, loss, grown in self._steps(progress) if progress else []:
             self._fits[number].advance(loss, grown)
         return bool(progress)
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 
-from forecourt.models import boosting, passes, trees
+from forecourt.models import boosting, lockstep, passes, trees
 from forecourt.models.boosted_model import feature_importance, load_models, save_models
 from forecourt.models.boosting import Recipe, count_patterns, last_round, train_boosted, train_recipes
 from forecourt.models.trees import Boosting, Grower, Tree, route, sample_rows
@@ -80,8 +80,9 @@ def test_the_first_tree_has_the_newton_step_in_its_leaves(spark):
 
 
 def before_each_pass(monkeypatch, hook):
-    """Let ``hook`` see the blocks and the fits of each pass, and perhaps return other blocks."""
+    """Make each pass a job, and let ``hook`` see its blocks and fits and perhaps return other blocks."""
     one_pass = passes._one_pass
+    monkeypatch.setattr(boosting, "MAX_HELD_WORK", 0)
 
     def hooked(blocks, tasks, fits):
         return one_pass(hook(blocks, fits) or blocks, tasks, fits)
@@ -125,6 +126,69 @@ def test_no_task_holds_the_whole_training_table(cases, monkeypatch):
     assert shares and all(max(rows) < 0.6 * sum(rows) for rows in shares)
 
 
+def before_each_barrier_stage(monkeypatch, hook):
+    """Let ``hook`` see the blocks and the fits of each stage that works in step, and perhaps return other blocks."""
+    in_step = passes._passes_in_step
+
+    def hooked(blocks, tasks, fits, shared):
+        return in_step(hook(blocks, fits) or blocks, tasks, fits, shared)
+
+    monkeypatch.setattr(passes, "_passes_in_step", hooked)
+
+
+def assert_same_start(trained, models, rounds):
+    for target, model in trained.items():
+        assert model.losses == models[target].losses[:rounds]
+        np.testing.assert_equal(model.trees, models[target].trees[: len(model.trees)])
+
+
+def test_tasks_in_step_grow_many_trees_per_job_and_none_holds_the_whole_table(spark, cases, models, monkeypatch):
+    shares = []
+
+    def record(blocks, _):
+        shares.append(blocks.mapPartitions(lambda held: [sum(len(block.keys) for _, block in held)]).collect())
+        spark.sparkContext._jsc.sc().env().blockManager().master().removeRdd(blocks.id(), True)
+
+    monkeypatch.setattr(boosting, "MAX_LANES", 1)
+    monkeypatch.setattr(boosting, "MIN_TASKS", min(3, lockstep.barrier_slots(spark)))
+    monkeypatch.setattr(passes, "_one_pass", lambda *_: pytest.fail("a pass became a job of its own"))
+    before_each_barrier_stage(monkeypatch, record)
+    assert_same_start(train_boosted(cases, TASKS, Boosting(max_rounds=40)), models, 40)
+    assert 0 < len(shares) <= 6 and all(max(rows) < 0.6 * sum(rows) for rows in shares)
+    assert not list(lockstep.mounted_folder(spark).glob("lockstep-*"))
+
+
+def test_a_task_lost_in_step_leaves_its_passes_to_ordinary_jobs(cases, models, monkeypatch, caplog):
+    def fail(blocks):
+        if TaskContext.get().partitionId() == 1:
+            raise ConnectionAbortedError("failed by the test")
+        return blocks
+
+    def in_a_later_version(blocks, fits):
+        return blocks.mapPartitions(fail) if any(fit.growing[0].number > 9 for fit in fits.values()) else None
+
+    before_each_barrier_stage(monkeypatch, in_a_later_version)
+    assert_same_start(train_boosted(cases, TASKS, Boosting(max_rounds=24)), models, 24)
+    assert "failed by the test" in caplog.text
+
+
+@pytest.mark.parametrize(
+    ("module", "name", "answer"), [(lockstep, "scratch_folder", "hdfs://host/scratch/a"), (boosting, "barrier_slots", 1)]
+)
+def test_without_a_mounted_folder_or_enough_cores_no_lane_works_in_step(cases, models, monkeypatch, module, name, answer):
+    monkeypatch.setattr(module, name, lambda *_: answer)
+    before_each_barrier_stage(monkeypatch, lambda *_: pytest.fail("a barrier stage was started"))
+    assert_same_start(train_boosted(cases, TASKS, Boosting(max_rounds=3)), models, 3)
+
+
+def test_a_task_in_step_does_not_wait_forever(tmp_path):
+    first, second = (lockstep.Member(rank, 2, tmp_path, patience=0.05) for rank in range(2))
+    first.post("sums", [1, 2])
+    assert second.wait_for("sums") == [1, 2]
+    with pytest.raises(TimeoutError):
+        first.wait_for("trees")
+
+
 def test_one_pass_serves_every_unfinished_model_and_changes_none(cases, models, monkeypatch):
     served = []
     monkeypatch.setattr(boosting, "MAX_LANES", 1)
