@@ -44,7 +44,7 @@ MAX_LANES = 6
 # Work is counted in scores. The rest of a row costs as much as _ROW_WORK of them, and TASK_WORK is worth a task.
 _ROW_WORK = 150
 TASK_WORK = 1_600_000
-# A lane works in step if it has so few tasks and each holds so little. Beyond that, a job costs less than a pass.
+# A lane works in step if it has so few tasks and each holds so little. Beyond that, a pass is worth its own job.
 MAX_TASKS_IN_STEP = 16
 MAX_HELD_WORK = 1 << 25
 

@@ -173,9 +173,9 @@ def test_a_task_lost_in_step_leaves_its_passes_to_ordinary_jobs(cases, models, m
 
 
 @pytest.mark.parametrize(
-    ("module", "name", "answer"), [(lockstep, "scratch_folder", "hdfs://host/scratch/a"), (boosting, "barrier_slots", 1)]
+    ("module", "name", "answer"), [(lockstep, "scratch_folder", "hdfs:///scratch/a"), (boosting, "barrier_slots", 1)]
 )
-def test_without_a_mounted_folder_or_enough_cores_no_lane_works_in_step(cases, models, monkeypatch, module, name, answer):
+def test_no_lane_works_in_step_without_a_mount_or_two_cores(cases, models, monkeypatch, module, name, answer):
     monkeypatch.setattr(module, name, lambda *_: answer)
     before_each_barrier_stage(monkeypatch, lambda *_: pytest.fail("a barrier stage was started"))
     assert_same_start(train_boosted(cases, TASKS, Boosting(max_rounds=3)), models, 3)
