@@ -40,10 +40,15 @@ class Detector:
     shortest: int = 1
     needs: tuple[str, ...] = ()
 
-    def spans(self, text: str) -> Iterator[tuple[int, int]]:
+    def matches(self, text: str) -> Iterator[tuple[int, int, int]]:
+        """Per part, where its whole match starts, and where the part itself starts and ends."""
         pattern = re.compile(self.pattern, re.ASCII)
-        found = (match.span(pattern.groups) for match in pattern.finditer(text))
-        return (span for span in found if span[1] - span[0] >= self.shortest)
+        found = ((match.start(), *match.span(pattern.groups)) for match in pattern.finditer(text))
+        return ((first, start, end) for first, start, end in found if end - start >= self.shortest)
+
+    def spans(self, text: str) -> Iterator[tuple[int, int]]:
+        """Where each part starts and ends."""
+        return ((start, end) for _, start, end in self.matches(text))
 
 
 def _assigned(names: str, value: str = "[A-Za-z0-9+/_.=-]+") -> tuple[str, str]:
@@ -97,13 +102,13 @@ DETECTORS = (
 
 # A scope ends at a blank line, before a "[section]" heading and before a "---" rule.
 _SCOPE_END = re.compile(r"\n(?=[ \t\r]*+\n|\[[\w .-]++\]\r?\n|---)")
-_PART = pa.struct({name: pa.int32() for name in ["start", "detector", "end", "scope"]})
+_PART = pa.struct({name: pa.int32() for name in ["start", "detector", "end", "scope", "match_start"]})
 
 
 def _parts(text: str, detectors: Mapping[int, Detector]) -> list[tuple]:
-    found = [(start, index, end) for index, detector in detectors.items() for start, end in detector.spans(text)]
+    found = [(index, *match) for index, detector in detectors.items() for match in detector.matches(text)]
     scope_ends = [match.start() for match in _SCOPE_END.finditer(text)] if found else []
-    return [(start, index, end, bisect_right(scope_ends, start)) for start, index, end in found]
+    return [(start, index, end, bisect_right(scope_ends, start), first) for index, first, start, end in found]
 
 
 def _parts_of_batch(texts: pa.Array, detectors: Sequence[Detector]) -> pa.Array:
@@ -145,7 +150,8 @@ def scan_secrets(docs: DataFrame, detectors: Sequence[Detector] = DETECTORS, rea
 
     Positions are in code points, with exclusive ends. Matches are leftmost and do not overlap within a
     kind, and are ordered by start and then as in ``detectors``. A weak part that has the very span of a strong
-    one is not listed again.
+    one is not listed again. The span is the value alone; ``match_start`` is where its whole match starts, such as
+    at the name that the value is assigned to.
 
     Null and empty texts have no findings. Every row is returned and judged by its own whole text, whatever its
     id and however often it is repeated. Other columns are left out, and an empty table gives no rows.
@@ -159,7 +165,7 @@ def scan_secrets(docs: DataFrame, detectors: Sequence[Detector] = DETECTORS, rea
             yield chunk.drop_columns("text").append_column("parts", _parts_of_batch(chunk["text"], detectors))
 
     texts = docs.select(F.col("doc_id").cast("long"), document_key(), "text")
-    layout = "array<struct<start: int, detector: int, end: int, scope: int>>"
+    layout = "array<struct<start: int, detector: int, end: int, scope: int, match_start: int>>"
     schema = texts.drop("text").withColumn("parts", F.lit(None).cast(layout)).schema
     located = materialize(texts.mapInArrow(locate, schema))
     parts = located.select("doc", F.inline("parts"))
@@ -170,11 +176,12 @@ def scan_secrets(docs: DataFrame, detectors: Sequence[Detector] = DETECTORS, rea
     def finding(part: Column) -> Column:
         kind = _by_detector(part["detector"], [each.kind for each in detectors])
         span = [part[name].alias(name) for name in ("start", "end")]
-        return F.struct(kind.alias("kind"), *span, is_strong(part["detector"]).alias("strong"))
+        match_start = part["match_start"].alias("match_start")
+        return F.struct(kind.alias("kind"), *span, is_strong(part["detector"]).alias("strong"), match_start)
 
     strong = parts.where(is_strong(F.col("detector")))
     weak = _linked(parts, detectors, reach).join(strong, ["doc", "start", "end"], "left_anti")
     reported = strong.unionByName(weak.select(*strong.columns))
-    in_order = F.sort_array(F.collect_set(F.struct("start", "detector", "end")))
+    in_order = F.sort_array(F.collect_set(F.struct("start", "detector", "end", "match_start")))
     findings = reported.groupBy("doc").agg(F.transform(in_order, finding).alias("findings"))
     return located.join(findings, "doc", "left").select("doc_id", F.coalesce("findings", F.array()).alias("findings"))

@@ -22,7 +22,7 @@ STRONG = {
 
 def strong_summary(doc_id, text, *_):
     spans = sorted(
-        (match.start(group), order, kind, match.end(group))
+        (match.start(), order, kind, match.end())
         for order, (kind, (pattern, group, shortest)) in enumerate(STRONG.items())
         for match in re.finditer(pattern, text or "", re.ASCII)
         if len(match[group]) >= shortest
@@ -115,4 +115,13 @@ def test_the_query_on_the_sample_and_awkward_rows(spark, sample_dir, tmp_path):
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
     result = queries.linked_secrets(spark, str(tmp_path))
     same_rows(result.drop("spans"), [strong_summary(*row) for row in rows])
-    assert "assign:14:46,hex:14:46" in {row.spans for row in result.collect()}
+    assert "assign:3:46,hex:14:46" in {row.spans for row in result.collect()}
+
+
+def test_an_assignment_is_listed_from_its_name_and_judged_by_its_value(spark, tmp_path):
+    texts = ["password = short", "my token = madeup", f"{ACCESS}TOKEN={HEX}"]
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    result = sorted(queries.linked_secrets(spark, str(tmp_path)).collect())
+    expected = ["", "assign:3:17", "access:0:25,assign:20:58,hex:26:58"]
+    assert [row.spans for row in result] == expected
+    assert [row.base_sha256 for row in result] == [hashlib.sha256(spans.encode()).hexdigest() for spans in expected]
