@@ -14,6 +14,7 @@ from pyspark import TaskContext
 from forecourt.models import boosting, lockstep, passes, trees
 from forecourt.models.boosted_model import feature_importance, load_models, save_models
 from forecourt.models.boosting import Recipe, count_patterns, last_round, train_boosted, train_recipes
+from forecourt.models.histograms import Histograms, bundle_predictors
 from forecourt.models.trees import Boosting, Grower, Tree, route, sample_rows
 from forecourt.runtime import local_table
 
@@ -300,3 +301,55 @@ def test_a_signal_in_the_rarest_of_fifty_thousand_values_is_learned(spark):
     assert len(model.vocabulary.values["model"]) == 50_000
     names = pa.record_batch({"model": [f"rare {number}" for number in range(1000)] + ["common 7"]})
     assert model.predict(names).to_pylist() == ["y", "z"] * 500 + ["x"]
+
+
+@pytest.mark.parametrize(("classes", "depth"), [(3, 3), (200, 2), (4, 7)])
+def test_a_held_block_is_never_routed_again_and_gives_the_same_sums(monkeypatch, classes, depth):
+    chance, rows = np.random.default_rng(4), 1500
+    grower = Grower(Boosting(depth=depth), classes, (50, 9, 3, 2), (False, True, False, False))
+    keys, labels = chance.integers(2**64, size=rows, dtype=np.uint64), chance.integers(classes, size=rows)
+    bins = chance.integers([[50], [9], [3], [2]], size=(4, rows))
+    block = grower.new_block(keys, bins, labels, chance.integers(300, size=(rows, 5)), 0)
+    fit, held = passes.Fit("target", "abcd", grower, 0), trees.HeldBlock(grower, block)
+    for _ in range(depth + 5):
+        sums = grower.measure(block, fit.recent, fit.growing)
+        with monkeypatch.context() as patch:
+            patch.setattr(trees, "route", lambda *_: pytest.fail("the rows were routed from the root"))
+            held.count(fit.recent)
+            np.testing.assert_equal(held.measure(fit.recent, fit.growing), sums)
+        fit.advance(sums.loss, grower.grow(fit.growing, sums))
+
+
+@pytest.mark.parametrize(("most_combinations", "bundle_count"), [(0, 4), (30, 2), (1000, 1)])
+def test_bundled_histograms_equal_those_of_each_predictor(most_combinations, bundle_count):
+    chance, rows, wanted, expected = np.random.default_rng(5), 200, np.array([0, 1, 3]), {}
+    places = chance.integers([[0], [40], [43], [45]], [[40], [43], [45], [49]], size=(4, rows))
+    nodes, sample, curvatures = chance.integers([[4], [3], [2]], size=(3, rows))
+    gradients = chance.integers(-9, 9, size=(2, rows))
+    for row in np.flatnonzero(sample):
+        for cell in [(3 + nodes[row], place) for place in places[wanted, row]]:
+            expected[cell] = expected.get(cell, 0) + sample[row] * np.array([curvatures[row], *gradients[:, row]])
+
+    bundles = bundle_predictors(places, most_combinations)
+    histograms = Histograms(bundles, np.arange(rows), curvatures, 7, 2)
+    histograms.add(slice(3, 7), nodes, wanted, gradients, sample)
+    node, place, sums = histograms.occupied(49)
+    assert len(bundles) == bundle_count and list(zip(node, place)) == sorted(expected)
+    np.testing.assert_array_equal(sums.T, [expected[cell] for cell in sorted(expected)])
+
+
+def test_leaf_sums_of_many_classes_are_exact_beyond_single_precision():
+    chance = np.random.default_rng(6)
+    weights, values = chance.integers(99, size=(3, 60)), chance.integers(2 ** (np.arange(200) % 21), size=(60, 200))
+    product = trees._exact_product(weights.astype(float), values.astype(np.float32))
+    np.testing.assert_array_equal(product, weights @ values)
+
+
+def test_models_that_cannot_be_held_together_work_in_step_one_after_the_other(cases, models, monkeypatch):
+    patterns, served = count_patterns(cases), set()
+    monkeypatch.setattr(boosting, "TASK_WORK", 10**12)
+    monkeypatch.setattr(boosting, "MAX_HELD_WORK", 100 * patterns.count())
+    monkeypatch.setattr(passes, "_one_pass", lambda *_: pytest.fail("a pass became a job of its own"))
+    before_each_barrier_stage(monkeypatch, lambda _, fits: served.add(frozenset(fit.target for fit in fits.values())))
+    assert_same_start(boosting.train_on_patterns(patterns, TASKS, Boosting(max_rounds=8)), models, 8)
+    assert served == {frozenset([target]) for target in TASKS}
