@@ -12,6 +12,8 @@ import copy
 import gc
 import logging
 import math
+import pickle
+import zlib
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cache, partial
@@ -23,15 +25,17 @@ from py4j.protocol import Py4JJavaError
 from pyspark import RDD, Broadcast, StorageLevel, TaskContext
 
 from forecourt.models.lockstep import Member, run_in_step
-from forecourt.models.trees import Block, Grower, HeldBlock, Sums, Tree
+from forecourt.models.trees import Block, Grower, Growth, HeldBlock, Sums, Tree
 from forecourt.sources import files
 
 # A block has about BLOCK_ROWS rows at most, and fewer where its scores, one per class, would exceed BLOCK_SCORES.
 BLOCK_ROWS = 1 << 16
 BLOCK_SCORES = 1 << 22
-# A reducer adds up the sums of FAN_IN tasks at most. Up to MAX_COLLECTED_SUMS are not worth a shuffle.
+# A reducer adds up the sums of FAN_IN tasks at most. Up to MAX_COLLECTED_SUMS are not worth a shuffle,
+# provided that those of all passes together cannot exceed MAX_COLLECTED_BYTES.
 FAN_IN = 32
 MAX_COLLECTED_SUMS = 8
+MAX_COLLECTED_BYTES = 32 << 20
 # The cached scores are brought up to date after so many trees, and every few versions of them are checkpointed.
 TREES_PER_VERSION = 12
 VERSIONS_PER_CHECKPOINT = 5
@@ -91,8 +95,8 @@ class Fit:
 
 
 _Progress = Mapping[int, tuple[Grower, Sequence[Tree], Sequence[Tree]]]
-# What a pass finds for a fit: its number, its loss and its grown trees.
-_Step = tuple[int, np.ndarray, list[Tree]]
+# What a pass finds for a fit: its number, its loss and what its trees gain.
+_Step = tuple[int, np.ndarray, Growth]
 
 
 def _progress(fits: Iterable[tuple[int, Fit]], most_recent: int) -> _Progress:
@@ -162,26 +166,41 @@ def _bundled(bundles: int, task: int, sums: Iterable[tuple[int, Sums]]) -> Itera
     return ((task % bundles, of_fit) for of_fit in sums)
 
 
-def _grow(progress: _Progress, parts: Iterable[tuple[int, Sums]]) -> Iterator[_Step]:
-    for number, sums in _totals(parts):
-        grower, _, growing = progress[number]
-        yield number, sums.loss, grower.grow(growing, sums)
+def _grow(growers: Mapping[int, Grower], parts: Iterable[tuple[int, Sums]]) -> Iterator[_Step]:
+    return ((number, sums.loss, growers[number].growth(sums)) for number, sums in _totals(parts))
+
+
+def _packed(steps: Iterable[_Step]) -> list[bytes]:
+    """A task's ``steps`` as one value. A split has a bit for each bin of the largest predictor, nearly all alike."""
+    return [zlib.compress(pickle.dumps(list(steps), pickle.HIGHEST_PROTOCOL), 1)]
+
+
+def _unpacked(packs: Iterable[bytes]) -> list[_Step]:
+    return [step for pack in packs for step in pickle.loads(zlib.decompress(pack))]
+
+
+def _may_collect(tasks: int, growers: Sequence[Grower]) -> bool:
+    return (
+        tasks * len(growers) <= MAX_COLLECTED_SUMS
+        and tasks * sum(grower.most_summed_bytes for grower in growers) <= MAX_COLLECTED_BYTES
+    )
 
 
 def _one_pass(blocks: RDD, tasks: int, progress: _Progress) -> list[_Step]:
-    """Each fit's loss and grown trees. A task adds up its blocks, so more data sends no more; only more tasks do."""
+    """Each fit's loss and growth. A task adds up its blocks, so more data sends no more; only more tasks do."""
     sums = blocks.mapPartitions(partial(_measure, progress))
-    grow = partial(_grow, {number: (grower, (), growing) for number, (grower, _, growing) in progress.items()})
-    if tasks * len(progress) <= MAX_COLLECTED_SUMS:
-        return list(grow(sums.collect()))
+    growers = {number: grower for number, (grower, _, _) in progress.items()}
+    if _may_collect(tasks, list(growers.values())):
+        return list(_grow(growers, sums.collect()))
     bundles = tasks
     while bundles > FAN_IN:
         bundles = math.ceil(bundles / FAN_IN)
         bundled = sums.mapPartitionsWithIndex(partial(_bundled, bundles)).partitionBy(bundles, int)
         sums = bundled.values().mapPartitions(_totals)
-    grown = sums.partitionBy(min(len(progress), tasks), list(progress).index).mapPartitions(grow)
+    by_fit = sums.partitionBy(min(len(progress), tasks), list(progress).index)
+    grown = by_fit.mapPartitions(lambda parts: _packed(_grow(growers, parts)))
     try:
-        return grown.collect()
+        return _unpacked(grown.collect())
     finally:
         grown.cleanShuffleDependencies()
 
@@ -200,17 +219,20 @@ def _passes_of_member(
             member.post(f"sums-{turn}-{number}-{member.rank}", sums.get(number))
         for number in [number for number in progress if number not in foreign]:
             parts = [sums.get(number), *(member.wait_for(f"sums-{turn}-{number}-{rank}") for rank in others)]
-            _, loss, grown = next(_grow(progress, [(number, part) for part in parts if part is not None]))
-            member.post(f"trees-{turn}-{number}", (loss, grown))
-            fits[number].advance(loss, grown)
-            yield number, loss, grown
+            fit, found = fits[number], [(number, part) for part in parts if part is not None]
+            _, loss, growth = next(_grow({number: fit.grower}, found))
+            member.post(f"trees-{turn}-{number}", (loss, growth))
+            fit.advance(loss, growth.applied(fit.growing))
+            yield number, loss, growth
         for number in foreign:
-            fits[number].advance(*member.wait_for(f"trees-{turn}-{number}"))
+            loss, growth = member.wait_for(f"trees-{turn}-{number}")
+            fits[number].advance(loss, growth.applied(fits[number].growing))
 
 
 def _passes_in_step(blocks: RDD, tasks: int, fits: Mapping[int, Fit], shared: Path) -> list[_Step]:
     """All the passes that ``fits`` can make on one version of the blocks, in one job. Each fit's come in order."""
-    return run_in_step(blocks, tasks, shared, partial(_passes_of_member, fits, TREES_PER_VERSION))
+    steps = partial(_passes_of_member, fits, TREES_PER_VERSION)
+    return _unpacked(run_in_step(blocks, tasks, shared, lambda member, held: _packed(steps(member, held))))
 
 
 class Lane:
@@ -238,8 +260,8 @@ class Lane:
     def _pass(self) -> bool:
         """Make at least one pass for the fits that can go on in this version, if there are any."""
         progress = _progress(enumerate(self._fits), TREES_PER_VERSION)
-        for number, loss, grown in self._steps(progress) if progress else []:
-            self._fits[number].advance(loss, grown)
+        for number, loss, growth in self._steps(progress) if progress else []:
+            self._fits[number].advance(loss, growth.applied(self._fits[number].growing))
         return bool(progress)
 
     def _pass_on_new_version(self) -> None:

@@ -186,6 +186,13 @@ class Grower:
     def _offsets(self) -> np.ndarray:
         return np.cumsum([0, *self.bin_counts])
 
+    @property
+    def most_summed_bytes(self) -> int:
+        """How large one task's ``Sums`` can be over all passes of a fit, however many rows it has."""
+        settings, leaf_count = self.settings, 1 << self.settings.depth
+        numbers = (leaf_count - 1) * sum(self.bin_counts) * (2 + settings.sketch_width) + 2 * leaf_count * self.classes
+        return 8 * numbers * (settings.max_rounds + settings.depth + 1)
+
     def new_block(
         self, keys: np.ndarray, bins: np.ndarray, labels: np.ndarray, per_fold: np.ndarray, fold: int | None
     ) -> Block:

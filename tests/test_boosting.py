@@ -1,6 +1,7 @@
 """Boosted trees learn a planted signal, stop by their rule, and do not depend on how the work is divided."""
 
 import math
+import pickle
 import random
 import tracemalloc
 from pathlib import Path
@@ -9,7 +10,7 @@ from urllib.parse import urlparse
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark import TaskContext
+from pyspark import RDD, TaskContext
 
 from forecourt.models import boosting, lockstep, passes, trees
 from forecourt.models.boosted_model import feature_importance, load_models, save_models
@@ -353,3 +354,21 @@ def test_models_that_cannot_be_held_together_work_in_step_one_after_the_other(ca
     before_each_barrier_stage(monkeypatch, lambda _, fits: served.add(frozenset(fit.target for fit in fits.values())))
     assert_same_start(boosting.train_on_patterns(patterns, TASKS, Boosting(max_rounds=8)), models, 8)
     assert served == {frozenset([target]) for target in TASKS}
+
+
+@pytest.mark.parametrize("room", [0, 10**9], ids=["a job per pass", "in step"])
+def test_a_pass_returns_less_than_one_tree_per_fit_and_no_histogram(spark, monkeypatch, room):
+    sizes, collect = [], RDD.collect
+
+    def weighed(rdd):
+        values = collect(rdd)
+        sizes.append(len(pickle.dumps(values)))
+        return values
+
+    monkeypatch.setattr(RDD, "collect", weighed)
+    monkeypatch.setattr(boosting, "MAX_HELD_WORK", room)
+    monkeypatch.setattr(boosting, "TASK_WORK", 10**6)
+    rows = spark.range(16_000).selectExpr("id row_id", "int(id % 4000) year", "string(id % 4000 div 1500) age")
+    model = train_boosted(rows, {"age": ("year",)}, Boosting(max_rounds=4))["age"]
+    fits, passes_per_fit = 6, 4 + 6
+    assert len(model.trees) == 4 and 0 < sum(sizes) < fits * passes_per_fit * model.trees[0].rights.nbytes / 4
