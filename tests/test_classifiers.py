@@ -156,3 +156,14 @@ def test_held_out_cases_are_predicted_from_the_others_only(spark, sample_dir, mo
     assert [row.held_out_rows for row in report.values()] == [held_out.sum()] * 3
     assert report["knn"].accuracy == pytest.approx(knn_hits.mean())
     assert all(row.accuracy > row.majority_share for row in report.values())
+
+
+def test_only_visitors_that_reach_a_point_of_a_cell_are_ranked(monkeypatch):
+    chance, scale, ranked, rank = np.random.default_rng(9), np.array([0.3, 1.0, 0.7]), [], spatial_search._radii
+    points, queries = chance.integers(6, size=(80, 3)), chance.integers(-15, 15, size=(900, 3))
+    radii = np.append(np.inf, 9 * chance.random(len(queries) - 1))
+    monkeypatch.setattr(spatial_search, "_radii", lambda rows, count: ranked.append(len(rows)) or rank(rows, count))
+    squared = (((queries[:, None] - points) * scale) ** 2).sum(axis=2).round(9)
+    expected = np.nonzero(squared <= np.minimum(np.sort(squared)[:, 2], radii)[:, None])
+    np.testing.assert_equal(spatial_search._best_pairs(queries, radii, points, scale, 3), expected)
+    assert 0 < sum(ranked) == len(set(expected[0])) < len(queries) / 4
