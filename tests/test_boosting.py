@@ -372,3 +372,10 @@ def test_a_pass_returns_less_than_one_tree_per_fit_and_no_histogram(spark, monke
     model = train_boosted(rows, {"age": ("year",)}, Boosting(max_rounds=4))["age"]
     fits, passes_per_fit = 6, 4 + 6
     assert len(model.trees) == 4 and 0 < sum(sizes) < fits * passes_per_fit * model.trees[0].rights.nbytes / 4
+
+
+@pytest.mark.parametrize(("slots", "layout"), [(12, (6, 2)), (8, (2, 4)), (2, None)])
+def test_a_million_rows_of_few_classes_are_shared_evenly_among_tasks_in_step(slots, layout):
+    grower = Grower(Boosting(), 5, (9, 9), (False, False))
+    fits = [passes.Fit("size", "ab", grower, fold) for fold in (None, *range(5))]
+    assert boosting._layout_in_step(10**6, fits, slots) == layout
