@@ -11,9 +11,12 @@ extraction that runs in Python, and the HTML goes no further.
 import re
 from bisect import bisect_left
 from collections.abc import Iterator, Mapping
+from itertools import pairwise
 from typing import Protocol
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -22,6 +25,9 @@ from pyspark.sql.types import StructType
 from forecourt.runtime import ship_package
 from forecourt.sources.markup import Page
 
+# Parsed pages take many times their size as Python objects, so a task parses only about this much HTML at once.
+HTML_BYTES_AT_ONCE = 1 << 20
+
 
 class Reader(Protocol):
     """Takes one value of type ``kind`` from an element."""
@@ -122,6 +128,15 @@ class Labelled(_Selection):
         return {self._labels[label]: text[start:end] for label, (start, end) in found.items()}
 
 
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same pages, each whole, in slices of about ``HTML_BYTES_AT_ONCE``."""
+    for batch in batches:
+        sizes = np.asarray(pc.binary_length(batch["html"]).fill_null(0), np.int64)
+        cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // HTML_BYTES_AT_ONCE)) + 1
+        for start, stop in pairwise([0, *cuts, len(batch)]):
+            yield batch.slice(start, stop - start)
+
+
 def scan_pages(pages: DataFrame, layout: Layout) -> DataFrame:
     """Replace ``html`` by the columns of ``layout`` and by ``fetched``.
 
@@ -135,7 +150,7 @@ def scan_pages(pages: DataFrame, layout: Layout) -> DataFrame:
         schema.add(field.name, from_arrow_type(field.type))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _portions(batches):
             texts = batch["html"].to_pylist()
             values = [None if html is None else record.read(Page(html), 0) for html in texts]
             columns = batch.drop_columns("html").columns + pa.array(values, record.kind).flatten()

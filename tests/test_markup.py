@@ -7,13 +7,14 @@ import re
 import time
 import tracemalloc
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from forecourt.operators import page_records
 from forecourt.sources.markup import Page
-from forecourt.sources.pages import Attribute, Every, First, Labelled, Text
+from forecourt.sources.pages import Attribute, Every, First, Labelled, Text, scan_pages
 from tests.support import frame
 
 ICON = '<svg><title/><path d="M0"/></svg>'
@@ -194,3 +195,18 @@ def test_hostile_pages_take_linear_time(piece):
     started = time.process_time()
     Page(piece * 100_000)
     assert time.process_time() - started < 5
+
+
+def test_a_large_batch_of_pages_is_parsed_whole_in_little_memory(spark, monkeypatch):
+    stored = spark.createDataFrame([], "page_id bigint, html string")
+    monkeypatch.setattr(type(stored), "mapInArrow", lambda _, function, schema: function)
+    scan = scan_pages(stored, {"text": First("p")})
+    texts = [None if number % 7 == 0 else f"{number} " * (10**6 if number == 5 else 2000) for number in range(4000)]
+    pages = {"page_id": range(len(texts)), "html": [text and f"<p>{text}" for text in texts]}
+    batch = pa.record_batch(pages | {"fetched": list(map(bool, texts))})
+    tracemalloc.start()
+    parsed = pa.Table.from_batches(scan([batch]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert parsed["text"].to_pylist() == texts and parsed["page_id"].to_pylist() == list(pages["page_id"])
+    assert peak < batch.nbytes / 3
