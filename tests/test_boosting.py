@@ -379,3 +379,29 @@ def test_a_million_rows_of_few_classes_are_shared_evenly_among_tasks_in_step(slo
     grower = Grower(Boosting(), 5, (9, 9), (False, False))
     fits = [passes.Fit("size", "ab", grower, fold) for fold in (None, *range(5))]
     assert boosting._layout_in_step(10**6, fits, slots) == layout
+
+
+def test_the_fits_of_a_model_that_cannot_be_held_whole_work_in_step_by_turns(cases, models, monkeypatch):
+    patterns, held = count_patterns(cases), []
+    room = 20 * patterns.count()
+
+    def record(blocks, fits):
+        [fit] = fits.values()
+        rows = blocks.mapPartitions(lambda part: [sum(len(block.keys) for _, block in part)]).max()
+        held.append(boosting._work(rows, [fit], boosting._ROW_SIZE))
+
+    monkeypatch.setattr(boosting, "MAX_HELD_WORK", room)
+    monkeypatch.setattr(passes, "_one_pass", lambda *_: pytest.fail("a pass became a job of its own"))
+    before_each_barrier_stage(monkeypatch, record)
+    assert_same_start(boosting.train_on_patterns(patterns, TASKS, Boosting(max_rounds=16)), models, 16)
+    assert held and max(held) <= room
+
+
+@pytest.mark.parametrize(
+    ("rows", "slots", "layout"),
+    [(200_000, 12, (6, 4)), (370_000, 12, (6, 6)), (750_000, 12, (6, 12)), (900_000, 12, None), (100, 1, None)],
+)
+def test_a_fit_of_many_classes_takes_as_many_cores_as_its_rows_need(rows, slots, layout):
+    grower = Grower(Boosting(), 1000, (9, 9), (False, False))
+    fits = [passes.Fit("model", "ab", grower, fold) for fold in (None, *range(5))]
+    assert boosting._layout_in_turns(rows, fits, slots) == layout
