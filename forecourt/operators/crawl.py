@@ -172,7 +172,8 @@ def assemble_ads(seeds: DataFrame, results: DataFrame, stored_ad_pages: DataFram
 
     spark = seeds.sparkSession
     cards, (details, promoted) = run_together(spark, numbered_cards, lambda: _linked_details(links(), stored_ad_pages))
-    return salted_join(cards, details, ["ad_url"], ["row_id"], hot=promoted).select(*EXTRACTED_ADS)
+    # Spark judges parsed pages by their compressed files, and would send the text of all ads through the driver.
+    return salted_join(cards, details, ["ad_url"], ["row_id"], hot=promoted, may_broadcast=False).select(*EXTRACTED_ADS)
 
 
 def crawl_coverage(

@@ -65,6 +65,7 @@ def salted_join(
     identity: Sequence[str],
     how: str = "left",
     hot: HotKeys | None = None,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """Left- or inner-join ``dimension`` to ``facts``, sharing each hot key's facts among several tasks.
 
@@ -72,20 +73,25 @@ def salted_join(
     once per salt. All other keys are joined as they are.
     ``identity`` names columns that tell the facts of one key apart. They choose the salt, so a
     retried task sends every row where it went before. The key columns of ``facts`` are read twice,
-    unless the ``hot`` values of some of them are given.
+    unless the ``hot`` values of some of them are given. Without ``may_broadcast``, both sides are
+    shuffled however small Spark estimates them to be.
 
     Adaptive execution alone would not do: it splits no join that follows an aggregation on its keys.
     """
+
+    def hinted(side: DataFrame) -> DataFrame:
+        return side if may_broadcast else side.hint("merge")
+
     hot = hot or HotKeys.of(facts, keys)
     if hot.table is None:
-        return facts.join(dimension, list(keys), how)
+        return facts.join(hinted(dimension), list(keys), how)
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         return hot.with_salts(side, "_salt").withColumn("_salt", salt)
 
     left = salted(facts, F.pmod(F.xxhash64(*identity), "_salt"))
     right = salted(dimension, F.explode(F.sequence(F.lit(0), F.col("_salt") - 1)))
-    return left.join(right, [*keys, "_salt"], how).drop("_salt")
+    return left.join(hinted(right), [*keys, "_salt"], how).drop("_salt")
 
 
 def lookup(
