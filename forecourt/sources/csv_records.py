Find a large CSV file's header and bad records without rescanning it

Symptom: clean_crawl_file went through all stored records of its file five times, and tested every record's fields twice.
Evidence: On 520,000 ads it read 5,150,528 rows. One full scan found the file's first two records, and another (5.8 CPU s) filled the quarantine.
Fix: Each record is tested once, as it is stored. The pass that collects split records also sets the leading and unsound ones apart, and the header and the quarantine are read from that small table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1464 -> 1161 s, shuffle 2.47 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 7.80 -> 6.28 GB, longest task 53 -> 40 s, peak JVM execution memory of a task 243 -> 243 MB; at 6 GB of input CPU 6982 -> 5355 s, shuffle 14.84 -> 14.84 GB, spill 0.00 -> 0.00 GB, read 46.93 -> 37.76 GB, longest task 122 -> 98 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1324 -> 1274 s, shuffle 2.47 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 7.79 -> 6.27 GB, longest task 50 -> 43 s, peak JVM execution memory of a task 243 -> 243 MB.

@@ -8,7 +8,7 @@ records that straddle a border are shuffled, to be put together.
 A quote opens only at the start of a field, and is doubled inside it. Records end with LF or CRLF.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -22,6 +22,8 @@ from forecourt.runtime import materialize, ship_package
 
 # A quote that is never closed makes the rest of a file one record, which no row could hold.
 MAX_RECORD_BYTES = 256 << 20
+# So many records at the start of a file may be its label and its header.
+LEADING_RECORDS = 2
 
 _QUOTED = r'(?:[^"]|"")*'
 _UNQUOTED = r'(?:[^",][^,]*)?'
@@ -115,26 +117,37 @@ def _put_together(parts: DataFrame) -> DataFrame:
     return kept.groupBy(*_RECORD).agg(F.array_join(in_order, "\n").alias("text"))
 
 
-def read_records(spark: SparkSession, path: str, larger_than: int = 0) -> DataFrame:
+def read_records(
+    spark: SparkSession, path: str, larger_than: int = 0, is_sound: Callable[[Column], Column] = F.isnotnull
+) -> DataFrame:
     """The records of the files at ``path`` that are ``larger_than`` so many bytes: ``file``, ``record_no``, ``text``.
 
     Records count from 0 in each file, and empty lines are none. Of a record beyond ``MAX_RECORD_BYTES`` only the
     start is returned. It ends inside quotes, so it is never taken for a sound one.
+
+    A record is marked ``routine`` if it came in one piece, its text ``is_sound`` and it follows the
+    ``LEADING_RECORDS``. The others are stored apart, so that a search among them does not scan the routine ones.
     """
     ship_package(spark)
-    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-    lines = text.where(F.col("_metadata.file_size") > larger_than).select(
+    scan = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    lines = scan.where(F.col("_metadata.file_size") > larger_than).select(
         file_key(), F.col("_metadata.file_block_start").alias("range"), F.col("value").cast("binary").alias("line")
     )
-    pieces = materialize(lines.mapInArrow(_pieces, _PIECES).withColumn("text", F.col("text").cast("string")))
     reading, text = _true_reading(), F.col("text")
-    without_return = F.when(reading["closes"] & text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    pieces = lines.mapInArrow(_pieces, _PIECES).withColumn("text", text.cast("string"))
+    pieces = materialize(pieces.withColumn("sound", is_sound(without_return)))
     placed = lookup(pieces, materialize(_scan_ranges(pieces)), _RANGE, ["line"], "inner").select(
         *_RANGE,
         "line",
+        "sound",
         (F.col("earlier_records") + reading["records"] - 1).alias("record_no"),
         *(reading[name].alias(name) for name in ("opens", "closes")),
-        without_return.alias("text"),
+        F.when(reading["closes"], without_return).otherwise(text).alias("text"),
     )
-    parts = materialize(placed.where("not closes or (not opens and text != '')"))
-    return placed.where("opens and closes").select(*_RECORD, "text").union(materialize(_put_together(parts)))
+    is_whole = F.col("opens") & F.col("closes")
+    is_routine = is_whole & F.col("sound") & (F.col("record_no") >= LEADING_RECORDS)
+    apart = materialize(placed.where(~is_routine).where("opens or not closes or text != ''"))
+    others = apart.where(is_whole).select(*_RECORD, "text").union(materialize(_put_together(apart.where(~is_whole))))
+    routine = placed.where(is_routine).select(*_RECORD, "text")
+    return routine.withColumn("routine", F.lit(True)).union(others.withColumn("routine", F.lit(False)))

@@ -17,7 +17,7 @@ from forecourt.runtime import materialize
 from forecourt.schemas import FUEL_ECONOMY, RAW_ADS, Schema, ddl
 from forecourt.sources import files
 from forecourt.sources.csv_folders import QUOTING, read_csv, write_csv
-from forecourt.sources.csv_records import file_key, read_records
+from forecourt.sources.csv_records import LEADING_RECORDS, file_key, read_records
 
 # Field values that stand for a missing value.
 NULL_TOKENS = ("", "N/A", "n/a", "NA", "NULL", "null", "NaN", "nan")
@@ -146,8 +146,10 @@ def check_large_files(spark: SparkSession, layout: ExportLayout, landing: str) -
     listed = files.listing(spark, landing).where(F.col("length") > LARGE_FILE_BYTES)
     if listed.isEmpty():
         return None
-    records, number, text = read_records(spark, landing, LARGE_FILE_BYTES), F.col("record_no"), F.col("text")
-    starts = records.where(number < 2).groupBy("file").pivot("record_no", [0, 1]).agg(F.max(text))
+    records = read_records(spark, landing, LARGE_FILE_BYTES, layout.is_sound)
+    number, text, routine = F.col("record_no"), F.col("text"), F.col("routine")
+    leading = records.where(~routine & (number < LEADING_RECORDS))
+    starts = leading.groupBy("file").pivot("record_no", [0, 1]).agg(F.max(text))
     label = captured(F.col("0"), rf"{_LABEL}\z")
     header = F.when(label.isNull(), F.col("0")).otherwise(F.col("1"))
     described = listed.select(file_key(), "path").join(starts, "file", "left").select(
@@ -158,10 +160,11 @@ def check_large_files(spark: SparkSession, layout: ExportLayout, landing: str) -
         F.when(label.isNull(), 1).otherwise(2).alias("first_record"),
     )
     described = materialize(described)
-    record = F.struct(text, layout.is_sound(text).alias("good"))
+    # Routine records are ``ok`` and ``good`` by constants, so Spark leaves them out of a search for bad ones.
+    record = F.struct(text, (routine | layout.is_sound(text)).alias("good"))
     return (
         lookup(records, described.where("status = 'ok'"), ["file"], ["record_no"], "inner")
-        .withColumns({"record_pos": number - F.col("first_record"), "record": record})
+        .withColumns({"status": F.lit("ok"), "record_pos": number - F.col("first_record"), "record": record})
         .where("record_pos >= 0")
         .unionByName(described.where("status != 'ok'"), allowMissingColumns=True)
         .select("file_id", "kind", "status", "record_pos", "record")

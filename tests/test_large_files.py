@@ -6,8 +6,10 @@ The files are made up for the tests, and many are broken on purpose.
 import csv
 import random
 from datetime import date
+from urllib.parse import urlparse
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,12 +17,13 @@ from forecourt import cli
 from forecourt.models.trees import Boosting
 from forecourt.plans import impute, ingest
 from forecourt.queries.sql import statement
+from forecourt.runtime import materialize
 from forecourt.schemas import CLEANED_ADS
 from forecourt.sources import csv_records
 from forecourt.sources.cleaned_files import read_cleaned_file
 from forecourt.sources.csv_folders import read_csv
 from forecourt.sources.csv_records import read_records
-from forecourt.sources.exports import AD_EXPORT, FUEL_EXPORT
+from forecourt.sources.exports import AD_EXPORT, FUEL_EXPORT, bad_records, check_large_files, good_records
 from forecourt.sources.tables import read_table
 from tests.brute_force import exports
 from tests.odd_tables import FUEL_HEADER
@@ -105,6 +108,36 @@ def test_large_files_give_the_records_and_rejects_of_small_ones(spark, tmp_path,
     assert ranged.where("file_id = 0").select(F.spark_partition_id()).distinct().count() > 2
 
 
+def rows_scanned(result):
+    """How many rows the Parquet tables hold that are left in the optimized plan of ``result``."""
+    tables = [urlparse(file).path for file in result.inputFiles() if file.endswith(".parquet")]
+    return sum(pq.read_metadata(table).num_rows for table in tables)
+
+
+@pytest.mark.parametrize("config", ["c", '"c\r\nd"'], ids=["no quotes", "quoted lines"])
+def test_the_header_and_the_bad_records_are_found_without_scanning_the_good_ones(
+    spark, tmp_path, cut_into_ranges, monkeypatch, config
+):
+    good = [f"{n},a,b,2001,{config},{n % 50}" for n in range(1000)]
+    odd = ["7,,,,,", "7,,,,,", "", "too short", "-1,a,b,2001,c,2", ",,,,,"]
+    file = {"file_id": None, "kind": "fuel", "content": "\r\n".join([FUEL_HEADER, *good[:500], *odd, *good[500:]])}
+    (tmp_path / "file.csv").write_bytes(file["content"].encode())
+    cut_into_ranges(5000)
+    header_scans = []
+
+    def watched(described):
+        header_scans.append(rows_scanned(described))
+        return materialize(described)
+
+    monkeypatch.setattr("forecourt.sources.exports.materialize", watched)
+    checked = check_large_files(spark, FUEL_EXPORT, f"{tmp_path}/file.csv")
+    rejects = bad_records(checked)
+
+    assert_rows(good_records(checked, FUEL_EXPORT), exports.scan([file], "fuel"))
+    assert sorted(rejects.select("record_pos", "text").collect()) == list(enumerate(odd[3:], start=502))
+    assert max(*header_scans, rows_scanned(rejects)) < len(good) / 4
+
+
 def test_a_quote_that_is_never_closed_does_not_put_the_file_in_one_row(spark, tmp_path, cut_into_ranges, monkeypatch):
     cut_into_ranges(1000)
     monkeypatch.setattr(csv_records, "MAX_RECORD_BYTES", 2000)
