@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.text import captured, filled_in
 from forecourt.operators import page_records
 from forecourt.operators.chains import walk_sites
-from forecourt.operators.joins import HotKeys, salted_join
+from forecourt.operators.joins import HotKeys, join_grouped, salted_join
 from forecourt.operators.ordering import with_running_total
 from forecourt.operators.page_records import DETAILS, FETCH_ORDER, accepted, current_pages, html_tables, listing_cards
 from forecourt.runtime import materialize, run_together, spread
@@ -104,15 +104,17 @@ def as_details(ad_pages: DataFrame) -> DataFrame:
 
 def current_details(ad_pages: DataFrame) -> DataFrame:
     """Per ``ad_url``, the details on its current page, which are never mixed with an older fetch's."""
-    return as_details(current_pages(ad_pages))
+    # Every column takes a copy of the fetch order into the shuffle, so the details go as one column.
+    fetches = ad_pages.select("url", "fetched", *FETCH_ORDER, F.struct(*DETAILS).alias("details"))
+    return as_details(current_pages(fetches).select("url", *FETCH_ORDER, "details.*"))
 
 
 def join_ad_details(cards: DataFrame, details: DataFrame, identity: Sequence[str] = CARD_KEY) -> DataFrame:
     """Attach ``current_details`` to cards; a card without a stored page keeps nulls.
 
-    A promoted ad stands on most result pages, so the join is salted by the cards' ``identity``.
+    A promoted ad stands on most result pages, so its cards are salted by their ``identity``.
     """
-    return salted_join(cards, details, ["ad_url"], identity)
+    return join_grouped(cards, details, ["ad_url"], identity)
 
 
 def _linked_fetches(cards: DataFrame, fetches: DataFrame) -> tuple[DataFrame, dict[str, int]]:

@@ -94,6 +94,25 @@ def salted_join(
     return left.join(hinted(right), [*keys, "_salt"], how).drop("_salt")
 
 
+def join_grouped(facts: DataFrame, grouped: DataFrame, keys: Sequence[str], identity: Sequence[str]) -> DataFrame:
+    """Left-join the result of an aggregation by ``keys`` to ``facts``, without shuffling all of it again.
+
+    The aggregation has placed its rows by key, and a salt would move every one. So only the hot keys go through
+    ``salted_join``, and the other facts come to where their rows are. Both joins read the aggregation's one shuffle.
+    Nothing but the hot keys is broadcast.
+    """
+    hot = HotKeys.of(facts, keys).computed()
+    if hot.table is None:
+        return salted_join(facts, grouped, keys, identity, hot=hot, may_broadcast=False)
+
+    def part(rows: DataFrame, is_hot: bool) -> DataFrame:
+        return hot.with_salts(rows, "_salt").where((F.col("_salt") > 1) == is_hot).drop("_salt")
+
+    plain = part(facts, False).join(grouped.hint("merge"), list(keys), "left")
+    salted = salted_join(part(facts, True), part(grouped, True), keys, identity, hot=hot, may_broadcast=False)
+    return plain.unionByName(salted)
+
+
 def lookup(
     facts: DataFrame, dimension: DataFrame, keys: Sequence[str], identity: Sequence[str], how: str = "left"
 ) -> DataFrame:

@@ -1,16 +1,20 @@
 """The text of the ads meets their cards on the executors, however small its files are."""
 
 import re
+from collections import Counter
+from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from forecourt.operators import crawl, joins
 from forecourt.operators.crawl import assemble_ads, city_urls
+from forecourt.operators.page_records import parse_ad_pages
 from forecourt.plans.extract import parsed_pages
-from forecourt.runtime import materialize
-from forecourt.sources.tables import read_copies
+from forecourt.runtime import local_table, materialize
+from forecourt.sources.tables import read_copies, read_table
 from tests.brute_force.crawl import Crawl
-from tests.support import assert_rows, plan_of
+from tests.support import assert_rows, deliver, plan_of
 
 
 @pytest.mark.parametrize("rows_per_salt", [10**9, 1], ids=["plain", "salted"])
@@ -31,3 +35,45 @@ def test_neither_the_details_nor_the_cards_are_broadcast(spark, odd_dir, monkeyp
     assert_rows(ads, Crawl(odd_dir).extract_listings())
     by_url = re.findall(r"\) (\w+Join).*\nLeft keys \[(\d)\]: \[ad_url", plan_of(ads))
     assert set(by_url) == {("SortMergeJoin", "2" if rows_per_salt == 1 else "1")}
+
+
+def shuffled_rows(result):
+    """Run ``result``, and count the rows written by each of its shuffles that carry the ads' details."""
+    result.collect()
+    counts, pending = [], [result._jdf.queryExecution().executedPlan().executedPlan()]
+    while pending:
+        node = pending.pop()
+        node = node.plan() if node.nodeName().endswith("QueryStage") else node
+        if node.nodeName() == "Exchange" and "body" in node.schema().simpleString():
+            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+        pending += [node.children().apply(place) for place in range(node.children().size())]
+    return sorted(counts)
+
+
+@pytest.mark.parametrize(("rows_per_salt", "salted_rows"), [(10**9, []), (10, [30])], ids=["plain", "promoted ad"])
+def test_the_details_are_shuffled_once(spark, scattered, tmp_path, monkeypatch, rows_per_salt, salted_rows):
+    def fetch(page_id, ad, day, body):
+        html = body and f'<section id="postingbody">{body}</section>'
+        return {"page_id": page_id, "url": ad and f"ad {ad}", "fetched_at": datetime(2020, 1, day), "html": html}
+
+    # Made-up fetches: older, repeated, failed and emptied ones, and one without a URL.
+    pages = [fetch(ad, ad, 2, f"text {ad}") for ad in range(1, 101)]
+    odd = [fetch(201, 1, 1, "older"), pages[0], fetch(202, 2, 3, None), fetch(203, 3, 2, ""), fetch(204, None, 2, "x")]
+    deliver(tmp_path, "ad_pages", pages + odd)
+    urls = [f"ad {ad}" for ad in range(2, 111)] + ["ad 1"] * 300 + [None] * 50
+    cards = [(7, place, url) for place, url in enumerate(urls)]
+    cards += cards[:2]
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", rows_per_salt)
+
+    details = crawl.current_details(parse_ad_pages(read_table(spark, tmp_path, "ad_pages")))
+    paired = crawl.join_ad_details(local_table(spark, cards, "page_id bigint, card_pos int, ad_url string"), details)
+    result = paired.select(*crawl.CARD_KEY, "ad_url", "detail_page_id", "body")
+
+    current = {f"ad {ad}": (ad, f"text {ad}") for ad in range(1, 101)} | {"ad 3": (203, None)}
+    assert Counter(map(tuple, result.collect())) == Counter(card + current.get(card[2], (None, None)) for card in cards)
+    assert shuffled_rows(result) == [*salted_rows, 100]
+    assert not re.search(r"partial_max_by\(body", plan_of(result))
+    if salted_rows:
+        placed = paired.select("ad_url", F.spark_partition_id()).collect()
+        tasks = Counter(task for url, task in placed if url == "ad 1")
+        assert max(tasks.values()) < tasks.total() / 3
