Search each ad for vehicle names once in rule_correction_impact

Symptom: rule_correction_impact spent much of its CPU searching the same title and body for the catalog's names twice, once per set of rules.
Evidence: The plan held the search twice, and stack samples of the executors pointed to it as the largest cost. On 50,010 ads the query took 1,642 CPU seconds a GB (JVM 1,501, GC 24, driver's Python 117).
Fix: The names found under the first rules stay on the row and serve the second. Rules with other respellings or another body limit search different texts, so they still get their own search.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 798 -> 727 s, shuffle 0.37 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 64 -> 54 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 3877 -> 2996 s, shuffle 2.24 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 1.90 -> 1.90 GB, longest task 138 -> 114 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 882 -> 626 s, shuffle 0.37 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 69 -> 47 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -4,6 +4,8 @@ Each report derives a few small values per raw ad and only then removes the repo
 large shuffle carries fingerprints and flags but no text.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -96,6 +98,24 @@ def keyword_rule_accuracy(ads: DataFrame, rules: CleaningRules = ORIGINAL) -> Da
     )
 
 
+class _KeptSearch(NamedTuple):
+    """A catalog for ads with a column ``mentions``: one match fills it, and the next may ``reuse`` it."""
+
+    catalog: Catalog
+    reuse: bool
+
+    def with_mentions(self, ads: DataFrame, title: Column, body: Column) -> DataFrame:
+        return ads if self.reuse else self.catalog.with_mentions(ads.drop("mentions"), title, body)
+
+    def with_listed(self, ads: DataFrame, make: str, model: str) -> DataFrame:
+        return self.catalog.with_listed(ads, make, model)
+
+
+def _search_rules(rules: CleaningRules) -> tuple:
+    """The rules that shape the texts in which ``match_vehicle`` searches for the catalog's names."""
+    return rules.short_body_limit, list(rules.respellings.items())
+
+
 def rule_correction_impact(
     ads: DataFrame,
     catalog: Catalog,
@@ -105,11 +125,13 @@ def rule_correction_impact(
 ) -> DataFrame:
     """Per column, how the values of the ads cleaned under one set of rules would fare under another.
 
-    Both sets are applied to each row in one pass, so the two results need no join.
+    Both sets are applied to each row in one pass, so the two results need no join. The search for the catalog's
+    names is the costliest step, and runs only once if both sets search the same texts.
     """
     raw_columns = [name for name in ads.columns if name not in ("row_id", "title", "body")]
-    old = cleaning.clean_postings(ads.withColumn("raw", F.struct(*raw_columns)), catalog, before)
-    restored = old.select(FINGERPRINT, "row_id", "title", "body", "raw.*", F.struct(*columns).alias("old"))
+    marked = ads.withColumns({"raw": F.struct(*raw_columns), "mentions": F.lit(None)})
+    old = cleaning.clean_postings(marked, _KeptSearch(catalog, reuse=False), before)
+    restored = old.select(FINGERPRINT, "row_id", "title", "body", "mentions", "raw.*", F.struct(*columns).alias("old"))
 
     def outcome(name: str) -> Column:
         old_value, new_value = F.col(f"old.{name}"), F.col(name)
@@ -120,7 +142,8 @@ def rule_correction_impact(
             .otherwise("changed")
         )
 
-    both = cleaning.clean_values(restored, catalog, after)
+    same_texts = _search_rules(before) == _search_rules(after)
+    both = cleaning.clean_values(restored, _KeptSearch(catalog, reuse=same_texts), after)
     outcomes = both.select(FINGERPRINT, "row_id", *[outcome(name).alias(name) for name in columns])
     kinds = ("unchanged", "changed", "gained", "lost")
     counts = {name: {kind: F.count_if(F.col(name) == kind) for kind in kinds} for name in columns}
